@@ -17,15 +17,15 @@ _NULL_FIELDS_OR_STRING = f",{_NULL_FIELD}|{_NULL_FIELD}(?:,{_NULL_FIELD})*+,?|({
 _THROUGH_ZERO_FRACTION = rf'\G((?:{_STRING}|[^".]++|\.(?!0++[^0-9eE]))*+\.0++)'
 
 
-def with_first_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add column ``name``: the first JSON value of ``text``, or null if it has none.
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a costly column so that no later filter is pushed below it and computes it again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
-    Of a name repeated in an object the last counts; Spark allows that only through a session
-    setting, which this turns on. The value comes out of a one-element ``explode`` so that no
-    later filter is pushed below it, which would parse the text once more.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, F.explode(F.array(F.try_parse_json(text))))
+
+def with_first_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add column ``name``: the first JSON value of ``text``, or null if it has none."""
+    _allow_repeated_names(rows)
+    return evaluate_once(rows, name, F.try_parse_json(text))
 
 
 def with_whole_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -34,11 +34,11 @@ def with_whole_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
     Spark's parser stops after the first value. So the text is parsed as the first element of an
     array whose second is the text's own hash, which the text cannot have supplied itself.
     """
-    end_mark = F.xxhash64(text)
-    enclosed = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    own_text, end_mark = F.col("_text"), F.xxhash64("_text")
+    enclosed = F.concat(F.lit("["), own_text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    parsed = with_first_value(rows.withColumn("_text", text), name, enclosed)
     reached_end = F.try_variant_get(name, "$[1]", "bigint") == end_mark
-    parsed = with_first_value(rows, name, enclosed)
-    return parsed.withColumn(name, F.when(reached_end, F.try_variant_get(name, "$[0]", "variant")))
+    return evaluate_once(parsed, name, F.when(reached_end, F.try_variant_get(name, "$[0]", "variant"))).drop("_text")
 
 
 def field(value: Column, path: str) -> Column:
@@ -90,6 +90,15 @@ def keep_zero_fractions(text: Column) -> Column:
     return F.regexp_replace(text, _THROUGH_ZERO_FRACTION, "$1e0")
 
 
-def without_null_fields(value: Column) -> Column:
-    """Print a value as compact JSON with sorted fields, leaving out null fields at every level."""
-    return F.regexp_replace(F.to_json(value), _NULL_FIELDS_OR_STRING, "$1")
+def without_null_fields(text: Column) -> Column:
+    """Leave the null fields out of a JSON text, at every level. Other texts are passed on as they are.
+
+    The text is reprinted first, since a null that repeats a name must also remove the earlier value.
+    """
+    compact = F.to_json(F.try_parse_json(keep_zero_fractions(text)))
+    return F.when(text.contains("null"), F.regexp_replace(compact, _NULL_FIELDS_OR_STRING, "$1")).otherwise(text)
+
+
+def _allow_repeated_names(rows: DataFrame) -> None:
+    """Let the last of a name repeated in an object count, which Spark offers only as a session setting."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

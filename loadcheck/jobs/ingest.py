@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import check_batch_id, check_table, check_topic
-from loadcheck.jobs.checks import CheckResult
+from loadcheck.jobs.checks import CheckFailed, CheckResult
 from loadcheck.jobs.topic_stores import TopicStores
 from loadcheck.operators import payloads as bodies
 from loadcheck.operators.messages import to_messages
@@ -23,7 +23,7 @@ from loadcheck.runtime import materialize
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BATCH_ID
 from loadcheck.sources.endpoints import WEB_SCHEMES, fetch_payloads
-from loadcheck.sources.message_log import MessageLog, addressed, headers
+from loadcheck.sources.message_log import MessageLog, headers
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,11 @@ class IngestReport:
         """'pass' if the topic grew by the fetched records and the table has a row for each message."""
         return "pass" if self.prior_count + self.fetched_count == self.topic_count == self.stored_count else "fail"
 
+    def require_pass(self) -> None:
+        """Raise ``CheckFailed`` unless the counts add up."""
+        if self.status != "pass":
+            raise CheckFailed(str(self))
+
     def __str__(self) -> str:
         return (
             f"ingest: {self.status} (fetched {self.fetched_count}, topic had {self.prior_count} "
@@ -108,14 +113,14 @@ def publish_payloads(
     payloads = payloads.select(*{"payload_id"}.intersection(payloads.columns), "body")
     messages = bodies.inferred_messages(payloads) if infer_types else bodies.record_messages(payloads)
     origin = headers(**{name: F.col(name) for name in messages.drop("value").columns})
-    message_log.publish(addressed(messages.withColumn("headers", origin), topic), run_id)
+    message_log.publish(messages.withColumn("headers", origin), run_id, topic)
     fetched = bodies.classify(payloads).agg(F.coalesce(F.sum("record_count"), F.lit(0))).collect()[0][0]
     return CheckResult(topic, fetched, _published(message_log, topic, run_id))
 
 
 def publish_rows(rows: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
     """Publish each row of a table as one keyless JSON message, and compare the counts."""
-    message_log.publish(addressed(to_messages(rows), topic), run_id)
+    message_log.publish(to_messages(rows), run_id, topic)
     return CheckResult(topic, rows.count(), _published(message_log, topic, run_id))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
 from loadcheck.jobs.checks import CheckFailed, CheckResult, Loader
-from loadcheck.operators.joins import salted_join
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.reconcile import SOURCE, TARGET, compare_by_key, hold_same_rows
 from loadcheck.operators.tables import above_mark
 from loadcheck.operators.tally import SIDE, on_side, stack
@@ -91,7 +91,7 @@ def repair(source: DataFrame, table: str, key: str) -> DataFrame:
     source = source.to(target.schema)
     faulty = materialize(compare_by_key(source, target, [key]).where("differs"))
     if not faulty.isEmpty():
-        both = salted_join(stack({"source": source, "target": target}), faulty.select(column(key), "differs"), [key], "left")
+        both = lookup_join(stack({"source": source, "target": target}), faulty.select(column(key), "differs"), [key], "left")
         repaired = both.where(on_side("source") == F.col("differs").isNotNull()).drop(SIDE, "differs")
         warehouse.overwrite_table(repaired, table, run_id="repair")
         if not hold_same_rows(source, warehouse.read_table(spark, table)):

@@ -14,7 +14,7 @@ from loadcheck.jobs.checks import CheckResult
 from loadcheck.operators import cells, wide_rows
 from loadcheck.operators.audit import audit_puts, audit_scan
 from loadcheck.operators.claims import TABLE_FIELDS, with_claim_fields
-from loadcheck.operators.joins import salted_join
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.stored_messages import first_copies, stored_messages
 from loadcheck.operators.tables import row_count
 from loadcheck.operators.tally import union_all
@@ -89,7 +89,7 @@ def deduplicate(puts: DataFrame, cleaned_table: str) -> DataFrame:
     kept = materialize(first_copies(puts))
     cleaned = ensure_cell_table(puts.sparkSession, cleaned_table, families_of(puts))
     earlier = cleaned.batch_ids()
-    cleaned.append(salted_join(puts, kept.select("row_key"), ["row_key"], "semi"), unique_id("deduplicated"))
+    cleaned.append(lookup_join(puts, kept.select("row_key"), ["row_key"], "semi"), unique_id("deduplicated"))
     cleaned.detach(earlier)
     return kept
 

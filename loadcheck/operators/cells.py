@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcheck.functions.text import byte_length, is_empty, is_utf8
-from loadcheck.operators.versions import newest
+from loadcheck.operators.versions import group_for_sorting, newest
 from loadcheck.schemas import CELL, CELL_VERSION
 
 
@@ -39,7 +39,8 @@ def scan_rows(puts: DataFrame) -> DataFrame:
     often the row was written. Checks that do not need the lists work on cells and never build them.
     """
     cells = F.sort_array(F.collect_list(F.struct("col_family", "qualifier", "cell_value")))
-    return current_cells(puts).groupBy("row_key").agg(F.count("*").alias("cell_count"), cells.alias("cells"))
+    rows = group_for_sorting(current_cells(puts), "row_key").agg(F.count("*").alias("cell_count"), cells.alias("cells"))
+    return rows.select("row_key", "cell_count", "cells")
 
 
 def scan_range(puts: DataFrame, start: bytes, stop: bytes) -> DataFrame:
@@ -50,7 +51,8 @@ def scan_range(puts: DataFrame, start: bytes, stop: bytes) -> DataFrame:
 def changes_since(puts: DataFrame, mark: int) -> DataFrame:
     """List the cells that were added after the time ``mark`` or hold another value than they did then."""
     put = F.struct(*CELL_VERSION, "cell_value")
-    cells = puts.groupBy(*CELL).agg(F.max(put).alias("new"), F.max(F.when(F.col("ts") <= mark, put)).alias("old"))
+    old_put = F.when(F.col("ts") <= mark, put)
+    cells = group_for_sorting(puts, *CELL).agg(F.max(put).alias("new"), F.max(old_put).alias("old"))
     added = F.col("old").isNull()
     return cells.where(added | ~F.col("old.cell_value").eqNullSafe(F.col("new.cell_value"))).select(
         *CELL,
@@ -96,7 +98,7 @@ def missing_required_cells(puts: DataFrame, family: str, qualifiers: Sequence[st
     state = F.struct(*CELL_VERSION, is_empty("cell_value").alias("empty"))
     # Per required column: null if it was never put, else whether its current value is empty.
     states = F.array(*(F.max(F.when(is_cell(family.encode(), name.encode()), state))["empty"] for name in required))
-    rows = puts.groupBy("row_key").agg(states.alias("states"))
+    rows = group_for_sorting(puts, "row_key").agg(states.alias("states"))
 
     def names(condition) -> Column:
         return F.filter(F.lit(required), lambda _, at: condition(F.get("states", at)))
@@ -108,7 +110,7 @@ def missing_required_cells(puts: DataFrame, family: str, qualifiers: Sequence[st
 def cell_histories(puts: DataFrame) -> DataFrame:
     """Summarize each cell's puts: all of them, the distinct ones, their bytes and the current value's."""
     distinct = puts.groupBy(*CELL, *CELL_VERSION, byte_length("cell_value").alias("bytes")).count()
-    return distinct.groupBy(*CELL).agg(
+    return group_for_sorting(distinct, *CELL).agg(
         F.sum("count").alias("puts"),
         F.count("*").alias("distinct_puts"),
         F.sum(F.col("count") * F.col("bytes")).alias("put_bytes"),

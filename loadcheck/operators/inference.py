@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from loadcheck.functions import json_text
-from loadcheck.functions.names import column
 from loadcheck.operators.payloads import records
-from loadcheck.runtime import spread
+from loadcheck.runtime import materialize, spread
 
 _SCALAR_TYPES = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
@@ -50,7 +49,7 @@ def read_json_records(payloads: DataFrame, schema: StructType | None = None) ->
     typed = F.coalesce(
         F.col("record"), F.to_variant_object(F.struct(F.col("corrupt_body").alias(json_text.CORRUPT_FIELD)))
     ).try_cast(schema)
-    return records(payloads.select("body")).select(typed.alias("typed")).select("typed.*")
+    return records(payloads.select("body"), for_printing=True).select(typed.alias("typed")).select("typed.*")
 
 
 def _visible_paths(payloads: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def _visible_paths(payloads: DataFrame) -> DataFrame:
     bodies = spread(payloads.select(F.make_valid_utf8("body")))
     seen = bodies.mapInArrow(json_text.distinct_typed_paths, "steps array<string>, type string").distinct()
     steps = F.col("steps")
-    seen = seen.withColumn("path", _spell(steps))
+    seen = materialize(seen.withColumn("path", _spell(steps)))
     mixed = _merge_types(seen, "path").where(F.col("data_type") == "string").select(F.col("path").alias("outer"))
     outer = F.transform(F.slice(steps, 1, F.size(steps) - 1), lambda _, at: _spell(F.slice(steps, 1, at + 1)))
     hidden = seen.select("steps", F.explode(outer).alias("outer")).join(mixed, "outer", "semi")
@@ -74,4 +73,4 @@ def _merge_types(seen: DataFrame, key: str) -> DataFrame:
     # There are six type names, so the set is small.
     types = F.array_sort(F.collect_set("type"))
     merged = F.when(F.size(types) == 1, F.get(types, 0)).when(types == F.lit(["bigint", "double"]), "double")
-    return seen.groupBy(column(key)).agg(merged.otherwise("string").alias("data_type"))
+    return seen.groupBy(key).agg(merged.otherwise("string").alias("data_type"))

@@ -11,26 +11,50 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
 
+BROADCAST_BYTES = 64 << 20
+
+# What a broadcast hash table spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 48
 _SAMPLE_FRACTION = 0.01
 _SALTED_KEYS = 100
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a table and tell whether every executor can be sent a copy."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (lookup.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``lookup`` on keys, with null equal to null; ``how`` is inner, left, semi or anti.
 
-    The rows of the most frequent keys are dealt over many tasks, and only these keys' lookup rows
-    are repeated for each. A sample picks the keys. It decides where rows meet, never whether they
-    do, and any other key has at most about a hundredth of the rows.
+    A lookup that is measured to be small is broadcast, and ``rows`` stay where they are. With a
+    larger one, hot keys are salted. The lookup is read twice, so a costly one should be materialized.
+    """
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join as ``lookup_join`` does, dealing the rows of the most frequent keys over many tasks.
+
+    Only those keys' lookup rows are repeated for each task. A sample picks the keys. It decides
+    where rows meet, never whether they do, and any other key has at most about 1% of the rows.
     """
     salts = rows.sparkSession.sparkContext.defaultParallelism
-    fingerprint = F.xxhash64(*map(column, keys))
+    fingerprint = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
     sampled = rows.select(fingerprint.alias("key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
     frequent = sampled.where(F.col("count") > 1).orderBy(F.desc("count"), "key").take(_SALTED_KEYS)
     is_hot = fingerprint.isin([row.key for row in frequent])
 
+    # The input split is a salt that a retried task reproduces.
     left = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    right = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return _join(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_key_{at}" for at, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    condition = reduce(and_, matches, F.col("_salt") == F.col("_lookup_salt"))
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop("_salt", "_lookup_salt", *aliases.values())
+    condition = reduce(and_, (column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

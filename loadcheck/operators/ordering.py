@@ -79,8 +79,13 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], partition_b
     sizes = dict(sorted(placed.groupBy(SLICE).count().collect()))
     # One row per shuffle partition, whatever the size of the data.
     starts = small_frame(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=1)), f"{SLICE} long, _start long")
-    position = F.col(name) % (1 << _POSITION_BITS)
-    return placed.join(F.broadcast(starts), SLICE).withColumn(name, F.col("_start") + position).drop(SLICE, "_start")
+    ordinal = F.col("_start") + position_in_split(F.col(name))
+    return placed.join(F.broadcast(starts), SLICE).withColumn(name, ordinal).drop(SLICE, "_start")
+
+
+def position_in_split(increasing_id: Column) -> Column:
+    """Give the position from 0, within its partition, of the row with this ``monotonically_increasing_id``."""
+    return increasing_id % (1 << _POSITION_BITS)
 
 
 def _ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

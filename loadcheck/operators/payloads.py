@@ -7,10 +7,14 @@ broken response still shows up in every count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions import json_text, json_values
+from loadcheck.functions.names import column
+from loadcheck.operators.joins import fits_broadcast
 from loadcheck.runtime import spread
 
 _BLANK = r"\A[ \t\r\n]*+\z"
@@ -31,24 +35,37 @@ def validate(payloads: DataFrame) -> DataFrame:
     return shaped.withColumn("trailing_text", trailing).drop("_whole", "_first", "_value")
 
 
-def records(payloads: DataFrame) -> DataFrame:
+def records(payloads: DataFrame, for_printing: bool = False) -> DataFrame:
     """Give one row per record: the other payload columns, ``record_no``, ``record`` and ``corrupt_body``.
 
     ``record`` is a VARIANT object. For a corrupt record it is null and ``corrupt_body`` has the body.
+    ``for_printing`` costs another pass over the text, and makes ``80.0`` print as such, not as ``80``.
     """
-    return _explode_records(payloads, F.col("body"))
+    body, shape, value = F.col("body"), F.col("shape"), F.col("_value")
+    found = (
+        F.when(shape == "array", value.try_cast("array<variant>"))
+        .when(shape == "object", F.array(value))
+        .when(shape == "corrupt", F.array(F.lit(None).cast("variant")))
+    )
+    shaped = _shaped(payloads, json_values.keep_zero_fractions(body) if for_printing else body)
+    shaped = shaped.withColumn("corrupt_body", F.when(shape == "corrupt", body))
+    return _explode(shaped, [*payloads.drop("body").columns, "corrupt_body"], found, "record")
 
 
 def record_messages(payloads: DataFrame) -> DataFrame:
     """Give one row per record, with ``record_no`` and its message in ``value``.
 
-    A message is compact JSON with sorted fields and without null ones, so equal records give equal
-    messages however their bodies were laid out. Every value keeps its own type.
+    A message is the record as compact JSON without null fields, and every value keeps its own type.
+    Records are copied token by token, which is several times faster than printing a VARIANT.
     """
-    found = _explode_records(payloads, json_values.keep_zero_fractions(F.col("body")))
-    corrupt = F.to_json(F.struct(F.col("corrupt_body").alias(json_text.CORRUPT_FIELD)))
-    message = F.coalesce(json_values.without_null_fields(F.col("record")), corrupt)
-    return found.withColumn("value", message).drop("record", "corrupt_body")
+    body, shape = F.col("body"), F.col("shape")
+    texts = (
+        F.when(shape == "array", F.from_json(body, "array<string>"))
+        .when(shape == "object", F.array(F.get_json_object(body, "$")))
+        .when(shape == "corrupt", F.array(F.to_json(F.struct(body.alias(json_text.CORRUPT_FIELD)))))
+    )
+    messages = _explode(classify(payloads), payloads.drop("body").columns, texts, "value")
+    return messages.withColumn("value", json_values.without_null_fields(F.col("value")))
 
 
 def is_corrupt_record(record: Column) -> Column:
@@ -58,7 +75,7 @@ def is_corrupt_record(record: Column) -> Column:
 
 
 def inferred_messages(payloads: DataFrame) -> DataFrame:
-    """Like ``record_messages``, but typed by the schema inferred from each record's own body.
+    """Like ``record_messages``, but with sorted fields, typed by the schema inferred from their own body.
 
     Within a body, integers beside other numbers become doubles and any other mix becomes strings.
     """
@@ -87,7 +104,8 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
 
 def with_topic(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add the topic of each payload's feed; it is null if the feed is unknown."""
-    return payloads.join(feeds.select("feed_id", "topic"), "feed_id", "left")
+    topics = feeds.select("feed_id", "topic")
+    return payloads.join(F.broadcast(topics) if fits_broadcast(topics) else topics, "feed_id", "left")
 
 
 def _shaped(payloads: DataFrame, text: Column) -> DataFrame:
@@ -109,22 +127,10 @@ def _with_shape(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("shape", shape).withColumn("record_count", count.cast("bigint"))
 
 
-def _explode_records(payloads: DataFrame, text: Column) -> DataFrame:
-    shape, value = F.col("shape"), F.col("_value")
-    found = (
-        F.when(shape == "array", value.try_cast("array<variant>"))
-        .when(shape == "object", F.array(value))
-        .when(shape == "corrupt", F.array(F.lit(None).cast("variant")))
-    )
-    kept = payloads.drop("body").columns
-    shaped = _shaped(payloads, text).withColumn("corrupt_body", F.when(shape == "corrupt", F.col("body")))
-    return _numbered(shaped.select(*kept, "corrupt_body", F.posexplode(found).alias("record_no", "record")))
-
-
-def _explode_texts(payloads: DataFrame, helper, name: str) -> DataFrame:
-    texts = F.posexplode(json_text.per_body(helper, F.col("body"))).alias("record_no", name)
-    return _numbered(spread(payloads).select(*payloads.drop("body").columns, texts))
+def _explode_texts(payloads: DataFrame, helper: Callable[[str], list[str]], name: str) -> DataFrame:
+    return _explode(spread(payloads), payloads.drop("body").columns, json_text.per_body(helper, F.col("body")), name)
 
 
-def _numbered(exploded: DataFrame) -> DataFrame:
+def _explode(rows: DataFrame, kept: list[str], items: Column, name: str) -> DataFrame:
+    exploded = rows.select(*map(column, kept), F.posexplode(items).alias("record_no", name))
     return exploded.withColumn("record_no", F.col("record_no") + 1)

@@ -12,6 +12,7 @@ from loadcheck.functions.text import decode_utf8, is_empty
 from loadcheck.operators.cells import is_cell
 from loadcheck.operators.ordering import slice_by_range, with_preceding
 from loadcheck.operators.tally import mismatches, tally, union_all
+from loadcheck.operators.versions import group_for_sorting
 
 
 def is_message_cell() -> Column:
@@ -25,7 +26,8 @@ def stored_messages(puts: DataFrame) -> DataFrame:
     Both are null for a row that has only other cells.
     """
     current = F.max(F.when(is_message_cell(), F.struct(*schemas.CELL_VERSION, "cell_value")))
-    return puts.groupBy("row_key").agg(current["ts"].alias("stored_ms"), current["cell_value"].alias("message"))
+    rows = group_for_sorting(puts, "row_key").agg(current.alias("put"))
+    return rows.select("row_key", F.col("put.ts").alias("stored_ms"), F.col("put.cell_value").alias("message"))
 
 
 def first_copies(puts: DataFrame) -> DataFrame:
@@ -33,11 +35,10 @@ def first_copies(puts: DataFrame) -> DataFrame:
 
     Rows without a message are never copies of each other.
     """
-    own_group = F.when(is_empty("message"), F.col("row_key")).alias("own_group")
+    own_group = F.when(is_empty("message"), F.col("row_key"))
     first = F.min(F.struct("stored_ms", "row_key"))
     return (
-        stored_messages(puts)
-        .groupBy("message", own_group)
+        group_for_sorting(stored_messages(puts), "message", own_group)
         .agg(first["row_key"].alias("row_key"), F.count("*").alias("copies"))
         .select("row_key", "message", "copies")
     )

@@ -11,6 +11,7 @@ from loadcheck.operators import payloads as bodies
 from loadcheck.operators.messages import decode_messages, with_row_key
 from loadcheck.operators.ordering import SLICE, with_preceding
 from loadcheck.operators.tally import union_all, verdict
+from loadcheck.operators.versions import group_for_sorting
 
 PARTITION = ("topic", "partition_id")
 
@@ -56,8 +57,7 @@ def offset_audit(records: DataFrame) -> DataFrame:
 def duplicate_messages(records: DataFrame) -> DataFrame:
     """List the values that were published to a topic more than once, compared as bytes."""
     return (
-        records.where(F.col("msg_value").isNotNull())
-        .groupBy("topic", "msg_value")
+        group_for_sorting(records.where(F.col("msg_value").isNotNull()), "topic", "msg_value")
         .agg(
             F.count("*").alias("copies"),
             # No larger than the topic has partitions; a distinct count would shuffle the values twice.
@@ -66,6 +66,7 @@ def duplicate_messages(records: DataFrame) -> DataFrame:
             F.max("msg_ts").alias("last_ts"),
         )
         .where(F.col("copies") > 1)
+        .drop("_key_hash")
     )
 
 

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
 
 
+def group_for_sorting(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group rows for an aggregate that Spark computes by sorting, as it does the maximum of a struct.
+
+    That sort is fast only if the first eight bytes of the keys differ, and row keys tend to start
+    alike. So their hash, the extra column ``_key_hash``, goes first.
+    """
+    return rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
+
+
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep, per key, the whole row with the greatest version; null is lowest.
 
@@ -17,6 +26,6 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     Being an aggregate, it leaves each task one row per key to shuffle however hot a key is.
     """
     ranked = [*version, *(name for name in rows.columns if name not in keys and name not in version)]
-    winners = rows.groupBy(*map(column, keys)).agg(F.max(F.struct(*map(column, ranked))).alias("_winner"))
+    winners = group_for_sorting(rows, *map(column, keys)).agg(F.max(F.struct(*map(column, ranked))).alias("_winner"))
     winner = F.col("_winner")
     return winners.select([column(name) if name in keys else winner[name].alias(name) for name in rows.columns])

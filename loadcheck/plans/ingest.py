@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcheck import schemas
 from loadcheck.jobs import ingest
-from loadcheck.jobs.checks import CheckFailed, require_pass
+from loadcheck.jobs.checks import require_pass
 from loadcheck.jobs.topic_stores import TopicStores, store_and_audit, store_topics
 from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.messages import cells_as_messages, decode_messages
@@ -27,9 +27,8 @@ def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all fetched records, store what the log then holds, and return the stored rows."""
     workspace = Workspace(spark)
     table = workspace.table("claims")
-    report = ingest.ingest_payloads(dataset.read(spark, data_dir, "api_payloads"), _new_log(workspace), TOPIC, table, "first")
-    if report.status != "pass":
-        raise CheckFailed(str(report))
+    payloads = dataset.read(spark, data_dir, "api_payloads")
+    ingest.ingest_payloads(payloads, _new_log(workspace), TOPIC, table, "first").require_pass()
     stored = with_record(cells_as_messages(CellTable.open(spark, table).current()), "message")
     corrupt = is_corrupt_record(F.col("record")).alias("corrupt")
     return stored.select(*schemas.CELL, "message", claim_field("claim_id"), corrupt)

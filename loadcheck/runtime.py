@@ -46,13 +46,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give a small input one partition per core ahead of CPU-heavy work.
 
     A few compressed megabytes arrive as one split however long they take to parse. Inputs that
-    are large enough to fill the cluster by themselves are not shuffled.
+    have enough bytes or files to fill the cluster by themselves are not shuffled.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    is_small = estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_small else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -28,9 +28,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, table))
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """Read a table with a declared schema as a stream, working off a backlog in bounded batches."""
+def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table with a declared schema as a stream."""
     # The file stream takes a folder or a pattern, so the braces let the table be a single file too.
-    pattern = table_path(data_dir, "{" + table + "}")
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return stream_files(spark, table_path(data_dir, "{" + table + "}"), DECLARED_SCHEMAS[table])
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
+    """Read the Parquet files that arrive at a path, working off a backlog in batches of bounded size."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    # By default the stream would skip files that are a week older than the newest.
+    return reader.option("maxFileAge", "36500d").parquet(path)

@@ -1,7 +1,7 @@
 """Message logs: Kafka, or a catalog table with the same records for sites without a broker.
 
-Both take messages with a ``topic``, a text ``value`` and optional ``headers``, publish them
-without keys, and give back ``schemas.TOPIC_RECORDS`` plus ``headers`` and ``batch_id``.
+Both take messages with a text ``value`` and optional ``headers``, publish them without keys, and
+give back ``schemas.TOPIC_RECORDS`` plus ``headers`` and ``batch_id``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from loadcheck import schemas
 from loadcheck.functions.names import check_batch_id, check_topic, is_valid_topic
+from loadcheck.operators.joins import fits_broadcast
+from loadcheck.operators.ordering import position_in_split
+from loadcheck.runtime import materialize
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
 
 EARLIEST = "earliest"
@@ -26,21 +29,17 @@ Position = str | Mapping[str, Mapping[int, int]]
 class MessageLog(Protocol):
     """What the jobs need from a message log."""
 
-    def publish(self, messages: DataFrame, batch_id: str, resume: bool = True) -> None:
-        """Append messages as one batch. Publishing a batch id again adds only what is still missing.
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> None:
+        """Append messages as one batch to ``topic``, or each to the one in its ``topic`` column.
 
-        ``resume=False`` promises that the batch id is new, which may save looking for it.
+        Publishing a batch id again adds only what is still missing. ``resume=False`` promises that
+        the id is new, which may save looking for it.
         """
 
     def read(self, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
         """Read topics, all by default, from a position to their current end as a bounded batch."""
 
 
-def addressed(messages: DataFrame, topic: str) -> DataFrame:
-    """Address all messages to one topic, whose name is checked first."""
-    return messages.withColumn("topic", F.lit(check_topic(topic)))
-
-
 def headers(**values: Column) -> Column:
     """Build message headers that hold these values as text."""
     entries = (F.struct(F.lit(key).alias("key"), _text_bytes(value).alias("value")) for key, value in values.items())
@@ -73,22 +72,25 @@ class TableLog:
     def __init__(self, spark: SparkSession, name: str):
         self.table = BatchedTable.ensure(spark, name, f"{schemas.TOPIC_RECORDS}, headers {schemas.HEADERS}")
 
-    def publish(self, messages: DataFrame, batch_id: str, resume: bool = True) -> None:
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> None:
         """Append messages, continuing each partition's offsets.
 
-        Every input split feeds a partition of its own, so a busy topic is never one task's work.
+        Every input split feeds a partition of its own. So a busy topic is never one task's work,
+        and publishing to a single topic shuffles nothing.
         """
         landed = self.table.batch_ids()
         if batch_id in landed:
             return
-        placed = _envelopes(messages).withColumns(
-            {"partition_id": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+        placed = _envelopes(messages, topic).withColumns(
+            {"partition_id": F.spark_partition_id(), "position": position_in_split(F.monotonically_increasing_id())}
         )
-        partition = ["topic", "partition_id"]
-        offset = F.row_number().over(Window.partitionBy(*partition).orderBy("arrival")).cast("bigint") - 1
+        partition, offset = ["topic", "partition_id"], F.col("position")
+        if topic is None:
+            offset = F.row_number().over(Window.partitionBy(*partition).orderBy(offset)).cast("bigint") - 1
         if landed:
-            ends = self.read().groupBy(*partition).agg((F.max("msg_offset") + 1).alias("next_offset"))
-            placed = placed.join(ends, partition, "left")
+            logged = self.read(None if topic is None else [topic])
+            ends = materialize(logged.groupBy(*partition).agg((F.max("msg_offset") + 1).alias("next_offset")))
+            placed = placed.join(F.broadcast(ends) if fits_broadcast(ends) else ends, partition, "left")
             offset = offset + F.coalesce("next_offset", F.lit(0))
         records = placed.withColumns(
             {
@@ -113,22 +115,25 @@ class KafkaLog:
     The count checks of the ingest show when that has happened.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None, connector: str = "kafka"
+    ):
         self.spark = spark
+        self.connector = connector
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame, batch_id: str, resume: bool = True) -> None:
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> None:
         """Append messages with the batch id as a header, by which a restart finds those already sent."""
         tag = headers(**{BATCH_ID: F.lit(check_batch_id(batch_id))})
-        envelopes = _envelopes(messages)
-        pending = envelopes.withColumn("headers", F.concat(F.coalesce("headers", F.array()), tag))
+        pending = _envelopes(messages, topic).withColumn("headers", F.concat(F.coalesce("headers", F.array()), tag))
         if resume:
-            topics = [row.topic for row in envelopes.select("topic").distinct().collect()]
+            topics = [topic] if topic else [row.topic for row in pending.select("topic").distinct().collect()]
             if not topics:
                 return
             sent = self.read(topics).where(F.col(BATCH_ID) == batch_id)
-            pending = pending.exceptAll(sent.select("topic", F.col("msg_value").alias("value"), "headers"))
-        pending.write.format("kafka").options(**self.options).mode("append").save()
+            if not sent.isEmpty():
+                pending = pending.exceptAll(sent.select("topic", F.col("msg_value").alias("value"), "headers"))
+        pending.write.format(self.connector).options(**self.options).mode("append").save()
 
     def read(self, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
         """Read the topics as they are now; a topic that does not exist yet has no records."""
@@ -140,7 +145,7 @@ class KafkaLog:
 
     def _records(self, reader, topics: Sequence[str] | None) -> DataFrame:
         pattern = ".*" if topics is None else "|".join(re.escape(check_topic(topic)) for topic in topics)
-        reader = reader.format("kafka").options(**self.options)
+        reader = reader.format(self.connector).options(**self.options)
         raw = reader.options(subscribePattern=pattern, startingOffsets=EARLIEST, includeHeaders=True).load()
         return raw.select(
             F.col("key").alias("msg_key"),
@@ -155,11 +160,13 @@ class KafkaLog:
         )
 
 
-def _envelopes(messages: DataFrame) -> DataFrame:
-    topic = F.col("topic")
-    complaint = F.concat(F.lit("invalid topic name: "), F.coalesce(topic, F.lit("null")))
+def _envelopes(messages: DataFrame, topic: str | None) -> DataFrame:
+    """Give ``topic``, ``value`` and ``headers``. An invalid topic name fails the write."""
+    own = F.col("topic")
+    complaint = F.concat(F.lit("invalid topic name: "), F.coalesce(own, F.lit("null")))
+    checked = F.when(is_valid_topic(own), own).otherwise(F.raise_error(complaint))
     return messages.select(
-        F.when(is_valid_topic(topic), topic).otherwise(F.raise_error(complaint)).alias("topic"),
+        (checked if topic is None else F.lit(check_topic(topic))).alias("topic"),
         F.col("value").cast("binary"),
         (F.col("headers") if "headers" in messages.columns else F.lit(None)).cast(schemas.HEADERS).alias("headers"),
     )

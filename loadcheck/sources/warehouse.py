@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -100,6 +101,8 @@ def default_location(spark: SparkSession, name: str) -> str:
 
 def new_folder(parent: str, label: str) -> str:
     """Name a subfolder that no earlier attempt can have written to."""
+    if re.search(r"[*?{}\[\]\\]", parent):
+        raise ValueError(f"Spark would read {parent!r} as a pattern, not as a folder")
     return f"{parent.rstrip('/')}/{unique_id(label)}"
 
 
@@ -109,8 +112,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Spell text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+    """Spell text as a SQL string literal in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def column_list(schema: StructType) -> str:

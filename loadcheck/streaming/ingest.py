@@ -35,8 +35,9 @@ def publish_payloads(
     def write(rows: DataFrame, batch_id: str) -> None:
         accepted = rows.where(F.col("reason").isNull()).select("payload_id", "topic", "body")
         origin = headers(payload_id=F.col("payload_id"), record_no=F.col("record_no"))
+        messages = bodies.record_messages(accepted).withColumn("headers", origin)
         # Only the first batch after a start can have been begun before.
-        message_log.publish(bodies.record_messages(accepted).withColumn("headers", origin), batch_id, next(batches) == 0)
+        message_log.publish(messages, batch_id, resume=next(batches) == 0)
         rejected.append(rows.dropna(subset="reason"), batch_id)
 
     return runner.for_each_batch("publish", routed, write)

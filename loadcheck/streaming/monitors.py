@@ -18,6 +18,7 @@ from loadcheck.functions.text import byte_length, is_empty
 from loadcheck.operators.claims import with_record
 from loadcheck.operators.ordering import SLICE, with_preceding
 from loadcheck.operators.topics import PARTITION
+from loadcheck.operators.versions import group_for_sorting
 from loadcheck.schemas import CELL, CELL_VERSION
 from loadcheck.streaming.runner import Runner
 
@@ -106,7 +107,7 @@ def track_empty_cells(puts: DataFrame, table: str, runner: Runner) -> StreamingQ
     """
     empty = is_empty("cell_value")
     current = F.max(F.struct(*CELL_VERSION, empty.alias("is_empty"), F.col("cell_value").isNull().alias("is_null")))
-    cells = puts.groupBy(*CELL).agg(current.alias("current"), F.bool_or(empty).alias("ever_empty"))
+    cells = group_for_sorting(puts, *CELL).agg(current.alias("current"), F.bool_or(empty).alias("ever_empty"))
     return runner.upsert("empty_cells", cells.where("ever_empty").select(*CELL, "current.*"), table, CELL, CELL_VERSION)
 
 
