@@ -30,12 +30,14 @@ def screen_payloads(spark: SparkSession, args: Namespace) -> None:
 
 def publish_table(spark: SparkSession, args: Namespace) -> None:
     """Publish every row of a table to a topic as one JSON message."""
-    checks.require_pass(jobs.publish_rows(open_source(spark, args, args.source), open_log(spark, args), args.topic, args.run_id))
+    rows = open_source(spark, args, args.source)
+    checks.require_pass(jobs.publish_rows(rows, open_log(spark, args), args.topic, args.run_id))
 
 
 def store_topics(spark: SparkSession, args: Namespace) -> None:
     """Read topics from their start, and store each record that its topic's cell table lacks."""
-    records, stores = open_log(spark, args).read(args.topics), topic_stores.TopicStores.in_database(spark, args.database)
+    records = open_log(spark, args).read(args.topics)
+    stores = topic_stores.TopicStores.in_database(spark, args.database)
     if args.audit:
         deliver(topic_stores.store_and_audit(records, stores), args)
     else:

@@ -10,7 +10,7 @@ from pathlib import Path, PurePosixPath
 from pyspark.sql import SparkSession
 
 from loadcheck.cli import options
-from loadcheck.cli.options import KEY, RUN_ID, SOURCE, TABLE, Command, deliver, open_source, open_table, option, required
+from loadcheck.cli.options import KEY, SOURCE, TABLE, Command, deliver, open_source, open_table, option, required
 from loadcheck.jobs import checks, extracts, loads, models
 from loadcheck.jobs.store import non_empty_rows
 from loadcheck.operators import reconcile, sketches
@@ -132,6 +132,7 @@ def _report(spark: SparkSession, results: list[checks.CheckResult], strict: bool
 
 
 _MODEL = required("--model", "the start of the names of the tables that hold the rules")
+_RULES = required("--rules", "COLUMN:range, COLUMN:length or COLUMN:known", nargs="+")
 _BOTH = [SOURCE, TABLE, options.database]
 
 COMMANDS = [
@@ -161,7 +162,7 @@ COMMANDS = [
         [
             required("--sources", "the tables to load", nargs="+"),
             required("--database", "the warehouse database"),
-            RUN_ID,
+            options.RUN_ID,
             options.database,
         ],
     ),
@@ -186,9 +187,6 @@ COMMANDS = [
         ],
     ),
     Command(repair, [*_BOTH, KEY, options.output]),
-    Command(
-        learn_rules,
-        [SOURCE, _MODEL, required("--rules", "COLUMN:range, COLUMN:length or COLUMN:known", nargs="+"), options.database],
-    ),
+    Command(learn_rules, [SOURCE, _MODEL, _RULES, options.database]),
     Command(check_rules, [TABLE, _MODEL, options.output]),
 ]

@@ -33,7 +33,7 @@ class Command:
         for add in self.options:
             add(parser)
         session = parser.add_argument_group("session")
-        session.add_argument("--catalog", choices=["hive", "in-memory"], default=self.catalog, help="default: %(default)s")
+        session.add_argument("--catalog", choices=["hive", "in-memory"], default=self.catalog, help=f"({self.catalog})")
         session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         parser.set_defaults(run=self.run, name=name)
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadcheck.cli import options
 from loadcheck.cli.options import Command, deliver, open_table, required
 from loadcheck.jobs import store
 from loadcheck.jobs.checks import require_pass
+from loadcheck.operators.audit import summarize
 from loadcheck.sources.batched import BATCH_ID, VersionedTable
 
 
@@ -22,13 +22,8 @@ def count_rows(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Report a wide-column table's row count, repeated keys and empty cells."""
-    kind = F.col("kind")
-    totals = deliver(store.audit(_open(spark, args.table)), args).agg(
-        F.max(F.when(kind == "row_count", F.col("row_ordinal"))),
-        F.count_if(kind == "duplicate_key"),
-        F.count_if(kind == "empty_cell"),
-    )
-    rows, repeated, empty = totals.collect()[0]
+    findings = deliver(store.audit(_open(spark, args.table)), args)
+    rows, repeated, empty = summarize(findings).collect()[0]
     print(f"{args.table}: {rows} rows, {repeated} repeated keys, {empty} empty cells")
 
 
@@ -64,7 +59,7 @@ _WIDE_TABLE = required("--table", "a catalog table or Parquet path of puts or of
 _INTO = required("--into", "the table to replace")
 
 COMMANDS = [
-    Command(count_rows, [required("--tables", "catalog tables or Parquet paths of puts or of scanned rows", nargs="+")]),
+    Command(count_rows, [required("--tables", "catalog tables or Parquet paths of puts or scanned rows", nargs="+")]),
     Command(audit, [_WIDE_TABLE, options.output]),
     Command(compact, [required("--table", "the table to compact"), options.output]),
     Command(deduplicate, [_WIDE_TABLE, _INTO, options.output]),

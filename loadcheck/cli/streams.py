@@ -35,8 +35,8 @@ _FINDINGS = {
 
 def stream_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the records of arriving bodies to their feeds' topics."""
-    feeds = open_table(spark, args.feeds)
-    finish(ingest.publish_payloads(_payloads(spark, args), feeds, open_log(spark, args), args.quarantine, _runner(args)))
+    feeds, log = open_table(spark, args.feeds), open_log(spark, args)
+    finish(ingest.publish_payloads(_payloads(spark, args), feeds, log, args.quarantine, _runner(args)))
 
 
 def stream_store(spark: SparkSession, args: Namespace) -> None:
@@ -100,19 +100,20 @@ _RUNNER = [
     option("--interval", "such as '1 minute'; without it the stream works off what is there and ends"),
 ]
 _PAYLOADS = required("--payloads", "the folder in which Parquet files of fetched bodies arrive")
-_TABLE = required("--table", "the table that the stream keeps, created if it is missing")
+_PUTS = required("--puts", "the folder in which Parquet files of puts arrive")
+_FEEDS = required("--feeds", "the table of feeds and their topics")
+_TABLE = required("--table", "the table that the stream keeps")
 _QUARANTINE = required("--quarantine", "the table for rejected input")
+_MONITOR = required("--of", "what to follow", choices=list(_LOG_MONITORS))
+_STREAM = required("--of", "which stream keeps the table", choices=list(_FINDINGS))
 
 COMMANDS = [
-    Command(
-        stream_publish,
-        [_PAYLOADS, required("--feeds", "the table of feeds and their topics"), _QUARANTINE, options.message_log, *_RUNNER],
-    ),
+    Command(stream_publish, [_PAYLOADS, _FEEDS, _QUARANTINE, options.message_log, *_RUNNER]),
     Command(stream_store, [_record_source, required("--database", "the database of the cell tables"), *_RUNNER]),
     Command(stream_distinct, [_record_source, _TABLE, *_RUNNER]),
     Command(stream_claims, [_record_source, _TABLE, _QUARANTINE, *_RUNNER]),
     Command(stream_deliveries, [_PAYLOADS, _record_source, _TABLE, *_RUNNER]),
-    Command(stream_monitor, [required("--of", "what to follow", choices=list(_LOG_MONITORS)), _record_source, _TABLE, *_RUNNER]),
-    Command(stream_empty_cells, [required("--puts", "the folder in which Parquet files of puts arrive"), _TABLE, *_RUNNER]),
-    Command(findings, [required("--of", "which stream keeps the table", choices=list(_FINDINGS)), _TABLE, options.output]),
+    Command(stream_monitor, [_MONITOR, _record_source, _TABLE, *_RUNNER]),
+    Command(stream_empty_cells, [_PUTS, _TABLE, *_RUNNER]),
+    Command(findings, [_STREAM, _TABLE, options.output]),
 ]

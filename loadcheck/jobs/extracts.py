@@ -9,20 +9,26 @@ import time
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadcheck.functions.names import column, unique_id
 from loadcheck.jobs.checks import CheckResult, require_pass
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.tally import union_all
 from loadcheck.operators.versions import newest
-from loadcheck.runtime import small_frame
+from loadcheck.runtime import materialize, small_frame
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BatchedTable, VersionedTable
 
 EXTRACT_NO = "extract_no"
 
 _BATCH_PREFIX = "extract_"
+_JOURNAL_ROW = (
+    "extract_no int, mark {key_type}, offered_count long, loaded_count long, late_count long, table_count long, "
+    "planned_at long"
+)
 
 
 def load_extracts(extracts: DataFrame, table: BatchedTable, journal: str, key: str) -> DataFrame:
@@ -37,33 +43,25 @@ def load_extracts(extracts: DataFrame, table: BatchedTable, journal: str, key: s
     and a backlog of any length is read and staged together instead of once per extract.
     """
     spark = extracts.sparkSession
-    key_type = extracts.schema[key].dataType.simpleString()
-    counts = "offered_count long, loaded_count long, late_count long, table_count long"
-    entry = f"{EXTRACT_NO} int, mark {key_type}, {counts}, planned_at long"
-    entries = VersionedTable.ensure_keyed(spark, journal, entry, [EXTRACT_NO], ["planned_at"])
+    layout = _JOURNAL_ROW.format(key_type=extracts.schema[key].dataType.simpleString())
+    entries = VersionedTable.ensure_keyed(spark, journal, layout, [EXTRACT_NO], ["planned_at"])
 
     pending = extracts.where(~F.col(EXTRACT_NO).isin(_landed(table)))
-    offers = sorted(pending.groupBy(EXTRACT_NO).agg(F.count("*"), F.max(column(key))).collect())
-    if offers:
+    highest_keys = dict(sorted(pending.groupBy(EXTRACT_NO).agg(F.max(column(key))).collect()))
+    if highest_keys:
         table_count, first_mark = table.read().agg(F.count("*"), F.max(column(key))).collect()[0]
-        marks = dict(zip((offer[0] for offer in offers), accumulate((offer[2] for offer in offers), _higher, initial=first_mark)))
-        # One row per extract.
-        mark_table = F.broadcast(small_frame(spark, marks.items(), f"{EXTRACT_NO} int, _mark {key_type}"))
-        is_new = column(key).isNotNull() & F.coalesce(column(key) > F.col("_mark"), F.lit(True))
-        marked = pending.join(mark_table, EXTRACT_NO).withColumn("_new", is_new)
-
+        marks = dict(zip(highest_keys, accumulate(highest_keys.values(), _higher, initial=first_mark)))
         staging = warehouse.new_folder(table.location, "extracts")
-        marked.where("_new").select(*map(column, table.read().columns), EXTRACT_NO).write.partitionBy(EXTRACT_NO).parquet(staging)
-        staged = spark.read.schema(table.read().schema.add(EXTRACT_NO, "integer")).parquet(staging)
-        figures = _load_figures(marked, staged.join(mark_table, EXTRACT_NO).where(is_new), table.read(), key)
+        counts = _stage(pending, marks, table, key, staging)
 
         planned = []
-        for number, offered_count, _ in offers:
-            table_count += figures[number].staged
-            planned.append((number, marks[number], offered_count, figures[number].staged, figures[number].late, table_count, time.time_ns()))
-        entries.append(small_frame(spark, planned, entry).coalesce(1), unique_id("plan"))
+        for number, mark in marks.items():
+            load = counts[number]
+            table_count += load.staged
+            planned.append((number, mark, load.offered, load.staged, load.late, table_count, time.time_ns()))
+        entries.append(small_frame(spark, planned, layout).coalesce(1), unique_id("plan"))
         for number in marks:
-            require_pass(CheckResult(f"extract {number}", figures[number].new, figures[number].staged))
+            require_pass(CheckResult(f"extract {number}", counts[number].new, counts[number].staged))
             table.attach({f"{_BATCH_PREFIX}{number}": f"{staging}/{EXTRACT_NO}={number}"})
     return entries.current().where(F.col(EXTRACT_NO).isin(_landed(table))).drop("planned_at")
 
@@ -76,15 +74,13 @@ def merge_extracts(extracts: DataFrame, table: str, rejects: str, key: str, newe
     one matters, and a stale row that arrives late replaces nothing.
     """
     spark = extracts.sparkSession
-    existing = warehouse.read_table(spark, table)
-    if EXTRACT_NO not in existing.columns:
-        existing = existing.withColumn(EXTRACT_NO, F.lit(0))
-    rows = existing.unionByName(extracts)
+    if EXTRACT_NO not in warehouse.read_table(spark, table).columns:
+        warehouse.add_column(spark, table, f"{EXTRACT_NO} int")
+    rows = warehouse.read_table(spark, table).fillna(0, subset=[EXTRACT_NO]).unionByName(extracts)
 
-    rejected = BatchedTable.ensure(spark, rejects, rows.schema)
-    seen_before = [row[0] for row in rejected.read().select(EXTRACT_NO).distinct().collect()] if rejected.batch_ids() else []
     # The rejects go first, because the merge takes the table's own keyless rows out of it.
-    rejected.append(rows.where(column(key).isNull() & ~F.col(EXTRACT_NO).isin(seen_before)), unique_id("merge"))
+    rejected, keyless = BatchedTable.ensure(spark, rejects, rows.schema), rows.where(column(key).isNull())
+    rejected.append(keyless.exceptAll(rejected.read()) if rejected.batch_ids() else keyless, unique_id("merge"))
     merged = newest(rows.where(column(key).isNotNull()), [key], [*newer_by, EXTRACT_NO])
     warehouse.overwrite_table(merged, table, run_id="merge")
 
@@ -97,17 +93,30 @@ def _higher(mark, key):
     return max((value for value in (mark, key) if value is not None), default=None)
 
 
-def _load_figures(marked: DataFrame, staged: DataFrame, existing: DataFrame, key: str) -> dict:
-    """Count per extract the rows that are ``new``, that were ``staged``, and that are ``late``.
+def _stage(pending: DataFrame, marks: dict, table: BatchedTable, key: str, staging: str) -> dict[int, Row]:
+    """Write each extract's rows above its mark to a subfolder of ``staging``.
 
-    Later loads only add keys above the mark, so a key is late if no load at all brings it.
+    Returns per extract the numbers of rows ``offered``, ``new``, read back as ``staged``, and ``late``.
     """
-    loaded_keys = existing.select(column(key)).union(staged.select(column(key))).distinct()
-    passed_over = marked.where(column(key) <= F.col("_mark")).groupBy(EXTRACT_NO, column(key)).agg(F.count("*").alias("late"))
+    spark, existing = pending.sparkSession, table.read()
+    mark_row = f"{EXTRACT_NO} int, _mark {pending.schema[key].dataType.simpleString()}"
+    # One row per extract.
+    mark_table = F.broadcast(small_frame(spark, marks.items(), mark_row))
+    is_new = column(key).isNotNull() & F.coalesce(column(key) > F.col("_mark"), F.lit(True))
+    marked = pending.join(mark_table, EXTRACT_NO)
+    layout = StructType([*existing.schema, pending.schema[EXTRACT_NO]])
+    marked.where(is_new).to(layout).write.partitionBy(EXTRACT_NO).parquet(staging)
+    staged = spark.read.schema(layout).parquet(staging).join(mark_table, EXTRACT_NO).where(is_new)
+
+    # Later loads only add keys above the mark, so a key is late if no load at all brings it.
+    passed_over = marked.where(column(key) <= F.col("_mark"))
+    candidates = materialize(passed_over.groupBy(EXTRACT_NO, column(key)).agg(F.count("*").alias("late")))
+    loaded_keys = existing.select(column(key)).union(staged.select(column(key)))
+    present = lookup_join(loaded_keys, candidates.select(column(key)), [key], "semi").distinct()
     parts = [
-        marked.select(EXTRACT_NO, F.col("_new").cast("long").alias("new")),
+        marked.select(EXTRACT_NO, F.lit(1).alias("offered"), is_new.cast("int").alias("new")),
         staged.select(EXTRACT_NO, F.lit(1).alias("staged")),
-        passed_over.join(loaded_keys, key, "anti").select(EXTRACT_NO, "late"),
+        candidates.join(present, key, "anti").select(EXTRACT_NO, "late"),
     ]
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("new", "staged", "late")]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("offered", "new", "staged", "late")]
     return {row[EXTRACT_NO]: row for row in union_all(parts).groupBy(EXTRACT_NO).agg(*sums).collect()}

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import check_batch_id, check_table, check_topic
@@ -23,7 +23,7 @@ from loadcheck.runtime import materialize
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BATCH_ID
 from loadcheck.sources.endpoints import WEB_SCHEMES, fetch_payloads
-from loadcheck.sources.message_log import MessageLog, headers
+from loadcheck.sources.message_log import MessageLog, header, headers
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ def publish_payloads(
     ``infer_types`` gives each field one type per body, as Spark's JSON reader would. Headers name
     each message's record and, if the payloads have a ``payload_id``, its payload.
     """
-    payloads = payloads.select(*{"payload_id"}.intersection(payloads.columns), "body")
+    payloads = payloads.select([name for name in payloads.columns if name in ("payload_id", "body")])
     messages = bodies.inferred_messages(payloads) if infer_types else bodies.record_messages(payloads)
     origin = headers(**{name: F.col(name) for name in messages.drop("value").columns})
     message_log.publish(messages.withColumn("headers", origin), run_id, topic)
@@ -118,6 +118,11 @@ def publish_payloads(
     return CheckResult(topic, fetched, _published(message_log, topic, run_id))
 
 
+def origin_columns() -> list[Column]:
+    """Read ``payload_id`` and ``record_no`` from the headers of a published record."""
+    return [header("payload_id").cast("bigint").alias("payload_id"), header("record_no").cast("int").alias("record_no")]
+
+
 def publish_rows(rows: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
     """Publish each row of a table as one keyless JSON message, and compare the counts."""
     message_log.publish(to_messages(rows), run_id, topic)

@@ -91,8 +91,10 @@ def repair(source: DataFrame, table: str, key: str) -> DataFrame:
     source = source.to(target.schema)
     faulty = materialize(compare_by_key(source, target, [key]).where("differs"))
     if not faulty.isEmpty():
-        both = lookup_join(stack({"source": source, "target": target}), faulty.select(column(key), "differs"), [key], "left")
-        repaired = both.where(on_side("source") == F.col("differs").isNotNull()).drop(SIDE, "differs")
+        faulty_keys = faulty.select(column(key), F.lit(True).alias("_reload"))
+        both = lookup_join(stack({"source": source, "target": target}), faulty_keys, [key], "left")
+        # The source's rows of the faulty keys, and the table's own rows of all others.
+        repaired = both.where(on_side("source") == F.col("_reload").isNotNull()).drop(SIDE, "_reload")
         warehouse.overwrite_table(repaired, table, run_id="repair")
         if not hold_same_rows(source, warehouse.read_table(spark, table)):
             raise CheckFailed(f"{table} still differs from its source after the repair")

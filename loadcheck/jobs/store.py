@@ -104,7 +104,7 @@ def export_claims(puts: DataFrame, table: str, quarantine: str) -> CheckResult:
     parsed = with_claim_fields(stored_messages(puts), "message")
     rows = materialize(parsed.withColumn("message", F.when(rejected, F.col("message"))))
     warehouse.overwrite_table(rows.where(~rejected).select("row_key", "stored_ms", *TABLE_FIELDS), table)
-    reasons = rows.where(rejected).select("row_key", F.col("message").alias("cell_value"), F.col("rejection").alias("reason"))
+    reasons = rows.where(rejected).select("row_key", "message", "rejection").toDF("row_key", "cell_value", "reason")
     warehouse.overwrite_table(reasons, quarantine)
     written = union_all(warehouse.read_table(spark, name).select("row_key") for name in (table, quarantine))
     return CheckResult(table, cells.distinct_rows(puts).count(), written.count())

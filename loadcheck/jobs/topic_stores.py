@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from loadcheck import schemas
 from loadcheck.functions.names import table_for_topic, unique_id
 from loadcheck.jobs.checks import CheckFailed, CheckResult, require_pass
-from loadcheck.operators.audit import audit_puts
-from loadcheck.operators.messages import records_to_cells
+from loadcheck.operators.audit import audit_puts, summarize
+from loadcheck.operators.messages import records_to_cells, unstored_positions
 from loadcheck.operators.tally import union_all
 from loadcheck.operators.versions import newest
 from loadcheck.runtime import materialize, small_frame
@@ -52,27 +52,34 @@ class TopicStores:
 
     def store_batch(self, records: DataFrame, topics: Collection[str], batch_id: str) -> None:
         """Store records of these topics as one batch, in each table that the batch has not reached yet."""
-        waiting = [topic for topic in topics if batch_id not in self.table(topic).batch_ids()]
-        self._write(records_to_cells(records.where(F.col("topic").isin(waiting))), waiting, batch_id)
+        self._write(records, [topic for topic in topics if not self.table(topic).has_batch(batch_id)], batch_id)
 
     def store_new(self, records: DataFrame, topics: Collection[str]) -> None:
-        """Store those records of these topics that their table does not hold yet."""
-        cells = records_to_cells(records.where(F.col("topic").isin(list(topics))))
-        filled = [topic for topic in topics if self.table(topic).batch_ids()]
-        if filled:
-            cells = cells.join(self.puts(filled).select("topic", "row_key"), ["topic", "row_key"], "anti")
-        self._write(cells, list(topics), unique_id("store"))
+        """Store those records of these topics that their table does not hold yet.
+
+        Positions alone tell which these are, so the messages that earlier runs stored are neither
+        hashed nor shuffled again.
+        """
+        topics = list(topics)
+        if any(self.table(topic).batch_ids() for topic in topics):
+            missing = materialize(unstored_positions(records.where(F.col("topic").isin(topics)), self.puts(topics)))
+            oldest = dict(missing.groupBy("topic").agg(F.min("ts")).collect())
+            recent = records.where(F.col("msg_ts") >= F.timestamp_millis(F.lit(min(oldest.values(), default=0))))
+            records, topics = recent.join(missing, ["topic", "partition_id", "msg_offset"], "semi"), list(oldest)
+        self._write(records, topics, unique_id("store"))
 
     def compare(self, log_counts: Mapping[str, int]) -> list[CheckResult]:
         """Compare each topic's number of logged records with the number of rows in its table."""
         stored = dict(self.puts(log_counts).groupBy("topic").agg(F.count_distinct("row_key")).collect())
         return [CheckResult(topic, count, stored.get(topic, 0)) for topic, count in log_counts.items()]
 
-    def _write(self, cells: DataFrame, topics: list[str], batch_id: str) -> None:
+    def _write(self, records: DataFrame, topics: list[str], batch_id: str) -> None:
         """Write all topics in one pass over the records, then give each table its part."""
         if not topics:
             return
-        staging = warehouse.new_folder(f"{self.table(topics[0]).location.rpartition('/')[0]}/topics.data", batch_id)
+        beside_tables = self.table(topics[0]).location.rpartition("/")[0]
+        staging = warehouse.new_folder(f"{beside_tables}/topic-batches", batch_id)
+        cells = records_to_cells(records.where(F.col("topic").isin(topics)))
         part = F.array_position(F.lit(topics), F.col("topic"))
         cells.withColumn("part", part).drop("topic").write.partitionBy("part").parquet(staging)
         for number, topic in enumerate(topics, start=1):
@@ -99,14 +106,10 @@ def store_and_audit(records: DataFrame, stores: TopicStores) -> DataFrame:
     counts = topic_counts(records)
     stores.store_new(records, counts)
     findings = materialize(audit_puts(stores.puts(counts), per=["topic"]))
-    kind = F.col("kind")
-    summary = findings.groupBy("topic").agg(
-        F.max(F.when(kind == "row_count", F.col("row_ordinal"))).alias("rows"),
-        F.count_if(kind == "duplicate_key").alias("repeated_keys"),
-    )
-    audited = {row.topic: row for row in summary.collect()}
-    require_pass(*(CheckResult(topic, count, audited[topic].rows if topic in audited else 0) for topic, count in counts.items()))
-    repeating = [topic for topic, row in audited.items() if row.repeated_keys]
+    totals = summarize(findings, per=["topic"]).collect()
+    rows = {total.topic: total.row_count for total in totals}
+    require_pass(*(CheckResult(topic, count, rows.get(topic, 0)) for topic, count in counts.items()))
+    repeating = [total.topic for total in totals if total.repeated_keys]
     if repeating:
         raise CheckFailed(f"row keys repeat in the tables of {', '.join(repeating)}")
     return findings

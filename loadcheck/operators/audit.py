@@ -23,7 +23,7 @@ from loadcheck.schemas import CELL, CELL_VERSION
 
 FINDING = ("kind", "row_ordinal", "row_key", "col_family", "qualifier")
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def audit_scan(rows: DataFrame) -> DataFrame:
@@ -61,6 +61,16 @@ def audit_puts(puts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _findings(sliced.where(is_row), _later_copies(notable.where(is_row), per), empty_cells, per)
 
 
+def summarize(findings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Reduce findings to ``row_count`` and the numbers of ``repeated_keys`` and ``empty_cells``."""
+    kind = F.col("kind")
+    return findings.groupBy(*per).agg(
+        F.max(F.when(kind == "row_count", F.col("row_ordinal"))).alias("row_count"),
+        F.count_if(kind == "duplicate_key").alias("repeated_keys"),
+        F.count_if(kind == "empty_cell").alias("empty_cells"),
+    )
+
+
 def _later_copies(numbered: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that are not the first to read as their key.
 

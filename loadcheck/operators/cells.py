@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcheck.functions.text import byte_length, is_empty, is_utf8
-from loadcheck.operators.versions import group_for_sorting, newest
+from loadcheck.operators.versions import KEY_HASH, group_for_sorting, newest
 from loadcheck.schemas import CELL, CELL_VERSION
 
 
@@ -40,7 +40,7 @@ def scan_rows(puts: DataFrame) -> DataFrame:
     """
     cells = F.sort_array(F.collect_list(F.struct("col_family", "qualifier", "cell_value")))
     rows = group_for_sorting(current_cells(puts), "row_key").agg(F.count("*").alias("cell_count"), cells.alias("cells"))
-    return rows.select("row_key", "cell_count", "cells")
+    return rows.drop(KEY_HASH)
 
 
 def scan_range(puts: DataFrame, start: bytes, stop: bytes) -> DataFrame:
@@ -110,12 +110,13 @@ def missing_required_cells(puts: DataFrame, family: str, qualifiers: Sequence[st
 def cell_histories(puts: DataFrame) -> DataFrame:
     """Summarize each cell's puts: all of them, the distinct ones, their bytes and the current value's."""
     distinct = puts.groupBy(*CELL, *CELL_VERSION, byte_length("cell_value").alias("bytes")).count()
-    return group_for_sorting(distinct, *CELL).agg(
+    histories = group_for_sorting(distinct, *CELL).agg(
         F.sum("count").alias("puts"),
         F.count("*").alias("distinct_puts"),
         F.sum(F.col("count") * F.col("bytes")).alias("put_bytes"),
         F.max(F.struct(*CELL_VERSION, "bytes"))["bytes"].alias("current_bytes"),
     )
+    return histories.drop(KEY_HASH)
 
 
 def largest_rows(puts: DataFrame, limit: int = 100) -> DataFrame:

@@ -6,14 +6,12 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from loadcheck.functions import json_text
 from loadcheck.operators.payloads import records
 from loadcheck.runtime import materialize, spread
 
-_SCALAR_TYPES = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType(), "string": StringType()}
-
 
 def infer_field_types(payloads: DataFrame) -> DataFrame:
     """Give the ``data_type`` of every field ``path``, such as ``visits[].code``, over all records.
@@ -34,7 +32,7 @@ def infer_schema(payloads: DataFrame) -> StructType:
         inner = {step: build((*path, step), child) for step, child in children[path].items()}
         if data_type == "struct":
             return StructType([StructField(name, inner[name]) for name in sorted(inner)])
-        return ArrayType(inner[json_text.ELEMENT]) if data_type == "array" else _SCALAR_TYPES[data_type]
+        return ArrayType(inner[json_text.ELEMENT]) if data_type == "array" else DataType.fromDDL(data_type)
 
     return build((), "struct")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck import schemas
-from loadcheck.functions.row_keys import row_key, string_hash
+from loadcheck.functions.row_keys import partition_in_key, row_key, string_hash
 from loadcheck.functions.text import decode_utf8
 
 
@@ -55,6 +55,15 @@ def records_to_cells(
     )
 
 
+def unstored_positions(records: DataFrame, puts: DataFrame) -> DataFrame:
+    """List the records for which ``records_to_cells`` has made none of the puts, without reading a value."""
+    logged = records.select("topic", "partition_id", "msg_offset", F.unix_millis("msg_ts").alias("ts"))
+    stored = puts.select(
+        "topic", partition_in_key(F.col("row_key")).alias("partition_id"), F.col("seq").alias("msg_offset"), "ts"
+    )
+    return logged.join(stored, logged.columns, "anti")
+
+
 def cells_as_messages(cells: DataFrame) -> DataFrame:
     """Read stored cells as text, with the value in ``message``."""
     decoded = cells.withColumns({name: decode_utf8(name) for name in (*schemas.CELL, "cell_value")})

@@ -77,8 +77,9 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], partition_b
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     placed = placed.withColumn(SLICE, F.shiftright(name, _POSITION_BITS))
     sizes = dict(sorted(placed.groupBy(SLICE).count().collect()))
+    first_ordinals = zip(sizes, accumulate(sizes.values(), initial=1))
     # One row per shuffle partition, whatever the size of the data.
-    starts = small_frame(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=1)), f"{SLICE} long, _start long")
+    starts = small_frame(rows.sparkSession, first_ordinals, f"{SLICE} long, _start long")
     ordinal = F.col("_start") + position_in_split(F.col(name))
     return placed.join(F.broadcast(starts), SLICE).withColumn(name, ordinal).drop(SLICE, "_start")
 

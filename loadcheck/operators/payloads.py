@@ -123,7 +123,8 @@ def _with_shape(parsed: DataFrame) -> DataFrame:
         .when(body.rlike(_BLANK), "blank")
         .otherwise("corrupt")
     )
-    count = F.when(F.col("shape") == "array", F.size(elements)).otherwise(F.col("shape").isin("object", "corrupt").cast("int"))
+    is_single = F.col("shape").isin("object", "corrupt")
+    count = F.when(F.col("shape") == "array", F.size(elements)).when(is_single, 1).otherwise(0)
     return parsed.withColumn("shape", shape).withColumn("record_count", count.cast("bigint"))
 
 

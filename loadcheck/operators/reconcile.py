@@ -180,12 +180,8 @@ def profile_comparison(source: DataFrame, target: DataFrame) -> DataFrame:
     """Compare the null, empty-string and exact distinct counts of every column, in one scan."""
     stacked = stack({"source": source, "target": target.select(*map(column, source.columns))})
     fields = [field for field in stacked.schema if field.name in source.columns]
-    cells = F.array(
-        *(
-            F.struct(F.lit(field.name).alias("column_name"), exact_text(column(field.name), field.dataType).alias("value"))
-            for field in fields
-        )
-    )
+    texts = {field.name: exact_text(column(field.name), field.dataType) for field in fields}
+    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), text.alias("value")) for name, text in texts.items()))
     sides = ("source", "target")
     per_value = (
         stacked.select(on_side("source").alias("in_source"), F.inline(cells))

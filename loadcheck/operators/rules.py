@@ -57,30 +57,43 @@ def learn_values(trusted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], bounds: DataFrame, values: DataFrame) -> DataFrame:
     """Count per rule the rows checked and those that break it. A rule learned from no value accepts none."""
-    learned = bounds.select(F.struct("*")).scalar()
-    rule_counts = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.count(rule.measure).alias("checked"),
-            F.count_if(rule.measure.between(F.col("_bounds")[rule.name]["low"], F.col("_bounds")[rule.name]["high"])).alias("kept"),
-        )
-        for rule in rules
-        if rule.kind != "known"
+    every_rule = [(rule.name, 0, 0) for rule in rules]
+    parts = [
+        small_frame(rows.sparkSession, every_rule, "rule_name string, checked long, kept long"),
+        _check_bounds(rows, [rule for rule in rules if rule.kind != "known"], bounds),
+        _check_values(rows, rules, values),
     ]
-    parts = [small_frame(rows.sparkSession, [(rule.name, 0, 0) for rule in rules], "rule_name string, checked long, kept long")]
-    if rule_counts:
-        parts.append(rows.withColumn("_bounds", learned).agg(F.array(*rule_counts).alias("rules")).select(F.inline("rules")))
-    per_value = stack({"rows": _values(rows, rules), "known": values}).groupBy("rule_name", "value")
-    checked = F.count_if(on_side("rows"))
-    parts.append(per_value.agg(checked.alias("checked"), F.when(F.bool_or(on_side("known")), checked).alias("kept")).drop("value"))
     return (
-        union_all(parts)
+        union_all(part for part in parts if part is not None)
         .groupBy("rule_name")
         .agg(F.sum("checked").alias("checked_count"), (F.sum("checked") - F.sum("kept")).alias("violation_count"))
         .withColumn("status", verdict(F.col("violation_count") == 0))
     )
 
 
+def _check_bounds(rows: DataFrame, rules: Sequence[Rule], bounds: DataFrame) -> DataFrame | None:
+    def counts(rule: Rule) -> Column:
+        learned = F.col("_bounds")[rule.name]
+        kept = F.count_if(rule.measure.between(learned["low"], learned["high"]))
+        return F.struct(F.lit(rule.name).alias("rule_name"), F.count(rule.measure).alias("checked"), kept.alias("kept"))
+
+    if not rules:
+        return None
+    bounded = rows.withColumn("_bounds", bounds.select(F.struct("*")).scalar())
+    return bounded.agg(F.array(*map(counts, rules)).alias("rules")).select(F.inline("rules"))
+
+
+def _check_values(rows: DataFrame, rules: Sequence[Rule], values: DataFrame) -> DataFrame:
+    """Match values with the known ones by one aggregate, which a very common value cannot overload."""
+    checked = F.count_if(on_side("rows"))
+    return (
+        stack({"rows": _values(rows, rules), "known": values})
+        .groupBy("rule_name", "value")
+        .agg(checked.alias("checked"), F.when(F.bool_or(on_side("known")), checked).alias("kept"))
+        .drop("value")
+    )
+
+
 def _values(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     pairs = [
         F.struct(F.lit(rule.name), exact_text(rule.measure, rows.schema[rule.column].dataType))

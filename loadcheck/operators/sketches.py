@@ -119,7 +119,8 @@ def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     value = column(key).cast(source.schema[key].dataType)
     block = F.pmod(F.xxhash64(value), F.lit(blocks)).alias("_block")
     masks = {word: _two_bits(F.xxhash64(F.lit(1), value), at) for at, word in enumerate(_BLOOM_WORDS)}
-    bloom = target.where(value.isNotNull()).groupBy(block).agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items()))
+    words = [F.bit_or(mask).alias(word) for word, mask in masks.items()]
+    bloom = target.where(value.isNotNull()).groupBy(block).agg(*words)
 
     keyed = source.select(column(key), F.lit(1).alias("source_count")).dropna()
     if blocks <= _BLOOM_BLOCKS_TO_BROADCAST:

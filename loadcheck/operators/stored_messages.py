@@ -71,7 +71,7 @@ def store_lag(records: DataFrame, puts: DataFrame) -> DataFrame:
     day that holds most of the messages is still shared among tasks.
     """
     published = records.select(decode_utf8("msg_value").alias("message"), F.unix_millis("msg_ts").alias("published"))
-    stored = puts.where(is_message_cell()).select(decode_utf8("cell_value").alias("message"), F.col("ts").alias("stored"))
+    stored = puts.where(is_message_cell()).select(decode_utf8("cell_value"), "ts").toDF("message", "stored")
     lags = (
         union_all([published, stored])
         .dropna(subset="message")

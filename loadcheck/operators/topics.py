@@ -11,7 +11,7 @@ from loadcheck.operators import payloads as bodies
 from loadcheck.operators.messages import decode_messages, with_row_key
 from loadcheck.operators.ordering import SLICE, with_preceding
 from loadcheck.operators.tally import union_all, verdict
-from loadcheck.operators.versions import group_for_sorting
+from loadcheck.operators.versions import KEY_HASH, group_for_sorting
 
 PARTITION = ("topic", "partition_id")
 
@@ -25,7 +25,8 @@ def ingest_counts(payloads: DataFrame, feeds: DataFrame, records: DataFrame) ->
     Payloads of unknown feeds count under the null topic. That, and a name under which nothing can
     be published, has the status 'error'.
     """
-    per_feed = bodies.classify(payloads.select("feed_id", "body")).groupBy("feed_id").agg(F.sum("record_count").alias("fetched"))
+    classified = bodies.classify(payloads.select("feed_id", "body"))
+    per_feed = classified.groupBy("feed_id").agg(F.sum("record_count").alias("fetched"))
     fetched = per_feed.join(feeds, "feed_id", "full").select("topic", "fetched")
     counts = (
         union_all([fetched, records.select("topic", F.lit(1).alias("logged"))])
@@ -39,7 +40,8 @@ def ingest_counts(payloads: DataFrame, feeds: DataFrame, records: DataFrame) ->
 def offset_audit(records: DataFrame) -> DataFrame:
     """Count per partition the missing offsets, and the records older than one at a lower offset."""
     offset, at = F.col("msg_offset"), F.col("at")
-    sliced = records.select(*PARTITION, offset, F.unix_micros("msg_ts").alias("at"), floor_div(offset, OFFSETS_PER_SLICE).alias(SLICE))
+    block = floor_div(offset, OFFSETS_PER_SLICE)
+    sliced = records.select(*PARTITION, offset, F.unix_micros("msg_ts").alias("at"), block.alias(SLICE))
     ordered = with_preceding(sliced, PARTITION, ["msg_offset"], {"previous": (F.max, offset), "latest": (F.max, at)})
     skipped = F.greatest(offset - F.col("previous") - 1, F.lit(0))
     late_by = F.greatest(F.col("latest") - at, F.lit(0))
@@ -66,7 +68,7 @@ def duplicate_messages(records: DataFrame) -> DataFrame:
             F.max("msg_ts").alias("last_ts"),
         )
         .where(F.col("copies") > 1)
-        .drop("_key_hash")
+        .drop(KEY_HASH)
     )
 
 

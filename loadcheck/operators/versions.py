@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
 
+KEY_HASH = "_key_hash"
+
 
 def group_for_sorting(rows: DataFrame, *keys: Column | str) -> GroupedData:
     """Group rows for an aggregate that Spark computes by sorting, as it does the maximum of a struct.
 
     That sort is fast only if the first eight bytes of the keys differ, and row keys tend to start
-    alike. So their hash, the extra column ``_key_hash``, goes first.
+    alike. So their hash, the extra column ``KEY_HASH``, goes first.
     """
-    return rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
+    return rows.groupBy(F.hash(*keys).alias(KEY_HASH), *keys)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -18,11 +18,15 @@ def daily_volumes(records: DataFrame, recent_days: int = 7) -> DataFrame:
     counts = materialize(records.groupBy("topic", utc_day(F.unix_millis("msg_ts")).alias("day")).count())
     # One entry per calendar day, newest first.
     days = counts.agg(F.sort_array(F.collect_set("day"), asc=False)).scalar()
-    calendar = counts.select("topic").distinct().withColumn("days", days).select("topic", F.posexplode("days").alias("age", "day"))
+    topics = counts.select("topic").distinct().withColumn("days", days)
+    calendar = topics.select("topic", F.posexplode("days").alias("age", "day"))
     return (
         union_all([counts, calendar])
         .groupBy("topic", "day")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("message_count"), (F.max("age") < recent_days).alias("is_recent"))
+        .agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("message_count"),
+            (F.max("age") < recent_days).alias("is_recent"),
+        )
     )
 
 
@@ -49,7 +53,12 @@ def score_volumes(volumes: DataFrame, model: DataFrame, tolerance: float = 3.0)
         .otherwise("normal")
     )
     return volumes.join(model, "topic", "left").select(
-        "topic", F.col("day").alias("scored_day"), "message_count", expected.alias("expected"), "spread", verdict.alias("verdict")
+        "topic",
+        F.col("day").alias("scored_day"),
+        "message_count",
+        expected.alias("expected"),
+        "spread",
+        verdict.alias("verdict"),
     )
 
 

@@ -31,7 +31,8 @@ def explode_cells(rows: DataFrame) -> DataFrame:
 def decode_cells(cells: DataFrame) -> DataFrame:
     """Read key, family, qualifier and value as text; ``valid_utf8`` tells whether all four were."""
     key, family, qualifier, value = map(is_utf8, _PARTS)
-    return cells.withColumns({"valid_utf8": key & family & qualifier & value} | {part: decode_utf8(part) for part in _PARTS})
+    flagged = cells.withColumn("valid_utf8", key & family & qualifier & value)
+    return flagged.withColumns({part: decode_utf8(part) for part in _PARTS})
 
 
 def find_empty_cells(cells: DataFrame) -> DataFrame:

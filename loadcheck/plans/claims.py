@@ -59,7 +59,9 @@ def claim_store_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.deduplicate(_store(spark, data_dir), Workspace(spark).table("claim_store"))
 
 
-def row_key_range_scan(spark: SparkSession, data_dir: str, start: bytes = START_KEY, stop: bytes = STOP_KEY) -> DataFrame:
+def row_key_range_scan(
+    spark: SparkSession, data_dir: str, start: bytes = START_KEY, stop: bytes = STOP_KEY
+) -> DataFrame:
     """Scan one range of row keys, by default the messages stored on one day."""
     return cells.scan_range(_store(spark, data_dir), start, stop).drop("seq")
 

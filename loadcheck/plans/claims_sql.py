@@ -40,7 +40,8 @@ FROM lags GROUP BY publish_day
 """
 
 ROW_KEY_PROBLEMS = f"""
-WITH {_STORE_ROWS}, texts AS (SELECT *, {utf8("row_key")} AS key_text, {utf8("message")} AS message_text FROM store_rows)
+WITH {_STORE_ROWS},
+texts AS (SELECT *, {utf8("row_key")} AS key_text, {utf8("message")} AS message_text FROM store_rows)
 SELECT row_key, CASE
     WHEN NOT regexp_full_match(key_text, '[0-9]+--?[0-9]+') THEN 'bad_key'
     WHEN {is_empty("message")} THEN 'no_message'

@@ -17,7 +17,7 @@ from loadcheck.operators.payloads import is_corrupt_record
 from loadcheck.runtime import small_frame
 from loadcheck.sources import dataset
 from loadcheck.sources.cell_table import CellTable
-from loadcheck.sources.message_log import TableLog, header
+from loadcheck.sources.message_log import TableLog
 from loadcheck.sources.workspace import Workspace
 
 TOPIC = "claims"
@@ -51,11 +51,9 @@ def ingest_rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_inferred_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each record typed by its own body's schema, and return the messages from the log."""
-    log = _new_log(Workspace(spark))
-    require_pass(ingest.publish_payloads(dataset.read(spark, data_dir, "api_payloads"), log, TOPIC, "first", infer_types=True))
-    return decode_messages(log.read([TOPIC])).select(
-        header("payload_id").cast("bigint").alias("payload_id"), header("record_no").cast("int").alias("record_no"), "message"
-    )
+    payloads, log = dataset.read(spark, data_dir, "api_payloads"), _new_log(Workspace(spark))
+    require_pass(ingest.publish_payloads(payloads, log, TOPIC, "first", infer_types=True))
+    return decode_messages(log.read([TOPIC])).select(*ingest.origin_columns(), "message")
 
 
 def publish_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:

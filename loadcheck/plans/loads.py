@@ -109,7 +109,8 @@ def incremental_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded_before = dataset.read(spark, data_dir, "people_copy")
     table = BatchedTable.ensure(spark, workspace.table("people"), loaded_before.schema)
     table.append(loaded_before, "initial")
-    return extracts.load_extracts(dataset.read(spark, data_dir, "people_extracts"), table, workspace.table("loads"), KEY)
+    offered = dataset.read(spark, data_dir, "people_extracts")
+    return extracts.load_extracts(offered, table, workspace.table("loads"), KEY)
 
 
 def merge_extracts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,9 @@ WITH history AS (
 ), judged AS (
     SELECT *, people_id <= mark
         AND NOT EXISTS (SELECT 1 FROM people_copy c WHERE c.people_id = o.people_id)
-        AND NOT EXISTS (SELECT 1 FROM offered e WHERE e.loaded AND e.people_id = o.people_id AND e.extract_no < o.extract_no) AS late
+        AND NOT EXISTS (
+            SELECT 1 FROM offered e WHERE e.loaded AND e.people_id = o.people_id AND e.extract_no < o.extract_no
+        ) AS late
     FROM offered o
 ), loads AS (
     SELECT extract_no, mark, count(*) AS offered_count,

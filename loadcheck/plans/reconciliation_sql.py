@@ -6,6 +6,7 @@ from loadcheck.plans.sql_parts import difference_kind, floor_div, status
 _SIDES = "sides AS (SELECT *, true AS in_source FROM people UNION ALL SELECT *, false FROM people_copy)"
 _COUNTS = "count(*) FILTER (in_source) AS source_count, count(*) FILTER (NOT in_source) AS target_count"
 _COLUMNS = ("people_id", "full_name", "email", "city", "balance", "joined", "updated_at")
+_SAME_PROFILE = "[source_nulls, source_empties, source_distinct] = [target_nulls, target_empties, target_distinct]"
 _TEXT_COLUMNS = ("full_name", "email", "city")
 
 
@@ -33,7 +34,8 @@ def _rule(name: str, kind: str) -> str:
     if kind == "known":
         kept = f"{name} IN (SELECT {name} FROM people)"
     return f"""
-    SELECT '{name}_{kind}' AS rule_name, count(*) AS checked_count, count(*) FILTER (kept IS NOT TRUE) AS violation_count
+    SELECT '{name}_{kind}' AS rule_name, count(*) AS checked_count,
+        count(*) FILTER (kept IS NOT TRUE) AS violation_count
     FROM (SELECT {kept} AS kept FROM people_copy WHERE {name} IS NOT NULL)
     """
 
@@ -94,7 +96,8 @@ WITH s AS (SELECT * FROM people QUALIFY count(*) OVER (PARTITION BY people_id) =
 t AS (SELECT * FROM people_copy QUALIFY count(*) OVER (PARTITION BY people_id) = 1)
 """ + " UNION ALL ".join(
     f"""
-    SELECT people_id, '{name}' AS column_name, {_as_text("s", name)} AS source_value, {_as_text("t", name)} AS target_value
+    SELECT people_id, '{name}' AS column_name,
+        {_as_text("s", name)} AS source_value, {_as_text("t", name)} AS target_value
     FROM s JOIN t USING (people_id) WHERE s.{name} IS DISTINCT FROM t.{name}
     """
     for name in _COLUMNS[1:]
@@ -102,7 +105,7 @@ t AS (SELECT * FROM people_copy QUALIFY count(*) OVER (PARTITION BY people_id) =
 
 PROFILE_COMPARISON = f"""
 WITH {_SIDES}
-SELECT *, {status("[source_nulls, source_empties, source_distinct] = [target_nulls, target_empties, target_distinct]")} AS status
+SELECT *, {status(_SAME_PROFILE)} AS status
 FROM ({" UNION ALL ".join(map(_profile, _COLUMNS))})
 """
 

@@ -21,9 +21,10 @@ def utf8(blob: str) -> str:
 
 def string_hash(text: str) -> str:
     """Fold 31 * h + unit over the UTF-16 units of text, in signed 32 bits; null gives 0."""
-    points = f"list_transform(regexp_extract_all(coalesce({text}, ''), '(?s).'), lambda letter: unicode(letter)::BIGINT)"
-    surrogates = "[55296 + (point - 65536) // 1024, 56320 + point % 1024]"
-    units = f"flatten(list_transform({points}, lambda point: CASE WHEN point > 65535 THEN {surrogates} ELSE [point] END))"
+    letters = f"regexp_extract_all(coalesce({text}, ''), '(?s).')"
+    points = f"list_transform({letters}, lambda letter: unicode(letter)::BIGINT)"
+    in_utf16 = "CASE WHEN point > 65535 THEN [55296 + (point - 65536) // 1024, 56320 + point % 1024] ELSE [point] END"
+    units = f"flatten(list_transform({points}, lambda point: {in_utf16}))"
     unsigned = f"list_reduce({units}, lambda h, unit: (31 * h + unit) % 4294967296, 0::BIGINT)"
     return f"(({unsigned} + 2147483648) % 4294967296 - 2147483648)::INTEGER"
 

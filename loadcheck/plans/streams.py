@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadcheck.jobs.ingest import origin_columns
 from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.messages import decode_messages
 from loadcheck.sources import dataset
 from loadcheck.sources.batched import BatchedTable, VersionedTable
-from loadcheck.sources.message_log import TableLog, header
+from loadcheck.sources.message_log import TableLog
 from loadcheck.sources.workspace import Workspace
 from loadcheck.streaming import claims, ingest, monitors
 from loadcheck.streaming.runner import Runner, finish
@@ -23,20 +24,15 @@ def stream_payloads_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     log = TableLog(spark, workspace.table("message_log"))
     payloads, feeds = dataset.read_stream(spark, data_dir, "api_payloads"), dataset.read(spark, data_dir, "feeds")
     finish(ingest.publish_payloads(payloads, feeds, log, workspace.table("quarantine"), _runner(workspace)))
-    return with_record(decode_messages(log.read()), "message").select(
-        header("payload_id").cast("bigint").alias("payload_id"),
-        header("record_no").cast("int").alias("record_no"),
-        "topic",
-        "message",
-        claim_field("claim_id"),
-    )
+    published = with_record(decode_messages(log.read()), "message")
+    return published.select(*origin_columns(), "topic", "message", claim_field("claim_id"))
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each topic's distinct messages once, dropping republished copies."""
     workspace = Workspace(spark)
-    table = workspace.table("distinct_messages")
-    finish(ingest.pass_distinct_messages(dataset.read_stream(spark, data_dir, "topic_records"), table, _runner(workspace)))
+    records, table = dataset.read_stream(spark, data_dir, "topic_records"), workspace.table("distinct_messages")
+    finish(ingest.pass_distinct_messages(records, table, _runner(workspace)))
     return BatchedTable.open(spark, table).read()
 
 

@@ -19,5 +19,6 @@ FROM topic_records QUALIFY missing_count > 0
 """
 
 EMPTY_CELLS = f"""
-SELECT * EXCLUDE (cell_value), cell_value IS NULL AS is_null FROM {current_cells("cell_puts")} WHERE {is_empty("cell_value")}
+SELECT * EXCLUDE (cell_value), cell_value IS NULL AS is_null
+FROM {current_cells("cell_puts")} WHERE {is_empty("cell_value")}
 """

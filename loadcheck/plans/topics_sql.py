@@ -42,7 +42,8 @@ calendar AS (
 ), means AS (
     SELECT *, avg(message_count) FILTER (NOT scored) OVER (PARTITION BY topic, weekend) AS expected FROM volumes
 ), spreads AS (
-    SELECT *, sqrt(avg((message_count - expected) ** 2) FILTER (NOT scored) OVER (PARTITION BY topic)) AS spread FROM means
+    SELECT *, sqrt(avg((message_count - expected) ** 2) FILTER (NOT scored) OVER (PARTITION BY topic)) AS spread
+    FROM means
 )
 SELECT topic, day AS scored_day, message_count, expected, spread,
     CASE WHEN expected IS NULL THEN 'unknown' WHEN expected - message_count > 3 * spread THEN 'low'

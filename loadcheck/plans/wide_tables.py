@@ -90,7 +90,8 @@ def largest_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_wide_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of each day's row keys, and estimate from them the rows written per day and overall."""
-    return sketches.rows_per_period(models.save_row_sketches(_puts(spark, data_dir), Workspace(spark).table("daily_rows")))
+    saved = models.save_row_sketches(_puts(spark, data_dir), Workspace(spark).table("daily_rows"))
+    return sketches.rows_per_period(saved)
 
 
 def approx_hot_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def decode_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the scanned cells that are null or have no bytes, by their raw key and names."""
-    return wide_rows.find_empty_cells(wide_rows.explode_cells(_scanned(spark, data_dir))).select("scan_seq", "cell_no", *CELL)
+    empty = wide_rows.find_empty_cells(wide_rows.explode_cells(_scanned(spark, data_dir)))
+    return empty.select("scan_seq", "cell_no", *CELL)
 
 
 def wide_row_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:

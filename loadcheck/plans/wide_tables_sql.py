@@ -7,12 +7,14 @@ _CURRENT = current_cells("cell_puts")
 _BYTES = "coalesce(octet_length(cell_value), 0)"
 
 _SCANNED_CELLS = """
-(SELECT scan_seq, generate_subscripts(cells, 1)::INTEGER AS cell_no, row_key, unnest(cells, recursive := true) FROM scanned_rows)
+(SELECT scan_seq, generate_subscripts(cells, 1)::INTEGER AS cell_no, row_key, unnest(cells, recursive := true)
+ FROM scanned_rows)
 """
 
 # Needs the tables "numbered" (row_key, row_ordinal) and "numbered_cells" (those, and a cell's columns).
 _FINDINGS = f"""
-SELECT 'duplicate_key' AS kind, row_ordinal, key_text AS row_key, NULL::VARCHAR AS col_family, NULL::VARCHAR AS qualifier
+SELECT 'duplicate_key' AS kind, row_ordinal, key_text AS row_key,
+    NULL::VARCHAR AS col_family, NULL::VARCHAR AS qualifier
 FROM (SELECT row_ordinal, {utf8("row_key")} AS key_text FROM numbered)
 QUALIFY row_number() OVER (PARTITION BY key_text ORDER BY row_ordinal) > 1
 UNION ALL
@@ -25,7 +27,8 @@ SELECT 'row_count', count(*), NULL, NULL, NULL FROM numbered
 
 def _last_value(address: str) -> str:
     family, qualifier = address.split(":")
-    return f"list_filter(cells, lambda c: c.col_family = '{family}'::BLOB AND c.qualifier = '{qualifier}'::BLOB)[-1].cell_value"
+    is_named = f"c.col_family = '{family}'::BLOB AND c.qualifier = '{qualifier}'::BLOB"
+    return f"list_filter(cells, lambda c: {is_named})[-1].cell_value"
 
 
 ROW_COUNTS = """
@@ -36,7 +39,9 @@ UNION ALL SELECT 'scanned_rows', count(*) FROM scanned_rows WHERE len(cells) > 0
 
 NON_EMPTY_ROWS = "SELECT * FROM scanned_rows WHERE len(cells) > 0"
 
-ROW_ORDINALS = f"SELECT scan_seq, row_key, row_number() OVER (ORDER BY row_key, scan_seq) AS row_ordinal FROM ({NON_EMPTY_ROWS})"
+ROW_ORDINALS = f"""
+SELECT scan_seq, row_key, row_number() OVER (ORDER BY row_key, scan_seq) AS row_ordinal FROM ({NON_EMPTY_ROWS})
+"""
 
 SCAN_FINDINGS = f"""
 WITH numbered AS ({ROW_ORDINALS}),
@@ -59,11 +64,12 @@ FROM {_CURRENT} GROUP BY row_key
 """
 
 COMPACTION_REPORT = f"""
-WITH puts AS (SELECT col_family, count(*) AS put_count, sum({_BYTES})::BIGINT AS bytes_before FROM cell_puts GROUP BY 1),
+WITH
+puts AS (SELECT col_family, count(*) AS put_count, sum({_BYTES})::BIGINT AS bytes_before FROM cell_puts GROUP BY 1),
 versions AS (SELECT col_family, count(*) AS version_count FROM (SELECT DISTINCT * FROM cell_puts) GROUP BY 1),
 kept AS (SELECT col_family, count(*) AS kept_count, sum({_BYTES})::BIGINT AS bytes_after FROM {_CURRENT} GROUP BY 1)
-SELECT col_family, put_count, put_count - version_count AS repeated_count, version_count - kept_count AS superseded_count,
-    kept_count, bytes_before, bytes_after
+SELECT col_family, put_count, put_count - version_count AS repeated_count,
+    version_count - kept_count AS superseded_count, kept_count, bytes_before, bytes_after
 FROM puts JOIN versions USING (col_family) JOIN kept USING (col_family)
 """
 
@@ -98,7 +104,8 @@ FROM row_states WHERE len(absent) + len(emptied) > 0
 """
 
 LARGEST_ROWS = f"""
-WITH sizes AS (SELECT row_key, count(*) AS cell_count, sum({_BYTES})::BIGINT AS current_bytes FROM {_CURRENT} GROUP BY 1),
+WITH
+sizes AS (SELECT row_key, count(*) AS cell_count, sum({_BYTES})::BIGINT AS current_bytes FROM {_CURRENT} GROUP BY 1),
 puts AS (SELECT row_key, count(*) AS put_count FROM (SELECT DISTINCT * FROM cell_puts) GROUP BY 1)
 SELECT row_number() OVER (ORDER BY current_bytes DESC, row_key)::INTEGER AS place, *
 FROM sizes JOIN puts USING (row_key) QUALIFY place <= 100
@@ -135,11 +142,13 @@ WITH picked AS (
         {_last_value("info:city")} AS city_bytes, try(decode({_last_value("acct:balance")})) AS balance_text,
         try(decode({_last_value("acct:joined")})) AS joined_text,
         len(list_filter(cells, lambda c: (c.col_family::VARCHAR, c.qualifier::VARCHAR) NOT IN
-            (('info', 'name'), ('info', 'email'), ('info', 'city'), ('acct', 'balance'), ('acct', 'joined')))) AS other_cells
+            (('info', 'name'), ('info', 'email'), ('info', 'city'), ('acct', 'balance'), ('acct', 'joined'))
+        )) AS other_cells
     FROM ({NON_EMPTY_ROWS}) QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY scan_seq DESC) = 1
 )
 SELECT row_key, {utf8("name_bytes")} AS full_name, {utf8("email_bytes")} AS email, {utf8("city_bytes")} AS city,
-    CASE WHEN regexp_full_match(balance_text, '-?[0-9]{{1,10}}\.[0-9]{{2}}') THEN balance_text::DECIMAL(12, 2) END AS balance,
+    CASE WHEN regexp_full_match(balance_text, '-?[0-9]{{1,10}}\.[0-9]{{2}}')
+        THEN balance_text::DECIMAL(12, 2) END AS balance,
     CASE WHEN regexp_full_match(joined_text, '(1[6-9]|[2-9][0-9])[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}')
         THEN try_cast(joined_text AS DATE) END AS joined,
     other_cells

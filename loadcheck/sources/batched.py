@@ -1,8 +1,7 @@
 """Catalog tables that grow by whole, named batches.
 
 Each batch is a partition. Its files are written to a new folder and one ADD PARTITION makes them
-visible, so a stop leaves all of a batch or none of it and a repeated batch is skipped. A table
-takes one writer at a time.
+visible, so a stop leaves all of a batch or none of it and a repeated batch is skipped.
 """
 
 from __future__ import annotations
@@ -70,9 +69,13 @@ class BatchedTable:
         partitions = self.spark.sql(f"SHOW PARTITIONS {identifier(self.name)}").collect()
         return {row[0].removeprefix(f"{BATCH_ID}=") for row in partitions}
 
+    def has_batch(self, batch_id: str) -> bool:
+        """Tell whether one batch has landed, without listing the others."""
+        return bool(self.spark.sql(f"SHOW PARTITIONS {identifier(self.name)} {_partition(batch_id)}").collect())
+
     def append(self, rows: DataFrame, batch_id: str) -> bool:
         """Add ``rows`` as one batch. Return false, computing nothing, if that batch has already landed."""
-        if batch_id in self.batch_ids():
+        if self.has_batch(batch_id):
             return False
         folder = warehouse.new_folder(self.location, batch_id)
         self.conform(rows).write.parquet(folder)
@@ -139,8 +142,8 @@ class VersionedTable(BatchedTable):
         """Replace all batches by one that holds only current rows, in files sorted by key.
 
         The new batch lands before the old ones leave, and repeating a row does not change which
-        one is current, so the table is complete at every moment. Sorted files let a key filter
-        skip most of their pages.
+        one is current. So the table is complete at every moment, and a stream may go on writing to
+        it. Sorted files let a key filter skip most of their pages.
         """
         old_batches = self.batch_ids()
         self.append(self.current().sortWithinPartitions(*map(column, self.keys)), unique_id("compacted"))

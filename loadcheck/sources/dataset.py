@@ -34,8 +34,8 @@ def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "{" + table + "}"), DECLARED_SCHEMAS[table])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that arrive at a path, working off a backlog in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default the stream would skip files that are a week older than the newest.
     return reader.option("maxFileAge", "36500d").parquet(path)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadcheck.functions.names import column
 from loadcheck.sources import warehouse
 
 # Lets executors fetch without having the package installed.
@@ -33,6 +32,7 @@ def fetch_payloads(
     url_column: str = "url",
     timeout: float = 30.0,
     schemes: Collection[str] = WEB_SCHEMES,
+    tasks: int | None = None,
     connections_per_task: int = 4,
     run_id: str = "fetch",
 ) -> DataFrame:
@@ -41,22 +41,26 @@ def fetch_payloads(
     The result is read from that table, so later steps never fetch again. It has the columns of
     ``urls`` plus ``body``, ``error`` and ``fetched``. A failed fetch has a null body and does not
     affect the others. URLs are data, so other schemes, such as ``file``, must be allowed by name.
+    ``tasks``, by default one per core, times ``connections_per_task`` bounds the open requests.
     """
     spark = urls.sparkSession
     schema = StructType([*urls.schema, StructField("body", StringType()), StructField("error", StringType())])
     step = connections_per_task * _FETCHES_PER_CONNECTION
 
+    def get(url: str | None) -> tuple[str | None, str | None]:
+        return _get(url, timeout, schemes)
+
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(connections_per_task) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, step):
                     part = batch.slice(start, step)
-                    bodies, errors = zip(*pool.map(lambda url: _get(url, timeout, schemes), part[url_column].to_pylist()))
+                    bodies, errors = zip(*pool.map(get, part[url_column].to_pylist()))
                     part = part.append_column("body", pa.array(bodies, pa.string()))
                     yield part.append_column("error", pa.array(errors, pa.string()))
 
     # A URL is tiny and its fetch is slow, so the list's own splits say nothing about the work.
-    evenly = urls.withColumn(url_column, column(url_column).cast("string")).repartition(spark.sparkContext.defaultParallelism)
+    evenly = urls.repartition(tasks or spark.sparkContext.defaultParallelism)
     responses = evenly.mapInArrow(fetch_batches, schema).withColumn("fetched", F.col("error").isNull())
     warehouse.overwrite_table(responses, table, run_id=run_id)
     return warehouse.read_table(spark, table)

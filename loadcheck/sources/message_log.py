@@ -17,7 +17,7 @@ from loadcheck import schemas
 from loadcheck.functions.names import check_batch_id, check_topic, is_valid_topic
 from loadcheck.operators.joins import fits_broadcast
 from loadcheck.operators.ordering import position_in_split
-from loadcheck.runtime import materialize
+from loadcheck.runtime import materialize, session_settings
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
 
 EARLIEST = "earliest"
@@ -101,7 +101,9 @@ class TableLog:
                 "ts_type": F.lit(0),
             }
         )
-        self.table.append(records, batch_id)
+        # Parquet keeps no statistics for Spark's default timestamps, so no read could skip old files.
+        with session_settings(messages.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            self.table.append(records, batch_id)
 
     def read(self, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
         """Read the batches that have landed."""

@@ -84,6 +84,11 @@ def last_overwritten_by(spark: SparkSession, name: str) -> str | None:
     return info.location.rpartition("/")[2].rpartition("-")[0] if info and info.location else None
 
 
+def add_column(spark: SparkSession, name: str, definition: str) -> None:
+    """Add a column, such as ``"note string"``, which is null in the rows that the table already has."""
+    spark.sql(f"ALTER TABLE {identifier(name)} ADD COLUMNS ({definition})")
+
+
 def set_property(spark: SparkSession, name: str, key: str, value: str | None) -> None:
     """Set a table property, or remove it if ``value`` is ``None``."""
     if value is None:

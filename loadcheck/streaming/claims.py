@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcheck.functions.buckets import micros, time_slot
 from loadcheck.operators.claims import TABLE_FIELDS, claims_in, fetched_claims, with_claim_fields
 from loadcheck.operators.tally import union_all
-from loadcheck.sources.batched import BatchedTable, VersionedTable
+from loadcheck.sources.batched import VersionedTable
 from loadcheck.streaming.runner import Runner
 
 DELIVERY_TIME = timedelta(minutes=10)
 
 _POSITION = ("topic", "partition_id", "msg_offset")
 _ALERT = ("payload_id", "claim_id", "fetched_at")
+_ALERT_ROW = "payload_id long, claim_id long, fetched_at timestamp, slot long, delivered boolean"
+_SIGHTING_ROW = "claim_id long, slot long, first_us long, last_us long"
 
 
 def upsert_claims(records: DataFrame, table: str, quarantine: str, runner: Runner) -> list[StreamingQuery]:
@@ -51,38 +53,52 @@ def track_deliveries(
     sighting, and is marked ``delivered`` if its message arrives after all.
     """
     spark = payloads.sparkSession
-    alert_row = "payload_id long, claim_id long, fetched_at timestamp, delivered boolean"
-    alerts = VersionedTable.ensure_keyed(spark, table, alert_row, _ALERT, ["delivered"])
-    sightings = BatchedTable.ensure(spark, f"{table}_sightings", "claim_id long, slot long, first_us long, last_us long")
+    alerts = VersionedTable.ensure_keyed(spark, table, _ALERT_ROW, [*_ALERT, "slot"], ["delivered"])
+    sightings = VersionedTable.ensure_keyed(
+        spark, f"{table}_sightings", _SIGHTING_ROW, ["claim_id", "slot", "first_us"], ["last_us"]
+    )
 
     def write(events: DataFrame, batch_id: str) -> None:
+        is_fetch, slot, message_us = F.col("fetched_at").isNotNull(), F.col("slot"), F.unix_micros("msg_ts")
         events.persist()
         try:
-            at = F.unix_micros("msg_ts")
-            messages = events.dropna(subset="msg_ts").groupBy("claim_id", time_slot(F.col("msg_ts"), within).alias("slot"))
-            seen_now = messages.agg(F.min(at).alias("first_us"), F.max(at).alias("last_us"))
+            seen_now = (
+                events.where(~is_fetch)
+                .groupBy("claim_id", "slot")
+                .agg(F.min(message_us).alias("first_us"), F.max(message_us).alias("last_us"))
+            )
             sightings.append(seen_now, batch_id)
 
-            fetches = events.dropna(subset="fetched_at").select(*_ALERT).distinct()
-            slot = time_slot(F.col("fetched_at"), within)
-            first_slot, last_slot = fetches.agg(F.min(slot), F.max(slot) + 1).collect()[0]
-            seen_then = sightings.read().where(F.col("slot").between(F.lit(first_slot), F.lit(last_slot)))
-            changes = _with_delivery(fetches, seen_then, within).where(~F.col("delivered"))
+            # Only the stretch of history that this batch can affect is read.
+            near_fetches, near_messages = (
+                slot.between(F.lit(first), F.lit(last))
+                for first, last in events.agg(_span(is_fetch), _span(~is_fetch)).collect()[0]
+            )
+            fetches = events.where(is_fetch).select(*_ALERT, "slot").distinct()
+            history = sightings.read().where(near_fetches)
+            changes = _with_delivery(fetches, history, within).where(~F.col("delivered"))
             if alerts.batch_ids():
-                cleared = _with_delivery(open_alerts(alerts.current()), seen_now, within).where("delivered")
-                changes = changes.unionByName(cleared)
+                waiting = alerts.current().where(near_messages & ~F.col("delivered"))
+                changes = changes.unionByName(_with_delivery(waiting, seen_now, within).where("delivered"))
             alerts.append(changes, batch_id)
         finally:
             events.unpersist()
 
     fetched = fetched_claims(payloads.select("payload_id", "fetched_at", "body"))
     logged = claims_in(records.select("msg_ts", "msg_value"), "msg_value")
-    return runner.for_each_batch("deliveries", union_all([fetched, logged]), write)
+    events = union_all([fetched, logged]).withColumn("slot", time_slot(F.coalesce("fetched_at", "msg_ts"), within))
+    return runner.for_each_batch("deliveries", events, write)
 
 
 def open_alerts(alerts: DataFrame) -> DataFrame:
     """List the fetched claims whose message has not been seen, those not yet overdue included."""
-    return alerts.where(~F.col("delivered")).drop("delivered")
+    return alerts.where(~F.col("delivered")).select(*_ALERT)
+
+
+def _span(chosen: Column) -> Column:
+    """Aggregate the slots of some rows to their range, widened by the slot on either side."""
+    slot = F.when(chosen, F.col("slot"))
+    return F.array(F.min(slot) - 1, F.max(slot) + 1)
 
 
 def _with_delivery(fetches: DataFrame, sightings: DataFrame, within: timedelta) -> DataFrame:
@@ -98,5 +114,5 @@ def _with_delivery(fetches: DataFrame, sightings: DataFrame, within: timedelta)
     )
     fetched_us = F.unix_micros("fetched_at")
     delivered = (F.col("last_us") >= fetched_us) | (F.col("next_us") <= fetched_us + micros(within))
-    slotted = fetches.withColumn("slot", time_slot(F.col("fetched_at"), within))
-    return slotted.join(bounds, ["claim_id", "slot"], "left").select(*_ALERT, F.coalesce(delivered, F.lit(False)).alias("delivered"))
+    joined = fetches.join(bounds, ["claim_id", "slot"], "left")
+    return joined.select(*_ALERT, "slot", F.coalesce(delivered, F.lit(False)).alias("delivered"))

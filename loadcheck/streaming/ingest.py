@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from loadcheck.sources.batched import BatchedTable
 from loadcheck.sources.message_log import MessageLog, headers
 from loadcheck.streaming.runner import Runner
 
+log = logging.getLogger(__name__)
+
 # The number of tasks among which the copies of one message are first thinned out.
 _SALTS = 64
 
@@ -45,7 +48,13 @@ def publish_payloads(
 
 def store_records(records: DataFrame, stores: TopicStores, runner: Runner) -> StreamingQuery:
     """Store each arriving record as one cell in its topic's table."""
-    return runner.for_each_batch("store", records, lambda rows, batch_id: stores.store_batch(rows, topic_counts(rows), batch_id))
+
+    def write(rows: DataFrame, batch_id: str) -> None:
+        counts = topic_counts(rows)
+        stores.store_batch(rows, counts, batch_id)
+        log.info("batch %s stored %s", batch_id, counts)
+
+    return runner.for_each_batch("store", records, write)
 
 
 def pass_distinct_messages(records: DataFrame, table: str, runner: Runner) -> StreamingQuery:

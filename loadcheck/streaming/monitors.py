@@ -46,7 +46,9 @@ def track_topic_health(records: DataFrame, table: str, runner: Runner) -> Stream
     return runner.upsert("health", hours, table, ["topic", "hour_start"], ["message_count"])
 
 
-def track_activity(records: DataFrame, table: str, runner: Runner, slot: timedelta = SHORTEST_SILENCE) -> StreamingQuery:
+def track_activity(
+    records: DataFrame, table: str, runner: Runner, slot: timedelta = SHORTEST_SILENCE
+) -> StreamingQuery:
     """Keep each topic's first and last record time per slot; no silence longer than a slot fits inside one."""
     slots = records.groupBy("topic", time_slot(F.col("msg_ts"), slot).alias("slot")).agg(
         F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"), F.count("*").alias("message_count")
@@ -93,7 +95,8 @@ def offset_gaps(words: DataFrame) -> DataFrame:
     runs = edges.select(*PARTITION, SLICE, F.inline(F.arrays_zip("first_seen", "last_seen")))
     return (
         with_preceding(runs, PARTITION, ["first_seen"], {"previous": (F.max, F.col("last_seen"))})
-        .select(*PARTITION, (F.col("previous") + 1).alias("first_missing"), (F.col("first_seen") - 1).alias("last_missing"))
+        .withColumns({"first_missing": F.col("previous") + 1, "last_missing": F.col("first_seen") - 1})
+        .select(*PARTITION, "first_missing", "last_missing")
         .withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
         .where(F.col("missing_count") > 0)
     )

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loadcheck.runtime import session_settings
 from loadcheck.sources.batched import BatchedTable, VersionedTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
