@@ -7,11 +7,12 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcheck.cli import options
-from loadcheck.cli.options import Command, deliver, open_table, required
+from loadcheck.cli.options import Command, deliver, open_table, option, required
 from loadcheck.jobs import store
 from loadcheck.jobs.checks import require_pass
 from loadcheck.operators.audit import summarize
 from loadcheck.sources.batched import BATCH_ID, VersionedTable
+from loadcheck.sources.cell_table import CellTable
 
 
 def count_rows(spark: SparkSession, args: Namespace) -> None:
@@ -41,6 +42,12 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     deliver(store.deduplicate(_open(spark, args.table), args.into), args)
 
 
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add to a cell table each logged message that it lacks, whatever keys its rows have."""
+    records = options.open_log(spark, args).read(args.topics)
+    deliver(store.backfill(records, CellTable.open(spark, args.table)), args)
+
+
 def export_claims(spark: SparkSession, args: Namespace) -> None:
     """Turn the stored claims into a typed warehouse table, setting the other rows aside."""
     require_pass(store.export_claims(_open(spark, args.table), args.into, args.quarantine))
@@ -56,6 +63,7 @@ def _open(spark: SparkSession, table: str) -> DataFrame:
 
 
 _WIDE_TABLE = required("--table", "a catalog table or Parquet path of puts or of scanned rows")
+_TOPICS = option("--topics", "by default all topics", nargs="+")
 _INTO = required("--into", "the table to replace")
 
 COMMANDS = [
@@ -63,6 +71,7 @@ COMMANDS = [
     Command(audit, [_WIDE_TABLE, options.output]),
     Command(compact, [required("--table", "the table to compact"), options.output]),
     Command(deduplicate, [_WIDE_TABLE, _INTO, options.output]),
+    Command(backfill, [required("--table", "the cell table"), _TOPICS, options.message_log, options.output]),
     Command(export_claims, [_WIDE_TABLE, _INTO, required("--quarantine", "the table for rows that hold no claim")]),
     Command(export_people, [_WIDE_TABLE, _INTO]),
 ]

@@ -1,4 +1,4 @@
-"""Learning what sound data looks like, saving it in tables, and judging later data by it."""
+"""Learning what sound data looks like, saving it in tables, and checking later data against it."""
 
 from __future__ import annotations
 

@@ -15,11 +15,13 @@ from loadcheck.operators import cells, wide_rows
 from loadcheck.operators.audit import audit_puts, audit_scan
 from loadcheck.operators.claims import TABLE_FIELDS, with_claim_fields
 from loadcheck.operators.joins import lookup_join
-from loadcheck.operators.stored_messages import first_copies, stored_messages
+from loadcheck.operators.messages import records_to_cells
+from loadcheck.operators.stored_messages import first_copies, stored_messages, unstored_records
 from loadcheck.operators.tables import row_count
 from loadcheck.operators.tally import union_all
 from loadcheck.runtime import materialize
 from loadcheck.sources import warehouse
+from loadcheck.sources.batched import BATCH_ID
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table, families_of
 
 
@@ -94,6 +96,17 @@ def deduplicate(puts: DataFrame, cleaned_table: str) -> DataFrame:
     return kept
 
 
+def backfill(records: DataFrame, table: CellTable) -> DataFrame:
+    """Store once each logged message that a table of several topics' messages lacks, and return those puts.
+
+    The keys end in topic, partition and offset, so they cannot overwrite a row that is already there.
+    """
+    missing = unstored_records(records, table.read())
+    batch_id = unique_id("backfill")
+    table.append(records_to_cells(missing, suffix=["topic", "partition_id", "msg_offset"]), batch_id)
+    return table.read(with_batch_id=True).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+
+
 def export_claims(puts: DataFrame, table: str, quarantine: str) -> CheckResult:
     """Overwrite ``table`` with the stored claims as typed rows, and ``quarantine`` with all other rows.
 

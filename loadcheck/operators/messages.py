@@ -38,13 +38,16 @@ def with_row_key(messages: DataFrame, epoch_millis: Column | None = None, suffix
 
 
 def records_to_cells(
-    records: DataFrame, family: bytes = schemas.MESSAGE_FAMILY, qualifier: bytes = schemas.MESSAGE_QUALIFIER
+    records: DataFrame,
+    family: bytes = schemas.MESSAGE_FAMILY,
+    qualifier: bytes = schemas.MESSAGE_QUALIFIER,
+    suffix: Sequence[str] = ("partition_id", "msg_offset"),
 ) -> DataFrame:
     """Make one put per record, keeping its ``topic``.
 
-    Partition and offset end the key, so no two records of a topic can overwrite each other.
+    By default partition and offset end the key, so no two records of a topic can overwrite each other.
     """
-    return with_row_key(decode_messages(records), suffix=["partition_id", "msg_offset"]).select(
+    return with_row_key(decode_messages(records), suffix=suffix).select(
         "topic",
         F.col("row_key").cast("binary"),
         F.lit(family).alias("col_family"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions import json_text, json_values
+from loadcheck.functions.buckets import utc_day
 from loadcheck.functions.names import column
 from loadcheck.operators.joins import fits_broadcast
 from loadcheck.runtime import spread
@@ -102,6 +103,21 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
     )
 
 
+def fetch_health(payloads: DataFrame) -> DataFrame:
+    """Count per feed and UTC day the fetches, what went wrong with them, and the records they gave."""
+    shape = F.col("shape")
+    return (
+        validate(payloads.select("feed_id", "fetched_at", "body"))
+        .groupBy("feed_id", utc_day(F.unix_millis("fetched_at")).alias("fetch_day"))
+        .agg(
+            F.count("*").alias("fetch_count"),
+            *(F.count_if(shape == fault).alias(f"{fault}_count") for fault in ("failed", "blank", "corrupt")),
+            F.count_if("trailing_text").alias("partly_read_count"),
+            F.sum("record_count").alias("record_count"),
+        )
+    )
+
+
 def with_topic(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add the topic of each payload's feed; it is null if the feed is unknown."""
     topics = feeds.select("feed_id", "topic")

@@ -16,6 +16,7 @@ from loadcheck.functions.names import column
 from loadcheck.functions.text import exact_text
 from loadcheck.operators.ordering import slice_by_range, with_preceding
 from loadcheck.operators.tally import mismatches, on_side, stack, tally, verdict
+from loadcheck.operators.versions import group_for_sorting
 from loadcheck.runtime import small_frame
 
 SOURCE, TARGET = "source_count", "target_count"
@@ -143,8 +144,7 @@ def column_mismatches(source: DataFrame, target: DataFrame, key: str) -> DataFra
     fields = [field for field in stacked.schema if field.name in source.columns and field.name != key]
     texts = F.array(*(exact_text(column(field.name), field.dataType) for field in fields))
     pairs = (
-        stacked.where(column(key).isNotNull())
-        .groupBy(column(key))
+        group_for_sorting(stacked.where(column(key).isNotNull()), column(key))
         .agg(
             F.count("*").alias("_rows"),
             F.max(F.when(on_side("source"), texts)).alias("source_value"),

@@ -11,7 +11,7 @@ from loadcheck.functions.row_keys import TIME_AND_HASH, string_hash
 from loadcheck.functions.text import decode_utf8, is_empty
 from loadcheck.operators.cells import is_cell
 from loadcheck.operators.ordering import slice_by_range, with_preceding
-from loadcheck.operators.tally import mismatches, tally, union_all
+from loadcheck.operators.tally import mismatches, on_side, stack, tally, union_all
 from loadcheck.operators.versions import group_for_sorting
 
 
@@ -64,6 +64,19 @@ def reconcile_with_log(records: DataFrame, puts: DataFrame) -> DataFrame:
     return mismatches(counts, "topic_count", "stored_count")
 
 
+def unstored_records(records: DataFrame, puts: DataFrame) -> DataFrame:
+    """Give the first record of each message text that the log holds and the store does not."""
+    position = F.struct("msg_ts", "topic", "partition_id", "msg_offset")
+    logged = records.select(decode_utf8("msg_value").alias("message"), position.alias("position"))
+    stored = stored_messages(puts.where(is_message_cell())).select(decode_utf8("message").alias("message"))
+    return (
+        group_for_sorting(stack({"log": logged, "store": stored}).dropna(subset="message"), "message")
+        .agg(F.min("position").alias("position"), F.bool_or(on_side("store")).alias("is_stored"))
+        .where(~F.col("is_stored"))
+        .select("position.*", F.col("message").cast("binary").alias("msg_value"))
+    )
+
+
 def store_lag(records: DataFrame, puts: DataFrame) -> DataFrame:
     """Measure per UTC day how long distinct messages took from the log to the store, if they got there.
 

@@ -22,11 +22,6 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def high_water_mark(rows: DataFrame, key: str):
-    """Return the greatest key, or ``None`` if no row has one."""
-    return rows.agg(F.max(column(key))).collect()[0][0]
-
-
 def above_mark(rows: DataFrame, key: str, mark) -> DataFrame:
     """Keep rows whose key is strictly above ``mark``, or with no mark all that have a key.
 

@@ -43,7 +43,7 @@ def learn_volumes(volumes: DataFrame) -> DataFrame:
 
 
 def score_volumes(volumes: DataFrame, model: DataFrame, tolerance: float = 3.0) -> DataFrame:
-    """Judge each day 'low' or 'high' beyond ``tolerance`` spreads, 'unknown' without a mean, else 'normal'."""
+    """Rate each day 'low' or 'high' beyond ``tolerance`` spreads, 'unknown' without a mean, else 'normal'."""
     expected = F.when(_is_weekend(), F.col("weekend_mean")).otherwise(F.col("weekday_mean"))
     excess, allowed = F.col("message_count") - expected, tolerance * F.col("spread")
     verdict = (

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcheck import schemas
 from loadcheck.jobs import store
 from loadcheck.jobs.checks import require_pass
 from loadcheck.operators import cells, claims, sketches, stored_messages
 from loadcheck.sources import dataset
+from loadcheck.sources.cell_table import ensure_cell_table, families_of
 from loadcheck.sources.warehouse import read_table
 from loadcheck.sources.workspace import Workspace
 
@@ -59,6 +61,15 @@ def claim_store_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.deduplicate(_store(spark, data_dir), Workspace(spark).table("claim_store"))
 
 
+def claim_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to a copy of the store each logged message that it lost, and return the new puts."""
+    puts = _store(spark, data_dir)
+    families = {schemas.MESSAGE_FAMILY, *families_of(puts)}
+    table = ensure_cell_table(spark, Workspace(spark).table("claim_store"), sorted(families))
+    table.append(puts, "copy")
+    return store.backfill(dataset.read(spark, data_dir, "topic_records"), table)
+
+
 def row_key_range_scan(
     spark: SparkSession, data_dir: str, start: bytes = START_KEY, stop: bytes = STOP_KEY
 ) -> DataFrame:

@@ -1,7 +1,15 @@
 """What the queries of ``claims`` return, in DuckDB's SQL, where they are exact and parse no JSON."""
 
 from loadcheck.plans.claims import START_KEY, STOP_KEY
-from loadcheck.plans.sql_parts import current_cells, difference_kind, floor_div, is_empty, string_hash, utf8
+from loadcheck.plans.sql_parts import (
+    KEYED_RECORDS,
+    current_cells,
+    difference_kind,
+    floor_div,
+    is_empty,
+    string_hash,
+    utf8,
+)
 
 _MESSAGE_CELL = "col_family = 'cf'::BLOB AND qualifier = 'column'::BLOB"
 
@@ -58,6 +66,15 @@ SELECT row_key, message, count(*) OVER (PARTITION BY message) FROM store_rows WH
 QUALIFY row_number() OVER (PARTITION BY message ORDER BY ts, row_key) = 1
 """
 
+BACKFILLED_PUTS = f"""
+WITH {_STORE_ROWS}, {KEYED_RECORDS}
+SELECT encode(row_key || '-' || topic || '-' || partition_id || '-' || msg_offset) AS row_key,
+    'cf'::BLOB AS col_family, 'column'::BLOB AS qualifier, encode(message) AS cell_value, ts, msg_offset AS seq
+FROM keyed ANTI JOIN (SELECT {utf8("message")} AS stored_text FROM store_rows) ON message = stored_text
+WHERE message IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY message ORDER BY msg_ts, topic, partition_id, msg_offset) = 1
+"""
+
 CELLS_IN_KEY_RANGE = f"""
 SELECT * EXCLUDE (seq) FROM {current_cells("claim_store")}
 WHERE row_key >= '{START_KEY.decode()}'::BLOB AND row_key < '{STOP_KEY.decode()}'::BLOB

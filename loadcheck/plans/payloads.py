@@ -18,6 +18,11 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("payload_id", "shape", "record_count", "trailing_text")
 
 
+def feed_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feed and day how many fetches failed or came back unusable, to find a sick endpoint."""
+    return payloads.fetch_health(_payloads(spark, data_dir))
+
+
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every field path from all bodies."""
     return inference.infer_field_types(_payloads(spark, data_dir))

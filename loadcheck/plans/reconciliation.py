@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck.jobs import models
+from loadcheck.jobs.store import PEOPLE_CELLS
 from loadcheck.operators import reconcile, sketches, wide_rows
 from loadcheck.operators.duplicates import find_duplicate_keys
 from loadcheck.operators.rules import Rule
@@ -98,7 +99,18 @@ def duplicate_key_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_wide_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the source key by key with its wide-column copy, whose row keys are 'r' and the id."""
     source, scanned = (dataset.read(spark, data_dir, name) for name in ("people", "scanned_rows"))
-    return wide_rows.compare_with_source(source, scanned, F.concat(F.lit("r"), F.col(KEY).cast("string")))
+    return wide_rows.compare_with_source(source, scanned, _wide_row_key())
+
+
+def wide_copy_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the cells of the wide-column copy that differ from the source, which equal counts hide."""
+    source, scanned = (dataset.read(spark, data_dir, name) for name in ("people", "scanned_rows"))
+    expected = source.select(_wide_row_key().alias("row_key"), *PEOPLE_CELLS)
+    return reconcile.column_mismatches(expected, wide_rows.to_columns(scanned, PEOPLE_CELLS), "row_key")
+
+
+def _wide_row_key() -> Column:
+    return F.concat(F.lit("r"), F.col(KEY).cast("string")).cast("binary")
 
 
 def _source_and_copy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

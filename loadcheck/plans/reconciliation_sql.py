@@ -1,7 +1,11 @@
 """What the queries of ``reconciliation`` return, in DuckDB's SQL."""
 
+from collections.abc import Iterable
+
+from loadcheck.jobs.store import PEOPLE_CELLS
 from loadcheck.plans.reconciliation import PEOPLE_RULES, RANGE_WIDTH
 from loadcheck.plans.sql_parts import difference_kind, floor_div, status
+from loadcheck.plans.wide_tables_sql import TYPED_PEOPLE
 
 _SIDES = "sides AS (SELECT *, true AS in_source FROM people UNION ALL SELECT *, false FROM people_copy)"
 _COUNTS = "count(*) FILTER (in_source) AS source_count, count(*) FILTER (NOT in_source) AS target_count"
@@ -14,6 +18,17 @@ def _as_text(table: str, name: str) -> str:
     return f"epoch_us({table}.{name})::VARCHAR" if name == "updated_at" else f"{table}.{name}::VARCHAR"
 
 
+def _mismatches(key: str, names: Iterable[str]) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT {key}, '{name}' AS column_name,
+            {_as_text("s", name)} AS source_value, {_as_text("t", name)} AS target_value
+        FROM s JOIN t USING ({key}) WHERE s.{name} IS DISTINCT FROM t.{name}
+        """
+        for name in names
+    )
+
+
 def _profile(name: str) -> str:
     empty = f"{name} = ''" if name in _TEXT_COLUMNS else "false"
     return f"""
@@ -91,17 +106,11 @@ WITH {_SIDES}
 SELECT {", ".join(_COLUMNS)}, {_COUNTS} FROM sides GROUP BY ALL HAVING source_count <> target_count
 """
 
-COLUMN_MISMATCHES = """
+COLUMN_MISMATCHES = f"""
 WITH s AS (SELECT * FROM people QUALIFY count(*) OVER (PARTITION BY people_id) = 1),
 t AS (SELECT * FROM people_copy QUALIFY count(*) OVER (PARTITION BY people_id) = 1)
-""" + " UNION ALL ".join(
-    f"""
-    SELECT people_id, '{name}' AS column_name,
-        {_as_text("s", name)} AS source_value, {_as_text("t", name)} AS target_value
-    FROM s JOIN t USING (people_id) WHERE s.{name} IS DISTINCT FROM t.{name}
-    """
-    for name in _COLUMNS[1:]
-)
+{_mismatches("people_id", _COLUMNS[1:])}
+"""
 
 PROFILE_COMPARISON = f"""
 WITH {_SIDES}
@@ -143,3 +152,10 @@ WITH row_keys AS (
 )
 SELECT *, {difference_kind("source_count", "scanned_count")} AS kind FROM counts WHERE source_count <> scanned_count
 """
+
+WIDE_COPY_MISMATCHES = f"""
+WITH s AS (
+    SELECT encode('r' || people_id) AS row_key, * FROM people QUALIFY count(*) OVER (PARTITION BY people_id) = 1
+), t AS ({TYPED_PEOPLE})
+{_mismatches("row_key", PEOPLE_CELLS)}
+"""

@@ -56,7 +56,7 @@ def approx_message_size_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def ingest_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each topic's usual daily volume and judge the last seven days by it."""
+    """Learn each topic's usual daily volume and rate the last seven days by it."""
     return models.flag_unusual_volumes(_records(spark, data_dir), Workspace(spark).table("usual_volumes"))
 
 

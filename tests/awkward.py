@@ -10,12 +10,14 @@ from loadcheck.plans.loads import SALES_TABLES
 from tests.brute_force import string_hash
 from tests.support import at
 
-TEXTS = [None, "", " ", "null", "Ana", "ana", "Ana ", "é", "é", "🚗" * 21, "￮", 'a"\\\t\n\x1f\x7f/', "x" * 20]
+TEXTS = [None, "", " ", "null", "Ana", "ana", "Ana ", "é", "e\u0301", "🚗" * 21, "￮", 'a"\\\t\n\x1f\x7f/', "x" * 20]
 INVALID_BYTES = [b"\xff", b"\xfe", b"\xef\xbf\xbd", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x9a"]
+# The topics of feeds 1 to 6; feed 7 is unknown.
+FEED_TOPICS = ["motor", "motor", "a.b", " pet", "x\n", "idle"]
 
 OBJECTS = [
     "{}",
-    '{"claim_id":1,"people_id":7,"holder":"Ana","amount":80.0,"policy":{"kind":"auto","number":null},"tags":["a",null]}',
+    '{"claim_id":1,"people_id":7,"holder":"Ana","amount":80.0,"policy":{"kind":"auto","no":null},"tags":["a",null]}',
     '{ "tags" : [ ] , "amount" : 12 , "claim_id" : 2 , "people_id" : 404, "status" : "" , "filed" : "2025-03-01" }',
     '{"claim_id":2,"people_id":15,"amount":"12.5","holder":5,"policy":[{"kind":"auto"}],"tags":["a",1],"status":" "}',
     '{"claim_id":3,"claim_id":4,"holder":"first","holder":null,"policy":{"kind":"a"},"policy":{"kind":1,"kind":"b"}}',
@@ -37,7 +39,7 @@ BROKEN = [
     "5",
     '"text"',
     "<html>Service unavailable</html>",
-    '﻿{"claim_id":1}',
+    '\ufeff{"claim_id":1}',
     "{'claim_id':1}",
     '{"claim_id":NaN}',
     '{"claim_id":01}',
@@ -75,7 +77,7 @@ def tables() -> dict[str, list[tuple]]:
         "people": people,
         "people_copy": _faulty_copy(chance, people),
         "people_extracts": _extracts(chance, people),
-        "feeds": [(1, "u", "motor"), (2, "u", "motor"), (3, "u", "a.b"), (4, "u", " pet"), (5, "u", "x\n"), (6, "u", "idle")],
+        "feeds": [(feed_id, "https://feeds.example", topic) for feed_id, topic in enumerate(FEED_TOPICS, start=1)],
         "api_payloads": _payloads(chance),
         "topic_records": records,
         "claim_store": _claim_store(chance, records),
@@ -104,7 +106,8 @@ def _people(chance: random.Random, count: int) -> list[tuple]:
 
 
 def _faulty_copy(chance: random.Random, people: list[tuple]) -> list[tuple]:
-    copy = [_person(chance, 500_000), (131, "x" * 99, "", "Elsewhere", Decimal("-9999999999.99"), date(1900, 1, 1), at(days=9))]
+    out_of_bounds = (131, "x" * 99, "", "Elsewhere", Decimal("-9999999999.99"), date(1900, 1, 1), at(days=9))
+    copy = [_person(chance, 500_000), out_of_bounds]
     for person in people:
         fate = chance.random()
         if person[0] is not None and (person[0] > 1_000_005 or 20 <= person[0] < 31):
@@ -129,7 +132,8 @@ def _extracts(chance: random.Random, people: list[tuple]) -> list[tuple]:
 def _payloads(chance: random.Random) -> list[tuple]:
     arrays = ["[" + " ,\n".join(chance.sample(OBJECTS, size)) + "]" for size in (2, 2, 3, 3, 5, 8, len(OBJECTS))]
     bodies = [None, *OBJECTS, *BROKEN, *arrays, arrays[0], arrays[-1][:-40], "\n".join(OBJECTS)]
-    return [(number, chance.randint(1, 7) if number % 7 else 1, at(minutes=number), body) for number, body in enumerate(bodies)]
+    feed_ids = [chance.randint(1, 7) if number % 7 else 1 for number in range(len(bodies))]
+    return [(number, feed_ids[number], at(minutes=number), body) for number, body in enumerate(bodies)]
 
 
 def _topic_records(chance: random.Random) -> list[tuple]:
@@ -138,13 +142,15 @@ def _topic_records(chance: random.Random) -> list[tuple]:
     rare_times = [at(days=day, hours=1) for day in range(-9, 9) if day != 2] + [at(days=-20_149, microseconds=-1)]
     times = [at(minutes=minute, microseconds=extra) for minute in (0, 10, 20, 50, 80) for extra in (0, 1, 999)]
     records = []
-    for topic, partition, size in [("motor", 0, 150), ("motor", 1, 40), ("Motor", 0, 9), ("a.b", 0, 9), ("a-b", 3, 9), ("", 0, 1)]:
+    sizes = [("motor", 0, 150), ("motor", 1, 40), ("Motor", 0, 9), ("a.b", 0, 9), ("a-b", 3, 9), ("", 0, 1)]
+    for topic, partition, size in sizes:
         offset = chance.choice([0, 60, 3_000_000_000])
         for _ in range(size):
             instant = chance.choice(rare_times if chance.random() < 0.3 else times)
             records.append((chance.choice([None, b"key"]), chance.choice(values), topic, partition, offset, instant, 0))
             offset += chance.choice([1] * 12 + [2, 64, 70_000])
-    records += [(None, value, "it's", 0, offset, at(), 0) for offset, value in enumerate([b"Aa", b"BB", b"Aa", b"\xff", b"\xfe"])]
+    colliding = [b"Aa", b"BB", b"Aa", b"\xff", b"\xfe"]
+    records += [(None, value, "it's", 0, offset, at(), 0) for offset, value in enumerate(colliding)]
     chance.shuffle(records)
     return records
 
@@ -156,15 +162,18 @@ def _claim_store(chance: random.Random, records: list[tuple]) -> list[tuple]:
         key = f"{ts}-{string_hash((value or b'').decode('utf-8', 'replace'))}".encode()
         puts.append((key, b"cf", b"column", value, ts, len(puts)))
         if chance.random() < 0.2:
-            puts.append((key, b"cf", b"column", chance.choice([None, b"", b'{"claim_id":77}']), ts - chance.randint(0, 1), len(puts)))
-    for key in [b"", b"1-0\n", b"1--0", b"1-02112", b"1-2112", b"1-+2112", b"-1-2112", b"\xff", b"1741305600000", b"1741392000000"]:
+            other = chance.choice([None, b"", b'{"claim_id":77}'])
+            puts.append((key, b"cf", b"column", other, ts - chance.randint(0, 1), len(puts)))
+    hand_made = [b"", b"1-0\n", b"1--0", b"1-02112", b"1-2112", b"1-+2112", b"-1-2112", b"\xff"]
+    for key in [*hand_made, b"1741305600000", b"1741392000000"]:
         puts += [(key, b"cf", b"column", b"Aa", 5, len(puts)), (key, b"cf", b"checked", None, 6, len(puts))]
     puts += [(b"174130560000\xff", b"cf", b"checked", b"y", 1, 1), (b"2-0", b"CF", b"column", b"{}", 1, 1)]
     return puts + puts[::9]
 
 
 def _cell_puts(chance: random.Random) -> list[tuple]:
-    keys = [b"", b"r1", b"R1", b"r10", b"r2", b"r1\x00", *INVALID_BYTES, *(b"policy#%d" % number for number in range(120))]
+    keys = [b"", b"r1", b"R1", b"r10", b"r2", b"r1\x00", *INVALID_BYTES]
+    keys += [b"policy#%d" % number for number in range(120)]
     names = [b"holder", b"Holder", b"kind", b"premium", b"status", b"", b"\xff", b"\xfe"]
     values = [None, b"", b" ", b"null", b"\x00", b"\xff", b"text", b"x" * 500]
     mark = 1_742_601_600_000
@@ -192,14 +201,15 @@ def _scanned_rows(chance: random.Random) -> list[tuple]:
         (b"info", b"email"): texts,
         (b"info", b"city"): texts,
         (b"\xfe", b"\xff"): texts,
-        (b"acct", b"balance"): [None, b"-0.50", b"0012.30", b"9999999999.99", b"12345678901.00", b"1.5", b"1.50\n", b"+1.50"],
-        (b"acct", b"joined"): [b"2024-02-29", b"2023-02-29", b"1599-12-31", b"1600-01-01", b"2024-2-9", b"2024-02-29 ", b""],
+        (b"acct", b"balance"): [None, *b"-0.50|0012.30|9999999999.99|12345678901.00|1.5|1.50\n|+1.50".split(b"|")],
+        (b"acct", b"joined"): b"2024-02-29|2023-02-29|1599-12-31|1600-01-01|2024-2-9|2024-02-29 |".split(b"|"),
     }
     rows = []
     for _ in range(200):
         names = chance.choices(list(choices), k=chance.choice([0, 1, 1, 4, 9]))
         cells = [(*name, chance.choice(choices[name])) for name in names]
-        rows.append((b"r7" if chance.random() < 0.3 else chance.choice(keys), cells if cells or chance.random() < 0.5 else None))
+        key = b"r7" if chance.random() < 0.3 else chance.choice(keys)
+        rows.append((key, cells if cells or chance.random() < 0.5 else None))
     one, two = (b"info", b"name", b"Ana"), (b"info", b"city", None)
     rows += [(b"same", [one, two]), (b"same", [two, one, two]), (b"near", [two]), (b"near", [(*two[:2], b"")])]
     return [(1000 - number, key, cells) for number, (key, cells) in enumerate(rows)]

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import timedelta
+from operator import itemgetter
 
 _TOKEN = re.compile(
     r'[ \t\r\n]*("(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
@@ -70,7 +71,8 @@ def parse(text: str, at: int = 0) -> tuple[Node, int]:
         members[name], at = parse(text, at)
         separator, at = _token(text, at, "," + closer)
         end = at
-    return (Node("struct", members, text[start:end]) if token == "{" else Node("array", [*members.values()], text[start:end])), end
+    kind, value = ("struct", members) if token == "{" else ("array", [*members.values()])
+    return Node(kind, value, text[start:end]), end
 
 
 def shape_and_records(body: str | None) -> tuple[str, list[Node], bool]:
@@ -131,6 +133,11 @@ def stored_messages(puts: list[dict]) -> dict[bytes, dict]:
     return rows
 
 
+def _stored_objects(tables) -> list[Node]:
+    messages = (message_object(put.get("cell_value")) for put in stored_messages(tables.rows("claim_store")).values())
+    return [message for message in messages if message.kind == "struct"]
+
+
 def _children(node: Node) -> list[tuple[str | None, Node]]:
     if node.kind == "array":
         return [(None, child) for child in node.value or [NULL]]
@@ -174,7 +181,8 @@ def typed_message(node: Node, types: dict[tuple, str], path: tuple = ()) -> str:
         return "[" + ",".join(typed_message(child, types, (*path, None)) for child in node.value) + "]"
     if kind == "struct":
         present = sorted((name, child) for name, child in node.value.items() if child.kind != "null")
-        return "{" + ",".join(f"{_json_string(name)}:{typed_message(child, types, (*path, name))}" for name, child in present) + "}"
+        fields = (f"{_json_string(name)}:{typed_message(child, types, (*path, name))}" for name, child in present)
+        return "{" + ",".join(fields) + "}"
     return _jvm_double(float(node.value)) if kind == "double" else json.dumps(node.value)
 
 
@@ -197,6 +205,15 @@ def payload_validation(tables):
         yield payload["payload_id"], shape, len(all_records(payload["body"])), trailing
 
 
+def feed_fetch_health(tables):
+    days = defaultdict(list)
+    for payload, verdict in zip(tables.rows("api_payloads"), payload_validation(tables)):
+        days[payload["feed_id"], payload["fetched_at"].date()].append(verdict)
+    for key, verdicts in days.items():
+        _, shapes, counts, trailing = zip(*verdicts)
+        yield *key, len(shapes), *map(shapes.count, ["failed", "blank", "corrupt"]), sum(trailing), sum(counts)
+
+
 def infer_payload_schema(tables):
     types = merged_types([record for payload in tables.rows("api_payloads") for record in all_records(payload["body"])])
     return [("".join("[]" if name is None else f".{name}" for name in path)[1:], kind) for path, kind in types.items()]
@@ -257,7 +274,7 @@ def claim_delivery_trace(tables):
     stages = [
         Counter(claim_id(record) for payload in tables.rows("api_payloads") for record in all_records(payload["body"])),
         Counter(claim_id(message_object(record["msg_value"])) for record in tables.rows("topic_records")),
-        Counter(claim_id(message_object(put.get("cell_value"))) for put in stored_messages(tables.rows("claim_store")).values()),
+        Counter(map(claim_id, _stored_objects(tables))),
     ]
     for claim in set().union(*stages) - {None}:
         counts = [stage[claim] for stage in stages]
@@ -283,8 +300,7 @@ def claims_table_from_store(tables):
 
 
 def stored_claim_field_audit(tables):
-    messages = (message_object(put.get("cell_value")) for put in stored_messages(tables.rows("claim_store")).values())
-    objects = [message for message in messages if message.kind == "struct"]
+    objects = _stored_objects(tables)
     expected = {"claim_id": ["bigint"], "people_id": ["bigint"], "amount": ["bigint", "double"]}
     for name in ("claim_id", "people_id", "amount", "holder", "status", "filed", "policy.kind"):
         nodes = [message.get(*name.split(".")) for message in objects]
@@ -295,7 +311,7 @@ def stored_claim_field_audit(tables):
 
 def stream_claims_upsert(tables):
     latest, counts = {}, Counter()
-    in_order = sorted(tables.rows("topic_records"), key=lambda r: (r["msg_ts"], r["topic"], r["partition_id"], r["msg_offset"]))
+    in_order = sorted(tables.rows("topic_records"), key=itemgetter("msg_ts", "topic", "partition_id", "msg_offset"))
     for record in in_order:
         fields = table_fields(message_object(record["msg_value"]))
         latest[fields[0]] = (*fields, record["msg_ts"])
@@ -317,7 +333,8 @@ def stream_delivery_alerts(tables):
 def stream_hourly_topic_health(tables):
     hours = defaultdict(list)
     for record in tables.rows("topic_records"):
-        hours[record["topic"], record["msg_ts"].replace(minute=0, second=0, microsecond=0)].append(record["msg_value"] or b"")
+        hour = record["msg_ts"].replace(minute=0, second=0, microsecond=0)
+        hours[record["topic"], hour].append(record["msg_value"] or b"")
     for key, values in hours.items():
         malformed = sum(message_object(value).kind != "struct" for value in values if value)
         yield *key, len(values), sum(map(len, values)), values.count(b""), malformed

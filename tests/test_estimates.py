@@ -43,18 +43,25 @@ def check_missing_keys(result, source_keys, target_keys):
 
 
 def test_hot_row_keys(spark, tables):
-    check_hot_keys(wide_tables.approx_hot_row_keys(spark, tables.folder), Counter(put["row_key"] for put in tables.rows("cell_puts")))
+    true_counts = Counter(put["row_key"] for put in tables.rows("cell_puts"))
+    check_hot_keys(wide_tables.approx_hot_row_keys(spark, tables.folder), true_counts)
 
 
 def test_hot_row_keys_among_more_keys_than_the_sketch_holds(spark):
     number = F.col("id")
-    key = F.when(number % 3 == 0, -1).when(number < 20_000, -2 - number % 16).when(number < 40_000, -99 - number % 40).otherwise(number)
+    key = (
+        F.when(number % 3 == 0, -1)
+        .when(number < 20_000, -2 - number % 16)
+        .when(number < 40_000, -99 - number % 40)
+        .otherwise(number)
+    )
     puts = spark.range(0, 400_000, 1, 5).select(key.cast("string").cast("binary").alias("row_key"))
     check_hot_keys(sketches.hot_row_keys(puts), Counter(puts.toArrow()["row_key"].to_pylist()))
 
 
 def test_row_key_splits(spark, tables):
-    check_splits(claims.approx_row_key_splits(spark, tables.folder), [put["row_key"] for put in tables.rows("claim_store")])
+    keys = [put["row_key"] for put in tables.rows("claim_store")]
+    check_splits(claims.approx_row_key_splits(spark, tables.folder), keys)
 
 
 @pytest.mark.parametrize("rows", [1, 5, 400_000])
@@ -72,7 +79,8 @@ def test_missing_keys(spark, tables):
 @pytest.mark.parametrize("blocks_to_broadcast", [0, 1 << 20])
 def test_missing_keys_with_a_full_filter(spark, monkeypatch, blocks_to_broadcast):
     monkeypatch.setattr(sketches, "_BLOOM_BLOCKS_TO_BROADCAST", blocks_to_broadcast)
-    source, target = spark.range(100_000).union(spark.range(10)), spark.range(0, 100_000, 2).select(F.col("id").cast("int"))
+    source = spark.range(100_000).union(spark.range(10))
+    target = spark.range(0, 100_000, 2).select(F.col("id").cast("int"))
     check_missing_keys(sketches.missing_keys(source, target, "id"), [*range(100_000), *range(10)], range(0, 100_000, 2))
 
 
@@ -106,7 +114,8 @@ def test_rows_per_period(spark, tables):
 def test_daily_sketches_combine_over_any_span(spark):
     day, number = F.col("id") % 4, F.floor(F.col("id") / 4)
     key = (number + day * 25_000).cast("string").cast("binary")
-    daily = sketches.daily_row_sketches(spark.range(200_000).select(key.alias("row_key"), (day * 86_400_000).alias("ts")))
+    puts = spark.range(200_000).select(key.alias("row_key"), (day * 86_400_000).alias("ts"))
+    daily = sketches.daily_row_sketches(puts)
     span = sketches.rows_in_span(daily, date(1970, 1, 2), date(1970, 1, 3)).first()
     assert span.put_count == 100_000
     assert span.approx_rows == pytest.approx(75_000, rel=0.05)

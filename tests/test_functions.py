@@ -25,7 +25,10 @@ in_python = settings(max_examples=300, deadline=None, database=None, derandomize
 _TEXT = st.text('ab"\\:,{}[]null.0 é\n\x01🚗', max_size=8)
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | _TEXT
 _NAMES = st.sampled_from(["a", "b", "", 'c":null,', "é"])
-_VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_NAMES, inner), max_leaves=6)
+_VALUES = st.recursive(
+    _SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_NAMES, inner), max_leaves=6
+)
+_NEARLY_UTF8 = st.lists(st.sampled_from(b"a\x80\x8f\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)
 _RECORDS = st.lists(st.dictionaries(_NAMES, _VALUES), max_size=4)
 BODIES = st.builds(json.dumps, _RECORDS, indent=st.sampled_from([None, 1]), ensure_ascii=st.booleans())
 # Bodies with a made-up fault: cut off, or with one character overwritten.
@@ -65,11 +68,12 @@ def test_row_key_is_time_and_hash(spark, message, key):
 @in_spark
 @given(st.lists(st.text(), min_size=100, max_size=100))
 def test_string_hash_folds_utf16_units(spark, texts):
-    assert evaluate(spark, texts, "string", string_hash(F.col("value"))) == [(brute_force.string_hash(text),) for text in texts]
+    expected = [(brute_force.string_hash(text),) for text in texts]
+    assert evaluate(spark, texts, "string", string_hash(F.col("value"))) == expected
 
 
 @in_spark
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes), min_size=100))
+@given(st.lists(_NEARLY_UTF8, min_size=100))
 def test_decoding_replaces_each_invalid_sequence(spark, values):
     expected = [(text := value.decode("utf-8", "replace"), text.encode() == value) for value in values]
     assert evaluate(spark, values, "binary", decode_utf8("value"), is_utf8("value")) == expected
@@ -85,7 +89,8 @@ def test_floor_division_is_exact_over_all_64_bit_keys(spark):
 def test_spark_and_brute_force_read_the_same_records(spark, bodies):
     rows = small_frame(spark, enumerate(bodies), "payload_id long, body string")
     checked = sorted(collect(payloads.validate(rows)), key=lambda row: row["payload_id"])
-    assert [(row["shape"], row["trailing_text"]) for row in checked] == [brute_force.shape_and_records(body)[::2] for body in bodies]
+    shapes = [(shape, trailing) for shape, _, trailing in map(brute_force.shape_and_records, bodies)]
+    assert [(row["shape"], row["trailing_text"]) for row in checked] == shapes
 
     messages = sorted(collect(payloads.record_messages(rows)), key=lambda row: (row["payload_id"], row["record_no"]))
     expected = [brute_force.canonical(record.plain()) for body in bodies for record in brute_force.all_records(body)]
@@ -95,7 +100,8 @@ def test_spark_and_brute_force_read_the_same_records(spark, bodies):
 def test_a_text_cannot_fake_its_own_end(spark):
     texts = ['{"a":1}', ' {"a":1}\n', '{"a":1},0]', '{"a":1}]', '{"a":1} {"a":1}', "", None]
     parsed = json_values.with_whole_value(small_frame(spark, zip(texts), "text string"), "value", F.col("text"))
-    assert [row[0] for row in parsed.select(json_values.is_object(F.col("value"))).collect()] == [True] * 2 + [False] * 5
+    whole = [row[0] for row in parsed.select(json_values.is_object(F.col("value"))).collect()]
+    assert whole == [True] * 2 + [False] * 5
 
 
 def test_long_strings_do_not_overflow_the_regex_engine(spark):
@@ -120,7 +126,8 @@ def test_inferred_messages_give_each_path_one_type(body):
 
 def test_inferred_messages_are_those_of_sparks_reader_and_writer(spark, sample_tables):
     bodies = [row["body"] for row in sample_tables.rows("api_payloads") if row["body"]][:12]
-    bodies += ['[{"b":1,"a":{"c":[1,null]}},{"b":2.5e9,"a":{"c":[0.00001],"d":"\\u001f"}},{}]', '[{"a":1},{"a":"x"}]', '{"a":']
+    bodies += ['[{"b":1,"a":{"c":[1,null]}},{"b":2.5e9,"a":{"c":[0.00001],"d":"\\u001f"}},{}]']
+    bodies += ['[{"a":1},{"a":"x"}]', '{"a":']
     for body in bodies:
         records = spark.read.json(spark.sparkContext.parallelize([body], 1))
         assert json_text.inferred_messages(body) == records.toJSON().collect()

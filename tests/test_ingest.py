@@ -21,6 +21,8 @@ BODY = """[{"claim_id":1,"holder":"Ana","amount":120.5,"policy":{"kind":"auto"},
 {"claim_id":2,"holder":"","amount":80}, {"claim_id":3,"holder":null,"amount":null},
 {"claim_id":3,"holder":null,"amount":null}, {}]"""
 
+FOREIGN_PUT = (b"by hand", b"cf", b"column", b"{}", 1, 1)
+
 INFERRED_MESSAGES = [
     '{"amount":120.5,"claim_id":1,"holder":"Ana","policy":{"kind":"auto"},"tags":["new"]}',
     '{"amount":80.0,"claim_id":2,"holder":""}',
@@ -43,7 +45,7 @@ def endpoint(tmp_path):
 
 
 def test_bodies_arrive_whole_and_failures_stay_apart(spark, workspace, tmp_path):
-    bodies = ["", "﻿a\r\nb\r \t🚗\n", "x" * 3_000_000, *["same"] * 200]
+    bodies = ["", "\ufeffa\r\nb\r \t🚗\n", "x" * 3_000_000, *["same"] * 200]
     for number, body in enumerate(bodies):
         (tmp_path / str(number)).write_bytes(body.encode())
     good = [(tmp_path / str(number)).as_uri() for number in range(len(bodies))]
@@ -57,11 +59,14 @@ def test_bodies_arrive_whole_and_failures_stay_apart(spark, workspace, tmp_path)
 
 
 def test_a_table_of_urls_cannot_read_local_files_unasked(spark, workspace, endpoint):
-    (row,) = collect(fetch_payloads(small_frame(spark, [(endpoint.as_uri(),)], "url string"), workspace.table("payloads")))
+    urls = small_frame(spark, [(endpoint.as_uri(),)], "url string")
+    (row,) = collect(fetch_payloads(urls, workspace.table("payloads")))
     assert (row["body"], row["fetched"]) == (None, False)
 
 
-@pytest.mark.parametrize("step", [(TableLog, "publish"), (TopicStores, "store_new"), (TopicStores, "compare")], ids=lambda step: step[1])
+@pytest.mark.parametrize(
+    "step", [(TableLog, "publish"), (TopicStores, "store_new"), (TopicStores, "compare")], ids=lambda step: step[1]
+)
 def test_a_restart_repeats_nothing(spark, workspace, log, endpoint, monkeypatch, step):
     urls, table = small_frame(spark, [(endpoint.as_uri(),)], "url string"), workspace.table("claims")
 
@@ -86,8 +91,9 @@ def test_names_are_checked_before_anything_happens(spark, workspace, log, topic,
 
 def test_the_report_fails_when_the_table_has_other_rows(spark, workspace, log):
     table = ensure_cell_table(spark, workspace.table("claims"))
-    table.append(small_frame(spark, [(b"by hand", b"cf", b"column", b"{}", 1, 1)], schemas.PUTS), "by_hand")
-    report = ingest.ingest_payloads(small_frame(spark, [(BODY,)], "body string"), log, "claims", table.name, "monday", show=False)
+    table.append(small_frame(spark, [FOREIGN_PUT], schemas.PUTS), "by_hand")
+    payloads = small_frame(spark, [(BODY,)], "body string")
+    report = ingest.ingest_payloads(payloads, log, "claims", table.name, "monday", show=False)
     assert (report.topic_count, report.stored_count) == (5, 6)
     with pytest.raises(CheckFailed):
         report.require_pass()
@@ -95,12 +101,13 @@ def test_the_report_fails_when_the_table_has_other_rows(spark, workspace, log):
 
 def test_bad_bodies_are_quarantined_unchanged(spark, workspace):
     bodies = [BODY, None, " ", "<html>", '{"a":1}\n{"a":2}']
-    ingest.screen_payloads(small_frame(spark, enumerate(bodies), "payload_id long, body string"), workspace.table("bad"))
+    payloads = small_frame(spark, enumerate(bodies), "payload_id long, body string")
+    ingest.screen_payloads(payloads, workspace.table("bad"))
     assert_rows(spark.table(workspace.table("bad")), [(3, bodies[3], "corrupt"), (4, bodies[4], "trailing_text")])
 
 
 def test_storing_again_adds_only_new_records(spark, workspace, awkward_tables):
-    records = dataset.read(spark, awkward_tables.folder, "topic_records").where(F.col("topic").isin("motor", "Motor", ""))
+    records = dataset.read(spark, awkward_tables.folder, "topic_records").where("topic IN ('motor', 'Motor', '')")
     store_topics(records.where("msg_offset % 2 = 0"), TopicStores.in_database(spark, workspace.database))
     stores = TopicStores.in_database(spark, workspace.database)
     assert {result.status for result in store_topics(records, stores)} == {"pass"}
@@ -112,6 +119,6 @@ def test_storing_again_adds_only_new_records(spark, workspace, awkward_tables):
 
 def test_the_audit_after_storing_notices_a_foreign_row(spark, workspace, awkward_tables):
     stores = TopicStores.in_database(spark, workspace.database)
-    stores.table("a.b").append(small_frame(spark, [(b"by hand", b"cf", b"column", b"{}", 1, 1)], schemas.PUTS), "by_hand")
+    stores.table("a.b").append(small_frame(spark, [FOREIGN_PUT], schemas.PUTS), "by_hand")
     with pytest.raises(CheckFailed, match="source 9, target 10"):
         store_and_audit(dataset.read(spark, awkward_tables.folder, "topic_records").where("topic = 'a.b'"), stores)

@@ -36,8 +36,9 @@ def ids(spark, values):
 )
 def test_count_checks(spark, loaded, full, incremental):
     sides = (lambda: ids(spark, SOURCE_IDS), lambda: ids(spark, loaded))
-    results = checks.run_checks(spark, [checks.full_load_check(*sides), checks.incremental_load_check(*sides, "people_id", 14)])
-    assert [(result.source_count, result.target_count, result.status) for result in results] == [(21, *full), (6, *incremental)]
+    suite = [checks.full_load_check(*sides), checks.incremental_load_check(*sides, "people_id", 14)]
+    results = [(result.source_count, result.target_count, result.status) for result in checks.run_checks(spark, suite)]
+    assert results == [(21, *full), (6, *incremental)]
 
 
 def test_a_side_that_fails_while_being_read_is_reported(spark):
@@ -100,7 +101,8 @@ def test_an_incremental_load_by_time_keeps_microseconds(spark, workspace):
 
 
 def test_extracts_go_on_with_the_first_that_has_not_landed(spark, workspace, monkeypatch):
-    offered = small_frame(spark, [(1, 5), (1, 5), (1, None), (2, 4), (2, 5), (2, 7), (3, 6), (3, 1)], "extract_no int, people_id long")
+    rows = [(1, 5), (1, 5), (1, None), (2, 4), (2, 5), (2, 7), (3, 6), (3, 1)]
+    offered = small_frame(spark, rows, "extract_no int, people_id long")
     table = BatchedTable.ensure(spark, workspace.table("people"), "people_id long")
     table.append(ids(spark, [1, 2]), "initial")
 
@@ -144,12 +146,13 @@ def test_a_repaired_table_equals_its_source_and_needs_no_second_repair(spark, wo
     assert spark.table(table).inputFiles() == files
 
 
-def test_saved_rules_judge_later_loads(spark, workspace):
+def test_saved_rules_apply_to_later_loads(spark, workspace):
     schema, model = "age int, city string, note string", workspace.table("rules")
-    rules = [Rule("age", "range"), Rule("city", "known"), Rule("city", "length"), Rule("note", "known"), Rule("note", "length")]
+    rules = [Rule("age", "range"), *(Rule(name, kind) for name in ("city", "note") for kind in ("known", "length"))]
     trusted = small_frame(spark, [(20, "Rowe", None), (60, "é", None)], schema)
     models.learn_rules(trusted, rules, model)
     assert {row.status for row in models.check_rules(trusted, model).collect()} == {"pass"}
     later = small_frame(spark, [(19, "rowe", "x"), (60, "", None), (None, "é", None)], schema)
-    counts = [("age_range", 2, 1), ("city_known", 3, 2), ("city_length", 3, 1), ("note_known", 1, 1), ("note_length", 1, 1)]
+    counts = [("age_range", 2, 1), ("city_known", 3, 2), ("city_length", 3, 1)]
+    counts += [("note_known", 1, 1), ("note_length", 1, 1)]
     assert_rows(models.check_rules(later, model).drop("status"), counts)

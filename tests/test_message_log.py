@@ -45,7 +45,8 @@ class FolderConnector(DataSource, DataSourceReader, DataSourceArrowWriter):
         return WriterCommitMessage()
 
     def read(self, partition):
-        rows = (row for file in sorted(Path(self.options["kafka.bootstrap.servers"]).iterdir()) for row in pickle.loads(file.read_bytes()))
+        files = sorted(Path(self.options["kafka.bootstrap.servers"]).iterdir())
+        rows = (row for file in files for row in pickle.loads(file.read_bytes()))
         for offset, row in enumerate(rows):
             if re.fullmatch(self.options["subscribePattern"], row["topic"]):
                 yield None, row["value"], row["topic"], 0, offset, datetime(2025, 3, 1), 0, row["headers"]

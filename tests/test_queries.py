@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -54,6 +56,7 @@ STATED_IN_SQL = {
     reconciliation.learned_load_rules: reconciliation_sql.RULE_VIOLATIONS,
     reconciliation.duplicate_key_occurrences: reconciliation_sql.DUPLICATE_KEY_OCCURRENCES,
     reconciliation.source_wide_copy_check: reconciliation_sql.WIDE_COPY_DIFFERENCES,
+    reconciliation.wide_copy_value_check: reconciliation_sql.WIDE_COPY_MISMATCHES,
     ingest.publish_table_rows: ingest_sql.PUBLISHED_PEOPLE,
     ingest.topic_to_cell_store: ingest_sql.STORED_CELLS,
     ingest.store_then_audit: ingest_sql.STORED_TOPIC_FINDINGS,
@@ -67,6 +70,7 @@ STATED_IN_SQL = {
     claims.ingest_store_lag: claims_sql.STORE_LAG,
     claims.stored_row_key_check: claims_sql.ROW_KEY_PROBLEMS,
     claims.claim_store_deduplicate: claims_sql.FIRST_COPIES,
+    claims.claim_store_backfill: claims_sql.BACKFILLED_PUTS,
     claims.row_key_range_scan: claims_sql.CELLS_IN_KEY_RANGE,
     wide_tables.wide_table_row_count: wide_tables_sql.ROW_COUNTS,
     wide_tables.wide_table_audit: wide_tables_sql.SCAN_FINDINGS,
@@ -91,6 +95,7 @@ STATED_IN_SQL = {
 
 STATED_IN_PYTHON = [
     payloads.payload_validation,
+    payloads.feed_fetch_health,
     payloads.infer_payload_schema,
     payloads.parse_claim_records,
     payloads.salvage_payload_records,
@@ -131,6 +136,10 @@ def result_of(spark, tables):
     pool.shutdown(cancel_futures=True)
 
 
+def with_message_reread(row):
+    return row | {"message": brute_force.reread(row["message"])}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(result_of, tables, query):
     result, expected = result_of(query), tables.sql(STATED_IN_SQL[query])
@@ -170,18 +179,19 @@ def test_ingest_stores_one_row_per_record(result_of, tables):
         for payload in tables.rows("api_payloads")
         for record in brute_force.all_records(payload["body"])
     ]
-    assert_rows([list((row | {"message": brute_force.reread(row["message"])}).values())[1:] for row in stored], expected)
+    assert_rows([list(row.values())[1:] for row in map(with_message_reread, stored)], expected)
 
 
 def test_stream_publishes_each_record_to_its_topic(result_of, tables):
     published = collect(result_of(streams.stream_payloads_to_topic))
-    assert_rows([row | {"message": brute_force.reread(row["message"])} for row in published], brute_force.routed_messages(tables))
+    assert_rows(map(with_message_reread, published), brute_force.routed_messages(tables))
 
 
 def test_stream_passes_one_copy_of_each_message(result_of, tables):
     passed = collect(result_of(streams.stream_distinct_messages))
     records = [record for record in tables.rows("topic_records") if record["msg_value"] is not None]
-    assert_rows([(row["topic"], row["msg_value"]) for row in passed], {(row["topic"], row["msg_value"]) for row in records})
+    message = itemgetter("topic", "msg_value")
+    assert_rows(map(message, passed), set(map(message, records)))
     copies = {(row["topic"], row["msg_value"], row["partition_id"], row["msg_offset"]) for row in records}
     assert {tuple(row.values()) for row in passed} <= copies
 
@@ -196,3 +206,8 @@ def test_inferred_records_are_those_of_sparks_json_reader(spark, sample_tables):
 
 def test_every_query_can_be_run_by_name():
     assert {*STATED_IN_SQL, *STATED_IN_PYTHON} < set(QUERIES.values())
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

@@ -32,15 +32,17 @@ def largest_share(rows) -> float:
 def test_numbering_equals_a_plain_window_for_any_number_of_slices(spark, skewed, partition_by, slices):
     plain = F.row_number().over(Window.partitionBy(*partition_by).orderBy("position"))
     with session_settings(spark, {"spark.sql.shuffle.partitions": slices}):
-        assert_rows(ordering.number_rows(skewed, "number", ["position"], partition_by), skewed.withColumn("number", plain))
+        numbered = ordering.number_rows(skewed, "number", ["position"], partition_by)
+        assert_rows(numbered, skewed.withColumn("number", plain))
 
 
 def test_running_aggregates_cross_slices(skewed):
     value = F.when(F.col("position") % 500 == 0, F.col("position"))
     aggregates = {"total": (F.sum, value), "highest": (F.max, value), "lowest": (F.min, value)}
     earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    result = ordering.with_preceding(ordering.slice_by_range(skewed, ["key", "position"]), ["key"], ["position"], aggregates)
-    assert_rows(result, skewed.withColumns({name: combine(value).over(earlier) for name, (combine, _) in aggregates.items()}))
+    sliced = ordering.slice_by_range(skewed, ["key", "position"])
+    expected = skewed.withColumns({name: combine(value).over(earlier) for name, (combine, _) in aggregates.items()})
+    assert_rows(ordering.with_preceding(sliced, ["key"], ["position"], aggregates), expected)
 
 
 def test_even_identical_rows_are_divided_among_slices(spark, skewed):
@@ -50,7 +52,8 @@ def test_even_identical_rows_are_divided_among_slices(spark, skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
-    lookup = small_frame(spark, [(0, "hot"), (0, "hot again"), (3, "cold"), (None, "no key"), (999, "unused")], "key long, label string")
+    labels = [(0, "hot"), (0, "hot again"), (3, "cold"), (None, "no key"), (999, "unused")]
+    lookup = small_frame(spark, labels, "key long, label string")
     other = lookup.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.col("key").eqNullSafe(F.col("other")), how).drop("other")
     assert_rows(joins.salted_join(skewed, lookup, ["key"], how), expected)

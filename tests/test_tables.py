@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from loadcheck import runtime, schemas
 from loadcheck.jobs import store
 from loadcheck.operators.cells import scan_rows
+from loadcheck.operators.stored_messages import reconcile_with_log
 from loadcheck.operators.tables import suffix_columns
 from loadcheck.runtime import small_frame
-from loadcheck.sources import warehouse
+from loadcheck.sources import dataset, warehouse
 from loadcheck.sources.batched import BatchedTable
-from loadcheck.sources.cell_table import CellTable, ensure_cell_table
+from loadcheck.sources.cell_table import CellTable, ensure_cell_table, families_of
 from tests.support import Stop, assert_rows, bag, failing, stop
 
 PUTS = [
@@ -36,7 +37,8 @@ def files_in(folder) -> set[Path]:
 
 
 def test_suffix_never_makes_names_clash(spark):
-    assert suffix_columns(spark.range(1).select(F.lit(1).alias("a"), F.lit(2).alias("a_new"))).columns == ["a_new", "a_new_new"]
+    rows = small_frame(spark, [(1, 2)], "a int, a_new int")
+    assert suffix_columns(rows).first().asDict() == {"a_new": 1, "a_new_new": 2}
 
 
 def test_overwrite_can_read_the_table_it_replaces(spark, workspace):
@@ -146,15 +148,26 @@ def test_deduplication_keeps_all_cells_of_first_copies_and_can_be_repeated(spark
     table = ensure_cell_table(spark, workspace.table("cells"))
     table.append(small_frame(spark, first + empty + copy, schemas.PUTS), "first")
     for copies in (2, 1):
-        assert_rows(store.deduplicate(table.read(), table.name), [(b"9-1", b"same", copies), (b"3-0", b"", 1), (b"4-0", b"", 1)])
+        kept = store.deduplicate(table.read(), table.name)
+        assert_rows(kept, [(b"9-1", b"same", copies), (b"3-0", b"", 1), (b"4-0", b"", 1)])
         assert_rows(table.read(), first + empty)
 
 
+def test_after_a_backfill_no_logged_message_is_missing(spark, workspace, awkward_tables):
+    records, puts = (dataset.read(spark, awkward_tables.folder, name) for name in ("topic_records", "claim_store"))
+    table = ensure_cell_table(spark, workspace.table("cells"), families_of(puts))
+    table.append(puts.where("seq < 40"), "first")
+    assert not store.backfill(records, table).isEmpty()
+    assert reconcile_with_log(records, table.read()).where("kind = 'missing'").isEmpty()
+    assert store.backfill(records, table).isEmpty()
+
+
 def test_rows_without_a_claim_are_quarantined_with_a_reason(spark, workspace):
     values = [b'{"claim_id":1}', None, b"ping", b'{"claim_id":"2"}']
     puts = [(b"%d" % number, b"cf", b"column", value, 2, 0) for number, value in enumerate(values)]
     puts += [(b"2", b"cf", b"column", values[0], 1, 0), (b"4", b"cf", b"checked", b"yes", 1, 0)]
-    result = store.export_claims(small_frame(spark, puts, schemas.PUTS), workspace.table("claims"), workspace.table("rejected"))
+    stored = small_frame(spark, puts, schemas.PUTS)
+    result = store.export_claims(stored, workspace.table("claims"), workspace.table("rejected"))
     assert (result.source_count, result.status) == (5, "pass")
     reasons = ["no_message", "not_a_json_object", "no_claim_id", "no_message"]
     assert_rows(spark.table(workspace.table("rejected")), zip([b"1", b"2", b"3", b"4"], [*values[1:], None], reasons))
