@@ -27,6 +27,14 @@ def is_empty(value: Column | str) -> Column:
     return byte_length(value) == 0
 
 
+def digest(value: Column | str) -> Column:
+    """Stand in for a value that only has to be compared, so that 32 bytes are shuffled however long it is.
+
+    This is SHA-256, for which no two values with the same digest are known. Null stays null.
+    """
+    return F.unhex(F.sha2(value, 256))
+
+
 def shorten(text: Column, width: int) -> Column:
     """Fit text into ``width`` code points for display, ending it in '...' if it was cut."""
     return F.when(F.length(text) > width, F.concat(F.left(text, F.lit(width - 3)), F.lit("..."))).otherwise(text)

@@ -10,10 +10,12 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcheck.operators.tables import above_mark, preview, row_count, suffix_columns
-from loadcheck.operators.tally import SIDE, stack
+from loadcheck.operators.tally import union_all
 from loadcheck.runtime import side_by_side, small_frame
 from loadcheck.sources import warehouse
 
@@ -41,9 +43,10 @@ class CheckResult:
     @classmethod
     def of_error(cls, check_name: str, error: Exception) -> CheckResult:
         """Report a failure by its message, without the JVM's stack trace."""
-        lines = [line.strip() for line in str(error).splitlines() if line.strip()]
         log.debug("%s could not run", check_name, exc_info=error)
-        return cls(check_name, error=" ".join([f"{type(error).__name__}:", *lines[:2]]))
+        in_jvm = isinstance(error, Py4JJavaError)
+        reason = error.java_exception.toString() if in_jvm else f"{type(error).__name__}: {error}"
+        return cls(check_name, error=reason.splitlines()[0].strip())
 
     @property
     def status(self) -> str:
@@ -67,16 +70,25 @@ class CountCheck:
     show_source: bool = False
 
     def run(self) -> CheckResult:
-        """Count both sides at the same time. Whatever keeps a side from being read becomes the result."""
+        """Count both sides. Whatever keeps a side from being read becomes the result."""
         try:
             source = self.source()
             if self.show_source:
                 preview(source).show(truncate=False)
-            counted = stack({"source": row_count(source), "target": row_count(self.target())}).collect()
+            return compare_counts(self.name, source, self.target())
         except Exception as error:
             return CheckResult.of_error(self.name, error)
-        counts = {row[SIDE]: row.row_count for row in counted}
-        return CheckResult(self.name, counts["source"], counts["target"])
+
+
+def collect_counts(*counts: DataFrame) -> list[int]:
+    """Evaluate results of one number each in a single action, so that Spark works on them side by side."""
+    numbered = (count.toDF("count").withColumn("position", F.lit(at)) for at, count in enumerate(counts))
+    return [row["count"] for row in sorted(union_all(numbered).collect(), key=lambda row: row.position)]
+
+
+def compare_counts(name: str, source: DataFrame, target: DataFrame) -> CheckResult:
+    """Count the rows of two tables."""
+    return CheckResult(name, *collect_counts(row_count(source), row_count(target)))
 
 
 def full_load_check(source: Loader, target: Loader, name: str = "full_load") -> CountCheck:

@@ -62,7 +62,7 @@ def load_extracts(extracts: DataFrame, table: BatchedTable, journal: str, key: s
         entries.append(small_frame(spark, planned, layout).coalesce(1), unique_id("plan"))
         for number in marks:
             require_pass(CheckResult(f"extract {number}", counts[number].new, counts[number].staged))
-            table.attach({f"{_BATCH_PREFIX}{number}": f"{staging}/{EXTRACT_NO}={number}"})
+            table.attach(f"{_BATCH_PREFIX}{number}", f"{staging}/{EXTRACT_NO}={number}")
     return entries.current().where(F.col(EXTRACT_NO).isin(_landed(table))).drop("planned_at")
 
 

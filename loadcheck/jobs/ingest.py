@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import check_batch_id, check_table, check_topic
-from loadcheck.jobs.checks import CheckFailed, CheckResult
+from loadcheck.jobs.checks import CheckFailed, CheckResult, collect_counts, compare_counts
 from loadcheck.jobs.topic_stores import TopicStores
 from loadcheck.operators import payloads as bodies
+from loadcheck.operators.cells import distinct_rows
 from loadcheck.operators.messages import to_messages
-from loadcheck.operators.tables import preview
+from loadcheck.operators.tables import preview, row_count
 from loadcheck.runtime import materialize
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BATCH_ID
@@ -90,22 +91,22 @@ def ingest_payloads(
     _check_names(topic, table, run_id)
     if show:
         preview(bodies.records(payloads.select("body"))).show(truncate=120)
-    published = publish_payloads(payloads, message_log, topic, run_id, infer_types)
+    publish_payloads(payloads, message_log, topic, run_id, infer_types)
 
     records = message_log.read([topic])
     stores = TopicStores(payloads.sparkSession, lambda _: table)
     stores.store_new(records, [topic])
-    (stored,) = stores.compare({topic: records.count()})
-    prior_count = stored.source_count - published.target_count
-    report = IngestReport(published.source_count, prior_count, stored.source_count, stored.target_count)
+    from_other_runs = records.where(~F.col(BATCH_ID).eqNullSafe(run_id))
+    counted = (from_other_runs, records, distinct_rows(stores.table(topic).read()))
+    report = IngestReport(*collect_counts(bodies.count_records(payloads), *map(row_count, counted)))
     log.info("%s", report)
     return report
 
 
 def publish_payloads(
     payloads: DataFrame, message_log: MessageLog, topic: str, run_id: str, infer_types: bool = False
-) -> CheckResult:
-    """Publish one keyless message per record, and compare the log's growth with the number of records.
+) -> None:
+    """Publish one keyless message per record.
 
     ``infer_types`` gives each field one type per body, as Spark's JSON reader would. Headers name
     each message's record and, if the payloads have a ``payload_id``, its payload.
@@ -114,8 +115,12 @@ def publish_payloads(
     messages = bodies.inferred_messages(payloads) if infer_types else bodies.record_messages(payloads)
     origin = headers(**{name: F.col(name) for name in messages.drop("value").columns})
     message_log.publish(messages.withColumn("headers", origin), run_id, topic)
-    fetched = bodies.classify(payloads).agg(F.coalesce(F.sum("record_count"), F.lit(0))).collect()[0][0]
-    return CheckResult(topic, fetched, _published(message_log, topic, run_id))
+
+
+def check_published(payloads: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
+    """Compare the number of records in the bodies with the number of messages that a run added to the log."""
+    published = row_count(_published(message_log, topic, run_id))
+    return CheckResult(topic, *collect_counts(bodies.count_records(payloads), published))
 
 
 def origin_columns() -> list[Column]:
@@ -126,7 +131,7 @@ def origin_columns() -> list[Column]:
 def publish_rows(rows: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
     """Publish each row of a table as one keyless JSON message, and compare the counts."""
     message_log.publish(to_messages(rows), run_id, topic)
-    return CheckResult(topic, rows.count(), _published(message_log, topic, run_id))
+    return compare_counts(topic, rows, _published(message_log, topic, run_id))
 
 
 def screen_payloads(payloads: DataFrame, quarantine: str) -> DataFrame:
@@ -139,8 +144,8 @@ def screen_payloads(payloads: DataFrame, quarantine: str) -> DataFrame:
     return verdicts.drop("body", "reason")
 
 
-def _published(message_log: MessageLog, topic: str, run_id: str) -> int:
-    return message_log.read([topic]).where(F.col(BATCH_ID) == run_id).count()
+def _published(message_log: MessageLog, topic: str, run_id: str) -> DataFrame:
+    return message_log.read([topic]).where(F.col(BATCH_ID) == run_id)
 
 
 def _check_names(topic: str, table: str, run_id: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
-from loadcheck.jobs.checks import CheckFailed, CheckResult, Loader
+from loadcheck.jobs.checks import CheckFailed, CheckResult, Loader, compare_counts
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.reconcile import SOURCE, TARGET, compare_by_key, hold_same_rows
 from loadcheck.operators.tables import above_mark
@@ -43,7 +43,7 @@ def load_tables(spark: SparkSession, sources: Mapping[str, Loader], database: st
         try:
             source = sources[name]()
             if warehouse.last_overwritten_by(spark, table) == run_id:
-                return CheckResult(name, source.count(), warehouse.read_table(spark, table).count())
+                return compare_counts(name, source, warehouse.read_table(spark, table))
             loaded = full_load(source, table, run_id=run_id)
         except Exception as error:
             return CheckResult.of_error(name, error)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.names import unique_id
 from loadcheck.functions.text import byte_length
-from loadcheck.jobs.checks import CheckResult
+from loadcheck.jobs.checks import CheckResult, compare_counts
 from loadcheck.operators import cells, wide_rows
 from loadcheck.operators.audit import audit_puts, audit_scan
 from loadcheck.operators.claims import TABLE_FIELDS, with_claim_fields
@@ -65,21 +65,24 @@ def audit(table: DataFrame) -> DataFrame:
 def compact(table: CellTable) -> DataFrame:
     """Keep only the current put of each cell, and report per family what was dropped and what is left."""
     before = materialize(
-        cells.cell_histories(table.read())
+        cells.distinct_puts(table.read())
         .groupBy("col_family")
         .agg(
-            F.sum("puts").alias("put_count"),
-            F.sum(F.col("puts") - F.col("distinct_puts")).alias("repeated_count"),
-            F.sum(F.col("distinct_puts") - 1).alias("superseded_count"),
-            F.sum("put_bytes").alias("bytes_before"),
+            F.sum("count").alias("put_count"),
+            F.count("*").alias("distinct_count"),
+            F.sum(F.col("count") * F.col("bytes")).alias("bytes_before"),
         )
     )
     table.compact()
-    after = table.read().groupBy("col_family").agg(
-        F.count("*").alias("kept_count"), F.sum(byte_length("cell_value")).alias("bytes_after")
-    )
-    return before.join(after, "col_family", "left").select(
-        "col_family", "put_count", "repeated_count", "superseded_count", "kept_count", "bytes_before", "bytes_after"
+    kept = [F.count("*").alias("kept_count"), F.sum(byte_length("cell_value")).alias("bytes_after")]
+    return before.join(table.read().groupBy("col_family").agg(*kept), "col_family", "left").select(
+        "col_family",
+        "put_count",
+        (F.col("put_count") - F.col("distinct_count")).alias("repeated_count"),
+        (F.col("distinct_count") - F.col("kept_count")).alias("superseded_count"),
+        "kept_count",
+        "bytes_before",
+        "bytes_after",
     )
 
 
@@ -120,11 +123,11 @@ def export_claims(puts: DataFrame, table: str, quarantine: str) -> CheckResult:
     reasons = rows.where(rejected).select("row_key", "message", "rejection").toDF("row_key", "cell_value", "reason")
     warehouse.overwrite_table(reasons, quarantine)
     written = union_all(warehouse.read_table(spark, name).select("row_key") for name in (table, quarantine))
-    return CheckResult(table, cells.distinct_rows(puts).count(), written.count())
+    return compare_counts(table, cells.distinct_rows(puts), written)
 
 
 def export_rows(scanned: DataFrame, table: str, columns=PEOPLE_CELLS) -> CheckResult:
     """Overwrite ``table`` with one typed row per scanned key, and compare with the number of non-empty keys."""
     warehouse.overwrite_table(wide_rows.to_columns(scanned, columns), table)
-    keys = cells.distinct_rows(wide_rows.drop_empty_rows(scanned)).count()
-    return CheckResult(table, keys, warehouse.read_table(scanned.sparkSession, table).count())
+    keys = cells.distinct_rows(wide_rows.drop_empty_rows(scanned))
+    return compare_counts(table, keys, warehouse.read_table(scanned.sparkSession, table))

@@ -83,7 +83,7 @@ class TopicStores:
         part = F.array_position(F.lit(topics), F.col("topic"))
         cells.withColumn("part", part).drop("topic").write.partitionBy("part").parquet(staging)
         for number, topic in enumerate(topics, start=1):
-            self.table(topic).attach({batch_id: f"{staging}/part={number}"})
+            self.table(topic).attach(batch_id, f"{staging}/part={number}")
 
 
 def topic_counts(records: DataFrame) -> dict[str, int]:

@@ -107,25 +107,23 @@ def missing_required_cells(puts: DataFrame, family: str, qualifiers: Sequence[st
     return problems.where(F.size("absent") + F.size("emptied") > 0)
 
 
-def cell_histories(puts: DataFrame) -> DataFrame:
-    """Summarize each cell's puts: all of them, the distinct ones, their bytes and the current value's."""
-    distinct = puts.groupBy(*CELL, *CELL_VERSION, byte_length("cell_value").alias("bytes")).count()
-    histories = group_for_sorting(distinct, *CELL).agg(
-        F.sum("count").alias("puts"),
-        F.count("*").alias("distinct_puts"),
-        F.sum(F.col("count") * F.col("bytes")).alias("put_bytes"),
-        F.max(F.struct(*CELL_VERSION, "bytes"))["bytes"].alias("current_bytes"),
-    )
-    return histories.drop(KEY_HASH)
+def distinct_puts(puts: DataFrame) -> DataFrame:
+    """Give each different put once, with its value's ``bytes`` and the ``count`` of its exact repeats."""
+    return puts.groupBy(*CELL, *CELL_VERSION, byte_length("cell_value").alias("bytes")).count()
 
 
 def largest_rows(puts: DataFrame, limit: int = 100) -> DataFrame:
     """Rank the rows with the most current bytes, to find hot and oversized keys."""
     order = [F.desc("current_bytes"), "row_key"]
-    rows = cell_histories(puts).groupBy("row_key").agg(
-        F.count("*").alias("cell_count"),
-        F.sum("current_bytes").alias("current_bytes"),
-        F.sum("distinct_puts").alias("put_count"),
+    rows = (
+        group_for_sorting(distinct_puts(puts), *CELL)
+        .agg(F.count("*").alias("puts"), F.max(F.struct(*CELL_VERSION, "bytes")).alias("current"))
+        .groupBy("row_key")
+        .agg(
+            F.count("*").alias("cell_count"),
+            F.sum("current.bytes").alias("current_bytes"),
+            F.sum("puts").alias("put_count"),
+        )
     )
     # The window sees only the rows that the limit has kept.
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

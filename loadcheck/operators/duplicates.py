@@ -7,12 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcheck.functions.names import column
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.ordering import number_rows
+from loadcheck.runtime import materialize
 
 
 def find_duplicate_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep every row after the first of its key, numbered in ``occurrence``: k copies give k - 1.
 
-    All null keys count as one key, and nulls come first in the order.
+    All null keys count as one key, and nulls come first in the order. Keys are counted first, so
+    only the rows of repeated ones are sorted.
     """
-    return number_rows(rows, "occurrence", order_by, partition_by=keys).where(F.col("occurrence") > 1)
+    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
+    repeated = lookup_join(rows, materialize(counts.where(F.col("_rows") > 1).drop("_rows")), keys, "semi")
+    return number_rows(repeated, "occurrence", order_by, partition_by=keys).where(F.col("occurrence") > 1)

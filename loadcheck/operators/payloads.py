@@ -26,6 +26,11 @@ def classify(payloads: DataFrame) -> DataFrame:
     return _shaped(payloads, F.col("body")).drop("_value")
 
 
+def count_records(payloads: DataFrame) -> DataFrame:
+    """Count the records of all bodies into the column ``record_count``."""
+    return classify(payloads.select("body")).agg(F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"))
+
+
 def validate(payloads: DataFrame) -> DataFrame:
     """Classify bodies and add ``trailing_text``: whether an ingest would ignore the end of a sound body."""
     whole = json_values.with_whole_value(spread(payloads), "_whole", F.col("body"))

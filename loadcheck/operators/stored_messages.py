@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadcheck import schemas
 from loadcheck.functions.buckets import floor_div, utc_day
 from loadcheck.functions.row_keys import TIME_AND_HASH, string_hash
-from loadcheck.functions.text import decode_utf8, is_empty
+from loadcheck.functions.text import decode_utf8, digest, is_empty
 from loadcheck.operators.cells import is_cell
 from loadcheck.operators.ordering import slice_by_range, with_preceding
 from loadcheck.operators.tally import mismatches, on_side, stack, tally, union_all
@@ -83,8 +83,8 @@ def store_lag(records: DataFrame, puts: DataFrame) -> DataFrame:
     The median is exact. It is read off a running count of the distinct lags, taken in slices, so a
     day that holds most of the messages is still shared among tasks.
     """
-    published = records.select(decode_utf8("msg_value").alias("message"), F.unix_millis("msg_ts").alias("published"))
-    stored = puts.where(is_message_cell()).select(decode_utf8("cell_value"), "ts").toDF("message", "stored")
+    published = records.select(digest(decode_utf8("msg_value")), F.unix_millis("msg_ts")).toDF("message", "published")
+    stored = puts.where(is_message_cell()).select(digest(decode_utf8("cell_value")), "ts").toDF("message", "stored")
     lags = (
         union_all([published, stored])
         .dropna(subset="message")

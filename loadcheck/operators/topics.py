@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.buckets import floor_div
 from loadcheck.functions.names import is_valid_topic
+from loadcheck.functions.text import digest
 from loadcheck.operators import payloads as bodies
 from loadcheck.operators.messages import decode_messages, with_row_key
 from loadcheck.operators.ordering import SLICE, with_preceding
@@ -77,7 +78,7 @@ def row_key_collisions(records: DataFrame) -> DataFrame:
     return (
         with_row_key(decode_messages(records.where(F.col("msg_value").isNotNull())))
         .groupBy("topic", "row_key")
-        .agg(F.count("*").alias("record_count"), F.count_distinct("message").alias("distinct_messages"))
+        .agg(F.count("*").alias("record_count"), F.count_distinct(digest("message")).alias("distinct_messages"))
         .where(F.col("record_count") > 1)
         .withColumn("lost_rows", F.col("record_count") - 1)
     )

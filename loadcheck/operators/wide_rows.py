@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcheck.functions.text import decode_utf8, is_empty, is_utf8
+from loadcheck.functions.text import decode_utf8, digest, is_empty, is_utf8
 from loadcheck.operators.ordering import number_rows
 from loadcheck.operators.tally import mismatches, tally
 from loadcheck.operators.versions import newest
@@ -51,7 +51,7 @@ def row_conflicts(rows: DataFrame) -> DataFrame:
     Rows travel as a SHA-256 digest of their set of cells, so no cell is shuffled.
     """
     # JSON spells bytes in base64 and leaves a null value out, which keeps different sets apart.
-    content = F.unhex(F.sha2(F.to_json(F.array_distinct(F.sort_array("cells")), {"ignoreNullFields": "true"}), 256))
+    content = digest(F.to_json(F.array_distinct(F.sort_array("cells")), {"ignoreNullFields": "true"}))
     variants = (
         drop_empty_rows(rows)
         .groupBy(F.col("row_key").alias("raw_key"), content.alias("content"))

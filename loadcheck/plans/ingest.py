@@ -52,7 +52,8 @@ def ingest_rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_inferred_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each record typed by its own body's schema, and return the messages from the log."""
     payloads, log = dataset.read(spark, data_dir, "api_payloads"), _new_log(Workspace(spark))
-    require_pass(ingest.publish_payloads(payloads, log, TOPIC, "first", infer_types=True))
+    ingest.publish_payloads(payloads, log, TOPIC, "first", infer_types=True)
+    require_pass(ingest.check_published(payloads, log, TOPIC, "first"))
     return decode_messages(log.read([TOPIC])).select(*ingest.origin_columns(), "message")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadcheck.functions.names import check_batch_id, column, unique_id
 from loadcheck.operators.versions import newest
 from loadcheck.sources import warehouse
-from loadcheck.sources.warehouse import identifier, literal
+from loadcheck.sources.warehouse import folder_literal, identifier, literal
 
 BATCH_ID = "batch_id"
 
@@ -60,7 +60,7 @@ class BatchedTable:
         pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
         spark.sql(
             f"CREATE TABLE {identifier(name)} ({columns}) USING parquet PARTITIONED BY ({BATCH_ID}) "
-            f"LOCATION {literal(location)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+            f"LOCATION {folder_literal(spark, location)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
         )
         return cls(spark, name, location, properties)
 
@@ -79,17 +79,17 @@ class BatchedTable:
             return False
         folder = warehouse.new_folder(self.location, batch_id)
         self.conform(rows).write.parquet(folder)
-        self.attach({batch_id: folder})
+        self.attach(batch_id, folder)
         return True
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the table's columns and types, or fail before anything is written."""
         return rows.to(self.read().schema)
 
-    def attach(self, folders: Mapping[str, str]) -> None:
-        """Make already written folders visible under their batch ids, skipping ids that have landed."""
-        partitions = " ".join(f"{_partition(batch)} LOCATION {literal(folder)}" for batch, folder in folders.items())
-        self.spark.sql(f"ALTER TABLE {identifier(self.name)} ADD IF NOT EXISTS {partitions}")
+    def attach(self, batch_id: str, folder: str) -> None:
+        """Make an already written folder visible as a batch, unless that batch has landed."""
+        partition = f"{_partition(batch_id)} LOCATION {folder_literal(self.spark, folder)}"
+        self.spark.sql(f"ALTER TABLE {identifier(self.name)} ADD IF NOT EXISTS {partition}")
 
     def detach(self, batch_ids: Iterable[str]) -> None:
         """Take batches out of the table. Their files stay where they are."""

@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def describe_table(spark: SparkSession, name: str) -> TableInfo | None:
     """Look a table up in the catalog; ``None`` if it does not exist."""
-    if not spark.catalog.tableExists(check_table(name)):
+    if not spark.catalog.tableExists(identifier(name)):
         return None
     facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(name)} AS JSON").collect()[0][0])
     partition_columns = facts.get("partition_columns", [])
@@ -56,7 +56,7 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo | None:
 def register_table(spark: SparkSession, name: str, location: str, schema: StructType | None = None) -> None:
     """Make existing Parquet files readable by name, without copying them."""
     columns = f"({column_list(schema)})" if schema else ""
-    spark.sql(f"CREATE TABLE {identifier(name)} {columns} USING parquet LOCATION {literal(location)}")
+    spark.sql(f"CREATE TABLE {identifier(name)} {columns} USING parquet LOCATION {folder_literal(spark, location)}")
 
 
 def overwrite_table(rows: DataFrame, name: str, location: str | None = None, run_id: str = "v") -> None:
@@ -67,11 +67,11 @@ def overwrite_table(rows: DataFrame, name: str, location: str | None = None, run
     """
     spark = rows.sparkSession
     old = describe_table(spark, name)
-    keeps_layout = old is not None and old.is_plain_parquet and _same_columns(spark.table(name).schema, rows.schema)
+    keeps_layout = old is not None and old.is_plain_parquet and _same_columns(spark.table(identifier(name)), rows)
     folder = new_folder(location or default_location(spark, name), run_id)
     rows.write.parquet(folder)
     if keeps_layout:
-        spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {literal(folder)}")
+        spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {folder_literal(spark, folder)}")
         return
     if old is not None:
         _set_aside(spark, name, old)
@@ -121,13 +121,22 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def folder_literal(spark: SparkSession, folder: str) -> str:
+    """Spell a folder for a SQL statement. It is made absolute, or the catalog would look for it elsewhere."""
+    if not folder.startswith("/") and ":/" not in folder:
+        context = spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        folder = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return literal(folder)
+
+
 def column_list(schema: StructType) -> str:
     """Spell a schema for CREATE TABLE. Parquet columns are always nullable."""
     return schema.toNullable().toDDL()
 
 
-def _same_columns(old: StructType, new: StructType) -> bool:
-    return old.simpleString() == new.simpleString()
+def _same_columns(old: DataFrame, new: DataFrame) -> bool:
+    return old.dtypes == new.dtypes
 
 
 def _set_aside(spark: SparkSession, name: str, old: TableInfo) -> None:

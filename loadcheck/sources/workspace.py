@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from loadcheck.runtime import shared_folder
-from loadcheck.sources.warehouse import identifier, literal, register_table
+from loadcheck.sources.warehouse import folder_literal, identifier, register_table
 
 
 class Workspace:
@@ -17,7 +17,7 @@ class Workspace:
         self.spark = spark
         self.database = f"loadcheck_{uuid.uuid4().hex}"
         self.folder = f"{shared_folder(spark)}/{self.database}"
-        spark.sql(f"CREATE DATABASE {identifier(self.database)} LOCATION {literal(self.folder)}")
+        spark.sql(f"CREATE DATABASE {identifier(self.database)} LOCATION {folder_literal(spark, self.folder)}")
 
     def table(self, name: str) -> str:
         """Give the qualified name of a table in this workspace."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcheck.functions.names import is_valid_topic
+from loadcheck.functions.text import digest
 from loadcheck.jobs.topic_stores import TopicStores, topic_counts
 from loadcheck.operators import payloads as bodies
 from loadcheck.sources.batched import BatchedTable
@@ -68,7 +69,7 @@ def pass_distinct_messages(records: DataFrame, table: str, runner: Runner) -> St
         "msg_value",
         "partition_id",
         "msg_offset",
-        F.unhex(F.sha2("msg_value", 256)).alias("digest"),
+        digest("msg_value").alias("digest"),
         F.pmod(F.hash("partition_id", "msg_offset"), F.lit(_SALTS)).alias("salt"),
     )
     distinct = marked.dropDuplicates(["topic", "digest", "salt"]).dropDuplicates(["topic", "digest"])

@@ -68,9 +68,9 @@ BROKEN = [
 ]
 
 
-def tables() -> dict[str, list[tuple]]:
-    """Build every table; the same rows come out each time."""
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """Build every table; a seed gives the same rows each time."""
+    chance = random.Random(seed)
     people = _people(chance, 300)
     records = _topic_records(chance)
     return {
@@ -142,7 +142,7 @@ def _topic_records(chance: random.Random) -> list[tuple]:
     rare_times = [at(days=day, hours=1) for day in range(-9, 9) if day != 2] + [at(days=-20_149, microseconds=-1)]
     times = [at(minutes=minute, microseconds=extra) for minute in (0, 10, 20, 50, 80) for extra in (0, 1, 999)]
     records = []
-    sizes = [("motor", 0, 150), ("motor", 1, 40), ("Motor", 0, 9), ("a.b", 0, 9), ("a-b", 3, 9), ("", 0, 1)]
+    sizes = [("motor", 0, 150), ("motor", 1, 40), ("Motor", 0, 9), ("a.b", 0, 9), ("123", 3, 9), ("", 0, 1)]
     for topic, partition, size in sizes:
         offset = chance.choice([0, 60, 3_000_000_000])
         for _ in range(size):

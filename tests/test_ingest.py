@@ -65,7 +65,7 @@ def test_a_table_of_urls_cannot_read_local_files_unasked(spark, workspace, endpo
 
 
 @pytest.mark.parametrize(
-    "step", [(TableLog, "publish"), (TopicStores, "store_new"), (TopicStores, "compare")], ids=lambda step: step[1]
+    "step", [(TableLog, "publish"), (TopicStores, "store_new"), (ingest, "collect_counts")], ids=lambda step: step[1]
 )
 def test_a_restart_repeats_nothing(spark, workspace, log, endpoint, monkeypatch, step):
     urls, table = small_frame(spark, [(endpoint.as_uri(),)], "url string"), workspace.table("claims")

@@ -106,10 +106,10 @@ def test_extracts_go_on_with_the_first_that_has_not_landed(spark, workspace, mon
     table = BatchedTable.ensure(spark, workspace.table("people"), "people_id long")
     table.append(ids(spark, [1, 2]), "initial")
 
-    def attach_only_the_first(folders):
-        if "extract_1" not in folders:
+    def attach_only_the_first(batch_id, folder):
+        if batch_id != "extract_1":
             raise Stop
-        BatchedTable.attach(table, folders)
+        BatchedTable.attach(table, batch_id, folder)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, "attach", attach_only_the_first)

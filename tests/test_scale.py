@@ -22,8 +22,8 @@ def skewed(spark):
     return spark.range(0, 6000, 1, 6).select(key.alias("key"), (number * 7919 % 6000).alias("position"))
 
 
-def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+def largest_share(rows, part) -> float:
+    sizes = [row["count"] for row in rows.groupBy(part).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -47,7 +47,7 @@ def test_running_aggregates_cross_slices(skewed):
 
 def test_even_identical_rows_are_divided_among_slices(spark, skewed):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
-        assert largest_share(ordering.slice_by_range(skewed.select("key"), ["key"])) < 0.25
+        assert largest_share(ordering.slice_by_range(skewed.select("key"), ["key"]), ordering.SLICE) < 0.25
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -67,7 +67,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
         joined = joins.lookup_join(skewed, lookup, ["key"])
         assert "Broadcast" not in physical_plan(joined)
         assert joined.count() == 6000
-        assert largest_share(joined) < 0.4
+        assert largest_share(joined, F.spark_partition_id()) < 0.4
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,6 +68,11 @@ def test_overwrite_deletes_nothing_at_a_given_location(spark, workspace, tmp_pat
     assert before < files_in(location)
 
 
+def test_a_relative_location_means_the_same_to_writer_and_catalog(spark, workspace, tmp_path):
+    warehouse.overwrite_table(spark.range(3), workspace.table("2025"), os.path.relpath(tmp_path))
+    assert spark.table(warehouse.identifier(workspace.table("2025"))).count() == 3
+
+
 def test_a_location_that_reads_as_a_pattern_is_refused(spark, workspace, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         warehouse.overwrite_table(spark.range(1), workspace.table("numbers"), str(tmp_path / "{a,b}"))
