@@ -44,4 +44,4 @@ def _new_session(args: argparse.Namespace) -> SparkSession:
     builder = SparkSession.builder.appName(f"loadcheck {args.name}")
     if args.catalog == "hive":
         builder = builder.enableHiveSupport()
-    return builder.config(map=dict(setting.split("=", 1) for setting in args.conf)).getOrCreate()
+    return builder.config(map=dict(args.conf)).getOrCreate()

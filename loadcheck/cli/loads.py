@@ -7,7 +7,7 @@ from argparse import Namespace
 from functools import partial
 from pathlib import Path, PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadcheck.cli import options
 from loadcheck.cli.options import KEY, SOURCE, TABLE, Command, deliver, open_source, open_table, option, required
@@ -107,6 +107,12 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     deliver(loads.repair(open_source(spark, args, args.source), args.table, args.key), args)
 
 
+def control_totals(spark: SparkSession, args: Namespace) -> None:
+    """Reconcile row counts and the totals of an amount by month, ending in failure if any differ."""
+    source, target = (load() for load in _sides(spark, args))
+    _require_all_pass(deliver(reconcile.control_totals(source, target, args.date, args.amount), args), "period")
+
+
 def learn_rules(spark: SparkSession, args: Namespace) -> None:
     """Learn validation rules from a trusted source and save them."""
     rules = [Rule(*rule.rsplit(":", 1)) for rule in args.rules]
@@ -115,10 +121,13 @@ def learn_rules(spark: SparkSession, args: Namespace) -> None:
 
 def check_rules(spark: SparkSession, args: Namespace) -> None:
     """Count the rows that break saved rules, ending in failure if there are any."""
-    broken = deliver(models.check_rules(open_table(spark, args.table), args.model), args).where("status <> 'pass'")
-    names = sorted(row.rule_name for row in broken.collect())
-    if names:
-        raise checks.CheckFailed(f"{args.table} breaks {', '.join(names)}")
+    _require_all_pass(deliver(models.check_rules(open_table(spark, args.table), args.model), args), "rule_name")
+
+
+def _require_all_pass(report: DataFrame, name: str) -> None:
+    failed = sorted(row[name] for row in report.where("status <> 'pass'").collect())
+    if failed:
+        raise checks.CheckFailed(", ".join(failed))
 
 
 def _sides(spark: SparkSession, args: Namespace) -> tuple[checks.Loader, checks.Loader]:
@@ -187,6 +196,10 @@ COMMANDS = [
         ],
     ),
     Command(repair, [*_BOTH, KEY, options.output]),
+    Command(
+        control_totals,
+        [*_BOTH, required("--date", "the date column"), required("--amount", "the column to total"), options.output],
+    ),
     Command(learn_rules, [SOURCE, _MODEL, _RULES, options.database]),
     Command(check_rules, [TABLE, _MODEL, options.output]),
 ]

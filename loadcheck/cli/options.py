@@ -18,6 +18,15 @@ Option = Callable[[argparse.ArgumentParser], object]
 Run = Callable[[SparkSession, argparse.Namespace], None]
 
 
+def key_and_value(text: str) -> tuple[str, str]:
+    """Split ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_PAIRS = {"action": "append", "type": key_and_value, "default": [], "metavar": "KEY=VALUE"}
+
+
 @dataclass(frozen=True)
 class Command:
     """A function of ``(spark, args)`` with its options. Its name and help come from the function."""
@@ -33,8 +42,9 @@ class Command:
         for add in self.options:
             add(parser)
         session = parser.add_argument_group("session")
-        session.add_argument("--catalog", choices=["hive", "in-memory"], default=self.catalog, help=f"({self.catalog})")
-        session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        catalog_help = "where tables are registered (default: %(default)s)"
+        session.add_argument("--catalog", choices=["hive", "in-memory"], default=self.catalog, help=catalog_help)
+        session.add_argument("--conf", help="a Spark setting", **_PAIRS)
         parser.set_defaults(run=self.run, name=name)
 
 
@@ -62,8 +72,14 @@ def database(parser: argparse.ArgumentParser) -> None:
 def message_log(parser: argparse.ArgumentParser) -> None:
     """Add the choice between Kafka and a log table."""
     group = parser.add_mutually_exclusive_group(required=True)
-    group.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     group.add_argument("--log-table", help="a catalog table that serves as the message log")
+    kafka(parser, group)
+
+
+def kafka(parser: argparse.ArgumentParser, alternatives) -> None:
+    """Add Kafka to a group of alternatives, and the options for its connector."""
+    alternatives.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    parser.add_argument("--kafka-option", help="an option for Spark's Kafka connector", **_PAIRS)
 
 
 def output(parser: argparse.ArgumentParser) -> None:
@@ -97,7 +113,12 @@ def open_source(spark: SparkSession, args: argparse.Namespace, name: str) -> Dat
 
 def open_log(spark: SparkSession, args: argparse.Namespace) -> MessageLog:
     """Open the message log that the options name."""
-    return KafkaLog(spark, args.kafka) if args.kafka else TableLog(spark, args.log_table)
+    return open_kafka(spark, args) if args.kafka else TableLog(spark, args.log_table)
+
+
+def open_kafka(spark: SparkSession, args: argparse.Namespace) -> KafkaLog:
+    """Open the Kafka cluster that the options name."""
+    return KafkaLog(spark, args.kafka, dict(args.kafka_option))
 
 
 def deliver(rows: DataFrame, args: argparse.Namespace) -> DataFrame:

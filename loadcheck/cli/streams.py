@@ -12,7 +12,6 @@ from loadcheck.cli.options import Command, deliver, open_log, open_table, option
 from loadcheck.jobs.topic_stores import TopicStores
 from loadcheck.sources.batched import VersionedTable
 from loadcheck.sources.dataset import stream_files
-from loadcheck.sources.message_log import KafkaLog
 from loadcheck.streaming import claims, ingest, monitors
 from loadcheck.streaming.runner import Runner, finish
 
@@ -80,7 +79,7 @@ def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka:
-        return KafkaLog(spark, args.kafka).read_stream(args.topics)
+        return options.open_kafka(spark, args).read_stream(args.topics)
     return stream_files(spark, args.records, schemas.TOPIC_RECORDS)
 
 
@@ -91,7 +90,7 @@ def _runner(args: Namespace) -> Runner:
 def _record_source(parser: ArgumentParser) -> None:
     group = parser.add_mutually_exclusive_group(required=True)
     group.add_argument("--records", metavar="FOLDER", help="where Parquet files of log records arrive")
-    group.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
+    options.kafka(parser, group)
     parser.add_argument("--topics", nargs="+", help="the Kafka topics to read; by default all")
 
 

@@ -96,7 +96,7 @@ def without_null_fields(text: Column) -> Column:
     The text is reprinted first, since a null that repeats a name must also remove the earlier value.
     """
     compact = F.to_json(F.try_parse_json(keep_zero_fractions(text)))
-    return F.when(text.contains("null"), F.regexp_replace(compact, _NULL_FIELDS_OR_STRING, "$1")).otherwise(text)
+    return F.coalesce(F.when(text.contains("null"), F.regexp_replace(compact, _NULL_FIELDS_OR_STRING, "$1")), text)
 
 
 def _allow_repeated_names(rows: DataFrame) -> None:

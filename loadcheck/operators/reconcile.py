@@ -160,8 +160,8 @@ def column_mismatches(source: DataFrame, target: DataFrame, key: str) -> DataFra
 def control_totals(source: DataFrame, target: DataFrame, date_column: str, amount_column: str) -> DataFrame:
     """Reconcile row counts and exact totals per month of a date, for 'unknown' dates and for 'all'."""
     month = F.coalesce(F.date_format(column(date_column), "yyyy-MM"), F.lit("unknown"))
-    # The sum of this type has 38 digits, enough for any number of rows.
     scale = getattr(source.schema[amount_column].dataType, "scale", 2)
+    # A sum of this type has 38 digits; that of the column's own type could overflow on a large table.
     amount = column(amount_column).cast(f"decimal(28, {scale})")
     sides = {"source": source, "target": target}
     stacked = stack({side: rows.select(month.alias("period"), amount.alias("amount")) for side, rows in sides.items()})

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcheck.functions.buckets import floor_div, utc_day
+from loadcheck.functions.buckets import utc_day
 from loadcheck.functions.names import column
+from loadcheck.operators.ordering import number_rows
 
 # 2^14 registers: a standard error of 0.8% from at most 16 KiB per day.
 _HLL_BITS = 14
 
+# The tasks that merge the frequent-items sketches of all others.
+_SKETCH_MERGERS = 256
+
 # A split-block Bloom filter. A key sets two bits in each word of one block, which at this load
 # overlooks about one missing key in 5,000.
 _BLOOM_WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -28,10 +32,10 @@ def daily_row_sketches(puts: DataFrame) -> DataFrame:
     return puts.groupBy(utc_day(F.col("ts")).alias("day")).agg(F.count("*").alias("put_count"), sketch.alias("sketch"))
 
 
-def rows_in_span(sketches: DataFrame, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
-    """Estimate from daily sketches the distinct rows written in a span of days, both ends included."""
-    if (first_day, last_day) != (date.min, date.max):
-        sketches = sketches.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+def rows_in_span(sketches: DataFrame, span: tuple[date, date] | None = None) -> DataFrame:
+    """Estimate from daily sketches the distinct rows written from a first to a last day, or on all days."""
+    if span:
+        sketches = sketches.where(F.col("day").between(*span))
     return sketches.agg(
         F.coalesce(F.sum("put_count"), F.lit(0)).alias("put_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_rows"),
@@ -69,9 +73,8 @@ def hot_row_keys(puts: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked = max(int(20 / share), 100)
     reported = int(2 / share)
-    mergers = puts.sparkSession.sparkContext.defaultParallelism
     partial = (
-        puts.select(F.hex("row_key").alias("key"), (F.spark_partition_id() % int(mergers**0.5 + 1)).alias("merger"))
+        puts.select(F.hex("row_key").alias("key"), (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(F.count("*").alias("puts"), F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"))
     )
@@ -86,26 +89,21 @@ def hot_row_keys(puts: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def row_key_splits(puts: DataFrame, ranges: int = 16, sample_size: int = 65_536) -> DataFrame:
+def row_key_splits(puts: DataFrame, ranges: int = 16, sample_size: int = 200_000) -> DataFrame:
     """Choose ``ranges - 1`` row keys that cut the table into ranges of about equal row count.
 
-    The sample is the keys with the smallest hashes. A key is drawn with the same chance however
-    many puts it has, and all but the sample are dropped before the shuffle. The default size
-    places a split to within 0.2% of the rows (one standard error); a smaller table is cut exactly.
+    A hash draws about ``sample_size`` keys, each with the same chance however many puts it has, and
+    all others are dropped before the shuffle. The default size places a split to within about 0.1%
+    of the rows (one standard error); a smaller table is cut exactly.
     """
     key_hash = F.xxhash64("row_key")
     keys = puts.agg(F.approx_count_distinct(key_hash)).collect()[0][0]
-    chance = min(1.5 * sample_size / max(keys, 1), 1.0)
-    highest_hash = min(int(chance * 2**64) - 2**63, 2**63 - 1)
-    sample = puts.select("row_key").where(key_hash <= highest_hash).distinct().orderBy(key_hash).limit(sample_size)
-    in_order = Window.orderBy("row_key")
-    ranked = sample.select(
-        "row_key",
-        (F.row_number().over(in_order) - 1).cast("bigint").alias("below"),
-        F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("keys"),
-    )
-    splits = F.filter(F.lit(list(range(1, ranges))), lambda no: floor_div(no * F.col("keys"), ranges) == F.col("below"))
-    return ranked.select(F.explode(splits).alias("split_no"), F.col("row_key").alias("split_key"))
+    highest_hash = min(2**64 * sample_size // max(keys, 1) - 2**63, 2**63 - 1)
+    sample = number_rows(puts.select("row_key").where(key_hash <= highest_hash).distinct(), "place", ["row_key"])
+    drawn = sample.count()
+    places = F.lit([number * drawn // ranges + 1 for number in range(1, ranges)])
+    numbers = F.filter(F.lit(list(range(1, ranges))), lambda number: F.element_at(places, number) == F.col("place"))
+    return sample.select(F.explode(numbers).alias("split_no"), F.col("row_key").alias("split_key"))
 
 
 def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -45,7 +45,8 @@ def learn_volumes(volumes: DataFrame) -> DataFrame:
 def score_volumes(volumes: DataFrame, model: DataFrame, tolerance: float = 3.0) -> DataFrame:
     """Rate each day 'low' or 'high' beyond ``tolerance`` spreads, 'unknown' without a mean, else 'normal'."""
     expected = F.when(_is_weekend(), F.col("weekend_mean")).otherwise(F.col("weekday_mean"))
-    excess, allowed = F.col("message_count") - expected, tolerance * F.col("spread")
+    # The slack keeps rounding from pushing a count that lies exactly on the limit over it.
+    excess, allowed = F.col("message_count") - expected, tolerance * F.col("spread") * (1 + 1e-12)
     verdict = (
         F.when(expected.isNull(), "unknown")
         .when(excess < -allowed, "low")

@@ -39,6 +39,8 @@ class BatchedTable:
             raise ValueError(f"table {name} does not exist")
         if info.partition_columns != [BATCH_ID]:
             raise ValueError(f"table {name} is not partitioned by {BATCH_ID}")
+        if not info.is_external:
+            raise ValueError(f"table {name} is managed, so taking a batch out of it would delete files")
         return cls(spark, name, info.location, info.properties)
 
     @classmethod

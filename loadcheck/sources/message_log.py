@@ -114,7 +114,7 @@ class KafkaLog:
     """A Kafka cluster, reached through Spark's Kafka connector, which must be on the class path.
 
     The connector has no transactions, so a task that Spark retries may publish its messages twice.
-    The count checks of the ingest show when that has happened.
+    The count checks of the ingest show when that has happened. ``options`` go to the connector.
     """
 
     def __init__(
@@ -147,7 +147,8 @@ class KafkaLog:
 
     def _records(self, reader, topics: Sequence[str] | None) -> DataFrame:
         pattern = ".*" if topics is None else "|".join(re.escape(check_topic(topic)) for topic in topics)
-        reader = reader.format(self.connector).options(**self.options)
+        # Otherwise one task would read each partition, however large.
+        reader = reader.format(self.connector).option("maxRecordsPerPartition", 1_000_000).options(**self.options)
         raw = reader.options(subscribePattern=pattern, startingOffsets=EARLIEST, includeHeaders=True).load()
         return raw.select(
             F.col("key").alias("msg_key"),

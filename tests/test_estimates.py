@@ -116,7 +116,7 @@ def test_daily_sketches_combine_over_any_span(spark):
     key = (number + day * 25_000).cast("string").cast("binary")
     puts = spark.range(200_000).select(key.alias("row_key"), (day * 86_400_000).alias("ts"))
     daily = sketches.daily_row_sketches(puts)
-    span = sketches.rows_in_span(daily, date(1970, 1, 2), date(1970, 1, 3)).first()
+    span = sketches.rows_in_span(daily, (date(1970, 1, 2), date(1970, 1, 3))).first()
     assert span.put_count == 100_000
     assert span.approx_rows == pytest.approx(75_000, rel=0.05)
 

@@ -115,6 +115,12 @@ def test_a_plain_table_is_not_mistaken_for_a_batched_one(spark, workspace):
         BatchedTable.ensure(spark, workspace.table("plain"), "id long")
 
 
+def test_a_managed_table_is_not_opened_as_a_batched_one(spark, workspace):
+    spark.range(1).withColumn("batch_id", F.lit("a")).write.partitionBy("batch_id").saveAsTable(workspace.table("own"))
+    with pytest.raises(ValueError, match="managed"):
+        BatchedTable.open(spark, workspace.table("own"))
+
+
 def test_the_newest_put_wins_whatever_the_order_of_loads(spark, workspace):
     table = ensure_cell_table(spark, workspace.table("cells"))
     for batch_id, puts in [("b", PUTS[1::2]), ("a", PUTS[::2]), ("b", PUTS), ("again", PUTS[:3])]:
