@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcheck.runtime import shared_folder
 from loadcheck.sources import warehouse
-from loadcheck.sources.jdbc import Database, KeyRanges
+from loadcheck.sources.jdbc import Database
 from loadcheck.sources.message_log import KafkaLog, MessageLog, TableLog
 
 Option = Callable[[argparse.ArgumentParser], object]
@@ -65,7 +65,8 @@ def database(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--jdbc-class", help="the JDBC class to load, if the URL does not reveal it")
     group.add_argument("--user")
     group.add_argument("--password-env", metavar="NAME", help="the environment variable that holds the password")
-    group.add_argument("--ranges", nargs=4, metavar=("COLUMN", "LOWER", "UPPER", "COUNT"), help="read in parallel")
+    group.add_argument("--split-by", metavar="COLUMN", help="read in parallel, by ranges of this column")
+    group.add_argument("--connections", type=int, default=8, help="the number of ranges (default: %(default)s)")
     group.add_argument("--count-in-database", action="store_true", help="let the database count; name SCHEMA.TABLE")
 
 
@@ -108,7 +109,8 @@ def open_source(spark: SparkSession, args: argparse.Namespace, name: str) -> Dat
     source = Database(args.jdbc_url, args.user, args.password_env and os.environ[args.password_env], args.jdbc_class)
     if args.count_in_database:
         return source.read_for_counting(spark, name)
-    return source.read_table(spark, name, args.ranges and KeyRanges(*args.ranges[:3], int(args.ranges[3])))
+    ranges = args.split_by and source.find_ranges(spark, name, args.split_by, args.connections)
+    return source.read_table(spark, name, ranges)
 
 
 def open_log(spark: SparkSession, args: argparse.Namespace) -> MessageLog:

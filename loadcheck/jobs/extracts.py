@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from loadcheck.functions.names import column, unique_id
 from loadcheck.jobs.checks import CheckResult, require_pass
 from loadcheck.operators.joins import lookup_join
+from loadcheck.operators.tables import align
 from loadcheck.operators.tally import union_all
 from loadcheck.operators.versions import newest
 from loadcheck.runtime import materialize, small_frame
@@ -105,7 +106,7 @@ def _stage(pending: DataFrame, marks: dict, table: BatchedTable, key: str, stagi
     is_new = column(key).isNotNull() & F.coalesce(column(key) > F.col("_mark"), F.lit(True))
     marked = pending.join(mark_table, EXTRACT_NO)
     layout = StructType([*existing.schema, pending.schema[EXTRACT_NO]])
-    marked.where(is_new).to(layout).write.partitionBy(EXTRACT_NO).parquet(staging)
+    align(marked.where(is_new).drop("_mark"), layout).write.partitionBy(EXTRACT_NO).parquet(staging)
     staged = spark.read.schema(layout).parquet(staging).join(mark_table, EXTRACT_NO).where(is_new)
 
     # Later loads only add keys above the mark, so a key is late if no load at all brings it.

@@ -13,7 +13,7 @@ from loadcheck.functions.names import column
 from loadcheck.jobs.checks import CheckFailed, CheckResult, Loader, compare_counts
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.reconcile import SOURCE, TARGET, compare_by_key, hold_same_rows
-from loadcheck.operators.tables import above_mark
+from loadcheck.operators.tables import above_mark, align
 from loadcheck.operators.tally import SIDE, on_side, stack
 from loadcheck.runtime import materialize, session_settings, side_by_side
 from loadcheck.sources import warehouse
@@ -61,6 +61,7 @@ def incremental_load(source: DataFrame, table: str, key: str) -> CheckResult:
     """
     spark = source.sparkSession
     target = warehouse.read_table(spark, table)
+    source = align(source, target.schema)
     unfinished = warehouse.describe_table(spark, table).properties.get(_UNFINISHED_MARK)
     if unfinished is None:
         mark = target.agg(F.max(column(key)).cast("string")).collect()[0][0]
@@ -68,7 +69,7 @@ def incremental_load(source: DataFrame, table: str, key: str) -> CheckResult:
     else:
         mark = json.loads(unfinished)
 
-    new_rows = above_mark(source, key, mark).to(target.schema)
+    new_rows = above_mark(source, key, mark)
     if unfinished is None:
         written = Observation()
         _append(new_rows.observe(written, F.count("*").alias("rows")), table)
@@ -88,7 +89,7 @@ def repair(source: DataFrame, table: str, key: str) -> DataFrame:
     """
     spark = source.sparkSession
     target = warehouse.read_table(spark, table)
-    source = source.to(target.schema)
+    source = align(source, target.schema)
     faulty = materialize(compare_by_key(source, target, [key]).where("differs"))
     if not faulty.isEmpty():
         faulty_keys = faulty.select(column(key), F.lit(True).alias("_reload"))

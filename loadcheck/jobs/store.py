@@ -106,7 +106,7 @@ def backfill(records: DataFrame, table: CellTable) -> DataFrame:
     """
     missing = unstored_records(records, table.read())
     batch_id = unique_id("backfill")
-    table.append(records_to_cells(missing, suffix=["topic", "partition_id", "msg_offset"]), batch_id)
+    table.append(records_to_cells(missing, suffix=["topic", "partition_id", "msg_offset"]).drop("topic"), batch_id)
     return table.read(with_batch_id=True).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 

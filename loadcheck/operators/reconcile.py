@@ -15,6 +15,7 @@ from loadcheck.functions.buckets import floor_div
 from loadcheck.functions.names import column
 from loadcheck.functions.text import exact_text
 from loadcheck.operators.ordering import slice_by_range, with_preceding
+from loadcheck.operators.tables import align
 from loadcheck.operators.tally import mismatches, on_side, stack, tally, verdict
 from loadcheck.operators.versions import group_for_sorting
 from loadcheck.runtime import small_frame
@@ -70,13 +71,13 @@ def checksums(rows: DataFrame, *groups: Column) -> DataFrame:
 
 def hold_same_rows(source: DataFrame, target: DataFrame) -> bool:
     """Tell by their checksums whether two tables hold the same rows equally often."""
-    first, second = checksums(source).union(checksums(target.to(source.schema.toNullable()))).collect()
+    first, second = checksums(source).union(checksums(align(target, source.schema))).collect()
     return first == second
 
 
 def checksums_by_key_range(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
     """Compare contents through one checksum per key range and side, shuffling no row of either."""
-    sides = {"source": source, "target": target.to(source.schema.toNullable())}
+    sides = {"source": source, "target": align(target.select(*map(column, source.columns)), source.schema)}
     range_no = floor_div(column(key), width).alias("range_no")
     digests = stack({side: checksums(rows, range_no) for side, rows in sides.items()})
     counts = [F.sum(F.when(on_side(side), F.col("row_count")).otherwise(0)).alias(f"{side}_count") for side in sides]

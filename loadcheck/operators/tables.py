@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from loadcheck.functions.names import column
 from loadcheck.functions.text import shorten
@@ -17,6 +17,14 @@ def suffix_columns(rows: DataFrame, suffix: str = "_new") -> DataFrame:
     return rows.toDF(*(name + suffix for name in rows.columns))
 
 
+def align(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Put columns into the order and types of ``schema``, refusing to drop one or to invent one as null."""
+    unmatched = {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}
+    if unmatched:
+        raise ValueError(f"only one of the tables has the columns {', '.join(sorted(unmatched))}")
+    return rows.to(schema.toNullable())
+
+
 def row_count(rows: DataFrame) -> DataFrame:
     """Count all rows, repeated and all-null ones included, into the column ``row_count``."""
     return rows.agg(F.count("*").alias("row_count"))

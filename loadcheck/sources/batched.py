@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcheck.functions.names import check_batch_id, column, unique_id
+from loadcheck.operators.tables import align
 from loadcheck.operators.versions import newest
 from loadcheck.sources import warehouse
 from loadcheck.sources.warehouse import folder_literal, identifier, literal
@@ -86,7 +87,7 @@ class BatchedTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the table's columns and types, or fail before anything is written."""
-        return rows.to(self.read().schema)
+        return align(rows, self.read().schema)
 
     def attach(self, batch_id: str, folder: str) -> None:
         """Make an already written folder visible as a batch, unless that batch has landed."""

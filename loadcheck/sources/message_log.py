@@ -21,6 +21,8 @@ from loadcheck.runtime import materialize, session_settings
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
 
 EARLIEST = "earliest"
+# Kafka's code for a timestamp that the producer set.
+_PRODUCER_TIME = 0
 
 # "earliest", or the first offset to read for some partitions: {topic: {partition: offset}}.
 Position = str | Mapping[str, Mapping[int, int]]
@@ -92,14 +94,14 @@ class TableLog:
             ends = materialize(logged.groupBy(*partition).agg((F.max("msg_offset") + 1).alias("next_offset")))
             placed = placed.join(F.broadcast(ends) if fits_broadcast(ends) else ends, partition, "left")
             offset = offset + F.coalesce("next_offset", F.lit(0))
-        records = placed.withColumns(
-            {
-                "msg_key": F.lit(None).cast("binary"),
-                "msg_value": F.col("value"),
-                "msg_offset": offset,
-                "msg_ts": F.current_timestamp(),
-                "ts_type": F.lit(0),
-            }
+        records = placed.select(
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("value").alias("msg_value"),
+            *partition,
+            offset.alias("msg_offset"),
+            F.current_timestamp().alias("msg_ts"),
+            F.lit(_PRODUCER_TIME).alias("ts_type"),
+            "headers",
         )
         # Parquet keeps no statistics for Spark's default timestamps, so no read could skip old files.
         with session_settings(messages.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):

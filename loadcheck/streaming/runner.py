@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so another thread must not restore them meanwhile.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,10 @@ class Runner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-        unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset):
-            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+        with _STARTING:
+            unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+            with session_settings(spark, unset):
+                return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def append(self, name: str, stream: DataFrame, table: str) -> StreamingQuery:
         """Start appending a stream's rows to a table, which is created if it is missing."""

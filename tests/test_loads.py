@@ -73,6 +73,14 @@ def test_a_second_incremental_load_appends_nothing(spark, workspace, loaded):
         assert_rows(spark.table(table), zip(loaded + new))
 
 
+@pytest.mark.parametrize("job", [loads.incremental_load, loads.repair])
+def test_a_source_with_other_columns_is_refused(spark, workspace, job):
+    warehouse.overwrite_table(ids(spark, [1]).withColumn("name", F.lit("Ana")), workspace.table("people"))
+    with pytest.raises(ValueError, match="full_name, name"):
+        job(ids(spark, [2]).withColumn("full_name", F.lit("Bo")), workspace.table("people"), "people_id")
+    assert_rows(spark.table(workspace.table("people")), [(1, "Ana")])
+
+
 def test_a_half_finished_append_is_completed(spark, workspace, monkeypatch):
     table, source = workspace.table("people"), ids(spark, [1, 2, 3, 4, 4, 5])
     warehouse.overwrite_table(ids(spark, [1, 2]), table)
