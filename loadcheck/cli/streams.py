@@ -84,7 +84,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _runner(args: Namespace) -> Runner:
-    return Runner(args.checkpoint, args.interval)
+    return Runner(args.checkpoint, args.interval, args.state_partitions)
 
 
 def _record_source(parser: ArgumentParser) -> None:
@@ -97,6 +97,7 @@ def _record_source(parser: ArgumentParser) -> None:
 _RUNNER = [
     required("--checkpoint", "the shared folder in which the stream keeps its position"),
     option("--interval", "such as '1 minute'; without it the stream works off what is there and ends"),
+    option("--state-partitions", "fixed by the first start; by default the session's shuffle partitions", type=int),
 ]
 _PAYLOADS = required("--payloads", "the folder in which Parquet files of fetched bodies arrive")
 _PUTS = required("--puts", "the folder in which Parquet files of puts arrive")

@@ -13,7 +13,6 @@ from loadcheck.jobs.checks import CheckFailed, CheckResult, require_pass
 from loadcheck.operators.audit import audit_puts, summarize
 from loadcheck.operators.messages import records_to_cells, unstored_positions
 from loadcheck.operators.tally import union_all
-from loadcheck.operators.versions import newest
 from loadcheck.runtime import materialize, small_frame
 from loadcheck.sources import warehouse
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
@@ -42,14 +41,10 @@ class TopicStores:
         return self._tables[topic]
 
     def puts(self, topics: Collection[str]) -> DataFrame:
-        """Read the puts of these topics' tables, each with its ``topic``."""
+        """Read the puts of these topics' tables, each with its ``topic``; a stored record has exactly one."""
         tables = [self.table(topic).read().withColumn("topic", F.lit(topic)) for topic in topics]
         return union_all(tables or [small_frame(self.spark, [], f"{schemas.PUTS}, topic string")])
 
-    def current(self, topics: Collection[str]) -> DataFrame:
-        """Read the current cells of these topics' tables, each with its ``topic``."""
-        return newest(self.puts(topics), ["topic", *schemas.CELL], schemas.CELL_VERSION)
-
     def store_batch(self, records: DataFrame, topics: Collection[str], batch_id: str) -> None:
         """Store records of these topics as one batch, in each table that the batch has not reached yet."""
         self._write(records, [topic for topic in topics if not self.table(topic).has_batch(batch_id)], batch_id)

@@ -29,7 +29,8 @@ def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     table = workspace.table("claims")
     payloads = dataset.read(spark, data_dir, "api_payloads")
     ingest.ingest_payloads(payloads, _new_log(workspace), TOPIC, table, "first").require_pass()
-    stored = with_record(cells_as_messages(CellTable.open(spark, table).current()), "message")
+    # Each message was put once under a key of its own, so there are no versions to resolve.
+    stored = with_record(cells_as_messages(CellTable.open(spark, table).read()), "message")
     corrupt = is_corrupt_record(F.col("record")).alias("corrupt")
     return stored.select(*schemas.CELL, "message", claim_field("claim_id"), corrupt)
 
@@ -69,7 +70,7 @@ def topic_to_cell_store(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = TopicStores.in_database(spark, Workspace(spark).database)
     results = store_topics(dataset.read(spark, data_dir, "topic_records"), stores)
     require_pass(*results)
-    stored = cells_as_messages(stores.current([result.check_name for result in results]))
+    stored = cells_as_messages(stores.puts([result.check_name for result in results]))
     return stored.select("topic", *schemas.CELL, "message", *schemas.CELL_VERSION)
 
 

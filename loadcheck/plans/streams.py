@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadcheck.jobs.ingest import origin_columns
 from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.messages import decode_messages
+from loadcheck.runtime import partitions_for
 from loadcheck.sources import dataset
 from loadcheck.sources.batched import BatchedTable, VersionedTable
 from loadcheck.sources.message_log import TableLog
@@ -20,35 +21,32 @@ from loadcheck.streaming.runner import Runner, finish
 
 def stream_payloads_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records of arriving bodies to their feeds' topics, and return the messages from the log."""
-    workspace = Workspace(spark)
-    log = TableLog(spark, workspace.table("message_log"))
-    payloads, feeds = dataset.read_stream(spark, data_dir, "api_payloads"), dataset.read(spark, data_dir, "feeds")
-    finish(ingest.publish_payloads(payloads, feeds, log, workspace.table("quarantine"), _runner(workspace)))
+    workspace, payloads, runner = _prepare(spark, data_dir, "api_payloads")
+    log, feeds = TableLog(spark, workspace.table("message_log")), dataset.read(spark, data_dir, "feeds")
+    finish(ingest.publish_payloads(payloads, feeds, log, workspace.table("quarantine"), runner))
     published = with_record(decode_messages(log.read()), "message")
     return published.select(*origin_columns(), "topic", "message", claim_field("claim_id"))
 
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each topic's distinct messages once, dropping republished copies."""
-    workspace = Workspace(spark)
-    records, table = dataset.read_stream(spark, data_dir, "topic_records"), workspace.table("distinct_messages")
-    finish(ingest.pass_distinct_messages(records, table, _runner(workspace)))
-    return BatchedTable.open(spark, table).read()
+    workspace, records, runner = _prepare(spark, data_dir, "topic_records")
+    finish(ingest.pass_distinct_messages(records, workspace.table("distinct_messages"), runner))
+    return BatchedTable.open(spark, workspace.table("distinct_messages")).read()
 
 
 def stream_claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of every claim in a table, and return that table."""
-    workspace = Workspace(spark)
-    records, table = dataset.read_stream(spark, data_dir, "topic_records"), workspace.table("claims")
-    finish(*claims.upsert_claims(records, table, workspace.table("quarantine"), _runner(workspace)))
-    return VersionedTable.open(spark, table).current()
+    workspace, records, runner = _prepare(spark, data_dir, "topic_records")
+    finish(*claims.upsert_claims(records, workspace.table("claims"), workspace.table("quarantine"), runner))
+    return VersionedTable.open(spark, workspace.table("claims")).current()
 
 
 def stream_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match fetches with messages, and report the claims that were not published within ten minutes."""
-    workspace = Workspace(spark)
-    payloads, records = (dataset.read_stream(spark, data_dir, name) for name in ("api_payloads", "topic_records"))
-    finish(claims.track_deliveries(payloads, records, workspace.table("alerts"), _runner(workspace)))
+    workspace, records, runner = _prepare(spark, data_dir, "topic_records")
+    payloads = dataset.read_stream(spark, data_dir, "api_payloads")
+    finish(claims.track_deliveries(payloads, records, workspace.table("alerts"), runner))
     return claims.open_alerts(VersionedTable.open(spark, workspace.table("alerts")).current())
 
 
@@ -75,11 +73,14 @@ def stream_empty_cell_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tracked(
     spark: SparkSession, data_dir: str, source: str, track: Callable[[DataFrame, str, Runner], StreamingQuery]
 ) -> DataFrame:
-    workspace = Workspace(spark)
-    table = workspace.table("tracked")
-    finish(track(dataset.read_stream(spark, data_dir, source), table, _runner(workspace)))
-    return VersionedTable.open(spark, table).current()
+    workspace, stream, runner = _prepare(spark, data_dir, source)
+    finish(track(stream, workspace.table("tracked"), runner))
+    return VersionedTable.open(spark, workspace.table("tracked")).current()
 
 
-def _runner(workspace: Workspace) -> Runner:
-    return Runner(workspace.path("checkpoints"))
+def _prepare(spark: SparkSession, data_dir: str, source: str) -> tuple[Workspace, DataFrame, Runner]:
+    """Give a workspace, a table as a stream, and a runner whose state is sized for that table."""
+    workspace = Workspace(spark)
+    state_partitions = partitions_for(dataset.read(spark, data_dir, source))
+    runner = Runner(workspace.path("checkpoints"), state_partitions=state_partitions)
+    return workspace, dataset.read_stream(spark, data_dir, source), runner

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+# Of compressed input.
+_BYTES_PER_TASK = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,11 +54,17 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    is_small = estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    is_small = _estimated_bytes(rows) < cores * _BYTES_PER_TASK and len(rows.inputFiles()) < cores
     return rows.repartition(cores) if is_small else rows
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Size a shuffle of ``rows`` where Spark cannot adapt it: the session's number, or fewer if they are small."""
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _BYTES_PER_TASK)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few report rows into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
@@ -88,3 +95,7 @@ def side_by_side(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -28,11 +28,13 @@ class Runner:
     """Where a job's streams keep their positions, and how often they look for new data.
 
     Without an ``interval``, such as ``"1 minute"``, a stream works off what is there and ends.
-    Starting it again with the same ``checkpoint`` folder resumes where it stopped.
+    Starting it again with the same ``checkpoint`` folder resumes where it stopped. The first
+    start fixes ``state_partitions`` for good; by default it is the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def for_each_batch(
         self, name: str, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
@@ -49,8 +51,10 @@ class Runner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
         with _STARTING:
-            unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-            with session_settings(spark, unset):
+            settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+            if self.state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            with session_settings(spark, settings):
                 return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def append(self, name: str, stream: DataFrame, table: str) -> StreamingQuery:
