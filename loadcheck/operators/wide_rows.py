@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,19 +82,18 @@ def to_columns(rows: DataFrame, columns: Mapping[str, tuple[str, Callable[[Colum
     cell that is listed twice, the last counts.
     """
 
-    def is_named(cell: Column, address: str) -> Column:
+    def name_of(address: str) -> Column:
         family, _, qualifier = address.encode().partition(b":")
-        return (cell["col_family"] == F.lit(family)) & (cell["qualifier"] == F.lit(qualifier))
-
-    def entries(address: str) -> Column:
-        return F.filter("cells", lambda cell: is_named(cell, address))
-
-    addresses = {address for address, _ in columns.values()}
-    texts = [
-        decode_utf8(F.try_element_at(entries(address), F.lit(-1))["cell_value"]).alias(name)
-        for name, (address, _) in columns.items()
-    ]
-    others = F.size("cells") - sum(F.size(entries(address)) for address in sorted(addresses))
-    narrow = drop_empty_rows(rows).select("row_key", "scan_seq", *texts, others.cast("bigint").alias("other_cells"))
+        return F.struct(F.lit(family).alias("col_family"), F.lit(qualifier).alias("qualifier"))
+
+    def text_of(address: str) -> Column:
+        return decode_utf8(F.get("cells.cell_value", F.array_position("names", name_of(address)).cast("int") - 1))
+
+    # Array functions without lambdas are compiled. Reversing makes the last of a name the first found.
+    listed = drop_empty_rows(rows).withColumn("cells", F.reverse("cells"))
+    named = listed.withColumn("names", F.arrays_zip("cells.col_family", "cells.qualifier"))
+    others = reduce(F.array_remove, (name_of(address) for address, _ in columns.values()), F.col("names"))
+    texts = [text_of(address).alias(name) for name, (address, _) in columns.items()]
+    narrow = named.select("row_key", "scan_seq", *texts, F.size(others).cast("bigint").alias("other_cells"))
     latest = newest(narrow, ["row_key"], ["scan_seq"]).drop("scan_seq")
     return latest.withColumns({name: read(F.col(name)) for name, (_, read) in columns.items()})

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadcheck.jobs.ingest import origin_columns
 from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.messages import decode_messages
-from loadcheck.runtime import partitions_for
+from loadcheck.runtime import partitions_for, spread
 from loadcheck.sources import dataset
 from loadcheck.sources.batched import BatchedTable, VersionedTable
 from loadcheck.sources.message_log import TableLog
@@ -22,6 +22,7 @@ from loadcheck.streaming.runner import Runner, finish
 def stream_payloads_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records of arriving bodies to their feeds' topics, and return the messages from the log."""
     workspace, payloads, runner = _prepare(spark, data_dir, "api_payloads")
+    payloads = spread(payloads, sized_like=dataset.read(spark, data_dir, "api_payloads"))
     log, feeds = TableLog(spark, workspace.table("message_log")), dataset.read(spark, data_dir, "feeds")
     finish(ingest.publish_payloads(payloads, feeds, log, workspace.table("quarantine"), runner))
     published = with_record(decode_messages(log.read()), "message")

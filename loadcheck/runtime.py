@@ -45,16 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Give a small input one partition per core ahead of CPU-heavy work.
 
     A few compressed megabytes arrive as one split however long they take to parse. Inputs that
-    have enough bytes or files to fill the cluster by themselves are not shuffled.
+    have enough bytes or files to fill the cluster by themselves are not shuffled. A stream has no
+    size of its own, so it is left alone unless ``sized_like`` gives its input as a batch.
     """
-    if rows.isStreaming:
+    measured = rows if sized_like is None else sized_like
+    if measured.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * _BYTES_PER_TASK and len(rows.inputFiles()) < cores
+    is_small = _estimated_bytes(measured) < cores * _BYTES_PER_TASK and len(measured.inputFiles()) < cores
     return rows.repartition(cores) if is_small else rows
 
 
