@@ -15,7 +15,11 @@ from loadcheck.sources.endpoints import WEB_SCHEMES
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Fetch JSON from endpoints, publish its records to a topic, and store the topic in a cell table."""
+    """Fetch JSON from endpoints, publish its records to a topic, and store the topic in a cell table.
+
+    What could be fetched is ingested in any case. The run then ends in failure if a fetch failed or
+    the counts do not add up.
+    """
     urls = open_table(spark, args.url_table) if args.url_table else small_frame(spark, zip(args.urls), "url string")
     log = open_log(spark, args)
     report = jobs.ingest(urls, log, args.topic, args.table, args.run_id, args.timeout, args.schemes, args.infer_types)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ class IngestReport:
     prior_count: int
     topic_count: int
     stored_count: int
+    failed_fetches: int = 0
+
+    @property
+    def counts(self) -> tuple[int, int, int, int]:
+        """The four counts that have to add up."""
+        return self.fetched_count, self.prior_count, self.topic_count, self.stored_count
 
     @property
     def status(self) -> str:
@@ -44,14 +50,15 @@ class IngestReport:
         return "pass" if self.prior_count + self.fetched_count == self.topic_count == self.stored_count else "fail"
 
     def require_pass(self) -> None:
-        """Raise ``CheckFailed`` unless the counts add up."""
-        if self.status != "pass":
+        """Log the report, and raise ``CheckFailed`` unless the counts add up and every endpoint answered."""
+        log.info("%s", self)
+        if self.status != "pass" or self.failed_fetches:
             raise CheckFailed(str(self))
 
     def __str__(self) -> str:
         return (
             f"ingest: {self.status} (fetched {self.fetched_count}, topic had {self.prior_count} "
-            f"and has {self.topic_count}, stored {self.stored_count})"
+            f"and has {self.topic_count}, stored {self.stored_count}), {self.failed_fetches} failed fetches"
         )
 
 
@@ -65,17 +72,18 @@ def ingest(
     schemes: Collection[str] = WEB_SCHEMES,
     infer_types: bool = False,
 ) -> IngestReport:
-    """Fetch the ``url`` of every row and ingest the bodies, which are kept in ``<table>_payloads``."""
+    """Fetch the ``url`` of every row and ingest the bodies.
+
+    The table ``<table>_payloads`` keeps the bodies, and the reason for each fetch that failed.
+    """
     spark = urls.sparkSession
     _check_names(topic, table, run_id)
     kept = f"{table}_payloads"
     if warehouse.last_overwritten_by(spark, kept) != run_id:
         fetch_payloads(urls, kept, timeout=timeout, schemes=schemes, run_id=run_id)
     payloads = warehouse.read_table(spark, kept)
-    failed = payloads.where(~F.col("fetched")).count()
-    if failed:
-        log.warning("%d fetches failed; %s has the reasons", failed, kept)
-    return ingest_payloads(payloads, message_log, topic, table, run_id, infer_types)
+    report = ingest_payloads(payloads, message_log, topic, table, run_id, infer_types)
+    return replace(report, failed_fetches=payloads.where(~F.col("fetched")).count())
 
 
 def ingest_payloads(
@@ -98,9 +106,7 @@ def ingest_payloads(
     stores.store_new(records, [topic])
     from_other_runs = records.where(~F.col(BATCH_ID).eqNullSafe(run_id))
     counted = (from_other_runs, records, distinct_rows(stores.table(topic).read()))
-    report = IngestReport(*collect_counts(bodies.count_records(payloads), *map(row_count, counted)))
-    log.info("%s", report)
-    return report
+    return IngestReport(*collect_counts(bodies.count_records(payloads), *map(row_count, counted)))
 
 
 def publish_payloads(

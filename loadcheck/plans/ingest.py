@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ def ingest_rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:
     first = ingest.ingest_payloads(payloads, log, TOPIC, table, "first", show=False)
     ingest.publish_payloads(payloads, log, TOPIC, "second")
     second = ingest.ingest_payloads(payloads, log, TOPIC, table, "second", show=False)
-    rows = [(run_no, *astuple(report), report.status) for run_no, report in enumerate([first, second], start=1)]
+    rows = [(run_no, *report.counts, report.status) for run_no, report in enumerate([first, second], start=1)]
     counts = "fetched_count long, prior_count long, topic_count long, stored_count long"
     return small_frame(spark, rows, f"run_no int, {counts}, status string")
 

@@ -21,6 +21,9 @@ from loadcheck.functions.names import check_table, quoted, unique_id
 
 log = logging.getLogger(__name__)
 
+# The location of a table that was overwritten here: the folder of its versions, the run and a unique part.
+_VERSION_FOLDER = re.compile("(?P<home>.+)/(?P<run_id>[^/]+)-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -62,13 +65,14 @@ def register_table(spark: SparkSession, name: str, location: str, schema: Struct
 def overwrite_table(rows: DataFrame, name: str, location: str | None = None, run_id: str = "v") -> None:
     """Replace a table's contents with ``rows``, creating the table if it is missing.
 
-    Versions are kept in subfolders of ``location``, by default a folder in the table's database.
+    Versions are kept in subfolders of ``location``: by default where the last one is, or else in a
+    folder of the table's database.
     ``last_overwritten_by`` tells afterwards whether the run ``run_id`` got as far as the switch.
     """
     spark = rows.sparkSession
     old = describe_table(spark, name)
     keeps_layout = old is not None and old.is_plain_parquet and _same_columns(spark.table(identifier(name)), rows)
-    folder = new_folder(location or default_location(spark, name), run_id)
+    folder = new_folder(location or _version_part(old, "home") or default_location(spark, name), run_id)
     rows.write.parquet(folder)
     if keeps_layout:
         spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {folder_literal(spark, folder)}")
@@ -80,8 +84,7 @@ def overwrite_table(rows: DataFrame, name: str, location: str | None = None, run
 
 def last_overwritten_by(spark: SparkSession, name: str) -> str | None:
     """Give the ``run_id`` of the overwrite that a table currently shows, if any."""
-    info = describe_table(spark, name)
-    return info.location.rpartition("/")[2].rpartition("-")[0] if info and info.location else None
+    return _version_part(describe_table(spark, name), "run_id")
 
 
 def add_column(spark: SparkSession, name: str, definition: str) -> None:
@@ -135,6 +138,11 @@ def column_list(schema: StructType) -> str:
     return schema.toNullable().toDDL()
 
 
+def _version_part(info: TableInfo | None, part: str) -> str | None:
+    version = _VERSION_FOLDER.fullmatch(info.location) if info and info.location else None
+    return version[part] if version else None
+
+
 def _same_columns(old: DataFrame, new: DataFrame) -> bool:
     return old.dtypes == new.dtypes
 

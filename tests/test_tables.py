@@ -68,6 +68,13 @@ def test_overwrite_deletes_nothing_at_a_given_location(spark, workspace, tmp_pat
     assert before < files_in(location)
 
 
+def test_later_versions_stay_at_the_location_given_first(spark, workspace, tmp_path):
+    warehouse.overwrite_table(spark.range(1), workspace.table("numbers"), str(tmp_path), run_id="2025-03-01")
+    assert warehouse.last_overwritten_by(spark, workspace.table("numbers")) == "2025-03-01"
+    warehouse.overwrite_table(spark.range(2), workspace.table("numbers"))
+    assert all(str(tmp_path) in file for file in spark.table(workspace.table("numbers")).inputFiles())
+
+
 def test_a_relative_location_means_the_same_to_writer_and_catalog(spark, workspace, tmp_path):
     warehouse.overwrite_table(spark.range(3), workspace.table("2025"), os.path.relpath(tmp_path))
     assert spark.table(warehouse.identifier(workspace.table("2025"))).count() == 3
