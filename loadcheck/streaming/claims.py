@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadcheck.functions.buckets import micros, time_slot
 from loadcheck.operators.claims import TABLE_FIELDS, claims_in, fetched_claims, with_claim_fields
+from loadcheck.operators.joins import salted_join
 from loadcheck.operators.tally import union_all
 from loadcheck.sources.batched import VersionedTable
 from loadcheck.streaming.runner import Runner
@@ -105,7 +106,8 @@ def _with_delivery(fetches: DataFrame, sightings: DataFrame, within: timedelta)
     """Add whether a message fell in each fetch's allowed time, which spans its own slot and the next.
 
     That is so if the own slot's last message is not too early or the next slot's first is not too
-    late. Both are put in one row per claim and slot, so the join multiplies nothing.
+    late. Both are put in one row per claim and slot, so the join multiplies nothing. It is salted,
+    as one claim may be in every fetch of a busy slot.
     """
     own = sightings.select("claim_id", "slot", "last_us")
     following = sightings.select("claim_id", (F.col("slot") - 1).alias("slot"), "first_us")
@@ -114,5 +116,5 @@ def _with_delivery(fetches: DataFrame, sightings: DataFrame, within: timedelta)
     )
     fetched_us = F.unix_micros("fetched_at")
     delivered = (F.col("last_us") >= fetched_us) | (F.col("next_us") <= fetched_us + micros(within))
-    joined = fetches.join(bounds, ["claim_id", "slot"], "left")
+    joined = salted_join(fetches, bounds, ["claim_id", "slot"], "left")
     return joined.select(*_ALERT, "slot", F.coalesce(delivered, F.lit(False)).alias("delivered"))
