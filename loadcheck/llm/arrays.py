@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -135,3 +135,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def cuts(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Divide items into consecutive ranges whose sizes, but for that of the last item, sum to under ``limit``."""
     return list(pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist()))
+
+
+def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Reduce every window of ``width`` values, by combining two shorter windows that may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values

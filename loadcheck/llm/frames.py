@@ -15,10 +15,11 @@ from loadcheck.llm.arrays import Texts, cuts, run_offsets
 from loadcheck.runtime import materialize, session_settings
 
 # Ids alone may be null or repeated. Rows that agree in both columns get the same findings.
-ROW_KEY = ["doc_id", "text_hash"]
+ROW_KEY = ["id_key", "text_hash"]
+_NULL_ID_KEY = -(1 << 63)
 
 # Array code is several times faster on blocks that stay in the processor's cache.
-_BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 18
 _ROW_OVERHEAD_BYTES = 128
 
 
@@ -28,39 +29,41 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Select the text of every document and its ``ROW_KEY``."""
-    return docs.select(*_row_key(), "text")
+def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """Select the ``ROW_KEY`` and text of every document, and any other columns named."""
+    return docs.select(*_row_key(), "text", *others)
 
 
-def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents, as the struct ``doc``, with findings that have a ``ROW_KEY``."""
-    keys = [key.alias(f"_{name}") for key, name in zip(_row_key(), ROW_KEY)]
-    packed = docs.select(F.struct("*").alias("doc"), *keys)
-    same_row = [F.col(f"_{name}").eqNullSafe(F.col(name)) for name in ROW_KEY]
-    return packed.join(findings, same_row, how).drop(*(f"_{name}" for name in ROW_KEY))
+def packed(docs: DataFrame) -> DataFrame:
+    """Select the ``ROW_KEY`` of every document, and all its columns as the struct ``doc``, where none can clash."""
+    return docs.select(*_row_key(), F.struct("*").alias("doc"))
 
 
-def unpack(attached: DataFrame, **results: Column) -> DataFrame:
+def spare_name(rows: DataFrame) -> str:
+    """Give a name that no column has."""
+    return "_" * (max(map(len, rows.columns)) + 1)
+
+
+def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     """Give the columns of the struct ``doc`` followed by ``results``, which replace any of the same name."""
-    names = [name for name in attached.schema["doc"].dataType.names if name.lower() not in results]
-    return attached.select(
+    names = [name for name in rows.schema["doc"].dataType.names if name.lower() not in results]
+    return rows.select(
         *(F.col("doc")[name].alias(name) for name in names), *(value.alias(name) for name, value in results.items())
     )
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of whole rows with a bounded number of bytes in the column ``text``."""
+def blocks(batches: Iterable[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of whole rows with about ``size`` bytes in the column ``text``."""
     for batch in batches:
-        for start, end in cuts(Texts.of(batch[text]).lengths + _ROW_OVERHEAD_BYTES, _BLOCK_BYTES):
+        for start, end in cuts(Texts.of(batch[text]).lengths + _ROW_OVERHEAD_BYTES, size):
             yield batch.slice(start, end - start)
 
 
 def map_blocks(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, text: str = "text"
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, size: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Turn each block of rows into any number of rows, which ``compute`` returns column by column."""
-    return map_batches(rows, lambda batches: map(compute, blocks(batches, text)), schema)
+    """Turn each block of rows with a ``text`` into any number of rows, which ``compute`` returns column by column."""
+    return map_batches(rows, lambda batches: map(compute, blocks(batches, "text", size)), schema)
 
 
 def map_groups(
@@ -96,7 +99,11 @@ def map_batches(
 
 
 def append_columns(
-    rows: DataFrame, inputs: Sequence[str | Column], compute: Callable[..., Sequence], schema: str
+    rows: DataFrame,
+    inputs: Sequence[str | Column],
+    compute: Callable[..., Sequence],
+    schema: str,
+    size: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from blocks of the ``inputs``, of which the first is text."""
     added = StructType.fromDDL(schema)
@@ -111,7 +118,7 @@ def append_columns(
     passed = sent.columns[: len(names)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, read[0]):
+        for block in blocks(batches, read[0], size):
             results = _batch(compute(*(block[name] for name in read)), arrow_schema)
             yield pa.record_batch([*block.select(passed).columns, *results.columns], [*passed, *arrow_schema.names])
 
@@ -128,4 +135,5 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _row_key() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID_KEY))
+    return [id_key.alias("id_key"), F.xxhash64("text").alias("text_hash")]

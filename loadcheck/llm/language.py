@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts, mix, offsets_of, run_numbers, run_offsets
-from loadcheck.llm.frames import append_columns, map_blocks, stage
+from loadcheck.llm.frames import append_columns, map_blocks, spare_name, stage
 from loadcheck.runtime import spread
 
 UNDETERMINED = "und"
@@ -122,7 +122,7 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: f
         languages, scores = filters.predict(column)
         return [(np.array(languages) != UNDETERMINED) & (scores >= min_score)]
 
-    flag = "_" * (max(map(len, docs.columns)) + 1)
+    flag = spare_name(docs)
     return append_columns(spread(docs), ["text"], is_known, f"{flag} boolean").where(flag).drop(flag)
 
 

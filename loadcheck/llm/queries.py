@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcheck.llm import bpe, language, mixing
+from loadcheck.llm import bpe, chunk_dedup, language, mixing, near_duplicates, suffix_dedup
+from loadcheck.llm.minhash import MinHash
 from loadcheck.sources import dataset
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
@@ -26,12 +27,29 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "held_out", "text"), filters).drop("text")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a similarity of at least 0.85."""
+    return near_duplicates.find_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share 150% of all words among sources that weigh 5, 2 and 1 in turn, using no document more than twice."""
     docs = dataset.read(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.plan_mix(docs, **MIX).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what goes when every 200-byte string that occurs twice is removed, and digest what remains."""
+    report = suffix_dedup.find_repeated_passages(_texts(spark, data_dir), length=200)
+    return report.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remainder", 256).alias("kept_sha256"))
+
+
+def deduplicated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text without the runs of chunks that an earlier document already has."""
+    report = chunk_dedup.find_duplicate_chunks(_texts(spark, data_dir))
+    return report.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("remainder").cast("string").alias("text"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
