@@ -7,12 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcheck.llm import bpe, chunk_dedup, language, mixing, near_duplicates, suffix_dedup
+from loadcheck.llm import (
+    bpe,
+    chunk_dedup,
+    embedding_dedup,
+    language,
+    likelihood,
+    mixing,
+    near_duplicates,
+    quality,
+    suffix_dedup,
+)
+from loadcheck.llm.lattice import Pieces
 from loadcheck.llm.minhash import MinHash
 from loadcheck.sources import dataset
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+QUALITY_THRESHOLD = 0.3
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -50,6 +63,28 @@ def deduplicated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("remainder").cast("string").alias("text"))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that have the same label and a cosine of at least 0.93."""
+    return embedding_dedup.find_similar_vectors(dataset.read(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document with a subword model, and a word baseline, that learn from four fifths of them."""
+    model = spark.read.format("binaryFile").load(tokenizer_path(PIECES_FILE, tokenizer_dir)).first().content
+    docs = _texts(spark, data_dir).withColumn("held_out", _in_fold(1, of=5))
+    return likelihood.score_texts(docs, Pieces.from_sentencepiece(bytes(model)), is_training=~F.col("held_out"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, learning from four fifths of ``labels``; its metadata is ``n_chars``."""
+    n_chars = F.coalesce("n_chars", F.length("text"), F.lit(0)).alias("n_chars")
+    held_out = _in_fold(0, of=5)
+    docs = dataset.read(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", n_chars)
+    model = quality.fit_quality_model(docs, dataset.read(spark, data_dir, "labels").where(~held_out), ["n_chars"])
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return quality.score_quality(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
