@@ -70,14 +70,15 @@ class MinHash:
     def looks(self) -> list[tuple[int, int]]:
         """Give, for each batch, the bytes compared so far and the fewest matches with which a pair goes on.
 
-        Under a uniform prior, m matches in n give the match rate the posterior Beta(m + 1, n - m + 1).
-        Its mass above a rate r is the chance of at most m successes in n + 1 trials of probability r.
+        Under the prior Beta(1, 0), which leans towards similarity, m matches in n give the match rate the
+        posterior Beta(m + 1, n - m). Its mass above a rate r is the chance of at most m successes in n
+        trials of probability r, so it also bounds the chance of pruning any one pair at the threshold.
         """
         length = self.bands * BAND_BYTES
         ends = [*range(_BATCH, length, _BATCH), length]
         rate = self.threshold + (1 - self.threshold) * _CHANCE_MATCH
         negligible = self.miss_probability / 2 / len(ends)
-        posteriors = (accumulate(_binomial(end + 1, hits, rate) for hits in range(end + 1)) for end in ends)
+        posteriors = (accumulate(_binomial(end, hits, rate) for hits in range(end + 1)) for end in ends)
         return [(end, sum(mass < negligible for mass in masses)) for end, masses in zip(ends, posteriors)]
 
     def reaches(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
