@@ -27,14 +27,14 @@ def report_cuts(docs: DataFrame, found: DataFrame, min_bytes: int = 1) -> DataFr
 
 
 def apply_cuts(docs: DataFrame, found: DataFrame, min_bytes: int = 1) -> DataFrame:
-    """Replace each text by what remains of it, without the halves of characters that a cut divides.
+    """Replace each text by what remains of it, cutting the whole of a character that a range divides.
 
     A document of which nothing but white space remains is dropped; one without cuts stays as it is.
     """
 
     def rewrite(column: pa.Array, found_ranges: pa.Array) -> list:
-        _, removed, _, _, remainders = _cut(min_bytes, column, found_ranges)
-        texts = [text.decode(errors="ignore") if cut else None for text, cut in zip(Texts.of(remainders), removed)]
+        _, removed, _, _, remainders = _cut(min_bytes, column, found_ranges, whole_characters=True)
+        texts = [text.decode(errors="replace") if cut else None for text, cut in zip(Texts.of(remainders), removed)]
         emptied = [text is not None and not text.strip() for text in texts]
         return [pc.coalesce(pa.array(texts, column.type), column), emptied]
 
@@ -48,12 +48,15 @@ def _with_ranges(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
     return unpack(packed(docs).join(by_document, ROW_KEY, "left"), **{name: F.col("ranges")})
 
 
-def _cut(min_bytes: int, column: pa.Array, found: pa.Array) -> list:
+def _cut(min_bytes: int, column: pa.Array, found: pa.Array, whole_characters: bool = False) -> list:
     texts, flat = Texts.of(column), found.flatten()
     owners = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(found), 0).to_numpy())
     # One unused position after each text keeps the spans of neighbours from touching.
     origins = texts.offsets[:-1] + np.arange(len(texts))
-    starts, ends = (np.sort(flat.field(name).to_numpy() + origins[owners]) for name in ("start", "end"))
+    starts, ends = (flat.field(name).to_numpy() for name in ("start", "end"))
+    if whole_characters:
+        starts, ends = _to_character_start(texts, owners, starts, -1), _to_character_start(texts, owners, ends, 1)
+    starts, ends = np.sort(starts + origins[owners]), np.sort(ends + origins[owners])
     opens, closes = np.ones(len(starts), bool), np.ones(len(starts), bool)
     opens[1:] = closes[:-1] = starts[1:] > ends[:-1]
     wanted = ends[closes] - starts[opens] >= min_bytes
@@ -67,3 +70,12 @@ def _cut(min_bytes: int, column: pa.Array, found: pa.Array) -> list:
     remainders = Texts(texts.data[stays], offsets_of(texts.lengths - removed))
     spans = pa.LargeListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
     return [texts.lengths, removed, counts, spans, remainders.to_arrow()]
+
+
+def _to_character_start(texts: Texts, owners: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
+    """Move places in texts past the up to three continuation bytes of a UTF-8 character."""
+    for _ in range(3):
+        within = (places > 0) & (places < texts.lengths[owners])
+        continues = texts.data[(texts.offsets[owners] + places) * within] & 0xC0 == 0x80
+        places = places + step * (within & continues)
+    return places
