@@ -10,23 +10,27 @@ from __future__ import annotations
 
 import codecs
 import json
+import sys
+import unicodedata
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
-from loadcheck.llm.arrays import Texts
+from loadcheck.llm.arrays import Texts, run_offsets
 from loadcheck.llm.frames import append_columns
 from loadcheck.runtime import spread
 
 # How the ByteLevel pre-tokenizer cuts text into pieces, which no token crosses.
-PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"""
 
 # The pattern reads at most this many characters past a piece to decide on it.
 _PATTERN_LOOKAHEAD = 3
@@ -113,6 +117,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self._piece = _piece_pattern()
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._special_length = max(map(len, longest_first), default=0)
@@ -134,20 +139,20 @@ class Encoder:
             yield from self._take_specials(before=len(self._text) - self._special_length)
             yield self._take_pieces(before=len(self._text) - self._special_length - _PATTERN_LOOKAHEAD)
         yield from self._take_specials(before=len(self._text))
-        yield self._whole_pieces(PIECE.findall(self._text))
+        yield self._whole_pieces(self._piece.findall(self._text))
 
     def _take_specials(self, before: int) -> Iterator[bytes]:
         done = 0
         for found in self._special.finditer(self._text):
             if found.start() >= before:
                 break
-            yield self._whole_pieces(PIECE.findall(self._text[done : found.start()]))
+            yield self._whole_pieces(self._piece.findall(self._text[done : found.start()]))
             yield _pack([self._vocabulary.special_ids[found[0]]])
             done = found.end()
         self._text = self._text[done:]
 
     def _take_pieces(self, before: int) -> bytes:
-        pieces, end, undecided = PIECE.findall(self._text), len(self._text), ""
+        pieces, end, undecided = self._piece.findall(self._text), len(self._text), ""
         while pieces and end > before:
             undecided = pieces.pop()
             end -= len(undecided)
@@ -242,6 +247,19 @@ class _PieceCache(dict):
         return ids
 
 
+@cache
+def _piece_pattern() -> regex.Pattern:
+    """Compile the pattern without the letters and digits that are too new for the installed tokenizers library."""
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
+    recent = [symbol for symbol in known if unicodedata.category(symbol) == "Cn"]
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    points = np.array([*(ord(symbol) for symbol in recent if len(split(f"!{symbol}")) == 1), sys.maxunicode])
+    runs = run_offsets(points - np.arange(len(points)))
+    too_new = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(points[runs[:-1]], points[runs[1:] - 1]))
+    letter, number = rf"[a-zA-Z[\p{{L}}--[{too_new}]]]", rf"[\p{{N}}--[{too_new}]]"
+    return regex.compile(_PIECE.format(letter=letter, number=number), regex.V1)
+
+
 def _pack(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
