@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from loadcheck.runtime import spread
 
 _COUNTING_BYTES = 1 << 23
 _LONGEST_FREQUENT_WORD = 64
+_CLASSES_PER_DOUBLING = 8
 # The vocabulary's own scores count as much as this many observed pieces.
 _PRIOR_WEIGHT = 1000.0
 _SUMS = ["n_known", "log_counts", "score"]
@@ -107,8 +109,7 @@ def _expected_counts(pieces: Pieces, log_probabilities: np.ndarray, batches: Ite
 
 def _sum_over_words(docs: DataFrame, table: DataFrame, frequent_words: int) -> DataFrame:
     """Give each row's other columns as ``doc``, its ``n_words``, and the sums of the table's values over its words."""
-    short = table.where(F.octet_length("text") <= _LONGEST_FREQUENT_WORD)
-    frequent = short.orderBy(F.desc("seen"), "text").limit(frequent_words).drop("seen").toArrow().combine_chunks()
+    frequent = _most_frequent(table, frequent_words)
     others = F.struct(*(docs[name] for name in docs.drop("text").columns)).alias("doc")
     schema = "n_words long, n_known long, log_counts double, score double, rare array<binary>"
     begun = append_columns(spread(docs.select(others, "text")), ["text"], partial(_sum_frequent, frequent), schema, _COUNTING_BYTES)
@@ -120,6 +121,15 @@ def _sum_over_words(docs: DataFrame, table: DataFrame, frequent_words: int) -> D
     return begun.join(rest, "row", "left").select("doc", "n_words", *sums)
 
 
+def _most_frequent(table: DataFrame, count: int) -> pa.Table:
+    """Collect at most ``count`` short words, taking whole classes of frequency from the top."""
+    short = table.where(F.octet_length("text") <= _LONGEST_FREQUENT_WORD)
+    frequency_class = F.floor(F.log2("seen") * _CLASSES_PER_DOUBLING)
+    sizes = dict(sorted(short.groupBy(frequency_class).count().collect(), reverse=True))
+    fitting = [each for each, words in zip(sizes, accumulate(sizes.values())) if words <= count]
+    return short.where(frequency_class.isin(fitting)).drop("seen").toArrow().combine_chunks()
+
+
 def _sum_frequent(frequent: pa.Table, column: pa.Array) -> list:
     words, offsets = split_words(Texts.of(column))
     places = pc.index_in(words.to_arrow(), frequent["text"].cast(pa.large_binary())).fill_null(-1).to_numpy()
