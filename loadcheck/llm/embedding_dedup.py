@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts, offsets_of, ranges, run_offsets
 from loadcheck.llm.components import find_roots, join_labels, with_component_ids
-from loadcheck.llm.frames import map_batches, map_groups, stage
+from loadcheck.llm.frames import draw_rows, map_batches, map_groups, stage
 from loadcheck.llm.quantiser import SUBSPACE_WIDTH, Quantiser
 from loadcheck.runtime import spread
 
@@ -86,7 +86,7 @@ def _search(nodes: DataFrame, min_cosine: float, recall: float, training_rows: i
     if not largest:
         return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("partners"))
     width = -(-width // SUBSPACE_WIDTH) * SUBSPACE_WIDTH
-    drawn = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(training_rows).toArrow()
+    drawn = draw_rows(nodes.select("embedding"), "embedding", training_rows).toArrow()
     sample = _unit_vectors(drawn["embedding"].combine_chunks(), width)
     lists = max(1, min(math.isqrt(largest), len(sample) // _TRAINING_ROWS_PER_LIST))
     quantiser = Quantiser.fit(sample, lists, min_cosine, recall)

@@ -39,6 +39,20 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(*_row_key(), F.struct("*").alias("doc"))
 
 
+def uniform(*values: str | Column) -> Column:
+    """Give a number from 0 to below 1 that looks random but depends only on the values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 12) / 2.0**52
+
+
+def draw_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Draw at most ``count`` rows by the hash of a column, in random order.
+
+    A bare limit would send that many rows from every task to one, so all but a few more are dropped first.
+    """
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(uniform(key) < share).orderBy(uniform(key), key).limit(count)
+
+
 def spare_name(rows: DataFrame) -> str:
     """Give a name that no column has."""
     return "_" * (max(map(len, rows.columns)) + 1)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts, mix, offsets_of, run_numbers, run_offsets
-from loadcheck.llm.frames import append_columns, map_blocks, spare_name, stage
+from loadcheck.llm.frames import append_columns, map_blocks, spare_name, stage, uniform
 from loadcheck.runtime import spread
 
 UNDETERMINED = "und"
@@ -86,8 +86,7 @@ def fit_language_filters(
     if not sizes:
         return LanguageFilters.of({})
     fractions = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, texts_per_language / size)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    sample = examples.where(draw < fractions[F.col("lang")]).distinct()
+    sample = examples.where(uniform("text") < fractions[F.col("lang")]).distinct()
     sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("lang")
 
     counted = map_blocks(sample, _count_grams, "lang string, gram long, n long")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcheck.llm.frames import stage, unpack
+from loadcheck.llm.frames import stage, uniform, unpack
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.ordering import number_rows
 
@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
 
 def _measure(docs: DataFrame, priority: Column | None, seed: int) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
+    draw = uniform(F.lit(seed), "doc_id", "text") + 2.0**-53
     given = F.lit(None) if priority is None else priority
     measured = docs.select(
         F.struct("*").alias("doc"),

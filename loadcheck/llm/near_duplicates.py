@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from loadcheck.llm.arrays import Texts, cuts, offsets_of, ranges, run_numbers, run_offsets, run_sums
 from loadcheck.llm.components import find_roots, with_component_ids
-from loadcheck.llm.frames import ROW_KEY, blocks, keyed_texts, map_blocks, map_groups, packed, stage
+from loadcheck.llm.frames import ROW_KEY, blocks, keyed_texts, map_blocks, map_groups, packed, stage, uniform
 from loadcheck.llm.minhash import BAND_BYTES, MinHash, prune
 from loadcheck.runtime import spread
 
@@ -122,7 +122,7 @@ def _first_cells(members: DataFrame, block_rows: int) -> DataFrame:
     """Compare a small bucket with itself, and each block of a large one with the bucket's pivots."""
     small = F.col("size") <= block_rows
     count = F.ceil(F.col("size") / block_rows)
-    pivot = ~small & (F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40) * F.col("size") < _PIVOTS)
+    pivot = ~small & (uniform("node") * F.col("size") < _PIVOTS)
     placed = members.withColumn("block", F.explode(_own_or_every_block(count, every=pivot)))
     rank = F.when(pivot, -1 - F.col("node")).otherwise(F.col("node"))
     cell = F.xxhash64("bucket", "block")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import offsets_of, run_numbers, run_sums
-from loadcheck.llm.frames import append_columns, stage
+from loadcheck.llm.frames import append_columns, draw_rows, stage
 from loadcheck.llm.quality_features import Features, extract_features, metadata_slots, slot_count
 from loadcheck.runtime import spread
 
@@ -73,7 +73,7 @@ def fit_quality_model(
     used. Without any labelled document, the model scores everything 0.5.
     """
     targets = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    drawn = stage(targets.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    drawn = stage(draw_rows(targets, "doc_id", max_rows))
     slots = [slot.alias(f"slot_{at}") for at, slot in enumerate(metadata_slots(docs, metadata))]
     inputs = docs.select("doc_id", "text", *slots)
     examples = inputs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "target")
