@@ -38,10 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed ``token_ids``, and tell in ``round_trip`` whether they decode to it."""
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_path(BYTE_BPE_FILE))
-    encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    digested = encoded.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)).drop("text")
-    round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
-    return bpe.decode_tokens(digested, vocabulary).withColumn("round_trip", round_trip).drop("decoded", "text_sha256")
+    return bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary, verify=True).drop("text")
 
 
 STAGES = [

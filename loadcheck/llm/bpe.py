@@ -203,23 +203,33 @@ class Decoder:
         """Yield the characters of one text as their last bytes arrive; chunks must hold whole ids."""
         return _characters(b"".join(self._lookup(chunk)) for chunk in chunks)
 
+    def text_of(self, ids: bytes) -> str:
+        """Decode all the ids of one text, a bounded number at a time."""
+        return "".join(self.decode(_reads(ids)))
+
     def _lookup(self, chunk: bytes) -> list[bytes]:
         return self._token_bytes.take(np.frombuffer(chunk, "<u4"), mode="clip").tolist()
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and their number ``n_tokens``.
 
     The ids are those of the tokenizers library without added special tokens; the spelling of a special
-    token in the text gives its id. A null or empty text has no tokens.
+    token in the text gives its id. A null or empty text has no tokens. ``verify`` also decodes the ids,
+    and tells in ``round_trip`` whether that gives the text's bytes back.
     """
-    encoder = Encoder(vocabulary)
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
     def encode(column: pa.Array) -> list:
-        ids = [b"".join(encoder.encode(_characters(_reads(text)))) for text in Texts.of(column)]
-        return [ids, [len(packed) // 4 for packed in ids]]
+        texts = list(Texts.of(column))
+        ids = [b"".join(encoder.encode(_characters(_reads(text)))) for text in texts]
+        results = [ids, [len(packed) // 4 for packed in ids]]
+        if verify:
+            results.append([decoder.text_of(packed).encode() == text for packed, text in zip(ids, texts)])
+        return results
 
-    return append_columns(spread(docs), ["text"], encode, "token_ids binary, n_tokens long")
+    schema = "token_ids binary, n_tokens long" + (", round_trip boolean" if verify else "")
+    return append_columns(spread(docs), ["text"], encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -227,7 +237,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decoder = Decoder(vocabulary)
 
     def decode(column: pa.Array) -> list:
-        return [["".join(decoder.decode(_reads(ids))) for ids in Texts.of(column)]]
+        return [list(map(decoder.text_of, Texts.of(column)))]
 
     return append_columns(encoded, ["token_ids"], decode, "decoded string")
 
