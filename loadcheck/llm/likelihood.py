@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcheck.functions.names import column
 from loadcheck.llm.arrays import Texts, offsets_of, run_sums, split_words
 from loadcheck.llm.frames import append_columns, blocks, map_batches, map_blocks, stage, unpack
 from loadcheck.llm.lattice import Lattice, Pieces
@@ -56,8 +57,8 @@ def score_texts(
 
     log_probabilities, log_end = _fit(spread(words.where(F.col("trained") > 0)), pieces, ends, passes)
 
-    def likelihood(column: pa.Array) -> list[np.ndarray]:
-        return [Lattice(Texts.of(column), pieces, log_probabilities).log_likelihoods / math.log(10)]
+    def likelihood(spellings: pa.Array) -> list[np.ndarray]:
+        return [Lattice(Texts.of(spellings), pieces, log_probabilities).log_likelihoods / math.log(10)]
 
     scored = append_columns(spread(words), ["text"], likelihood, "score double")
     known, log_count = (F.col("trained") > 0).cast("long"), F.log10(F.col("trained") + 0.5)
@@ -110,7 +111,7 @@ def _expected_counts(pieces: Pieces, log_probabilities: np.ndarray, batches: Ite
 def _sum_over_words(docs: DataFrame, table: DataFrame, frequent_words: int) -> DataFrame:
     """Give each row's other columns as ``doc``, its ``n_words``, and the sums of the table's values over its words."""
     frequent = _most_frequent(table, frequent_words)
-    others = F.struct(*(docs[name] for name in docs.drop("text").columns)).alias("doc")
+    others = F.struct(*map(column, docs.drop("text").columns)).alias("doc")
     schema = "n_words long, n_known long, log_counts double, score double, rare array<binary>"
     begun = append_columns(spread(docs.select(others, "text")), ["text"], partial(_sum_frequent, frequent), schema, _COUNTING_BYTES)
     begun = stage(begun.drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -130,8 +131,8 @@ def _most_frequent(table: DataFrame, count: int) -> pa.Table:
     return short.where(frequency_class.isin(fitting)).drop("seen").toArrow().combine_chunks()
 
 
-def _sum_frequent(frequent: pa.Table, column: pa.Array) -> list:
-    words, offsets = split_words(Texts.of(column))
+def _sum_frequent(frequent: pa.Table, texts: pa.Array) -> list:
+    words, offsets = split_words(Texts.of(texts))
     places = pc.index_in(words.to_arrow(), frequent["text"].cast(pa.large_binary())).fill_null(-1).to_numpy()
     sums = [run_sums(np.append(frequent[name].to_numpy(), 0)[places], offsets) for name in _SUMS]
     rare = places < 0
