@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import ROUND_DOWN, ROUND_HALF_EVEN, ROUND_UP, Context
 from operator import itemgetter
 
 _TOKEN = re.compile(
@@ -161,9 +162,11 @@ def merged_types(nodes: list[Node], path: tuple = ()) -> dict[tuple, str]:
 def _jvm_double(number: float) -> str:
     if number == 0 or 0.001 <= abs(number) < 10**7:
         return repr(number)
-    digits = next(text for places in range(1, 18) if float(text := f"{number:.{places}e}") == number)
-    mantissa, exponent = digits.split("e")
-    return f"{mantissa}E{int(exponent)}"
+    # Below a power of two the doubles lie closer, so the nearest decimal may not read back where the next one does.
+    roundings = (ROUND_HALF_EVEN, ROUND_UP, ROUND_DOWN)
+    candidates = (Context(digits, rounding).create_decimal(number) for digits in range(2, 19) for rounding in roundings)
+    mantissa, exponent = f"{next(each for each in candidates if float(each) == number).normalize():e}".split("e")
+    return f"{mantissa if '.' in mantissa else mantissa + '.0'}E{int(exponent)}"
 
 
 def _json_string(text: str) -> str:
