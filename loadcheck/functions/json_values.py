@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NULL_FIELD = f"{_STRING}:null"
+from loadcheck.functions import large_json
+from loadcheck.functions.large_json import STRING
+
+_NULL_FIELD = f"{STRING}:null"
 # In compact JSON: null fields with one adjoining comma, or else a string, which is skipped whole.
-_NULL_FIELDS_OR_STRING = f",{_NULL_FIELD}|{_NULL_FIELD}(?:,{_NULL_FIELD})*+,?|({_STRING})"
+_NULL_FIELDS_OR_STRING = f",{_NULL_FIELD}|{_NULL_FIELD}(?:,{_NULL_FIELD})*+,?|({STRING})"
 # All text up to the end of the next number, outside strings, whose fraction is only zeros.
-_THROUGH_ZERO_FRACTION = rf'\G((?:{_STRING}|[^".]++|\.(?!0++[^0-9eE]))*+\.0++)'
+_THROUGH_ZERO_FRACTION = rf'\G((?:{STRING}|[^".]++|\.(?!0++[^0-9eE]))*+\.0++)'
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -22,23 +24,26 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_first_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add column ``name``: the first JSON value of ``text``, or null if it has none."""
+def with_first_value(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column ``name``: the first JSON value of the column ``text``, or null if it has none that fits a VARIANT."""
     _allow_repeated_names(rows)
-    return evaluate_once(rows, name, F.try_parse_json(text))
+    return evaluate_once(rows, name, F.coalesce(F.try_parse_json(text), large_json.first_value(text)))
 
 
 def with_whole_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add column ``name``: the JSON value of ``text``, or null unless only white space surrounds it.
 
     Spark's parser stops after the first value. So the text is parsed as the first element of an
-    array whose second is the text's own hash, which the text cannot have supplied itself.
+    array whose second is the text's own hash, which the text cannot have supplied itself. Beyond the
+    limits of the fast parser, only an object is read.
     """
     own_text, end_mark = F.col("_text"), F.xxhash64("_text")
     enclosed = F.concat(F.lit("["), own_text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    parsed = with_first_value(rows.withColumn("_text", text), name, enclosed)
+    _allow_repeated_names(rows)
+    parsed = evaluate_once(rows.withColumn("_text", text), name, F.try_parse_json(enclosed))
     reached_end = F.try_variant_get(name, "$[1]", "bigint") == end_mark
-    return evaluate_once(parsed, name, F.when(reached_end, F.try_variant_get(name, "$[0]", "variant"))).drop("_text")
+    value = F.when(reached_end, F.try_variant_get(name, "$[0]", "variant")).otherwise(large_json.whole_object("_text"))
+    return evaluate_once(parsed, name, value).drop("_text")
 
 
 def field(value: Column, path: str) -> Column:
@@ -58,7 +63,7 @@ def is_missing(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Name a value's type: null, boolean, number, string, array or object."""
-    initials = F.left(F.schema_of_variant(value), F.lit(3))
+    initials = F.left(_type_name(value), F.lit(3))
     names = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
     names |= {"BIG": "number", "DEC": "number", "DOU": "number"}
     return F.create_map(*(F.lit(text) for pair in names.items() for text in pair))[initials]
@@ -66,7 +71,7 @@ def json_type(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """Take a number that has no fraction or exponent and fits 64 bits; anything else is null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(_type_name(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def as_number(value: Column) -> Column:
@@ -76,12 +81,12 @@ def as_number(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """Take a string; anything else is null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_type_name(value) == "STRING", value.try_cast("string"))
 
 
 def as_strings(value: Column) -> Column:
     """Take an array of strings and nulls; anything else is null."""
-    holds_strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    holds_strings = F.forall(value.try_cast("array<variant>"), lambda each: _type_name(each).isin("STRING", "VOID"))
     return F.when(holds_strings, value.try_cast("array<string>"))
 
 
@@ -99,6 +104,12 @@ def without_null_fields(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("null"), F.regexp_replace(compact, _NULL_FIELDS_OR_STRING, "$1")), text)
 
 
+def _type_name(value: Column) -> Column:
+    """Give Spark's name for the type of a scalar. Spelling out that of a deep value would overflow the stack."""
+    is_array = value.try_cast("array<struct<>>").isNotNull()
+    return F.when(is_object(value), "OBJECT").when(is_array, "ARRAY").otherwise(F.schema_of_variant(value))
+
+
 def _allow_repeated_names(rows: DataFrame) -> None:
     """Let the last of a name repeated in an object count, which Spark offers only as a session setting."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

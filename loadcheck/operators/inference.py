@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from loadcheck.functions import json_text
+from loadcheck.functions import json_text, large_json
 from loadcheck.operators.payloads import records
 from loadcheck.runtime import materialize, spread
 
@@ -22,19 +22,35 @@ def infer_field_types(payloads: DataFrame) -> DataFrame:
     return _merge_types(_visible_paths(payloads), "path")
 
 
-def infer_schema(payloads: DataFrame) -> StructType:
-    """Give the same types as a Spark schema, with fields sorted by name."""
+def infer_schema(payloads: DataFrame, max_paths: int = 10_000) -> StructType:
+    """Give the same types as a Spark schema, with fields sorted by name.
+
+    Objects that never have a field are left out, as no table can hold them. More than ``max_paths`` paths,
+    as when objects are keyed by ids, raise ``ValueError``; ``infer_field_types`` lists any number.
+    """
+    paths = _merge_types(_visible_paths(payloads), "steps").take(max_paths + 1)
+    if len(paths) > max_paths:
+        raise ValueError(f"the records have more than {max_paths} field paths; declare a schema with maps instead")
     children = defaultdict(dict)
-    for steps, data_type in _merge_types(_visible_paths(payloads), "steps").collect():
+    for steps, data_type in paths:
+        if len(steps[-1] or "") > large_json.MAX_NAME_LENGTH:
+            raise ValueError(f"{large_json.LONG_NAME} cannot be read as a column")
+        if len(steps) >= large_json.MAX_LEVELS - 1:
+            raise ValueError(f"{large_json.DEEP_VALUE} cannot be read as a column")
         children[tuple(steps[:-1])][steps[-1]] = data_type
 
-    def build(path: tuple, data_type: str) -> DataType:
-        inner = {step: build((*path, step), child) for step, child in children[path].items()}
-        if data_type == "struct":
-            return StructType([StructField(name, inner[name]) for name in sorted(inner)])
-        return ArrayType(inner[json_text.ELEMENT]) if data_type == "array" else DataType.fromDDL(data_type)
-
-    return build((), "struct")
+    def build(path: tuple, data_type: str) -> DataType | None:
+        built = {step: build((*path, step), child) for step, child in children[path].items()}
+        inner = {step: child for step, child in built.items() if child is not None}
+        if data_type not in ("struct", "array"):
+            return DataType.fromDDL(data_type)
+        if not inner:
+            return None
+        if data_type == "array":
+            return ArrayType(inner[json_text.ELEMENT])
+        return StructType([StructField(name, inner[name]) for name in sorted(inner)])
+
+    return build((), "struct") or StructType()
 
 
 def read_json_records(payloads: DataFrame, schema: StructType | None = None) -> DataFrame:

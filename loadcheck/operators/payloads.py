@@ -9,21 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadcheck.functions import json_text, json_values
+from loadcheck.functions import json_text, json_values, large_json
 from loadcheck.functions.buckets import utc_day
 from loadcheck.functions.names import column
-from loadcheck.operators.joins import fits_broadcast
+from loadcheck.operators.joins import lookup_join
 from loadcheck.runtime import spread
 
 _BLANK = r"\A[ \t\r\n]*+\z"
+_OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
 
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Add each body's ``shape`` (failed, blank, object, array or corrupt) and ``record_count``."""
-    return _shaped(payloads, F.col("body")).drop("_value")
+    return _shaped(payloads, F.col("body")).drop("_text", "_value")
 
 
 def count_records(payloads: DataFrame) -> DataFrame:
@@ -35,10 +36,12 @@ def validate(payloads: DataFrame) -> DataFrame:
     """Classify bodies and add ``trailing_text``: whether an ingest would ignore the end of a sound body."""
     whole = json_values.with_whole_value(spread(payloads), "_whole", F.col("body"))
     # Most bodies are whole, and only the others are parsed a second time.
-    first = json_values.with_first_value(whole, "_first", F.when(F.col("_whole").isNull(), F.col("body")))
+    rest = whole.withColumn("_rest", F.when(F.col("_whole").isNull(), F.col("body")))
+    first = json_values.with_first_value(rest, "_first", "_rest")
     shaped = _with_shape(first.withColumn("_value", F.coalesce("_whole", "_first")))
-    trailing = F.col("shape").isin("object", "array") & F.col("_whole").isNull()
-    return shaped.withColumn("trailing_text", trailing).drop("_whole", "_first", "_value")
+    is_whole = F.col("_whole").isNotNull() | (F.col("shape") == "array") & large_json.is_whole_array("body")
+    trailing = F.col("shape").isin("object", "array") & ~is_whole
+    return shaped.withColumn("trailing_text", trailing).drop("_whole", "_rest", "_first", "_value")
 
 
 def records(payloads: DataFrame, for_printing: bool = False) -> DataFrame:
@@ -48,38 +51,42 @@ def records(payloads: DataFrame, for_printing: bool = False) -> DataFrame:
     ``for_printing`` costs another pass over the text, and makes ``80.0`` print as such, not as ``80``.
     """
     body, shape, value = F.col("body"), F.col("shape"), F.col("_value")
+    text = json_values.keep_zero_fractions(body) if for_printing else body
     found = (
-        F.when(shape == "array", value.try_cast("array<variant>"))
+        F.when(shape.isin("array", "object") & value.isNull(), large_json.array_elements("_text"))
+        .when(shape == "array", value.try_cast("array<variant>"))
         .when(shape == "object", F.array(value))
         .when(shape == "corrupt", F.array(F.lit(None).cast("variant")))
     )
-    shaped = _shaped(payloads, json_values.keep_zero_fractions(body) if for_printing else body)
-    shaped = shaped.withColumn("corrupt_body", F.when(shape == "corrupt", body))
+    shaped = _shaped(payloads, text).withColumn("corrupt_body", F.when(shape == "corrupt", body))
     return _explode(shaped, [*payloads.drop("body").columns, "corrupt_body"], found, "record")
 
 
-def record_messages(payloads: DataFrame) -> DataFrame:
-    """Give one row per record, with ``record_no`` and its message in ``value``.
+def record_messages(payloads: DataFrame, counted: Observation | None = None) -> DataFrame:
+    """Give one row per record, with ``record_no``, whether it is ``corrupt``, and its message in ``value``.
 
     A message is the record as compact JSON without null fields, and every value keeps its own type.
-    Records are copied token by token, which is several times faster than printing a VARIANT.
+    Records are copied token by token, which is several times faster than printing a VARIANT. Only the
+    sound bodies that are beyond the limits of that copy are printed in Python. ``counted`` receives the
+    ``record_count`` of the bodies, which is taken before they are split.
     """
     body, shape = F.col("body"), F.col("shape")
-    texts = (
+    shaped = classify(payloads)
+    if counted is not None:
+        shaped = shaped.observe(counted, F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"))
+    copied = (
         F.when(shape == "array", F.from_json(body, "array<string>"))
         .when(shape == "object", F.array(F.get_json_object(body, "$")))
         .when(shape == "corrupt", F.array(F.to_json(F.struct(body.alias(json_text.CORRUPT_FIELD)))))
     )
-    messages = _explode(classify(payloads), payloads.drop("body").columns, texts, "value")
+    texts = json_values.evaluate_once(shaped, "_texts", copied)
+    failed = (F.col("record_count") > 0) & F.get("_texts", 0).isNull()
+    texts = texts.withColumns({"body": F.when(failed, body), "corrupt": shape == "corrupt"})
+    found = F.when(body.isNull(), F.col("_texts")).otherwise(json_text.per_body(json_text.plain_messages, body))
+    messages = _explode(texts, [*payloads.drop("body").columns, "corrupt"], found, "value")
     return messages.withColumn("value", json_values.without_null_fields(F.col("value")))
 
 
-def is_corrupt_record(record: Column) -> Column:
-    """Tell whether a parsed message stands for a corrupt body: its only field holds that body's text."""
-    body = json_values.as_string(json_values.field(record, json_text.CORRUPT_FIELD))
-    return F.when(body.isNotNull(), F.size(record.try_cast("map<string, variant>")) == 1).otherwise(False)
-
-
 def inferred_messages(payloads: DataFrame) -> DataFrame:
     """Like ``record_messages``, but with sorted fields, typed by the schema inferred from their own body.
 
@@ -124,22 +131,21 @@ def fetch_health(payloads: DataFrame) -> DataFrame:
 
 
 def with_topic(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Add the topic of each payload's feed; it is null if the feed is unknown."""
-    topics = feeds.select("feed_id", "topic")
-    return payloads.join(F.broadcast(topics) if fits_broadcast(topics) else topics, "feed_id", "left")
+    """Add the topic of each payload's feed; it is null if the feed is unknown. A busy feed stays spread out."""
+    return lookup_join(payloads, feeds.select("feed_id", "topic"), ["feed_id"], "left")
 
 
 def _shaped(payloads: DataFrame, text: Column) -> DataFrame:
-    return _with_shape(json_values.with_first_value(spread(payloads), "_value", text))
+    return _with_shape(json_values.with_first_value(spread(payloads).withColumn("_text", text), "_value", "_text"))
 
 
 def _with_shape(parsed: DataFrame) -> DataFrame:
     body, value = F.col("body"), F.col("_value")
     # The cast turns every element that is not an object into null.
-    elements = value.try_cast("array<struct<>>")
+    elements = F.when(value.isNull(), large_json.outline("body")).otherwise(value.try_cast("array<struct<>>"))
     shape = (
         F.when(body.isNull(), "failed")
-        .when(json_values.is_object(value), "object")
+        .when(json_values.is_object(value) | value.isNull() & body.rlike(_OPENS_OBJECT) & elements.isNotNull(), "object")
         .when(F.forall(elements, lambda element: element.isNotNull()), "array")
         .when(body.rlike(_BLANK), "blank")
         .otherwise("corrupt")

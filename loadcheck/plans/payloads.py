@@ -41,7 +41,7 @@ def parse_claim_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover every complete record as it was spelled, those that a plain ingest loses included."""
     salvaged = payloads.salvage_records(_payloads(spark, data_dir).select("payload_id", "body"))
-    parsed = json_values.with_first_value(salvaged, "record", F.col("record_text"))
+    parsed = json_values.with_first_value(salvaged, "record", "record_text")
     return parsed.select(*salvaged.columns, claims.claim_field("claim_id"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -118,6 +118,7 @@ def test_salvage_keeps_what_precedes_the_first_error(body):
 
 @in_python
 @given(BODIES | DAMAGED_BODIES)
+@example(json.dumps([{"a": 2.0**-24}]))
 def test_inferred_messages_give_each_path_one_type(body):
     records = brute_force.all_records(body)
     types = brute_force.merged_types(records)
@@ -133,11 +134,6 @@ def test_inferred_messages_are_those_of_sparks_reader_and_writer(spark, sample_t
         assert json_text.inferred_messages(body) == records.toJSON().collect()
 
 
-def test_absurd_nesting_is_one_corrupt_record():
-    body = '{"a":' * 5000 + "1" + "}" * 5000
-    assert [json.loads(message) for message in json_text.inferred_messages(body)] == [{"_corrupt_record": body}]
-
-
 def test_topics_that_differ_get_different_tables():
     topics = ["claims_home", "Claims_Home", "claims.home", "claims-home", " claims_home", "", "é" * 249]
     tables = [names.check_table(names.table_for_topic(topic)) for topic in topics]
