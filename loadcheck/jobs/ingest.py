@@ -10,7 +10,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import check_batch_id, check_table, check_topic
@@ -95,32 +95,39 @@ def ingest_payloads(
     infer_types: bool = False,
     show: bool = True,
 ) -> IngestReport:
-    """Publish the records of fetched bodies, read the topic from its start and store what is new."""
+    """Publish the records of fetched bodies, read the topic from its start and store what is new.
+
+    The topic is counted and stored up to the same offsets, so other producers may go on meanwhile.
+    """
     _check_names(topic, table, run_id)
     if show:
         preview(bodies.records(payloads.select("body"))).show(truncate=120)
-    publish_payloads(payloads, message_log, topic, run_id, infer_types)
+    fetched = publish_payloads(payloads, message_log, topic, run_id, infer_types)
 
-    records = message_log.read([topic])
     stores = TopicStores(payloads.sparkSession, lambda _: table)
-    stores.store_new(records, [topic])
-    from_other_runs = records.where(~F.col(BATCH_ID).eqNullSafe(run_id))
-    counted = (from_other_runs, records, distinct_rows(stores.table(topic).read()))
-    return IngestReport(*collect_counts(bodies.count_records(payloads), *map(row_count, counted)))
+    from_other_runs = F.count_if(~F.col(BATCH_ID).eqNullSafe(run_id)).alias("prior_count")
+    partitions = stores.catch_up(message_log.read, [topic], from_other_runs)
+    prior, logged = (sum(partition[name] for partition in partitions) for name in ("prior_count", "record_count"))
+    if fetched is None:
+        (fetched,) = collect_counts(bodies.count_records(payloads))
+    return IngestReport(fetched, prior, logged, *collect_counts(row_count(distinct_rows(stores.table(topic).read()))))
 
 
 def publish_payloads(
     payloads: DataFrame, message_log: MessageLog, topic: str, run_id: str, infer_types: bool = False
-) -> None:
-    """Publish one keyless message per record.
+) -> int | None:
+    """Publish one keyless message per record, and give the bodies' number of records if that was seen on the way.
 
     ``infer_types`` gives each field one type per body, as Spark's JSON reader would. Headers name
-    each message's record and, if the payloads have a ``payload_id``, its payload.
+    each message's record and, if the payloads have a ``payload_id``, its payload. Without ``infer_types``
+    they also tell whether it is ``corrupt``, which its text cannot.
     """
     payloads = payloads.select([name for name in payloads.columns if name in ("payload_id", "body")])
-    messages = bodies.inferred_messages(payloads) if infer_types else bodies.record_messages(payloads)
+    counted = Observation()
+    messages = bodies.inferred_messages(payloads) if infer_types else bodies.record_messages(payloads, counted)
     origin = headers(**{name: F.col(name) for name in messages.drop("value").columns})
-    message_log.publish(messages.withColumn("headers", origin), run_id, topic)
+    in_one_pass = message_log.publish(messages.withColumn("headers", origin), run_id, topic)
+    return counted.get["record_count"] if in_one_pass and not infer_types else None
 
 
 def check_published(payloads: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
@@ -134,6 +141,11 @@ def origin_columns() -> list[Column]:
     return [header("payload_id").cast("bigint").alias("payload_id"), header("record_no").cast("int").alias("record_no")]
 
 
+def corrupt_positions(message_log: MessageLog, topic: str) -> DataFrame:
+    """Give the ``partition_id`` and ``msg_offset`` of the messages that stand for a corrupt body."""
+    return message_log.read([topic]).where(header("corrupt") == "true").select("partition_id", "msg_offset")
+
+
 def publish_rows(rows: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
     """Publish each row of a table as one keyless JSON message, and compare the counts."""
     message_log.publish(to_messages(rows), run_id, topic)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck import schemas
 from loadcheck.functions.names import table_for_topic, unique_id
 from loadcheck.jobs.checks import CheckFailed, CheckResult, require_pass
 from loadcheck.operators.audit import audit_puts, summarize
-from loadcheck.operators.messages import records_to_cells, unstored_positions
+from loadcheck.operators.joins import lookup_join
+from loadcheck.operators.messages import records_to_cells, stored_positions, unstored_positions
 from loadcheck.operators.tally import union_all
 from loadcheck.runtime import materialize, small_frame
 from loadcheck.sources import warehouse
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
+from loadcheck.sources.message_log import select_records
+
+_PARTITION = ["topic", "partition_id"]
 
 
 class TopicStores:
@@ -45,10 +51,49 @@ class TopicStores:
         tables = [self.table(topic).read().withColumn("topic", F.lit(topic)) for topic in topics]
         return union_all(tables or [small_frame(self.spark, [], f"{schemas.PUTS}, topic string")])
 
+    def hold_any(self, topics: Collection[str]) -> bool:
+        """Tell whether anything has been stored for one of these topics."""
+        return any(self.table(topic).batch_ids() for topic in topics)
+
     def store_batch(self, records: DataFrame, topics: Collection[str], batch_id: str) -> None:
         """Store records of these topics as one batch, in each table that the batch has not reached yet."""
         self._write(records, [topic for topic in topics if not self.table(topic).has_batch(batch_id)], batch_id)
 
+    def catch_up(self, read: Callable[..., DataFrame], topics: Sequence[str], *counts: Column) -> list[Row]:
+        """Store what a log holds beyond its tables. ``read`` is that of a ``MessageLog``.
+
+        One pass over the log's positions fixes each partition's end and checks, by count and checksum, that
+        the table holds just the records up to its own last offset. A second reads only the rest, so a
+        record that arrives meanwhile is left to the next run. A table with holes is compared record by
+        record instead. Returns a row for each partition, with its ``record_count`` and the extra ``counts``.
+        """
+        offset, topics = F.col("msg_offset"), list(topics)
+        records, is_stored = read(topics), F.lit(False)
+        held = {}
+        if self.hold_any(topics):
+            stored = stored_positions(self.puts(topics)).groupBy(*_PARTITION)
+            marks = stored.agg((F.max(offset) + 1).alias("mark"), _summary(F.lit(True), F.col("ts"))).collect()
+            held = {(row.topic, row.partition_id): row for row in marks}
+            known = small_frame(self.spark, (row[:3] for row in marks), "topic string, partition_id int, mark long")
+            records, is_stored = lookup_join(records, known, _PARTITION, "left"), offset < F.col("mark")
+        totals = F.count("*").alias("record_count"), (F.max(offset) + 1).alias("end")
+        partitions = records.groupBy(*_PARTITION).agg(*totals, _summary(is_stored, F.unix_millis("msg_ts")), *counts).collect()
+
+        starting, ending, has_holes = defaultdict(dict), defaultdict(dict), False
+        for row in partitions:
+            stored = held.get((row.topic, row.partition_id))
+            is_prefix = stored is not None and stored.summary == row.summary
+            has_holes |= stored is not None and not is_prefix
+            if is_prefix:
+                starting[row.topic][row.partition_id] = stored.mark
+            if not is_prefix or stored.mark < row.end:
+                ending[row.topic][row.partition_id] = row.end
+        if has_holes:
+            self.store_new(read(topics, starting, ending), list(ending))
+        elif ending:
+            self._write(read(topics, starting, ending), list(ending), unique_id("store"))
+        return partitions
+
     def store_new(self, records: DataFrame, topics: Collection[str]) -> None:
         """Store those records of these topics that their table does not hold yet.
 
@@ -56,7 +101,7 @@ class TopicStores:
         hashed nor shuffled again.
         """
         topics = list(topics)
-        if any(self.table(topic).batch_ids() for topic in topics):
+        if self.hold_any(topics):
             missing = materialize(unstored_positions(records.where(F.col("topic").isin(topics)), self.puts(topics)))
             oldest = dict(missing.groupBy("topic").agg(F.min("ts")).collect())
             recent = records.where(F.col("msg_ts") >= F.timestamp_millis(F.lit(min(oldest.values(), default=0))))
@@ -88,8 +133,7 @@ def topic_counts(records: DataFrame) -> dict[str, int]:
 
 def store_topics(records: DataFrame, stores: TopicStores) -> list[CheckResult]:
     """Store every record once in its topic's table, and report log count beside stored count."""
-    counts = topic_counts(records)
-    stores.store_new(records, counts)
+    counts = _store_all(records, stores)
     return stores.compare(counts)
 
 
@@ -98,8 +142,7 @@ def store_and_audit(records: DataFrame, stores: TopicStores) -> DataFrame:
 
     Raises ``CheckFailed`` if a key repeats or a table has other than one row per record.
     """
-    counts = topic_counts(records)
-    stores.store_new(records, counts)
+    counts = _store_all(records, stores)
     findings = materialize(audit_puts(stores.puts(counts), per=["topic"]))
     totals = summarize(findings, per=["topic"]).collect()
     rows = {total.topic: total.row_count for total in totals}
@@ -108,3 +151,18 @@ def store_and_audit(records: DataFrame, stores: TopicStores) -> DataFrame:
     if repeating:
         raise CheckFailed(f"row keys repeat in the tables of {', '.join(repeating)}")
     return findings
+
+
+def _store_all(records: DataFrame, stores: TopicStores) -> dict[str, int]:
+    counts = topic_counts(records)
+    if stores.hold_any(counts):
+        stores.catch_up(partial(select_records, records), list(counts))
+    else:
+        stores.store_new(records, counts)
+    return counts
+
+
+def _summary(chosen: Column, millis: Column) -> Column:
+    """Aggregate the chosen positions of a partition to their number and a checksum."""
+    checksum = F.bit_xor(F.when(chosen, F.xxhash64("msg_offset", millis)))
+    return F.struct(F.count_if(chosen).alias("records"), checksum.alias("checksum")).alias("summary")

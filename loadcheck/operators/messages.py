@@ -58,13 +58,21 @@ def records_to_cells(
     )
 
 
+def logged_positions(records: DataFrame) -> DataFrame:
+    """Give the topic, partition, offset and time by which a record is known."""
+    return records.select("topic", "partition_id", "msg_offset", F.unix_millis("msg_ts").alias("ts"))
+
+
+def stored_positions(puts: DataFrame) -> DataFrame:
+    """Give the same for the puts that ``records_to_cells`` made, without reading a value."""
+    partition = partition_in_key(F.col("row_key")).alias("partition_id")
+    return puts.select("topic", partition, F.col("seq").alias("msg_offset"), "ts")
+
+
 def unstored_positions(records: DataFrame, puts: DataFrame) -> DataFrame:
-    """List the records for which ``records_to_cells`` has made none of the puts, without reading a value."""
-    logged = records.select("topic", "partition_id", "msg_offset", F.unix_millis("msg_ts").alias("ts"))
-    stored = puts.select(
-        "topic", partition_in_key(F.col("row_key")).alias("partition_id"), F.col("seq").alias("msg_offset"), "ts"
-    )
-    return logged.join(stored, logged.columns, "anti")
+    """List the records for which ``records_to_cells`` has made none of the puts."""
+    logged = logged_positions(records)
+    return logged.join(stored_positions(puts), logged.columns, "anti")
 
 
 def cells_as_messages(cells: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcheck.functions.names import check_batch_id, column, unique_id
@@ -19,6 +20,7 @@ from loadcheck.sources.warehouse import folder_literal, identifier, literal
 
 BATCH_ID = "batch_id"
 
+_COMPACTED = "compacted"
 _KEYS = "loadcheck.keys"
 _VERSION = "loadcheck.version"
 
@@ -80,10 +82,14 @@ class BatchedTable:
         """Add ``rows`` as one batch. Return false, computing nothing, if that batch has already landed."""
         if self.has_batch(batch_id):
             return False
+        self.attach(batch_id, self.stage(rows, batch_id))
+        return True
+
+    def stage(self, rows: DataFrame, batch_id: str) -> str:
+        """Write ``rows`` to a new folder, which is not part of the table until it is attached."""
         folder = warehouse.new_folder(self.location, batch_id)
         self.conform(rows).write.parquet(folder)
-        self.attach(batch_id, folder)
-        return True
+        return folder
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the table's columns and types, or fail before anything is written."""
@@ -141,15 +147,20 @@ class VersionedTable(BatchedTable):
         """Read the newest version of every key."""
         return newest(self.read(), self.keys, self.version)
 
-    def compact(self) -> None:
+    def compact(self, recent_only: bool = False) -> None:
         """Replace all batches by one that holds only current rows, in files sorted by key.
 
         The new batch lands before the old ones leave, and repeating a row does not change which
         one is current. So the table is complete at every moment, and a stream may go on writing to
-        it. Sorted files let a key filter skip most of their pages.
+        it. Sorted files let a key filter skip most of their pages. ``recent_only`` leaves the results of
+        earlier compactions alone, so that the cost does not grow with the table.
         """
-        old_batches = self.batch_ids()
-        self.append(self.current().sortWithinPartitions(*map(column, self.keys)), unique_id("compacted"))
+        old_batches, rows = self.batch_ids(), self.read(with_batch_id=True)
+        if recent_only:
+            old_batches = {batch for batch in old_batches if not batch.startswith(_COMPACTED)}
+            rows = rows.where(F.col(BATCH_ID).isin(list(old_batches)))
+        current = newest(rows.drop(BATCH_ID), self.keys, self.version)
+        self.append(current.sortWithinPartitions(*map(column, self.keys)), unique_id(_COMPACTED))
         self.detach(old_batches)
 
 

@@ -6,6 +6,7 @@ give back ``schemas.TOPIC_RECORDS`` plus ``headers`` and ``batch_id``.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from typing import Protocol
@@ -15,31 +16,45 @@ from pyspark.sql import functions as F
 
 from loadcheck import schemas
 from loadcheck.functions.names import check_batch_id, check_topic, is_valid_topic
-from loadcheck.operators.joins import fits_broadcast
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.ordering import position_in_split
-from loadcheck.runtime import materialize, session_settings
+from loadcheck.runtime import session_settings
+from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
 
 EARLIEST = "earliest"
 # Kafka's code for a timestamp that the producer set.
 _PRODUCER_TIME = 0
 
-# "earliest", or the first offset to read for some partitions: {topic: {partition: offset}}.
-Position = str | Mapping[str, Mapping[int, int]]
+# Kafka's code for a partition's earliest offset.
+_EARLIEST_OFFSET = -2
+_ENDS = "loadcheck.end_offsets"
+_ENDS_ROW = "topic string, partition_id int, next_offset bigint"
+
+# {topic: {partition: offset}}
+Offsets = Mapping[str, Mapping[int, int]]
+# "earliest", or the first offset to read for some partitions.
+Position = str | Offsets
 
 
 class MessageLog(Protocol):
     """What the jobs need from a message log."""
 
-    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> None:
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> bool:
         """Append messages as one batch to ``topic``, or each to the one in its ``topic`` column.
 
         Publishing a batch id again adds only what is still missing. ``resume=False`` promises that
-        the id is new, which may save looking for it.
+        the id is new, which may save looking for it. Returns whether all messages were sent now, in one pass.
         """
 
-    def read(self, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
-        """Read topics, all by default, from a position to their current end as a bounded batch."""
+    def read(
+        self, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
+    ) -> DataFrame:
+        """Read topics, all by default, from a position to their current end as a bounded batch.
+
+        With ``ending``, only the partitions that it names are read, up to just before those offsets. Such a
+        read gives the same records however often it is evaluated.
+        """
 
 
 def headers(**values: Column) -> Column:
@@ -53,19 +68,20 @@ def header(key: str) -> Column:
     return F.get(F.filter("headers", lambda entry: entry["key"] == key), 0)["value"].cast("string")
 
 
-def select_records(records: DataFrame, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
-    """Narrow a table of records to some topics and a starting position, with filters a scan can use."""
+def select_records(
+    records: DataFrame, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
+) -> DataFrame:
+    """Narrow a table of records as ``MessageLog.read`` does, with filters that a scan can use where possible."""
+    offset, firsts = F.col("msg_offset"), _first_offsets(starting)
     if topics is not None:
         records = records.where(F.col("topic").isin(list(topics)))
-    if starting == EARLIEST:
+    if firsts:
+        records = records.where(F.coalesce(offset >= _offset_of_partition(firsts), F.lit(True)))
+    if ending is None:
         return records
-    if isinstance(starting, str):
-        raise ValueError(f"starting must be {EARLIEST!r} or offsets by topic and partition, not {starting!r}")
-    for topic, offsets in starting.items():
-        for partition, offset in offsets.items():
-            elsewhere = (F.col("topic") != topic) | (F.col("partition_id") != int(partition))
-            records = records.where(elsewhere | (F.col("msg_offset") >= offset))
-    return records
+    records = records.where(offset < _offset_of_partition(ending))
+    starts = [firsts.get(topic, {}).get(partition) for topic, ends in ending.items() for partition in ends]
+    return records if None in starts else records.where(offset >= min(starts, default=0))
 
 
 class TableLog:
@@ -74,25 +90,24 @@ class TableLog:
     def __init__(self, spark: SparkSession, name: str):
         self.table = BatchedTable.ensure(spark, name, f"{schemas.TOPIC_RECORDS}, headers {schemas.HEADERS}")
 
-    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> None:
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> bool:
         """Append messages, continuing each partition's offsets.
 
         Every input split feeds a partition of its own. So a busy topic is never one task's work,
-        and publishing to a single topic shuffles nothing.
+        and publishing to a single topic shuffles nothing. The end offsets are saved with each batch,
+        so the next one reads no earlier record.
         """
-        landed = self.table.batch_ids()
-        if batch_id in landed:
-            return
+        if self.table.has_batch(batch_id):
+            return False
         placed = _envelopes(messages, topic).withColumns(
             {"partition_id": F.spark_partition_id(), "position": position_in_split(F.monotonically_increasing_id())}
         )
         partition, offset = ["topic", "partition_id"], F.col("position")
         if topic is None:
             offset = F.row_number().over(Window.partitionBy(*partition).orderBy(offset)).cast("bigint") - 1
-        if landed:
-            logged = self.read(None if topic is None else [topic])
-            ends = materialize(logged.groupBy(*partition).agg((F.max("msg_offset") + 1).alias("next_offset")))
-            placed = placed.join(F.broadcast(ends) if fits_broadcast(ends) else ends, partition, "left")
+        before = self._saved_ends()
+        if before:
+            placed = lookup_join(placed, self._read_ends(before), partition, "left")
             offset = offset + F.coalesce("next_offset", F.lit(0))
         records = placed.select(
             F.lit(None).cast("binary").alias("msg_key"),
@@ -105,11 +120,37 @@ class TableLog:
         )
         # Parquet keeps no statistics for Spark's default timestamps, so no read could skip old files.
         with session_settings(messages.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            self.table.append(records, batch_id)
-
-    def read(self, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
+            folder = self.table.stage(records, batch_id)
+        written = self.table.spark.read.schema(records.schema).parquet(folder)
+        after = self._save_ends(written, before)
+        # The batch may yet fail to land, so the ends before it stay on record too.
+        state = json.dumps({"batch_id": batch_id, "before": before, "after": after})
+        warehouse.set_property(self.table.spark, self.table.name, _ENDS, state)
+        self.table.attach(batch_id, folder)
+        return True
+
+    def read(
+        self, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
+    ) -> DataFrame:
         """Read the batches that have landed."""
-        return select_records(self.table.read(with_batch_id=True), topics, starting)
+        return select_records(self.table.read(with_batch_id=True), topics, starting, ending)
+
+    def _saved_ends(self) -> str | None:
+        """Give the folder with the end offsets of the batches that have landed; ``None`` for an empty log."""
+        state = json.loads(warehouse.describe_table(self.table.spark, self.table.name).properties.get(_ENDS, "null"))
+        if state:
+            return state["after" if self.table.has_batch(state["batch_id"]) else "before"]
+        return self._save_ends(self.read(), None) if self.table.batch_ids() else None
+
+    def _save_ends(self, records: DataFrame, before: str | None) -> str:
+        ends = records.select("topic", "partition_id", (F.col("msg_offset") + 1).alias("next_offset"))
+        ends = ends.union(self._read_ends(before)) if before else ends
+        folder = warehouse.new_folder(self.table.location, "ends")
+        ends.groupBy("topic", "partition_id").agg(F.max("next_offset").alias("next_offset")).write.parquet(folder)
+        return folder
+
+    def _read_ends(self, folder: str) -> DataFrame:
+        return self.table.spark.read.schema(_ENDS_ROW).parquet(folder)
 
 
 class KafkaLog:
@@ -126,32 +167,47 @@ class KafkaLog:
         self.connector = connector
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> None:
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> bool:
         """Append messages with the batch id as a header, by which a restart finds those already sent."""
         tag = headers(**{BATCH_ID: F.lit(check_batch_id(batch_id))})
         pending = _envelopes(messages, topic).withColumn("headers", F.concat(F.coalesce("headers", F.array()), tag))
+        is_whole = True
         if resume:
             topics = [topic] if topic else [row.topic for row in pending.select("topic").distinct().collect()]
             if not topics:
-                return
+                return False
             sent = self.read(topics).where(F.col(BATCH_ID) == batch_id)
-            if not sent.isEmpty():
+            is_whole = sent.isEmpty()
+            if not is_whole:
                 pending = pending.exceptAll(sent.select("topic", F.col("msg_value").alias("value"), "headers"))
         pending.write.format(self.connector).options(**self.options).mode("append").save()
+        return is_whole
 
-    def read(self, topics: Sequence[str] | None = None, starting: Position = EARLIEST) -> DataFrame:
-        """Read the topics as they are now; a topic that does not exist yet has no records."""
-        return select_records(self._records(self.spark.read, topics), starting=starting)
+    def read(
+        self, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
+    ) -> DataFrame:
+        """Read the topics; one that does not exist yet has no records.
+
+        The connector takes offsets only for a full list of partitions. So with ``ending`` the brokers send
+        just that range, and without it the records before ``starting`` are dropped after they are fetched.
+        """
+        ends = {name: each for name, each in (ending or {}).items() if each and (topics is None or name in topics)}
+        if not ends:
+            return select_records(self._records(self.spark.read, _subscription(topics)), None, starting, ending)
+        firsts = _first_offsets(starting)
+        starts = {name: {at: firsts.get(name, {}).get(at, _EARLIEST_OFFSET) for at in each} for name, each in ends.items()}
+        assigned = {name: list(each) for name, each in ends.items()}
+        chosen = {"assign": assigned, "startingOffsets": starts, "endingOffsets": ends}
+        return self._records(self.spark.read, {option: json.dumps(value) for option, value in chosen.items()})
 
     def read_stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Read the topics as a stream from their earliest offsets."""
-        return self._records(self.spark.readStream, topics)
+        return self._records(self.spark.readStream, _subscription(topics))
 
-    def _records(self, reader, topics: Sequence[str] | None) -> DataFrame:
-        pattern = ".*" if topics is None else "|".join(re.escape(check_topic(topic)) for topic in topics)
+    def _records(self, reader, chosen: Mapping[str, str]) -> DataFrame:
         # Otherwise one task would read each partition, however large.
         reader = reader.format(self.connector).option("maxRecordsPerPartition", 1_000_000).options(**self.options)
-        raw = reader.options(subscribePattern=pattern, startingOffsets=EARLIEST, includeHeaders=True).load()
+        raw = reader.options(**chosen, includeHeaders=True).load()
         return raw.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
@@ -165,6 +221,23 @@ class KafkaLog:
         )
 
 
+def _subscription(topics: Sequence[str] | None) -> dict[str, str]:
+    pattern = ".*" if topics is None else "|".join(re.escape(check_topic(topic)) for topic in topics)
+    return {"subscribePattern": pattern, "startingOffsets": EARLIEST}
+
+
+def _first_offsets(starting: Position) -> Offsets:
+    if isinstance(starting, str) and starting != EARLIEST:
+        raise ValueError(f"starting must be {EARLIEST!r} or offsets by topic and partition, not {starting!r}")
+    return {} if starting == EARLIEST else starting
+
+
+def _offset_of_partition(offsets: Offsets) -> Column:
+    """Look up the offset of a record's partition in one constant; null if there is none."""
+    table = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, bigint>>")
+    return table[F.col("topic")][F.col("partition_id").cast("string")]
+
+
 def _envelopes(messages: DataFrame, topic: str | None) -> DataFrame:
     """Give ``topic``, ``value`` and ``headers``. An invalid topic name fails the write."""
     own = F.col("topic")

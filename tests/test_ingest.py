@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import urllib.request
+from email.message import Message
+from http.client import IncompleteRead
+from urllib.error import HTTPError
+from urllib.response import addinfourl
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +17,13 @@ from loadcheck.jobs import ingest
 from loadcheck.jobs.checks import CheckFailed
 from loadcheck.jobs.ingest import IngestReport
 from loadcheck.jobs.topic_stores import TopicStores, store_and_audit, store_topics
+from loadcheck.plans.ingest import ingest_claims
 from loadcheck.runtime import small_frame
-from loadcheck.sources import dataset
+from loadcheck.sources import dataset, endpoints
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
 from loadcheck.sources.endpoints import fetch_payloads
 from loadcheck.sources.message_log import TableLog
-from tests.support import Stop, assert_rows, bag, collect, stop
+from tests.support import Stop, Tables, assert_rows, at, bag, collect, stop
 
 BODY = """[{"claim_id":1,"holder":"Ana","amount":120.5,"policy":{"kind":"auto"},"tags":["new"]},
 {"claim_id":2,"holder":"","amount":80}, {"claim_id":3,"holder":null,"amount":null},
@@ -65,7 +73,7 @@ def test_a_table_of_urls_cannot_read_local_files_unasked(spark, workspace, endpo
 
 
 @pytest.mark.parametrize(
-    "step", [(TableLog, "publish"), (TopicStores, "store_new"), (ingest, "collect_counts")], ids=lambda step: step[1]
+    "step", [(TableLog, "publish"), (TopicStores, "catch_up"), (ingest, "collect_counts")], ids=lambda step: step[1]
 )
 def test_a_restart_repeats_nothing(spark, workspace, log, endpoint, monkeypatch, step):
     urls, table = small_frame(spark, [(endpoint.as_uri(),)], "url string"), workspace.table("claims")
@@ -122,3 +130,37 @@ def test_the_audit_after_storing_notices_a_foreign_row(spark, workspace, awkward
     stores.table("a.b").append(small_frame(spark, [FOREIGN_PUT], schemas.PUTS), "by_hand")
     with pytest.raises(CheckFailed, match="source 9, target 10"):
         store_and_audit(dataset.read(spark, awkward_tables.folder, "topic_records").where("topic = 'a.b'"), stores)
+
+
+def test_a_sound_record_that_looks_corrupt_is_not(spark, tmp_path):
+    bodies = ['{"_corrupt_record":"x"}', "x", '[{"claim_id":4}]']
+    tables = Tables.write(tmp_path, {"api_payloads": [(no, 1, at(), body) for no, body in enumerate(bodies)]})
+    found = ingest_claims(spark, tables.folder).select("message", "claim_id", "corrupt")
+    assert_rows(found, [(bodies[0], None, False), (bodies[0], None, True), ('{"claim_id":4}', 4, False)])
+
+
+@pytest.mark.parametrize(
+    ("content_type", "answer", "body", "error"),
+    [
+        ("application/json", "é".encode(), "é", None),
+        ("application/json; charset=ISO-8859-1", b"\xe9", "é", None),
+        ("application/json", b"a\xff", "a\ufffd", None),
+        ("text/plain; charset=unheard-of", b"a", None, "LookupError"),
+        ("", HTTPError("https://feeds.example", 503, "Service Unavailable", Message(), None), None, "HTTP Error 503"),
+        ("", TimeoutError("timed out"), None, "TimeoutError"),
+        ("", IncompleteRead(b"[{"), None, "IncompleteRead"),
+    ],
+)
+def test_http_answers_give_a_body_or_a_reason(monkeypatch, content_type, answer, body, error):
+    def urlopen(url, timeout):
+        assert timeout == 2.5
+        if isinstance(answer, Exception):
+            raise answer
+        headers = Message()
+        headers["Content-Type"] = content_type
+        return addinfourl(io.BytesIO(answer), headers, url)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    found, reason = endpoints._get("https://feeds.example", 2.5, endpoints.WEB_SCHEMES)
+    assert found == body
+    assert error in reason if error else reason is None

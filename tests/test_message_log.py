@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import pickle
 import re
 import sys
 import time
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, WriterCommitMessage
 
+from loadcheck.jobs.ingest import ingest_payloads
+from loadcheck.jobs.topic_stores import TopicStores
 from loadcheck.operators.topics import offset_audit
 from loadcheck.runtime import small_frame
+from loadcheck.sources import warehouse
+from loadcheck.sources.batched import BatchedTable
 from loadcheck.sources.message_log import KafkaLog, TableLog, header, headers
-from tests.support import assert_rows, collect
+from tests.support import Stop, assert_rows, collect, stop
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,7 +38,8 @@ class FolderConnector(DataSource, DataSourceReader, DataSourceArrowWriter):
         )
 
     def reader(self, schema):
-        assert (self.options["startingOffsets"], self.options["includeHeaders"]) == ("earliest", "true")
+        assert self.options["includeHeaders"] == "true"
+        assert ("assign" in self.options) != ("subscribePattern" in self.options)
         return self
 
     def writer(self, schema, overwrite):
@@ -48,9 +55,17 @@ class FolderConnector(DataSource, DataSourceReader, DataSourceArrowWriter):
         files = sorted(Path(self.options["kafka.bootstrap.servers"]).iterdir())
         rows = (row for file in files for row in pickle.loads(file.read_bytes()))
         for offset, row in enumerate(rows):
-            if re.fullmatch(self.options["subscribePattern"], row["topic"]):
+            if self.is_wanted(row["topic"], offset):
                 yield None, row["value"], row["topic"], 0, offset, datetime(2025, 3, 1), 0, row["headers"]
 
+    def is_wanted(self, topic, offset):
+        if "assign" not in self.options:
+            assert self.options["startingOffsets"] == "earliest"
+            return re.fullmatch(self.options["subscribePattern"], topic)
+        assigned, starts, ends = (json.loads(self.options[key]) for key in ("assign", "startingOffsets", "endingOffsets"))
+        assert assigned.keys() == starts.keys() == ends.keys()
+        return topic in assigned and starts[topic]["0"] <= offset < ends[topic]["0"]
+
 
 @pytest.fixture
 def kafka(spark, tmp_path):
@@ -106,3 +121,45 @@ def test_offsets_continue_without_gaps(spark, table_log):
 def test_an_unknown_starting_position_is_refused(table_log):
     with pytest.raises(ValueError, match="starting"):
         table_log.read(starting="latest")
+
+
+def test_a_read_with_an_end_leaves_later_messages_out(spark, log):
+    log.publish(values(spark, *"abcd"), "first", "claims")
+    log.publish(values(spark, "x"), "second", "other")
+    assert_rows(log.read(None, {"claims": {0: 1}}, {"claims": {0: 3}}).select("msg_value"), zip([b"b", b"c"]))
+    assert_rows(log.read(["claims"], ending={"claims": {0: 1}, "other": {0: 9}}).select("msg_value"), [(b"a",)])
+    assert log.read(ending={}).isEmpty()
+
+
+def test_a_publish_reads_no_earlier_record(spark, table_log):
+    table_log.publish(values(spark, "a", "b"), "first", "claims")
+    for file in table_log.read().inputFiles():
+        # Deliberately corrupted, so that any read of it fails.
+        Path(urlsplit(file).path).write_text("not Parquet")
+    table_log.publish(values(spark, "c"), "second", "claims")
+    assert_rows(table_log.read().where("batch_id = 'second'").select("msg_offset"), [(2,)])
+
+
+def test_offsets_continue_after_a_batch_that_never_landed_and_without_saved_ends(spark, table_log, monkeypatch):
+    table_log.publish(values(spark, "a"), "first", "claims")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(BatchedTable, "attach", stop)
+        table_log.publish(values(spark, "lost", "lost"), "second", "claims")
+    table_log.publish(values(spark, "b"), "third", "claims")
+    warehouse.set_property(spark, table_log.table.name, "loadcheck.end_offsets", None)
+    table_log.publish(values(spark, "c"), "fourth", "claims")
+    assert_rows(table_log.read().select("msg_value", "msg_offset"), [(b"a", 0), (b"b", 1), (b"c", 2)])
+
+
+def test_a_message_that_arrives_during_an_ingest_is_left_to_the_next(spark, workspace, log, monkeypatch):
+    payloads, table, write = small_frame(spark, [('[{"a":1},{"a":2}]',)], "body string"), workspace.table("t"), TopicStores._write
+
+    def write_after_an_arrival(*args):
+        log.publish(values(spark, "{}"), "other", "claims")
+        write(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TopicStores, "_write", write_after_an_arrival)
+        assert ingest_payloads(payloads, log, "claims", table, "monday", show=False).counts == (2, 0, 2, 2)
+    monkeypatch.setattr(TopicStores, "store_new", stop)
+    assert ingest_payloads(payloads, log, "claims", table, "tuesday", show=False).counts == (2, 3, 5, 5)
