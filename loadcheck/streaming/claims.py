@@ -54,13 +54,13 @@ def track_deliveries(
     sighting, and is marked ``delivered`` if its message arrives after all.
     """
     spark = payloads.sparkSession
-    alerts = VersionedTable.ensure_keyed(spark, table, _ALERT_ROW, [*_ALERT, "slot"], ["delivered"])
+    alerts = VersionedTable.ensure_keyed(spark, table, _ALERT_ROW, ["slot", *_ALERT], ["delivered"])
     sightings = VersionedTable.ensure_keyed(
-        spark, f"{table}_sightings", _SIGHTING_ROW, ["claim_id", "slot", "first_us"], ["last_us"]
+        spark, f"{table}_sightings", _SIGHTING_ROW, ["slot", "claim_id", "first_us"], ["last_us"]
     )
 
     def write(events: DataFrame, batch_id: str) -> None:
-        is_fetch, slot, message_us = F.col("fetched_at").isNotNull(), F.col("slot"), F.unix_micros("msg_ts")
+        is_fetch, message_us = F.col("fetched_at").isNotNull(), F.unix_micros("msg_ts")
         events.persist()
         try:
             seen_now = (
@@ -68,22 +68,19 @@ def track_deliveries(
                 .groupBy("claim_id", "slot")
                 .agg(F.min(message_us).alias("first_us"), F.max(message_us).alias("last_us"))
             )
-            sightings.append(seen_now, batch_id)
+            sightings.append(seen_now.sortWithinPartitions("slot"), batch_id)
 
-            # Only the stretch of history that this batch can affect is read.
-            near_fetches, near_messages = (
-                slot.between(F.lit(first), F.lit(last))
-                for first, last in events.agg(_span(is_fetch), _span(~is_fetch)).collect()[0]
-            )
+            near_fetches, near_messages = affected_slots(events)
             fetches = events.where(is_fetch).select(*_ALERT, "slot").distinct()
             history = sightings.read().where(near_fetches)
             changes = _with_delivery(fetches, history, within).where(~F.col("delivered"))
-            if alerts.batch_ids():
-                waiting = alerts.current().where(near_messages & ~F.col("delivered"))
+            waiting = alerts.current().where(near_messages & ~F.col("delivered"))
+            if not waiting.isEmpty():
                 changes = changes.unionByName(_with_delivery(waiting, seen_now, within).where("delivered"))
-            alerts.append(changes, batch_id)
+            alerts.append(changes.sortWithinPartitions("slot"), batch_id)
         finally:
             events.unpersist()
+        runner.tidy(batch_id, sightings, alerts)
 
     fetched = fetched_claims(payloads.select("payload_id", "fetched_at", "body"))
     logged = claims_in(records.select("msg_ts", "msg_value"), "msg_value")
@@ -96,10 +93,20 @@ def open_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where(~F.col("delivered")).select(*_ALERT)
 
 
-def _span(chosen: Column) -> Column:
-    """Aggregate the slots of some rows to their range, widened by the slot on either side."""
-    slot = F.when(chosen, F.col("slot"))
-    return F.array(F.min(slot) - 1, F.max(slot) + 1)
+def affected_slots(events: DataFrame) -> tuple[Column, Column]:
+    """Give filters for the history that a batch's fetches can be answered by, and that its messages can answer.
+
+    They name single slots, so a very late record adds its own two and none of those in between. Files are
+    sorted by slot, which lets the scan skip the others.
+    """
+    touched = events.select(F.col("fetched_at").isNotNull(), "slot").distinct().collect()
+    after_fetches = {slot + step for is_fetch, slot in touched if is_fetch for step in (0, 1)}
+    before_messages = {slot - step for is_fetch, slot in touched if not is_fetch for step in (0, 1)}
+    return _among(after_fetches), _among(before_messages)
+
+
+def _among(slots: set[int]) -> Column:
+    return F.expr(f"slot IN ({', '.join(map(str, sorted(slots)))})") if slots else F.lit(False)
 
 
 def _with_delivery(fetches: DataFrame, sightings: DataFrame, within: timedelta) -> DataFrame:

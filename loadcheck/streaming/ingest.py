@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcheck.functions.names import is_valid_topic
 from loadcheck.functions.text import digest
@@ -32,19 +33,21 @@ def publish_payloads(
     """
     topic = F.col("topic")
     reason = F.when(topic.isNull(), "unknown_feed").when(~is_valid_topic(topic), "invalid_topic")
-    routed = bodies.with_topic(payloads, feeds).withColumn("reason", reason)
-    rejected = BatchedTable.ensure(payloads.sparkSession, quarantine, routed.schema)
+    spark = payloads.sparkSession
+    layout = StructType([*payloads.schema, feeds.schema["topic"], StructField("reason", StringType())])
+    rejected = BatchedTable.ensure(spark, quarantine, layout)
     batches = count()
 
     def write(rows: DataFrame, batch_id: str) -> None:
-        accepted = rows.where(F.col("reason").isNull()).select("payload_id", "topic", "body")
-        origin = headers(payload_id=F.col("payload_id"), record_no=F.col("record_no"))
+        routed = bodies.with_topic(rows, feeds).withColumn("reason", reason)
+        accepted = routed.where(F.col("reason").isNull()).select("payload_id", "topic", "body")
+        origin = headers(**{name: F.col(name) for name in ("payload_id", "record_no", "corrupt")})
         messages = bodies.record_messages(accepted).withColumn("headers", origin)
         # Only the first batch after a start can have been begun before.
         message_log.publish(messages, batch_id, resume=next(batches) == 0)
-        rejected.append(rows.dropna(subset="reason"), batch_id)
+        rejected.append(routed.dropna(subset="reason"), batch_id)
 
-    return runner.for_each_batch("publish", routed, write)
+    return runner.for_each_batch("publish", payloads, write)
 
 
 def store_records(records: DataFrame, stores: TopicStores, runner: Runner) -> StreamingQuery:

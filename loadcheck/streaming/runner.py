@@ -30,11 +30,13 @@ class Runner:
     Without an ``interval``, such as ``"1 minute"``, a stream works off what is there and ends.
     Starting it again with the same ``checkpoint`` folder resumes where it stopped. The first
     start fixes ``state_partitions`` for good; by default it is the session's number of shuffle partitions.
+    Every ``compact_every`` batches, the recent batches of the stream's versioned tables are folded into one.
     """
 
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 64
 
     def for_each_batch(
         self, name: str, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
@@ -71,11 +73,19 @@ class Runner:
         target = VersionedTable.ensure_keyed(stream.sparkSession, table, stream.schema, keys, version)
         return self._into(name, stream, target, "update")
 
+    def tidy(self, batch_id: str, *tables: VersionedTable) -> None:
+        """Compact the tables if it is this batch's turn. A replayed batch then lands twice, which versions absorb."""
+        if (int(batch_id.rpartition("-")[2]) + 1) % self.compact_every == 0:
+            for table in tables:
+                table.compact(recent_only=True)
+
     def _into(self, name: str, stream: DataFrame, table: BatchedTable, mode: str) -> StreamingQuery:
         def write(rows: DataFrame, batch_id: str) -> None:
             if not table.append(rows, batch_id):
                 # The rows have landed before, but Spark saves a batch's state only if it is computed.
                 rows.write.format("noop").mode("append").save()
+            if isinstance(table, VersionedTable):
+                self.tidy(batch_id, table)
 
         return self.for_each_batch(name, stream, write, mode)
 
