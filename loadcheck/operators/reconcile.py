@@ -14,14 +14,17 @@ from pyspark.sql.types import StringType
 from loadcheck.functions.buckets import floor_div
 from loadcheck.functions.names import column
 from loadcheck.functions.text import exact_text
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.ordering import slice_by_range, with_preceding
 from loadcheck.operators.tables import align
-from loadcheck.operators.tally import mismatches, on_side, stack, tally, verdict
+from loadcheck.operators.tally import mismatches, on_side, stack, tally, union_all, verdict
 from loadcheck.operators.versions import group_for_sorting
-from loadcheck.runtime import small_frame
+from loadcheck.runtime import materialize, small_frame
 
 SOURCE, TARGET = "source_count", "target_count"
 
+_LEVELS_PER_SCAN = 3
+
 
 def count_both(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows of both tables per key, as ``source_count`` and ``target_count``."""
@@ -89,19 +92,36 @@ def checksums_by_key_range(source: DataFrame, target: DataFrame, key: str, width
 def mismatch_drilldown(source: DataFrame, target: DataFrame, key: str, levels: int = 7, fan_out: int = 10) -> DataFrame:
     """Narrow a count mismatch from ranges of width ``fan_out ** (levels - 1)`` down to single keys.
 
-    A range is reported if its counts differ and so do those of every wider range around it. All
-    widths are counted in one scan, rather than one scan per step of the descent.
+    A range is reported if its counts differ and so do those of every wider range around it. Each scan
+    counts a few widths at once, and only within the ranges that are still failing, so equal tables
+    shuffle wide ranges and never a key.
     """
-    widths = [fan_out**level for level in range(levels)]
-
-    def ranges(rows: DataFrame) -> DataFrame:
-        keyed = rows.where(column(key).isNotNull())
-        return keyed.select(F.inline(F.array(*(_range(column(key), F.lit(width), width) for width in widths))))
-
-    failing = count_both(ranges(source), ranges(target), ["width", "range_no"]).where(F.col(SOURCE) != F.col(TARGET))
+    widths, found, suspects = [fan_out**level for level in range(levels)], [], None
+    for lowest in reversed(range(0, max(levels - 1, 1), _LEVELS_PER_SCAN)):
+        scanned, widths = widths[lowest:], widths[:lowest]
+        sides = [rows.select(floor_div(column(key), scanned[0]).alias("range_no")).dropna() for rows in (source, target)]
+        if suspects is not None:
+            around = floor_div(F.col("range_no"), fan_out ** len(scanned))
+            sides = [lookup_join(rows.withColumn("around", around), suspects, ["around"], "semi") for rows in sides]
+        found.append(materialize(_failing_ranges(count_both(*sides, ["range_no"]), scanned)))
+        suspects = found[-1].where(F.col("width") == scanned[0]).select(F.col("range_no").alias("around"))
+        if not widths or suspects.isEmpty():
+            break
+    return union_all(found)
+
+
+def _failing_ranges(counts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Sum counts of ranges of the first width to all widths, and keep those that fail within failing ones."""
     width, range_no = F.col("width"), F.col("range_no")
+    every_width = F.array(*(_range(range_no, F.lit(wider), wider // widths[0]) for wider in widths))
+    failing = (
+        counts.select(F.inline(every_width), SOURCE, TARGET)
+        .groupBy("width", "range_no")
+        .agg(F.sum(SOURCE).alias(SOURCE), F.sum(TARGET).alias(TARGET))
+        .where(F.col(SOURCE) != F.col(TARGET))
+    )
     around = F.transform(
-        F.filter(F.lit(widths), lambda wider: wider >= width),
+        F.filter(F.lit(list(widths)), lambda wider: wider >= width),
         lambda wider: _range(range_no, wider, floor_div(wider, width)),
     )
     with_outer = failing.select("*", F.size(around).alias("depth"), F.explode(around).alias("outer"))

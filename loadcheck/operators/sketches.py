@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.buckets import utc_day
 from loadcheck.functions.names import column
+from loadcheck.operators.joins import salted_join
 from loadcheck.operators.ordering import number_rows
+from loadcheck.runtime import materialize
 
 # 2^14 registers: a standard error of 0.8% from at most 16 KiB per day.
 _HLL_BITS = 14
@@ -111,7 +113,7 @@ def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
     Every key reported is truly missing, with its exact ``source_count``. The filter is a table of
     blocks, about three bytes per target row. A small one is broadcast, and then the source is not
-    shuffled at all; a large one is joined to the source's distinct keys.
+    shuffled at all; for a large one its bare keys are shuffled once, with hot ones salted.
     """
     blocks = target.count() // _BLOOM_KEYS_PER_BLOCK + 1
     value = column(key).cast(source.schema[key].dataType)
@@ -120,19 +122,13 @@ def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     words = [F.bit_or(mask).alias(word) for word, mask in masks.items()]
     bloom = target.where(value.isNotNull()).groupBy(block).agg(*words)
 
-    keyed = source.select(column(key), F.lit(1).alias("source_count")).dropna()
+    keyed = source.select(column(key), block).where(column(key).isNotNull())
     if blocks <= _BLOOM_BLOCKS_TO_BROADCAST:
-        bloom = F.broadcast(bloom)
+        probed = keyed.join(F.broadcast(bloom), "_block", "left")
     else:
-        keyed = keyed.groupBy(column(key)).agg(F.count("*").alias("source_count"))
+        probed = salted_join(keyed, materialize(bloom), ["_block"], "left")
     found = F.array(*(F.col(word).bitwiseAND(mask) for word, mask in masks.items())) == F.array(*masks.values())
-    return (
-        keyed.select("*", block)
-        .join(bloom, "_block", "left")
-        .where(~found)
-        .groupBy(column(key))
-        .agg(F.sum("source_count").alias("source_count"))
-    )
+    return probed.where(~found).groupBy(column(key)).agg(F.count("*").alias("source_count"))
 
 
 def _two_bits(key_hash: Column, word: int) -> Column:

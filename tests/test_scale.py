@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loadcheck.operators import joins, ordering, tables
+from loadcheck.operators import joins, ordering, reconcile, sketches, tables
 from loadcheck.plans import claims, loads, reconciliation, topics, wide_tables
 from loadcheck.runtime import session_settings, small_frame
 from tests.support import assert_rows, physical_plan
@@ -119,3 +119,22 @@ def test_number_of_shuffles(spark, sample_tables, query, shuffles):
 
 def test_each_message_is_parsed_once(spark, sample_tables):
     assert physical_plan(claims.claims_without_person(spark, sample_tables.folder)).count("parseJson") == 1
+
+
+def test_a_drilldown_of_equal_tables_counts_no_single_keys(spark, monkeypatch):
+    counted, count_both = [], reconcile.count_both
+    monkeypatch.setattr(reconcile, "count_both", lambda *args: counted.append(count_both(*args)) or counted[-1])
+    keys = spark.range(50_000)
+    assert reconcile.mismatch_drilldown(keys, keys, "id").isEmpty()
+    assert [counts.count() for counts in counted] == [50]
+    assert reconcile.mismatch_drilldown(keys, keys.where("id != 12345"), "id").count() == 7
+    assert [counts.count() for counts in counted[1:]] == [50, 1000]
+
+
+def test_a_filter_too_large_to_broadcast_shuffles_the_source_once(spark, skewed, monkeypatch):
+    monkeypatch.setattr(sketches, "_BLOOM_BLOCKS_TO_BROADCAST", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        missing = sketches.missing_keys(skewed, skewed.where("key != 5"), "key")
+        # The source and the filter meet, and then only the missing keys are counted.
+        assert re.findall(r"Arguments: hashpartitioning\((coalesce|key)", physical_plan(missing)) == ["coalesce"] * 2 + ["key"]
+        assert_rows(missing, skewed.where("key = 5").groupBy("key").count())
