@@ -15,6 +15,7 @@ from loadcheck.jobs import checks, extracts, loads, models
 from loadcheck.jobs.store import non_empty_rows
 from loadcheck.operators import reconcile, sketches
 from loadcheck.operators.rules import Rule
+from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
 
 # How to compare, from the cheapest way to the most thorough: (source, target, args) -> result.
@@ -71,7 +72,14 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 
 def full_load(spark: SparkSession, args: Namespace) -> None:
     """Replace a warehouse table with the whole source and verify its row count."""
-    _report(spark, [loads.full_load(open_source(spark, args, args.source), args.table, args.location)])
+    source = open_source(spark, args, args.source)
+    _report(spark, [loads.full_load(source, args.table, args.location, partition_by=args.partition_by)])
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a warehouse table's earlier versions, which can be deleted once nothing reads them."""
+    for folder in warehouse.superseded_folders(spark, args.table):
+        print(folder)
 
 
 def load_tables(spark: SparkSession, args: Namespace) -> None:
@@ -165,7 +173,15 @@ COMMANDS = [
             options.output,
         ],
     ),
-    Command(full_load, [*_BOTH, option("--location", "the folder under which the table's files are written")]),
+    Command(
+        full_load,
+        [
+            *_BOTH,
+            option("--location", "the folder under which the table's files are written"),
+            option("--partition-by", "the partition columns; by default the table keeps its own", nargs="*"),
+        ],
+    ),
+    Command(superseded, [TABLE]),
     Command(
         load_tables,
         [

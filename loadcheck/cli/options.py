@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from loadcheck.sources import warehouse
 from loadcheck.sources.jdbc import Database
 from loadcheck.sources.message_log import KafkaLog, MessageLog, TableLog
 
+log = logging.getLogger(__name__)
+
 Option = Callable[[argparse.ArgumentParser], object]
 Run = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -109,6 +112,8 @@ def open_source(spark: SparkSession, args: argparse.Namespace, name: str) -> Dat
     source = Database(args.jdbc_url, args.user, args.password_env and os.environ[args.password_env], args.jdbc_class)
     if args.count_in_database:
         return source.read_for_counting(spark, name)
+    if not args.split_by:
+        log.warning("%s is read through one connection by one task; give --split-by to divide a large table", name)
     ranges = args.split_by and source.find_ranges(spark, name, args.split_by, args.connections)
     return source.read_table(spark, name, ranges)
 

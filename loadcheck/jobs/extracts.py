@@ -72,18 +72,28 @@ def merge_extracts(extracts: DataFrame, table: str, rejects: str, key: str, newe
 
     The winner is greatest in ``newer_by``, then in ``extract_no``, then in the other columns. Rows
     from before the first merge count as extract 0. So neither the order of merges nor repeating
-    one matters, and a stale row that arrives late replaces nothing.
+    one matters, and a stale row that arrives late replaces nothing. Of a partitioned table, only
+    the partitions that hold or receive a key of the extracts, or a row that was never merged, are rewritten.
     """
     spark = extracts.sparkSession
     if EXTRACT_NO not in warehouse.read_table(spark, table).columns:
         warehouse.add_column(spark, table, f"{EXTRACT_NO} int")
-    rows = warehouse.read_table(spark, table).fillna(0, subset=[EXTRACT_NO]).unionByName(extracts)
+    target = warehouse.read_table(spark, table)
+    rows = target.fillna(0, subset=[EXTRACT_NO]).unionByName(extracts)
 
     # The rejects go first, because the merge takes the table's own keyless rows out of it.
     rejected, keyless = BatchedTable.ensure(spark, rejects, rows.schema), rows.where(column(key).isNull())
     rejected.append(keyless.exceptAll(rejected.read()) if rejected.batch_ids() else keyless, unique_id("merge"))
-    merged = newest(rows.where(column(key).isNotNull()), [key], [*newer_by, EXTRACT_NO])
-    warehouse.overwrite_table(merged, table, run_id="merge")
+
+    def merged(narrow: warehouse.Narrowing) -> DataFrame:
+        return newest(narrow(rows).where(column(key).isNotNull()), [key], [*newer_by, EXTRACT_NO])
+
+    touched = rows
+    if warehouse.describe_table(spark, table).partition_columns:
+        unmerged = target.where(F.col(EXTRACT_NO).isNull())
+        keys = materialize(extracts.select(column(key)).union(unmerged.select(column(key))).distinct())
+        touched = lookup_join(rows, keys, [key], "semi")
+    warehouse.replace_partitions(table, touched, merged, "merge")
 
 
 def _landed(table: BatchedTable) -> list[int]:

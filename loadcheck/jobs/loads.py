@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,20 @@ from loadcheck.sources import warehouse
 _UNFINISHED_MARK = "loadcheck.unfinished_above"
 
 
-def full_load(source: DataFrame, table: str, location: str | None = None, run_id: str = "load") -> CheckResult:
+def full_load(
+    source: DataFrame,
+    table: str,
+    location: str | None = None,
+    run_id: str = "load",
+    partition_by: Sequence[str] | None = None,
+) -> CheckResult:
     """Replace a table with the source, read it back by name and compare the counts.
 
-    The source is counted while it is written, so it is read once and may change meanwhile.
+    The source is counted while it is written, so it is read once and may change meanwhile. The table
+    keeps its partition columns unless ``partition_by`` names others.
     """
     written = Observation()
-    warehouse.overwrite_table(source.observe(written, F.count("*").alias("rows")), table, location, run_id)
+    warehouse.overwrite_table(source.observe(written, F.count("*").alias("rows")), table, location, run_id, partition_by)
     return CheckResult(table, written.get["rows"], warehouse.read_table(source.sparkSession, table).count())
 
 
@@ -85,7 +92,7 @@ def repair(source: DataFrame, table: str, key: str) -> DataFrame:
     """Reload the keys whose rows differ from the source's, then verify that the tables are equal.
 
     Returns one row per repaired key with ``action``, ``rows_removed`` and ``rows_added``. A table
-    that needs no repair is not rewritten.
+    that needs no repair is not rewritten, and of a partitioned one only the partitions with such keys are.
     """
     spark = source.sparkSession
     target = warehouse.read_table(spark, table)
@@ -94,9 +101,10 @@ def repair(source: DataFrame, table: str, key: str) -> DataFrame:
     if not faulty.isEmpty():
         faulty_keys = faulty.select(column(key), F.lit(True).alias("_reload"))
         both = lookup_join(stack({"source": source, "target": target}), faulty_keys, [key], "left")
+        is_faulty = F.col("_reload").isNotNull()
         # The source's rows of the faulty keys, and the table's own rows of all others.
-        repaired = both.where(on_side("source") == F.col("_reload").isNotNull()).drop(SIDE, "_reload")
-        warehouse.overwrite_table(repaired, table, run_id="repair")
+        repaired = both.where(on_side("source") == is_faulty).drop(SIDE, "_reload")
+        warehouse.replace_partitions(table, both.where(is_faulty), lambda narrow: narrow(repaired), "repair")
         if not hold_same_rows(source, warehouse.read_table(spark, table)):
             raise CheckFailed(f"{table} still differs from its source after the repair")
     action = F.when(F.col(TARGET) == 0, "insert").when(F.col(SOURCE) == 0, "delete").otherwise("replace")

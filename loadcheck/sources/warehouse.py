@@ -2,7 +2,8 @@
 
 A replacement is written to a new folder first and the table is then pointed at it. So a reader
 sees either the old rows or the new ones, a job may read the table that it replaces, and no file
-is ever deleted: earlier versions stay until the storage's own retention rules remove them.
+is ever deleted: ``superseded_folders`` lists what the storage's own retention rules may remove.
+A partitioned table is switched partition by partition, and repeating a stopped job completes it.
 """
 
 from __future__ import annotations
@@ -11,18 +12,26 @@ import json
 import logging
 import re
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadcheck.functions.names import check_table, quoted, unique_id
+from loadcheck.functions.names import check_table, column, quoted, unique_id
 
 log = logging.getLogger(__name__)
 
 # The location of a table that was overwritten here: the folder of its versions, the run and a unique part.
 _VERSION_FOLDER = re.compile("(?P<home>.+)/(?P<run_id>[^/]+)-[0-9a-f]{32}")
+# How the folder of a partition spells null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The values of a table's partition columns, as text.
+Partition = tuple[str | None, ...]
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -33,7 +42,7 @@ class TableInfo:
     properties: dict[str, str]
     partition_columns: list[str]
     is_external: bool
-    is_plain_parquet: bool
+    is_unbucketed_parquet: bool
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -46,40 +55,91 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo | None:
     if not spark.catalog.tableExists(identifier(name)):
         return None
     facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(name)} AS JSON").collect()[0][0])
-    partition_columns = facts.get("partition_columns", [])
     return TableInfo(
         location=facts.get("location"),
         properties=facts.get("table_properties", {}),
-        partition_columns=partition_columns,
+        partition_columns=facts.get("partition_columns", []),
         is_external=facts.get("type") == "EXTERNAL",
-        is_plain_parquet=facts.get("provider") == "parquet" and not partition_columns and "num_buckets" not in facts,
+        is_unbucketed_parquet=facts.get("provider") == "parquet" and "num_buckets" not in facts,
     )
 
 
-def register_table(spark: SparkSession, name: str, location: str, schema: StructType | None = None) -> None:
+def register_table(
+    spark: SparkSession, name: str, location: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+) -> None:
     """Make existing Parquet files readable by name, without copying them."""
     columns = f"({column_list(schema)})" if schema else ""
-    spark.sql(f"CREATE TABLE {identifier(name)} {columns} USING parquet LOCATION {folder_literal(spark, location)}")
-
-
-def overwrite_table(rows: DataFrame, name: str, location: str | None = None, run_id: str = "v") -> None:
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    where = folder_literal(spark, location)
+    spark.sql(f"CREATE TABLE {identifier(name)} {columns} USING parquet {layout} LOCATION {where}")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {identifier(name)} RECOVER PARTITIONS")
+
+
+def overwrite_table(
+    rows: DataFrame,
+    name: str,
+    location: str | None = None,
+    run_id: str = "v",
+    partition_by: Sequence[str] | None = None,
+) -> None:
     """Replace a table's contents with ``rows``, creating the table if it is missing.
 
+    The table keeps its partition columns unless ``partition_by`` names others. An external table that is
+    bucketed or not Parquet is refused, since that layout would be lost; a managed one is set aside.
     Versions are kept in subfolders of ``location``: by default where the last one is, or else in a
     folder of the table's database.
     ``last_overwritten_by`` tells afterwards whether the run ``run_id`` got as far as the switch.
     """
     spark = rows.sparkSession
     old = describe_table(spark, name)
-    keeps_layout = old is not None and old.is_plain_parquet and _same_columns(spark.table(identifier(name)), rows)
-    folder = new_folder(location or _version_part(old, "home") or default_location(spark, name), run_id)
-    rows.write.parquet(folder)
-    if keeps_layout:
+    if old and old.is_external and not old.is_unbucketed_parquet:
+        raise ValueError(f"{name} is bucketed or not Parquet, which an overwrite would not keep; drop it first")
+    partition_by = list((old.partition_columns if old else []) if partition_by is None else partition_by)
+    folder = _write_version(rows, location or _home(spark, name, old), run_id, partition_by)
+    if old and _has_layout(spark, name, old, rows, partition_by):
+        if partition_by:
+            _switch_partitions(spark, name, partition_by, folder, _partitions(spark, name))
         spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {folder_literal(spark, folder)}")
         return
     if old is not None:
         _set_aside(spark, name, old)
-    register_table(spark, name, folder, rows.schema)
+    register_table(spark, name, folder, rows.schema, partition_by)
+
+
+def replace_partitions(
+    name: str, touched: DataFrame, new_rows: Callable[[Narrowing], DataFrame], run_id: str = "v"
+) -> None:
+    """Replace the partitions that the ``touched`` rows fall into; all others keep their files.
+
+    ``new_rows`` is given a function that narrows any rows to those partitions, and returns their new
+    contents. A table that has no partitions, or is managed, is replaced whole.
+    """
+    spark = touched.sparkSession
+    old = describe_table(spark, name)
+    names = old.partition_columns
+    if not (names and old.is_external and old.is_unbucketed_parquet):
+        overwrite_table(new_rows(lambda rows: rows), name, run_id=run_id)
+        return
+    values = _partition_values(names)
+    partitions = set(map(tuple, touched.select(values).distinct().collect()))
+    wanted = [F.to_json(F.array(*(F.lit(value).cast("string") for value in each))) for each in partitions]
+    rows = new_rows(lambda rows: rows.where(F.to_json(F.array(*values)).isin(wanted)))
+    _switch_partitions(spark, name, names, _write_version(rows, _home(spark, name, old), run_id, names), partitions)
+
+
+def superseded_folders(spark: SparkSession, name: str) -> list[str]:
+    """List the versions of an overwritten table that it no longer reads from, and those of failed attempts.
+
+    They can be deleted once no job is writing the table and no reader is still using an earlier version,
+    provided that no other table keeps its versions in the same ``location``.
+    """
+    info = describe_table(spark, name)
+    if _version_part(info, "home") is None:
+        return []
+    in_use = {step for file in [info.location, *read_table(spark, name).inputFiles()] for step in file.split("/")}
+    folders = (path.toString() for path in _folders(spark, _home(spark, name, info), "*"))
+    return sorted(path for path in folders if _VERSION_FOLDER.fullmatch(path) and path.rpartition("/")[2] not in in_use)
 
 
 def last_overwritten_by(spark: SparkSession, name: str) -> str | None:
@@ -127,9 +187,8 @@ def literal(text: str) -> str:
 def folder_literal(spark: SparkSession, folder: str) -> str:
     """Spell a folder for a SQL statement. It is made absolute, or the catalog would look for it elsewhere."""
     if not folder.startswith("/") and ":/" not in folder:
-        context = spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        folder = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        path = _path(spark, folder)
+        folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
     return literal(folder)
 
 
@@ -143,8 +202,64 @@ def _version_part(info: TableInfo | None, part: str) -> str | None:
     return version[part] if version else None
 
 
-def _same_columns(old: DataFrame, new: DataFrame) -> bool:
-    return old.dtypes == new.dtypes
+def _home(spark: SparkSession, name: str, info: TableInfo | None) -> str:
+    return _version_part(info, "home") or default_location(spark, name)
+
+
+def _has_layout(spark: SparkSession, name: str, old: TableInfo, rows: DataFrame, partition_by: list[str]) -> bool:
+    """Tell whether the table can be pointed at these rows. Taking a partition out of a managed one deletes files."""
+    types = dict(rows.dtypes)
+    partitions_last = [(each, types[each]) for each in [*rows.drop(*partition_by).columns, *partition_by]]
+    is_switchable = old.is_unbucketed_parquet and (old.is_external or not partition_by)
+    return is_switchable and old.partition_columns == partition_by and read_table(spark, identifier(name)).dtypes == partitions_last
+
+
+def _write_version(rows: DataFrame, home: str, run_id: str, partition_by: Sequence[str]) -> str:
+    folder = new_folder(home, run_id)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return folder
+
+
+def _switch_partitions(spark: SparkSession, name: str, names: Sequence[str], folder: str, replaced: set[Partition]) -> None:
+    """Point each partition that was written to ``folder`` at it, and take the other ``replaced`` ones out."""
+
+    def spec(partition: Partition) -> str:
+        values = ("null" if value is None else literal(value) for value in partition)
+        return f"PARTITION ({', '.join(f'{quoted(key)} = {value}' for key, value in zip(names, values))})"
+
+    paths = (path.toString() for path in _folders(spark, folder, "/".join(["*=*"] * len(names))))
+    written = {_parse_partition(path.split("/")[-len(names) :]): path for path in paths}
+    existing, table = _partitions(spark, name), identifier(name)
+    for partition, path in written.items():
+        change = f"{spec(partition)} SET" if partition in existing else f"ADD {spec(partition)}"
+        spark.sql(f"ALTER TABLE {table} {change} LOCATION {literal(path)}")
+    for partition in replaced & existing - written.keys():
+        spark.sql(f"ALTER TABLE {table} DROP {spec(partition)}")
+    spark.catalog.refreshTable(table)
+
+
+def _partitions(spark: SparkSession, name: str) -> set[Partition]:
+    return {_parse_partition(row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {identifier(name)}").collect()}
+
+
+def _parse_partition(steps: Sequence[str]) -> Partition:
+    values = (unquote(step.partition("=")[2]) for step in steps)
+    return tuple(None if value == _NULL_PARTITION else value for value in values)
+
+
+def _partition_values(partition_by: Sequence[str]) -> list[Column]:
+    """Spell partition columns as their folders do, where the empty string is null too."""
+    return [F.nullif(column(name).cast("string"), F.lit("")) for name in partition_by]
+
+
+def _path(spark: SparkSession, location: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+
+
+def _folders(spark: SparkSession, parent: str, pattern: str) -> list:
+    path = _path(spark, f"{parent}/{pattern}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath() for status in found or [] if status.isDirectory()]
 
 
 def _set_aside(spark: SparkSession, name: str, old: TableInfo) -> None:
