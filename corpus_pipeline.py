@@ -32,7 +32,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, at most twice, until each source has its share of the words."""
-    return mixing.mix_sources(docs, **MIX)
+    return mixing.mix_sources(docs, MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _search(nodes: DataFrame, min_cosine: float, recall: float, training_rows: int, block_rows: int) -> DataFrame:
-    """Give rows of a ``node``, a ``root`` that it is connected with, and a number of ``partners`` not counted elsewhere."""
+    """Give rows of a ``node``, a ``root`` in its component, and a number of ``partners`` not counted elsewhere."""
     groups = nodes.groupBy("group").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("width"))
     largest, width = groups.agg(F.max("size"), F.max("width")).first()
     if not largest:

@@ -73,4 +73,5 @@ def containment(parts: pa.Array, wholes: pa.Array) -> np.ndarray:
 
 def _entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digits = Texts.of(column)
-    return np.frombuffer(bytes.fromhex(digits.data.tobytes().decode()), ">u8").astype(np.uint64), digits.offsets // _DIGITS
+    entries = np.frombuffer(bytes.fromhex(digits.data.tobytes().decode()), ">u8")
+    return entries.astype(np.uint64), digits.offsets // _DIGITS

@@ -91,6 +91,7 @@ def fit_language_filters(
 
     counted = map_blocks(sample, _count_grams, "lang string, gram long, n long")
     counts = stage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    # One row per language.
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     typical = (
         counts.join(F.broadcast(totals), "lang")

@@ -48,7 +48,7 @@ class Pieces:
 
     @classmethod
     def from_sentencepiece(cls, model: bytes) -> Pieces:
-        """Take a SentencePiece model's pieces and scores: log probabilities, or the whole numbers that rank BPE pieces."""
+        """Take a SentencePiece model's pieces and scores: log probabilities, or whole numbers that only rank."""
         vocabulary = SentencePieceProcessor(model_proto=model)
         special = (vocabulary.is_control, vocabulary.is_unknown, vocabulary.is_unused, vocabulary.is_byte)
         ids = [at for at in range(len(vocabulary)) if not any(test(at) for test in special)]

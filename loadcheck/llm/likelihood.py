@@ -100,7 +100,7 @@ def _fit(words: DataFrame, pieces: Pieces, ends: int, passes: int) -> tuple[np.n
     return normalised(counts)
 
 
-def _expected_counts(pieces: Pieces, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _expected_counts(pieces: Pieces, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator:
     counts = np.zeros(len(log_probabilities))
     for block in blocks(batches, "text"):
         lattice = Lattice(Texts.of(block["text"]), pieces, log_probabilities)
@@ -113,7 +113,8 @@ def _sum_over_words(docs: DataFrame, table: DataFrame, frequent_words: int) -> D
     frequent = _most_frequent(table, frequent_words)
     others = F.struct(*map(column, docs.drop("text").columns)).alias("doc")
     schema = "n_words long, n_known long, log_counts double, score double, rare array<binary>"
-    begun = append_columns(spread(docs.select(others, "text")), ["text"], partial(_sum_frequent, frequent), schema, _COUNTING_BYTES)
+    rows = spread(docs.select(others, "text"))
+    begun = append_columns(rows, ["text"], partial(_sum_frequent, frequent), schema, _COUNTING_BYTES)
     begun = stage(begun.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = begun.select("row", F.explode("rare").alias("text")).join(table, "text")
@@ -136,4 +137,5 @@ def _sum_frequent(frequent: pa.Table, texts: pa.Array) -> list:
     places = pc.index_in(words.to_arrow(), frequent["text"].cast(pa.large_binary())).fill_null(-1).to_numpy()
     sums = [run_sums(np.append(frequent[name].to_numpy(), 0)[places], offsets) for name in _SUMS]
     rare = places < 0
-    return [np.diff(offsets), *sums, pa.LargeListArray.from_arrays(offsets_of(rare)[offsets], words.to_arrow().filter(rare))]
+    rare_words = pa.LargeListArray.from_arrays(offsets_of(rare)[offsets], words.to_arrow().filter(rare))
+    return [np.diff(offsets), *sums, rare_words]

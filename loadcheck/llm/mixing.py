@@ -9,6 +9,7 @@ Only one row per source is joined back to the documents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,50 +23,52 @@ _BINS_PER_UNIT = 1024
 _MAX_PROBABILITY = 0.999
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: Sequence[float] = (1.0,),
-    budget: float = 1.0,
-    max_epochs: float = 1.0,
-    priority: Column | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Add each document's ``size`` in words, its ``source_size`` and ``target``, its ``copies`` and words ``taken``.
+@dataclass(frozen=True)
+class Recipe:
+    """How to mix.
 
     Sources, by code point and with null last, get the positive ``weights`` in turn and share ``budget``
     times all words. A target stops at ``max_epochs`` times its source's size, and the excess is shared
-    again. The words taken from a source miss its target by at most half a document.
+    again. The chance of being sampled is proportional to ``priority``, which counts as 1 where it is not
+    positive. By default it is the logarithm of the size, so fragments are less likely than whole texts.
+    """
+
+    weights: Sequence[float] = (1.0,)
+    budget: float = 1.0
+    max_epochs: float = 1.0
+    priority: Column | None = None
+    seed: int = 0
+
+    def __post_init__(self):
+        if not self.weights or min(self.weights) <= 0 or self.budget < 0 or self.max_epochs < 0:
+            raise ValueError("weights must be positive, and budget and max_epochs must not be negative")
 
-    The chance of being sampled is proportional to ``priority``, which counts as 1 where it is not
-    positive. By default it is the logarithm of the size, so that fragments are less likely than whole
-    texts. A document without words gets no copy. The draw depends only on id, text and ``seed``, so
-    reruns agree, and repeated rows are taken or left together like one large document.
+
+def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each document's ``size`` in words, its ``source_size`` and ``target``, its ``copies`` and words ``taken``.
+
+    The words taken from a source miss its target by at most half a document. A document without words
+    gets no copy. The draw depends only on id, text and seed, so reruns agree, and repeated rows are taken
+    or left together like one large document.
     """
-    if not weights or min(weights) <= 0 or budget < 0 or max_epochs < 0:
-        raise ValueError("weights must be positive, and budget and max_epochs must not be negative")
-    measured = _measure(docs, priority, seed)
+    results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
+    return unpack(_with_copies(docs, recipe), **results, taken=F.col("copies") * F.col("size"))
+
+
+def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Repeat each document as often as ``plan_mix`` says, with its columns as they are."""
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return _with_copies(docs, recipe).select("doc", repeats).select("doc.*")
+
+
+def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    measured = _measure(docs, recipe.priority, recipe.seed)
     lots = stage(measured.drop("doc"))
-    quotas = _quotas(lots, weights, budget, max_epochs)
+    quotas = _quotas(lots, recipe)
     plan = stage(lookup_join(quotas, _last_ranks(lots, quotas), ["source"], "left"))
-
     sampled = F.coalesce(_log_rank() <= F.col("last_rank"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("certain") + sampled.cast("long")).otherwise(0)
-    results = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unpack(lookup_join(measured, plan, ["source"]), **results, copies=copies, taken=copies * F.col("size"))
-
-
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """Repeat each document as often as ``plan_mix``, which takes the same options, says; columns stay as they are."""
-    priority = options.pop("priority", None)
-    wrapped = docs.select(
-        "doc_id",
-        "text",
-        "source",
-        F.struct("*").alias("whole"),
-        *([] if priority is None else [priority.alias("priority")]),
-    )
-    planned = plan_mix(wrapped, priority=None if priority is None else F.col("priority"), **options)
-    return planned.select("whole", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("whole.*")
+    return lookup_join(measured, plan, ["source"]).withColumn("copies", copies)
 
 
 def _measure(docs: DataFrame, priority: Column | None, seed: int) -> DataFrame:
@@ -83,17 +86,17 @@ def _measure(docs: DataFrame, priority: Column | None, seed: int) -> DataFrame:
     return measured.withColumn("priority", F.when((value > 0) & (value < float("inf")), value).otherwise(1.0))
 
 
-def _quotas(lots: DataFrame, weights: Sequence[float], budget: float, max_epochs: float) -> DataFrame:
+def _quotas(lots: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each source's target, as ``certain`` copies of all its documents and a ``quota`` of words to sample."""
     sizes = lots.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("priority")).alias("mass")
     )
     numbered = number_rows(stage(sizes).withColumn("unnamed", F.isnull("source")), "place", ["unnamed", "source"])
-    turn = ((F.col("place") - 1) % len(weights)).cast("int")
-    sources = stage(numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[turn]))
+    turn = ((F.col("place") - 1) % len(recipe.weights)).cast("int")
+    sources = stage(numbered.withColumn("weight", F.lit([float(weight) for weight in recipe.weights])[turn]))
 
-    cap = F.col("source_size") * float(max_epochs)
-    target = F.least(cap, F.col("weight") * _water_level(sources, cap, budget))
+    cap = F.col("source_size") * float(recipe.max_epochs)
+    target = F.least(cap, F.col("weight") * _water_level(sources, cap, recipe.budget))
     certain = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
     quota = target - certain * F.col("source_size")
     # An inclusion probability is this scale times the priority, which takes the quota on average.
@@ -111,7 +114,10 @@ def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
     while True:
         capped = cap <= F.col("weight") * level
         words, count, capped_words, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(capped), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, F.col("weight")))
+            F.sum("source_size"),
+            F.count_if(capped),
+            F.sum(F.when(capped, cap)),
+            F.sum(F.when(~capped, F.col("weight"))),
         ).first()
         if count <= capped_before or not open_weight:
             return level

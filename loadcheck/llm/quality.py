@@ -79,7 +79,8 @@ def fit_quality_model(
     examples = inputs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "target")
     examples = examples.agg(F.min(F.struct(*inputs.columns[1:])).alias("row")).select("doc_id", "target", "row.*")
     schema = "slots array<int>, values array<float>"
-    table = append_columns(examples, inputs.columns[1:], _feature_lists, schema).drop("text").toArrow().sort_by("doc_id")
+    described = append_columns(examples, inputs.columns[1:], _feature_lists, schema)
+    table = described.drop("text").toArrow().sort_by("doc_id")
 
     count, random = slot_count(metadata), np.random.default_rng(0)
     model = FactorisationMachine(list(metadata), 0.0, np.zeros(count, np.float32), np.zeros((count, rank), np.float32))

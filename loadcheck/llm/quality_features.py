@@ -24,7 +24,10 @@ _FIRST_METADATA_SLOT = (1 << _WORD_BITS) + _STATISTIC_SLOTS
 # Bytes are counted by these kinds; the rest are the symbols and controls of ASCII, and all beyond it.
 _KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n\r", ".,", "!?", "'\"():;-"]
 _KIND_OF_BYTE = np.array(
-    [next((at for at, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + (byte > 127)) for byte in range(256)]
+    [
+        next((at for at, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + (byte > 127))
+        for byte in range(256)
+    ]
 )
 
 

@@ -22,7 +22,7 @@ from loadcheck.llm.lattice import Pieces
 from loadcheck.llm.minhash import MinHash
 from loadcheck.sources import dataset
 
-MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
+MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
@@ -48,7 +48,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share 150% of all words among sources that weigh 5, 2 and 1 in turn, using no document more than twice."""
     docs = dataset.read(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mixing.plan_mix(docs, **MIX).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    return mixing.plan_mix(docs, MIX).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     vocabulary = bpe.Vocabulary.load(spark, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
     encoded = bpe.encode_texts(_texts(spark, data_dir), vocabulary).drop("text")
     return bpe.decode_tokens(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

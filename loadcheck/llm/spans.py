@@ -68,7 +68,8 @@ def _cut(min_bytes: int, column: pa.Array, found: pa.Array, whole_characters: bo
     stays = np.ones(len(texts.data), bool)
     stays[ranges(starts + texts.offsets[owners], ends - starts)] = False
     remainders = Texts(texts.data[stays], offsets_of(texts.lengths - removed))
-    spans = pa.LargeListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    pairs = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    spans = pa.LargeListArray.from_arrays(offsets_of(counts), pairs)
     return [texts.lengths, removed, counts, spans, remainders.to_arrow()]
 
 

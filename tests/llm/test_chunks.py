@@ -78,7 +78,7 @@ def test_removed_runs_are_those_of_a_walk_through_the_documents(spark):
 
 def test_a_passage_of_fifty_words_stays_only_where_it_came_first(spark):
     pairs = [(2 * at + copy, prose(at, 51)) for at in range(60) for copy in (0, 1)]
-    rows = [(at, f"{prose(1000 + at, 40)} {passage} {prose(2000 + at, 40)} All rights reserved.") for at, passage in pairs]
+    rows = [(at, f"{prose(1000 + at, 40)} {shared} {prose(2000 + at, 40)} All rights reserved") for at, shared in pairs]
     cleaned = {row["doc_id"]: row["text"] for row in collect(remove_duplicate_chunks(documents(spark, rows)))}
     assert [at for at, text in rows if cleaned[at] != text] == list(range(1, 120, 2))
 

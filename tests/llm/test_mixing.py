@@ -7,18 +7,18 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loadcheck.llm.mixing import mix_sources, plan_mix
+from loadcheck.llm.mixing import Recipe, mix_sources, plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows, collect, physical_plan
 
-MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
+MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
 def test_the_excess_of_capped_sources_is_shared_again(spark):
     # Of 1,500 words, "Z" and then "a" and null reach their caps, and "é" takes the rest.
     sizes = {"Z": 50, "a": 150, "é": 500, None: 300}
     rows = [(at, "w " * size, "aa", source) for at, (source, size) in enumerate(sizes.items())]
-    plan = plan_mix(documents(spark, rows), **MIX).select("source", "source_size", "target", "taken")
+    plan = plan_mix(documents(spark, rows), MIX).select("source", "source_size", "target", "taken")
     assert_rows(plan, [("Z", 50, 100.0, 100), ("a", 150, 300.0, 300), ("é", 500, 500.0, 500), (None, 300, 600.0, 600)])
 
 
@@ -26,7 +26,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
     sources = ["hot", "hot", "hot", "a", "b", "c", None]
     rows = [(at, prose(at, 1 + at * 7 % 40), "aa", sources[at % 7]) for at in range(3000)]
     docs = documents(spark, rows + [row for row in ODD_ROWS if row[0] not in (909, 910)])
-    plan, by_source = plan_mix(docs, **MIX), defaultdict(list)
+    plan, by_source = plan_mix(docs, MIX), defaultdict(list)
     for row in collect(plan):
         assert row["size"] == len(words_of(row["text"]))
         assert row["taken"] == row["copies"] * row["size"] <= 2 * row["size"]
@@ -37,13 +37,13 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
         assert max(copies, default=0) - min(copies, default=0) <= 1
     targets, sizes = (sum(group[0][name] for group in by_source.values()) for name in ("target", "source_size"))
     assert targets == pytest.approx(1.5 * sizes)
-    assert_rows(plan_mix(docs.repartition(7), **MIX), plan)
+    assert_rows(plan_mix(docs.repartition(7), MIX), plan)
     assert "Python" not in physical_plan(plan) and "InArrow" not in physical_plan(plan)
 
 
 def test_the_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     docs = documents(spark, [(at, "one word") for at in range(8000)])
-    mixed = collect(mix_sources(docs, budget=1.25, max_epochs=2, priority=F.col("doc_id") % 2 * 3 + 1))
+    mixed = collect(mix_sources(docs, Recipe(budget=1.25, max_epochs=2, priority=F.col("doc_id") % 2 * 3 + 1)))
     twice = Counter(doc_id % 2 for doc_id, copies in Counter(row["doc_id"] for row in mixed).items() if copies == 2)
     assert (len(mixed), list(mixed[0])) == (10_000, docs.columns)
     assert twice[1] / 4000 == pytest.approx(0.4, abs=0.02)
@@ -52,9 +52,9 @@ def test_the_sample_has_a_fixed_size_and_follows_the_priorities(spark):
 
 def test_a_budget_beyond_the_caps_takes_every_allowed_copy(spark):
     docs = documents(spark, [(1, "a b", "aa", "x"), (2, "c", "aa", "y"), (3, None, "aa", "z")])
-    assert_rows(plan_mix(docs, budget=9, max_epochs=3).select("doc_id", "copies"), [(1, 3), (2, 3), (3, 0)])
+    assert_rows(plan_mix(docs, Recipe(budget=9, max_epochs=3)).select("doc_id", "copies"), [(1, 3), (2, 3), (3, 0)])
 
 
-def test_weights_must_be_positive(spark):
+def test_weights_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
-        plan_mix(documents(spark, []), weights=(1, 0))
+        Recipe(weights=(1, 0))

@@ -84,7 +84,8 @@ def test_pruning_keeps_to_its_miss_probability_and_drops_distant_pairs():
 
 def test_long_paths_and_hubs_become_stars(spark):
     nodes = random.Random(1).sample(range(300), 300)
-    links = [*zip(nodes[:120], nodes[1:120]), *((nodes[120], node) for node in nodes[120:250]), (nodes[260], nodes[261])]
+    path, hub = zip(nodes[:120], nodes[1:120]), [(nodes[120], node) for node in nodes[120:250]]
+    links = [*path, *hub, (nodes[260], nodes[261])]
     expected = components(300, links)
     found = find_roots(small_frame(spark, links * 2, "node long, root long"))
     assert_rows(found, [(node, root) for node, root in enumerate(expected) if node != root])

@@ -6,21 +6,31 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadcheck.llm import bpe, chunk_dedup, fingerprints, language, likelihood, mixing, near_duplicates, quality, suffix_dedup
+from loadcheck.llm import (
+    bpe,
+    chunk_dedup,
+    fingerprints,
+    language,
+    likelihood,
+    mixing,
+    near_duplicates,
+    quality,
+    suffix_dedup,
+)
 from loadcheck.llm.frames import stage
 from loadcheck.llm.lattice import Pieces
-from loadcheck.llm.queries import BYTE_BPE_FILE
+from loadcheck.llm.queries import BYTE_BPE_FILE, MIX
 from loadcheck.sources.dataset import table_path
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tokenizer_file
 from tests.support import assert_rows, collect
 
 # Names that the operators use for their own columns, and names that need quoting.
-CLASHING = [*"doc id_key text_hash node root rank size SCORE spans copy copies whole priority row _0 _1".split(), "a.b", "a`b"]
+CLASHING = "doc id_key text_hash node root rank size SCORE spans copy copies draw priority row _0 _1 a.b a`b".split()
 
 OPERATORS = {
     "language": lambda docs: language.identify_language(docs, language.fit_language_filters(docs)),
     "near_duplicates": near_duplicates.find_near_duplicates,
-    "mixing": mixing.plan_mix,
+    "mixing": lambda docs: mixing.plan_mix(docs, MIX),
     "suffix_dedup": suffix_dedup.find_repeated_passages,
     "chunk_dedup": chunk_dedup.find_duplicate_chunks,
     "fingerprints": fingerprints.with_fingerprints,
@@ -53,7 +63,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     clean = {at: prose(100 + at, 120, ["aa", "bb"][at % 2]) for at in range(30)}
     quoting = {30: f"{prose(30, 90)}.{passage}!", 31: f"{prose(31, 90)}?{passage};"}
     copies = {40: clean[0], 41: edited(clean[2], 1, 1)}
-    rows = [(at, text, ["aa", "bb"][at % 2 * (at < 30)], f"s{at % 3}") for at, text in (clean | quoting | copies).items()]
+    written = clean | quoting | copies
+    rows = [(at, text, ["aa", "bb"][at % 2 * (at < 30)], f"s{at % 3}") for at, text in written.items()]
     docs = with_clashing_columns(documents(spark, [*rows, rows[4], (50, "12 34"), (51, None), (52, "漢字" * 40, None)]))
     texts, columns = {}, docs.dtypes
     for name, apply in corpus_pipeline.STAGES[:-1]:

@@ -76,7 +76,9 @@ def test_repeated_intervals_are_the_windows_that_occur_twice(strings, length):
 @pytest.mark.parametrize(("length", "max_segments"), [(200, 2000), (200, 3), (21, 5)])
 def test_removed_bytes_are_those_of_counting_every_window(spark, length, max_segments):
     passage, base, line = prose(1, 70, "cc"), prose(2, 400), prose(3, 14)
-    texts = [f"{prose(10 + at, 30)}{passage[at % 5 :]}{prose(50 + at, at)}\n{line}\n{prose(90 + at, 30)}" for at in range(25)]
+    texts = [
+        f"{prose(10 + at, 30)}{passage[at % 5 :]}{prose(50 + at, at)}\n{line}\n{prose(90 + at, 30)}" for at in range(25)
+    ]
     texts += [base, *(edited(base, at, 4) for at in range(6)), prose(4, 50) * 2, "z" * 200, "y" * 201]
     shared = prose(5, 99)
     texts += [f"<{shared[:200]}>", f"[{shared[:200]}]", f"<{shared[200:399]}>", f"[{shared[200:399]}]"]
