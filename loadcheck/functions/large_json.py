@@ -124,7 +124,9 @@ def _with_few_levels(text: str) -> str:
         {tokens},
         struct(0 AS level, 0 AS place, cast(array() AS array<int>) AS cuts),
         (seen, token) -> struct(
-            {level} AS level, seen.place + 1 AS place, if({crosses}, array_append(seen.cuts, seen.place), seen.cuts) AS cuts
+            {level} AS level,
+            seen.place + 1 AS place,
+            if({crosses}, array_append(seen.cuts, seen.place), seen.cuts) AS cuts
         ),
         seen -> array_join(transform({tokens}, (token, place) -> CASE
             WHEN size(filter(seen.cuts, cut -> cut < place)) % 2 = 1 THEN ''

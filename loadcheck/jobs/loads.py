@@ -34,7 +34,8 @@ def full_load(
     keeps its partition columns unless ``partition_by`` names others.
     """
     written = Observation()
-    warehouse.overwrite_table(source.observe(written, F.count("*").alias("rows")), table, location, run_id, partition_by)
+    counted = source.observe(written, F.count("*").alias("rows"))
+    warehouse.overwrite_table(counted, table, location, run_id, partition_by)
     return CheckResult(table, written.get["rows"], warehouse.read_table(source.sparkSession, table).count())
 
 

@@ -77,7 +77,8 @@ class TopicStores:
             known = small_frame(self.spark, (row[:3] for row in marks), "topic string, partition_id int, mark long")
             records, is_stored = lookup_join(records, known, _PARTITION, "left"), offset < F.col("mark")
         totals = F.count("*").alias("record_count"), (F.max(offset) + 1).alias("end")
-        partitions = records.groupBy(*_PARTITION).agg(*totals, _summary(is_stored, F.unix_millis("msg_ts")), *counts).collect()
+        summary = _summary(is_stored, F.unix_millis("msg_ts"))
+        partitions = records.groupBy(*_PARTITION).agg(*totals, summary, *counts).collect()
 
         starting, ending, has_holes = defaultdict(dict), defaultdict(dict), False
         for row in partitions:

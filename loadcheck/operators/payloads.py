@@ -145,7 +145,8 @@ def _with_shape(parsed: DataFrame) -> DataFrame:
     elements = F.when(value.isNull(), large_json.outline("body")).otherwise(value.try_cast("array<struct<>>"))
     shape = (
         F.when(body.isNull(), "failed")
-        .when(json_values.is_object(value) | value.isNull() & body.rlike(_OPENS_OBJECT) & elements.isNotNull(), "object")
+        .when(json_values.is_object(value), "object")
+        .when(value.isNull() & body.rlike(_OPENS_OBJECT) & elements.isNotNull(), "object")
         .when(F.forall(elements, lambda element: element.isNotNull()), "array")
         .when(body.rlike(_BLANK), "blank")
         .otherwise("corrupt")

@@ -99,7 +99,8 @@ def mismatch_drilldown(source: DataFrame, target: DataFrame, key: str, levels: i
     widths, found, suspects = [fan_out**level for level in range(levels)], [], None
     for lowest in reversed(range(0, max(levels - 1, 1), _LEVELS_PER_SCAN)):
         scanned, widths = widths[lowest:], widths[:lowest]
-        sides = [rows.select(floor_div(column(key), scanned[0]).alias("range_no")).dropna() for rows in (source, target)]
+        range_no = floor_div(column(key), scanned[0]).alias("range_no")
+        sides = [rows.select(range_no).dropna() for rows in (source, target)]
         if suspects is not None:
             around = floor_div(F.col("range_no"), fan_out ** len(scanned))
             sides = [lookup_join(rows.withColumn("around", around), suspects, ["around"], "semi") for rows in sides]

@@ -69,7 +69,10 @@ def header(key: str) -> Column:
 
 
 def select_records(
-    records: DataFrame, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
+    records: DataFrame,
+    topics: Sequence[str] | None = None,
+    starting: Position = EARLIEST,
+    ending: Offsets | None = None,
 ) -> DataFrame:
     """Narrow a table of records as ``MessageLog.read`` does, with filters that a scan can use where possible."""
     offset, firsts = F.col("msg_offset"), _first_offsets(starting)
@@ -195,7 +198,9 @@ class KafkaLog:
         if not ends:
             return select_records(self._records(self.spark.read, _subscription(topics)), None, starting, ending)
         firsts = _first_offsets(starting)
-        starts = {name: {at: firsts.get(name, {}).get(at, _EARLIEST_OFFSET) for at in each} for name, each in ends.items()}
+        starts = {
+            name: {at: firsts.get(name, {}).get(at, _EARLIEST_OFFSET) for at in each} for name, each in ends.items()
+        }
         assigned = {name: list(each) for name, each in ends.items()}
         chosen = {"assign": assigned, "startingOffsets": starts, "endingOffsets": ends}
         return self._records(self.spark.read, {option: json.dumps(value) for option, value in chosen.items()})

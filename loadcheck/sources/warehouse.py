@@ -211,7 +211,8 @@ def _has_layout(spark: SparkSession, name: str, old: TableInfo, rows: DataFrame,
     types = dict(rows.dtypes)
     partitions_last = [(each, types[each]) for each in [*rows.drop(*partition_by).columns, *partition_by]]
     is_switchable = old.is_unbucketed_parquet and (old.is_external or not partition_by)
-    return is_switchable and old.partition_columns == partition_by and read_table(spark, identifier(name)).dtypes == partitions_last
+    has_columns = read_table(spark, identifier(name)).dtypes == partitions_last
+    return is_switchable and has_columns and old.partition_columns == partition_by
 
 
 def _write_version(rows: DataFrame, home: str, run_id: str, partition_by: Sequence[str]) -> str:
@@ -220,7 +221,9 @@ def _write_version(rows: DataFrame, home: str, run_id: str, partition_by: Sequen
     return folder
 
 
-def _switch_partitions(spark: SparkSession, name: str, names: Sequence[str], folder: str, replaced: set[Partition]) -> None:
+def _switch_partitions(
+    spark: SparkSession, name: str, names: Sequence[str], folder: str, replaced: set[Partition]
+) -> None:
     """Point each partition that was written to ``folder`` at it, and take the other ``replaced`` ones out."""
 
     def spec(partition: Partition) -> str:

@@ -62,7 +62,8 @@ class FolderConnector(DataSource, DataSourceReader, DataSourceArrowWriter):
         if "assign" not in self.options:
             assert self.options["startingOffsets"] == "earliest"
             return re.fullmatch(self.options["subscribePattern"], topic)
-        assigned, starts, ends = (json.loads(self.options[key]) for key in ("assign", "startingOffsets", "endingOffsets"))
+        names = ("assign", "startingOffsets", "endingOffsets")
+        assigned, starts, ends = (json.loads(self.options[name]) for name in names)
         assert assigned.keys() == starts.keys() == ends.keys()
         return topic in assigned and starts[topic]["0"] <= offset < ends[topic]["0"]
 
@@ -152,7 +153,8 @@ def test_offsets_continue_after_a_batch_that_never_landed_and_without_saved_ends
 
 
 def test_a_message_that_arrives_during_an_ingest_is_left_to_the_next(spark, workspace, log, monkeypatch):
-    payloads, table, write = small_frame(spark, [('[{"a":1},{"a":2}]',)], "body string"), workspace.table("t"), TopicStores._write
+    payloads = small_frame(spark, [('[{"a":1},{"a":2}]',)], "body string")
+    table, write = workspace.table("claims"), TopicStores._write
 
     def write_after_an_arrival(*args):
         log.publish(values(spark, "{}"), "other", "claims")

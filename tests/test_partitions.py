@@ -25,7 +25,8 @@ def contents(spark, table):
 
 
 def files_by_city(spark, table) -> dict:
-    return dict(spark.sql(f"SELECT city, sort_array(collect_set(_metadata.file_path)) FROM {table} GROUP BY city").collect())
+    files = "sort_array(collect_set(_metadata.file_path))"
+    return dict(spark.sql(f"SELECT city, {files} FROM {table} GROUP BY city").collect())
 
 
 def changed_cities(before: dict, after: dict) -> set:

@@ -136,5 +136,6 @@ def test_a_filter_too_large_to_broadcast_shuffles_the_source_once(spark, skewed,
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         missing = sketches.missing_keys(skewed, skewed.where("key != 5"), "key")
         # The source and the filter meet, and then only the missing keys are counted.
-        assert re.findall(r"Arguments: hashpartitioning\((coalesce|key)", physical_plan(missing)) == ["coalesce"] * 2 + ["key"]
+        shuffles = re.findall(r"Arguments: hashpartitioning\((coalesce|key)", physical_plan(missing))
+        assert shuffles == ["coalesce", "coalesce", "key"]
         assert_rows(missing, skewed.where("key = 5").groupBy("key").count())
