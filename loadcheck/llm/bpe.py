@@ -16,7 +16,6 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -50,6 +49,7 @@ class Vocabulary:
     merged_ids: list[int]
     special_ids: dict[str, int]
     lookahead: int
+    piece_pattern: str
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
@@ -75,6 +75,7 @@ class Vocabulary:
             [merged for _, _, merged in merges],
             special_ids,
             sufficient_lookahead(merges, token_bytes),
+            _piece_pattern(),
         )
 
     def merge(self, data: bytes) -> list[int]:
@@ -117,7 +118,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._piece = _piece_pattern()
+        self._piece = regex.compile(vocabulary.piece_pattern, regex.V1)
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self._special_length = max(map(len, longest_first), default=0)
@@ -257,9 +258,8 @@ class _PieceCache(dict):
         return ids
 
 
-@cache
-def _piece_pattern() -> regex.Pattern:
-    """Compile the pattern without the letters and digits that are too new for the installed tokenizers library."""
+def _piece_pattern() -> str:
+    """Spell the pattern without the letters and digits that are too new for the installed tokenizers library."""
     known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode))))
     recent = [symbol for symbol in known if unicodedata.category(symbol) == "Cn"]
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -267,7 +267,7 @@ def _piece_pattern() -> regex.Pattern:
     runs = run_offsets(points - np.arange(len(points)))
     too_new = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(points[runs[:-1]], points[runs[1:] - 1]))
     letter, number = rf"[a-zA-Z[\p{{L}}--[{too_new}]]]", rf"[\p{{N}}--[{too_new}]]"
-    return regex.compile(_PIECE.format(letter=letter, number=number), regex.V1)
+    return _PIECE.format(letter=letter, number=number)
 
 
 def _pack(ids: list[int]) -> bytes:
