@@ -76,44 +76,61 @@ class Pieces:
 
 
 class Lattice:
-    """The segmentations of some words, each with a blank before it, weighted by natural log probabilities."""
+    """The segmentations of some words, each with a blank before it, weighted by natural log probabilities.
+
+    Every segmentation passes through a position that no piece spans. The *sections* between such positions
+    are independent, so even a very long word is mostly summed in parallel rather than byte by byte.
+    """
 
     def __init__(self, words: Texts, pieces: Pieces, log_probabilities: np.ndarray):
         # A word's positions are its blank, its bytes, and one for its end, where no piece starts.
         offsets = offsets_of(words.lengths + 2)
-        self._starts, self._ends, self._owners = offsets[:-1], offsets[1:] - 1, run_numbers(offsets)
+        self._words, positions = run_numbers(offsets), np.arange(offsets[-1])
         data = np.insert(words.data, np.repeat(words.offsets, 2)[1:-1], 0x20)
-        self._pieces = pieces.matches(data, self._ends[self._owners] - np.arange(len(data)))
-        self._pieces[:, self._ends] = -1
+        self._pieces = pieces.matches(data, offsets[1:][self._words] - 1 - positions)
+        self._pieces[:, offsets[1:] - 1] = -1
         self._weights = np.append(log_probabilities, -np.inf)
+
+        longest = np.zeros(len(data), np.int64)
+        for length, found in enumerate(self._pieces, start=1):
+            longest[found >= 0] = length
+        self._is_joint = np.append(True, np.maximum.accumulate(positions + longest)[:-1] <= positions[1:])
+        joints = np.flatnonzero(self._is_joint)
+        filled = longest[joints[:-1]] > 0
+        self._starts, self._ends = joints[:-1][filled], joints[1:][filled]
         self._forward = self._sum_paths(forwards=True)
 
     @property
     def log_likelihoods(self) -> np.ndarray:
         """Each word's marginal log probability."""
-        return self._forward[self._ends]
+        return np.bincount(self._words[self._starts], self._forward[self._ends])
 
     def expected_counts(self, frequencies: np.ndarray) -> np.ndarray:
         """Give how often each piece is expected to be used if the words occur this often."""
-        backward, totals = self._sum_paths(forwards=False), self.log_likelihoods
+        backward = self._sum_paths(forwards=False)
+        section_totals = backward[self._is_joint][np.cumsum(self._is_joint) - 1]
+        before = np.where(self._is_joint, 0, self._forward) - section_totals
+        after = np.where(self._is_joint, 0, backward)
         lengths, starts = np.nonzero(self._pieces >= 0)
-        pieces, words = self._pieces[lengths, starts], self._owners[starts]
-        paths = self._forward[starts] + self._weights[pieces] + backward[starts + lengths + 1]
-        return np.bincount(pieces, np.exp(paths - totals[words]) * frequencies[words], len(self._weights) - 1)
+        pieces = self._pieces[lengths, starts]
+        shares = np.exp(before[starts] + self._weights[pieces] + after[starts + lengths + 1])
+        return np.bincount(pieces, shares * frequencies[self._words[starts]], len(self._weights) - 1)
 
     def _sum_paths(self, forwards: bool) -> np.ndarray:
-        """Give the log of the summed probability of all paths from each word's start, or end, to every position."""
-        sums = np.zeros(len(self._owners))
+        """Give the log of the summed probability of the paths from a section's start, or end, to each position."""
+        sums = np.zeros(len(self._words))
         for step, positions in self._wavefront(forwards):
             lengths = np.arange(1, min(step, len(self._pieces)) + 1)[:, None]
             origins = positions - lengths if forwards else positions + lengths
-            paths = sums[origins] + self._weights[self._pieces[lengths - 1, origins if forwards else positions]]
+            paths = self._weights[self._pieces[lengths - 1, origins if forwards else positions]]
+            # A piece as long as the step begins the section, where the sum is that of another section.
+            paths[: step - 1] += sums[origins[: step - 1]]
             best = paths.max(axis=0)
             sums[positions] = best + np.log(np.exp(paths - best).sum(axis=0))
         return sums
 
     def _wavefront(self, forwards: bool) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield the positions that lie 1, 2, ... bytes from the start, or end, of the words that are long enough."""
+        """Yield the positions that lie 1, 2, ... bytes from the start, or end, of the sections that are so long."""
         order = np.argsort(self._ends - self._starts)
         lengths, origins = (self._ends - self._starts)[order], (self._starts if forwards else self._ends)[order]
         for step in range(1, lengths[-1] + 1):

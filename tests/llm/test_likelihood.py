@@ -34,7 +34,7 @@ def segmentations(text: bytes) -> list[list[int]]:
 
 
 def test_the_recursions_sum_over_every_segmentation():
-    words, frequencies = [b"abab", b"b", b"bababab", "aéb".encode(), b"ab"], np.array([3, 1, 2, 5, 7])
+    words, frequencies = [b"abab", b"b", b"bababab", "abaébab".encode(), b"ab"], np.array([3, 1, 2, 5, 7])
     lattice, counts = Lattice(Texts.of(pa.array(words)), SMALL, np.log(SMALL.prior)), np.zeros(len(SMALL.prior))
     for word, frequency, found in zip(words, frequencies, lattice.log_likelihoods):
         paths = [(path, SMALL.prior[path].prod()) for path in segmentations(b" " + word)]
@@ -48,6 +48,8 @@ def test_the_recursions_sum_over_every_segmentation():
 def test_a_very_long_word_does_not_underflow():
     (found,) = Lattice(Texts.of(pa.array([b"c" * 5000])), SMALL, np.log(SMALL.prior)).log_likelihoods
     assert found == pytest.approx(np.log(SMALL.prior[ord(" ")]) + 5000 * np.log(SMALL.prior[ord("c")]))
+    (unbroken,) = Lattice(Texts.of(pa.array([b"ab" * 2500])), SMALL, np.log(SMALL.prior)).log_likelihoods
+    assert 2500 * np.log(SMALL.prior[SMALL.spellings.index(b"ab")]) < unbroken < -1000
 
 
 @pytest.mark.parametrize("training", ["doc_id % 2 = 0", "false"])
