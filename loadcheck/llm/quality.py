@@ -23,7 +23,7 @@ from loadcheck.runtime import spread
 
 _STEPS = 600
 _BATCH_ROWS = 64
-_WEIGHT_RATE, _FACTOR_RATE = 0.1, 0.02
+_LEARNING_RATE = 0.1
 _DECAY = 1e-3
 _INITIAL_FACTOR = 0.01
 # Starts Adagrad's sums, so that a feature seen once does not take a full step.
@@ -59,8 +59,8 @@ class FactorisationMachine:
             # A factor's slope is the sum of the other features' factors.
             slopes = sums[rows] - self.factors[batch.slots] * batch.values[:, None]
             factor_pulls = np.column_stack([np.bincount(places, pulls * slope) for slope in slopes.T])
-            _adagrad(self.weights, weight_squares, slots, np.bincount(places, pulls), _WEIGHT_RATE)
-            _adagrad(self.factors, factor_squares, slots, factor_pulls, _FACTOR_RATE)
+            _adagrad(self.weights, weight_squares, slots, np.bincount(places, pulls))
+            _adagrad(self.factors, factor_squares, slots, factor_pulls)
 
 
 def fit_quality_model(
@@ -114,10 +114,10 @@ def _feature_lists(*columns: pa.Array) -> list[pa.Array]:
     return [pa.LargeListArray.from_arrays(features.offsets, values) for values in (features.slots, features.values)]
 
 
-def _adagrad(parameters: np.ndarray, squares: np.ndarray, slots: np.ndarray, pulls: np.ndarray, rate: float) -> None:
+def _adagrad(parameters: np.ndarray, squares: np.ndarray, slots: np.ndarray, pulls: np.ndarray) -> None:
     gradient = pulls + _DECAY * parameters[slots]
     squares[slots] += np.square(gradient)
-    parameters[slots] -= rate * gradient / np.sqrt(squares[slots])
+    parameters[slots] -= _LEARNING_RATE * gradient / np.sqrt(squares[slots])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
