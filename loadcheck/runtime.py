@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ Result = TypeVar("Result")
 # Of compressed input.
 _BYTES_PER_TASK = 32 << 20
 
+# The folders that ``materialize`` has made for the innermost ``materialize_step`` of this thread.
+_step_folders: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -42,9 +46,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = f"{shared_folder(rows.sparkSession)}/loadcheck-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
+    if (made := _step_folders.get()) is not None:
+        made.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_step(
+    build: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Build and write one step of a long job, then delete what ``materialize`` wrote while it was built.
+
+    So a chain of steps needs scratch space for only one of them. ``build`` must keep no DataFrame but the
+    one that it returns. Nothing is deleted if the step fails.
+    """
+    made: list[str] = []
+    token = _step_folders.set(made)
+    try:
+        rows = build()
+    finally:
+        _step_folders.reset(token)
+    result, spark = write(rows), rows.sparkSession
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    return result
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Give a small input one partition per core ahead of CPU-heavy work.
 

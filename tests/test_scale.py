@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from loadcheck.operators import joins, ordering, reconcile, sketches, tables
 from loadcheck.plans import claims, loads, reconciliation, topics, wide_tables
-from loadcheck.runtime import session_settings, small_frame
-from tests.support import assert_rows, physical_plan
+from loadcheck.runtime import materialize, materialize_step, session_settings, shared_folder, small_frame
+from tests.support import assert_rows, failing, physical_plan
 
 
 @pytest.fixture
@@ -139,3 +140,22 @@ def test_a_filter_too_large_to_broadcast_shuffles_the_source_once(spark, skewed,
         shuffles = re.findall(r"Arguments: hashpartitioning\((coalesce|key)", physical_plan(missing))
         assert shuffles == ["coalesce", "coalesce", "key"]
         assert_rows(missing, skewed.where("key = 5").groupBy("key").count())
+
+
+def test_a_step_deletes_its_own_intermediate_results_and_only_if_it_succeeds(spark):
+    earlier = materialize(spark.range(10))
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.iterdir())
+
+    def doubled():
+        inner = materialize_step(lambda: materialize(earlier))
+        return materialize(inner.union(earlier))
+
+    result = materialize_step(doubled)
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert (result.count(), earlier.count()) == (20, 10)
+
+    kept = []
+    with pytest.raises(Exception, match="stopped"):
+        materialize_step(lambda: kept.append(materialize(earlier)) or failing(kept[0], F.col("id") == 3))
+    assert kept[0].count() == 10
