@@ -6,6 +6,7 @@ processed by itself, and only one total per slice is carried over to the slices
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
-from loadcheck.runtime import materialize, small_frame
+from loadcheck.runtime import materialize
 
 SLICE = "_slice"
 
@@ -75,13 +76,12 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], partition_b
     # With a single group, the positions within the sorted slices save the window and its shuffle.
     ordered = _ranges(rows, order_by).sortWithinPartitions(*map(column, order_by))
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    placed = placed.withColumn(SLICE, F.shiftright(name, _POSITION_BITS))
-    sizes = dict(sorted(placed.groupBy(SLICE).count().collect()))
-    first_ordinals = zip(sizes, accumulate(sizes.values(), initial=1))
-    # One row per shuffle partition, whatever the size of the data.
-    starts = small_frame(rows.sparkSession, first_ordinals, f"{SLICE} long, _start long")
-    ordinal = F.col("_start") + position_in_split(F.col(name))
-    return placed.join(F.broadcast(starts), SLICE).withColumn(name, ordinal).drop(SLICE, "_start")
+    slice_number = F.shiftright(name, _POSITION_BITS).cast("int")
+    # One entry per shuffle partition, whatever the size of the data.
+    sizes = dict(placed.groupBy(slice_number).count().collect())
+    firsts = list(accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1))
+    first_ordinal = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>")[slice_number]
+    return placed.withColumn(name, first_ordinal + position_in_split(F.col(name)))
 
 
 def position_in_split(increasing_id: Column) -> Column:
