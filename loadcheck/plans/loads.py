@@ -52,12 +52,14 @@ def load_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the warehouse copy through the catalog, by its qualified name."""
-    return read_table(spark, _warehouse_table(Workspace(spark), data_dir))
+    with Workspace(spark) as workspace:
+        return read_table(spark, _warehouse_table(workspace, data_dir))
 
 
 def warehouse_count_above_mark(spark: SparkSession, data_dir: str, mark: int = MARK) -> DataFrame:
     """Count the warehouse table's rows above the mark."""
-    return checks.table_count(spark, _warehouse_table(Workspace(spark), data_dir), F.col(KEY) > mark)
+    with Workspace(spark) as workspace:
+        return checks.table_count(spark, _warehouse_table(workspace, data_dir), F.col(KEY) > mark)
 
 
 def source_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

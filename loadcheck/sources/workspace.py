@@ -11,7 +11,10 @@ from loadcheck.sources.warehouse import folder_literal, identifier, register_tab
 
 
 class Workspace:
-    """A new, empty database whose files lie in the cluster's shared folder."""
+    """A new, empty database whose files lie in the cluster's shared folder.
+
+    At the end of a ``with`` block it is dropped, with the folder that it made. Mounted files stay.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -19,6 +22,12 @@ class Workspace:
         self.folder = f"{shared_folder(spark)}/{self.database}"
         spark.sql(f"CREATE DATABASE {identifier(self.database)} LOCATION {folder_literal(spark, self.folder)}")
 
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.spark.sql(f"DROP DATABASE {identifier(self.database)} CASCADE")
+
     def table(self, name: str) -> str:
         """Give the qualified name of a table in this workspace."""
         return f"{self.database}.{name}"

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from loadcheck.jobs import checks, extracts, loads, models
 from loadcheck.operators.rules import Rule
+from loadcheck.plans.loads import check_full_load, warehouse_table_read
 from loadcheck.runtime import small_frame
 from loadcheck.sources import dataset, warehouse
 from loadcheck.sources.batched import BatchedTable
+from loadcheck.sources.workspace import Workspace
 from tests.support import Stop, assert_rows, at, bag, failing, stop
 
 SOURCE_IDS = [*range(1, 21), None]
@@ -164,3 +166,20 @@ def test_saved_rules_apply_to_later_loads(spark, workspace):
     counts = [("age_range", 2, 1), ("city_known", 3, 2), ("city_length", 3, 1)]
     counts += [("note_known", 1, 1), ("note_length", 1, 1)]
     assert_rows(models.check_rules(later, model).drop("status"), counts)
+
+
+def test_a_workspace_takes_its_own_files_with_it_and_leaves_mounted_ones(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    with Workspace(spark) as workspace:
+        workspace.mount("given", str(tmp_path / "given"))
+        warehouse.overwrite_table(spark.range(3), workspace.table("own"))
+        assert Path(workspace.folder).exists()
+    assert not spark.catalog.databaseExists(workspace.database) and not Path(workspace.folder).exists()
+    assert spark.read.parquet(str(tmp_path / "given")).count() == 5
+
+
+def test_queries_that_only_read_leave_no_database(spark, awkward_tables):
+    before = spark.sql("SHOW DATABASES").collect()
+    assert check_full_load(spark, awkward_tables.folder).count() == 1
+    assert warehouse_table_read(spark, awkward_tables.folder).count() == len(awkward_tables.rows("people_copy"))
+    assert spark.sql("SHOW DATABASES").collect() == before
