@@ -43,7 +43,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     where rows meet, never whether they do, and any other key has at most about 1% of the rows.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
+    schema = rows.schema.toNullable()
+    fingerprint = F.xxhash64(*(column(key).cast(schema[key].dataType) for key in keys))
     sampled = rows.select(fingerprint.alias("key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
     frequent = sampled.where(F.col("count") > 1).orderBy(F.desc("count"), "key").take(_SALTED_KEYS)
     is_hot = fingerprint.isin([row.key for row in frequent])
