@@ -22,6 +22,7 @@ from loadcheck.llm.arrays import Texts, offsets_of, ranges, run_offsets
 from loadcheck.llm.components import find_roots, join_labels, with_component_ids
 from loadcheck.llm.frames import draw_rows, map_batches, map_groups, stage
 from loadcheck.llm.quantiser import SUBSPACE_WIDTH, Quantiser
+from loadcheck.operators.joins import salted_join
 from loadcheck.runtime import spread
 
 _TILE = ["group", "list", "query_block", "member_block"]
@@ -67,7 +68,7 @@ def find_similar_vectors(
     classes = stage(with_component_ids(nodes, find_roots(found)).join(partners, "node", "left"))
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(classes, ["label", "embedding"], "left").select(
+    return salted_join(rows, classes, ["label", "embedding"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),

@@ -25,6 +25,7 @@ from loadcheck.llm.arrays import Texts, cuts, offsets_of, ranges, run_numbers, r
 from loadcheck.llm.components import find_roots, with_component_ids
 from loadcheck.llm.frames import ROW_KEY, blocks, keyed_texts, map_blocks, map_groups, packed, stage, uniform
 from loadcheck.llm.minhash import BAND_BYTES, MinHash, prune
+from loadcheck.operators.joins import salted_join
 from loadcheck.runtime import spread
 
 # A cell compares each row on its left with each row on its right that has a greater rank.
@@ -75,7 +76,7 @@ def _components(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame
     roots = _link_sets(keyed_texts(docs), sets, minhash, block_rows)
     classes = with_component_ids(sets.select("node", "digest", "first_id"), roots)
     component_id = F.coalesce("component_id", "doc_id")
-    return sketches.join(classes, "digest", "left").select(
+    return salted_join(sketches, classes, ["digest"], "left").select(
         *ROW_KEY,
         "root",
         "doc_id",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadcheck.functions.names import column
 from loadcheck.llm.arrays import Texts, offsets_of, ranges, run_sums
 from loadcheck.llm.frames import ROW_KEY, append_columns, packed, spare_name, unpack
+from loadcheck.operators.joins import salted_join
 
 _REPORT = "n_bytes long, n_removed long, n_spans long, spans array<struct<start: int, end: int>>, remainder binary"
 
@@ -45,7 +46,8 @@ def apply_cuts(docs: DataFrame, found: DataFrame, min_bytes: int = 1) -> DataFra
 
 def _with_ranges(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
     by_document = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    return unpack(packed(docs).join(by_document, ROW_KEY, "left"), **{name: F.col("ranges")})
+    # Repeated rows compress so well that adaptive execution, which goes by bytes, would miss their skew.
+    return unpack(salted_join(packed(docs), by_document, ROW_KEY, "left"), **{name: F.col("ranges")})
 
 
 def _cut(min_bytes: int, column: pa.Array, found: pa.Array, whole_characters: bool = False) -> list:

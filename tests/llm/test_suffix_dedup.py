@@ -11,10 +11,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadcheck.llm import bwt
 from loadcheck.llm.arrays import Texts
+from loadcheck.llm.frames import stage
 from loadcheck.llm.suffix_dedup import find_repeated_passages, remove_repeated_passages
+from loadcheck.runtime import session_settings
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import assert_rows
 
@@ -95,3 +98,20 @@ def test_cuts_leave_whole_characters_and_emptied_documents_go(spark):
     cleaned = remove_repeated_passages(docs)
     assert cleaned.columns == docs.columns
     assert_rows(cleaned.select("doc_id", "text"), [(1, "az"), (2, "by"), (4, None), (5, " ")])
+
+
+def test_a_row_that_makes_up_half_of_the_table_is_cut_by_many_tasks(spark):
+    number = F.col("id")
+    text = F.when(number % 2 == 0, prose(1, 60)).otherwise(F.sha2(number.cast("string"), 512))
+    doc_id = F.when(number % 2 == 1, number)
+    docs = stage(spark.range(0, 2400, 1, 12).select(doc_id.alias("doc_id"), text.alias("text")))
+    many_small_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, many_small_tasks):
+        report = find_repeated_passages(docs).withColumn("task", F.spark_partition_id())
+        cut = [row.task for row in report.select("task", "n_removed").collect() if row.n_removed]
+    assert len(cut) == 1200
+    assert max(Counter(cut).values()) < 400
