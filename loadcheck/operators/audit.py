@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions.text import decode_utf8, is_empty
-from loadcheck.operators.ordering import slice_by_range, with_preceding
+from loadcheck.operators.ordering import number_rows
 from loadcheck.operators.tally import union_all
 from loadcheck.operators.versions import newest
 from loadcheck.operators.wide_rows import drop_empty_rows, explode_cells, with_row_ordinal
@@ -38,27 +38,19 @@ def audit_scan(rows: DataFrame) -> DataFrame:
 def audit_puts(puts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Audit a table from its puts, as a scan would see it; ``per`` audits each of several tables.
 
-    A row's cells are never gathered. Each key enters the order once, with its empty cells right
-    behind it, and a running count of the keys gives every entry the ordinal of its row.
+    A row's cells are never gathered. Only the distinct keys are put in order, and the cells that are
+    empty now are joined to them. Both sides are written, so adaptive execution can split a hot key.
     """
+    key = [*per, "row_key"]
+    keys = materialize(puts.select(*key).distinct())
+    numbered = number_rows(keys, "row_ordinal", ["row_key"], per)
+    if per:
+        numbered = materialize(numbered)
     states = puts.select(*per, *CELL, *CELL_VERSION, is_empty("cell_value").alias("empty"))
-    # A null cell stands for the row itself and sorts first.
-    cell = F.when(F.col("empty"), F.struct("col_family", "qualifier"))
-    entries = (
-        newest(states, [*per, *CELL], CELL_VERSION)
-        .select(*per, "row_key", F.explode(F.array_distinct(F.array(F.lit(None), cell))).alias("cell"))
-        .distinct()
-    )
-    order, is_row = ["row_key", "cell"], F.col("cell").isNull()
-    sliced = slice_by_range(entries, [*per, *order])
-    counted = with_preceding(sliced, per, order, {"earlier": (F.sum, is_row.cast("bigint"))})
-    numbered = counted.withColumn("row_ordinal", F.coalesce("earlier", F.lit(0)) + is_row.cast("bigint"))
-
+    empty_cells = materialize(newest(states, [*per, *CELL], CELL_VERSION).where("empty").select(*per, *CELL))
     # Distinct keys can read alike only where invalid bytes were replaced.
-    suspect = is_row & decode_utf8("row_key").contains(_REPLACEMENT_CHARACTER)
-    notable = materialize(numbered.where(suspect | ~is_row))
-    empty_cells = notable.where(~is_row).select("*", "cell.*")
-    return _findings(sliced.where(is_row), _later_copies(notable.where(is_row), per), empty_cells, per)
+    suspects = numbered.where(decode_utf8("row_key").contains(_REPLACEMENT_CHARACTER))
+    return _findings(keys, _later_copies(suspects, per), empty_cells.join(numbered, key), per)
 
 
 def summarize(findings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
