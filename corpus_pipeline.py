@@ -6,12 +6,15 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck.llm import bpe, language, mixing, near_duplicates, suffix_dedup
 from loadcheck.llm.frames import stage
 from loadcheck.llm.queries import BYTE_BPE_FILE, MIX, tokenizer_path
+from loadcheck.runtime import materialize_step
 from loadcheck.sources import dataset
 
 
@@ -51,8 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder and reading it back."""
+    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder and reading it back.
+
+    Once a stage's result is written, the intermediate tables that led to it are deleted.
+    """
     docs = dataset.read(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = materialize_step(partial(apply, spark, docs, sf_dir), stage)
     return docs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from loadcheck.llm import (
 from loadcheck.llm.frames import stage
 from loadcheck.llm.lattice import Pieces
 from loadcheck.llm.queries import BYTE_BPE_FILE, MIX
+from loadcheck.runtime import shared_folder
 from loadcheck.sources.dataset import table_path
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tokenizer_file
 from tests.support import assert_rows, collect
@@ -85,7 +88,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_the_pipeline_runs_from_a_folder(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(table_path(tmp_path, "documents"))
+    before = set(Path(shared_folder(spark)).glob("*"))
     encoded = collect(corpus_pipeline.run(spark, str(tmp_path)))
+    assert len(set(Path(shared_folder(spark)).glob("*")) - before) == len(corpus_pipeline.STAGES)
     assert all(row["round_trip"] and row["n_tokens"] for row in encoded)
     assert bool(encoded) == bool(rows)
     for _, apply in corpus_pipeline.STAGES:
