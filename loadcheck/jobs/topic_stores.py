@@ -16,7 +16,7 @@ from loadcheck.operators.audit import audit_puts, summarize
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.messages import records_to_cells, stored_positions, unstored_positions
 from loadcheck.operators.tally import union_all
-from loadcheck.runtime import materialize, small_frame
+from loadcheck.runtime import Result, materialize, side_by_side, small_frame
 from loadcheck.sources import warehouse
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
 from loadcheck.sources.message_log import select_records
@@ -48,16 +48,17 @@ class TopicStores:
 
     def puts(self, topics: Collection[str]) -> DataFrame:
         """Read the puts of these topics' tables, each with its ``topic``; a stored record has exactly one."""
-        tables = [self.table(topic).read().withColumn("topic", F.lit(topic)) for topic in topics]
+        tables = self._for_each(topics, lambda topic, table: table.read().withColumn("topic", F.lit(topic)))
         return union_all(tables or [small_frame(self.spark, [], f"{schemas.PUTS}, topic string")])
 
     def hold_any(self, topics: Collection[str]) -> bool:
         """Tell whether anything has been stored for one of these topics."""
-        return any(self.table(topic).batch_ids() for topic in topics)
+        return any(self._for_each(topics, lambda _, table: bool(table.batch_ids())))
 
     def store_batch(self, records: DataFrame, topics: Collection[str], batch_id: str) -> None:
         """Store records of these topics as one batch, in each table that the batch has not reached yet."""
-        self._write(records, [topic for topic in topics if not self.table(topic).has_batch(batch_id)], batch_id)
+        landed = self._for_each(topics, lambda _, table: table.has_batch(batch_id))
+        self._write(records, [topic for topic, has_landed in zip(topics, landed) if not has_landed], batch_id)
 
     def catch_up(self, read: Callable[..., DataFrame], topics: Sequence[str], *counts: Column) -> list[Row]:
         """Store what a log holds beyond its tables. ``read`` is that of a ``MessageLog``.
@@ -123,8 +124,12 @@ class TopicStores:
         cells = records_to_cells(records.where(F.col("topic").isin(topics)))
         part = F.array_position(F.lit(topics), F.col("topic"))
         cells.withColumn("part", part).drop("topic").write.partitionBy("part").parquet(staging)
-        for number, topic in enumerate(topics, start=1):
-            self.table(topic).attach(batch_id, f"{staging}/part={number}")
+        parts = {topic: f"{staging}/part={number}" for number, topic in enumerate(topics, start=1)}
+        self._for_each(topics, lambda topic, table: table.attach(batch_id, parts[topic]))
+
+    def _for_each(self, topics: Collection[str], action: Callable[[str, CellTable], Result]) -> list[Result]:
+        """Ask the catalog about several topics' tables at a time, so that its delays do not add up."""
+        return side_by_side(self.spark, lambda topic: action(topic, self.table(topic)), topics)
 
 
 def topic_counts(records: DataFrame) -> dict[str, int]:

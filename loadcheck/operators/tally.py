@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,15 @@ SIDE = "_side"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append frames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda head, tail: head.unionByName(tail, allowMissingColumns=True), frames)
+    """Append frames by column name; a column that one of them lacks is null there.
+
+    Halves are appended to each other, since adding one frame at a time analyses all earlier ones again.
+    """
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
 def stack(sides: Mapping[str, DataFrame]) -> DataFrame:
