@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcheck.runtime import shared_folder
-from loadcheck.sources import warehouse
+from loadcheck.sources import storage, warehouse
 from loadcheck.sources.jdbc import Database
 from loadcheck.sources.message_log import KafkaLog, MessageLog, TableLog
 
@@ -131,7 +131,7 @@ def open_kafka(spark: SparkSession, args: argparse.Namespace) -> KafkaLog:
 def deliver(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Save a whole result, print its first rows and where it is, and return it as saved."""
     spark = rows.sparkSession
-    destination = args.output or warehouse.new_folder(shared_folder(spark), args.name)
+    destination = args.output or storage.new_folder(shared_folder(spark), args.name)
     if "/" in destination:
         rows.write.parquet(destination)
     else:

@@ -20,7 +20,7 @@ from loadcheck.operators.tables import align
 from loadcheck.operators.tally import union_all
 from loadcheck.operators.versions import newest
 from loadcheck.runtime import materialize, small_frame
-from loadcheck.sources import warehouse
+from loadcheck.sources import storage, warehouse
 from loadcheck.sources.batched import BatchedTable, VersionedTable
 
 EXTRACT_NO = "extract_no"
@@ -52,7 +52,7 @@ def load_extracts(extracts: DataFrame, table: BatchedTable, journal: str, key: s
     if highest_keys:
         table_count, first_mark = table.read().agg(F.count("*"), F.max(column(key))).collect()[0]
         marks = dict(zip(highest_keys, accumulate(highest_keys.values(), _higher, initial=first_mark)))
-        staging = warehouse.new_folder(table.location, "extracts")
+        staging = storage.new_folder(table.location, "extracts")
         counts = _stage(pending, marks, table, key, staging)
 
         planned = []

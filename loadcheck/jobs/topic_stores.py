@@ -17,7 +17,7 @@ from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.messages import records_to_cells, stored_positions, unstored_positions
 from loadcheck.operators.tally import union_all
 from loadcheck.runtime import Result, materialize, side_by_side, small_frame
-from loadcheck.sources import warehouse
+from loadcheck.sources import storage
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
 from loadcheck.sources.message_log import select_records
 
@@ -120,7 +120,7 @@ class TopicStores:
         if not topics:
             return
         beside_tables = self.table(topics[0]).location.rpartition("/")[0]
-        staging = warehouse.new_folder(f"{beside_tables}/topic-batches", batch_id)
+        staging = storage.new_folder(f"{beside_tables}/topic-batches", batch_id)
         cells = records_to_cells(records.where(F.col("topic").isin(topics)))
         part = F.array_position(F.lit(topics), F.col("topic"))
         cells.withColumn("part", part).drop("topic").write.partitionBy("part").parquet(staging)

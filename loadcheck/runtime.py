@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadcheck.sources import storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -39,13 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
     return (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()).rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, Parquet lets each later step read only its columns and tells Spark their size.
+    A filter on the ``partition_by`` columns, which come last in the result, reads only its own files.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/loadcheck-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    folder = storage.new_folder(shared_folder(rows.sparkSession), "loadcheck")
+    rows.write.partitionBy(*partition_by).parquet(folder)
     if (made := _step_folders.get()) is not None:
         made.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -65,10 +67,9 @@ def materialize_step(
         rows = build()
     finally:
         _step_folders.reset(token)
-    result, spark = write(rows), rows.sparkSession
+    result = write(rows)
     for folder in made:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        storage.release(rows.sparkSession, folder)
     return result
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadcheck.functions.names import check_batch_id, column, unique_id
 from loadcheck.operators.tables import align
 from loadcheck.operators.versions import newest
-from loadcheck.sources import warehouse
+from loadcheck.sources import storage, warehouse
 from loadcheck.sources.warehouse import folder_literal, identifier, literal
 
 BATCH_ID = "batch_id"
@@ -87,7 +87,7 @@ class BatchedTable:
 
     def stage(self, rows: DataFrame, batch_id: str) -> str:
         """Write ``rows`` to a new folder, which is not part of the table until it is attached."""
-        folder = warehouse.new_folder(self.location, batch_id)
+        folder = storage.new_folder(self.location, batch_id)
         self.conform(rows).write.parquet(folder)
         return folder
 

@@ -19,7 +19,7 @@ from loadcheck.functions.names import check_batch_id, check_topic, is_valid_topi
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.ordering import position_in_split
 from loadcheck.runtime import session_settings
-from loadcheck.sources import warehouse
+from loadcheck.sources import storage, warehouse
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
 
 EARLIEST = "earliest"
@@ -148,7 +148,7 @@ class TableLog:
     def _save_ends(self, records: DataFrame, before: str | None) -> str:
         ends = records.select("topic", "partition_id", (F.col("msg_offset") + 1).alias("next_offset"))
         ends = ends.union(self._read_ends(before)) if before else ends
-        folder = warehouse.new_folder(self.table.location, "ends")
+        folder = storage.new_folder(self.table.location, "ends")
         ends.groupBy("topic", "partition_id").agg(F.max("next_offset").alias("next_offset")).write.parquet(folder)
         return folder
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadcheck.functions.names import check_table, column, quoted, unique_id
+from loadcheck.functions.names import check_table, column, quoted
+from loadcheck.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -167,13 +168,6 @@ def default_location(spark: SparkSession, name: str) -> str:
     return f"{unquote(home).rstrip('/')}/{table.lower()}.data"
 
 
-def new_folder(parent: str, label: str) -> str:
-    """Name a subfolder that no earlier attempt can have written to."""
-    if re.search(r"[*?{}\[\]\\]", parent):
-        raise ValueError(f"Spark would read {parent!r} as a pattern, not as a folder")
-    return f"{parent.rstrip('/')}/{unique_id(label)}"
-
-
 def identifier(name: str) -> str:
     """Spell a table or database name for a SQL statement."""
     return ".".join(quoted(part) for part in check_table(name).split("."))
@@ -216,7 +210,7 @@ def _has_layout(spark: SparkSession, name: str, old: TableInfo, rows: DataFrame,
 
 
 def _write_version(rows: DataFrame, home: str, run_id: str, partition_by: Sequence[str]) -> str:
-    folder = new_folder(home, run_id)
+    folder = storage.new_folder(home, run_id)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return folder
 
