@@ -23,10 +23,10 @@ BLOCK_BYTES = 1 << 18
 _ROW_OVERHEAD_BYTES = 128
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write an intermediate result to the shared folder, and release the shuffle files that led to it."""
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        return materialize(rows, partition_by)
 
 
 def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
@@ -60,7 +60,7 @@ def spare_name(rows: DataFrame) -> str:
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     """Give the columns of the struct ``doc`` followed by ``results``, which replace any of the same name."""
-    names = [name for name in rows.schema["doc"].dataType.names if name.lower() not in results]
+    names = [name for name in rows.schema["doc"].dataType.names if name.lower() not in map(str.lower, results)]
     return rows.select(
         *(F.col("doc")[name].alias(name) for name in names), *(value.alias(name) for name, value in results.items())
     )
@@ -122,7 +122,7 @@ def append_columns(
     """Add the columns that ``compute`` derives from blocks of the ``inputs``, of which the first is text."""
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
-    names = [name for name in rows.columns if name.lower() not in added.names]
+    names = [name for name in rows.columns if name.lower() not in map(str.lower, added.names)]
     extras = [source for source in inputs if not (isinstance(source, str) and source in names)]
     # Columns travel by position, so their names cannot clash, and a text that is also an input is sent once.
     sent = rows.select(*map(column, names), *extras)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcheck.runtime import small_frame
+from tests.support import write_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,8 +44,23 @@ def words_of(text: str | None) -> list[bytes]:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Build documents from rows of id and text, and optionally language and source."""
+    return small_frame(spark, _whole_rows(rows), DOCUMENTS)
+
+
+def documents_folder(folder: Path, rows: Iterable[Sequence]) -> str:
+    """Write such rows as the table ``documents`` of a folder, for the ready-made queries."""
+    write_file(folder / "documents.parquet", _whole_rows(rows), DOCUMENTS)
+    return str(folder)
+
+
+def sha256(text: str | bytes) -> str:
+    """Give the hex digest of bytes, or of a text in UTF-8."""
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
+
+
+def _whole_rows(rows: Iterable[Sequence]) -> list[tuple]:
     padded = [(*row, *("aa", "web")[len(row) - 2 :]) for row in rows]
-    return small_frame(spark, [(*row, row[1] and len(row[1]) or 0) for row in padded], DOCUMENTS)
+    return [(*row, row[1] and len(row[1]) or 0) for row in padded]
 
 
 def tokenizer_file(name: str) -> str:
