@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from loadcheck.cli import ingest, loads, queries, store, streams
+from loadcheck.cli import ingest, loads, queries, schedules, store, streams, upkeep
 from loadcheck.jobs.checks import CheckFailed
 
 
@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Describe all commands and their options."""
     parser = argparse.ArgumentParser(prog="loadcheck", description="Load data with Spark and check that it arrived.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (loads, ingest, store, streams, queries):
+    for module in (loads, upkeep, ingest, schedules, store, streams, queries):
         for command in module.COMMANDS:
             command.add_to(commands)
     return parser

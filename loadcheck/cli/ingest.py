@@ -83,7 +83,7 @@ COMMANDS = [
         store_topics,
         [
             required("--database", "the database of the cell tables"),
-            option("--topics", "by default all topics", nargs="+"),
+            options.TOPICS,
             option("--audit", "audit the tables afterwards", action="store_true"),
             options.message_log,
             options.output,

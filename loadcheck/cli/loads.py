@@ -73,7 +73,7 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 def full_load(spark: SparkSession, args: Namespace) -> None:
     """Replace a warehouse table with the whole source and verify its row count."""
     source = open_source(spark, args, args.source)
-    _report(spark, [loads.full_load(source, args.table, args.location, partition_by=args.partition_by)])
+    _report(spark, [loads.full_load(source, args.table, args.location, partition_by=options.partitioning(args))])
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
@@ -173,14 +173,7 @@ COMMANDS = [
             options.output,
         ],
     ),
-    Command(
-        full_load,
-        [
-            *_BOTH,
-            option("--location", "the folder under which the table's files are written"),
-            option("--partition-by", "the partition columns; by default the table keeps its own", nargs="*"),
-        ],
-    ),
+    Command(full_load, [*_BOTH, options.LOCATION, options.PARTITION_BY]),
     Command(superseded, [TABLE]),
     Command(
         load_tables,

@@ -84,6 +84,7 @@ def kafka(parser: argparse.ArgumentParser, alternatives) -> None:
     """Add Kafka to a group of alternatives, and the options for its connector."""
     alternatives.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     parser.add_argument("--kafka-option", help="an option for Spark's Kafka connector", **_PAIRS)
+    parser.add_argument("--kafka-ledger", metavar="FOLDER", help="where the start offsets of each publish are kept")
 
 
 def output(parser: argparse.ArgumentParser) -> None:
@@ -96,6 +97,16 @@ SOURCE = required("--source", "a catalog table, a Parquet path or, with --jdbc-u
 TABLE = required("--table", "the warehouse table, as DATABASE.TABLE")
 KEY = required("--key", "the key column")
 RUN_ID = required("--run-id", "names the run; giving the same id again resumes it")
+TOPICS = option("--topics", "by default all topics", nargs="+")
+LOCATION = option("--location", "the folder under which the table's files are written")
+PARTITION_BY = option("--partition-by", "COLUMN, or COLUMN=SQL to derive it; by default the table's own", nargs="*")
+
+
+def partitioning(args: argparse.Namespace) -> warehouse.Partitioning | None:
+    """Give the partitioning that the options ask for, if any."""
+    if args.partition_by is None:
+        return None
+    return {name: sql or None for name, _, sql in (each.partition("=") for each in args.partition_by)}
 
 
 def open_table(spark: SparkSession, name: str) -> DataFrame:
@@ -125,7 +136,7 @@ def open_log(spark: SparkSession, args: argparse.Namespace) -> MessageLog:
 
 def open_kafka(spark: SparkSession, args: argparse.Namespace) -> KafkaLog:
     """Open the Kafka cluster that the options name."""
-    return KafkaLog(spark, args.kafka, dict(args.kafka_option))
+    return KafkaLog(spark, args.kafka, dict(args.kafka_option), ledger_folder=args.kafka_ledger)
 
 
 def deliver(rows: DataFrame, args: argparse.Namespace) -> DataFrame:

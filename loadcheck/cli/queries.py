@@ -9,11 +9,22 @@ from pyspark.sql import SparkSession
 
 from loadcheck.cli import options
 from loadcheck.cli.options import Command, deliver, option, required
-from loadcheck.plans import claims, ingest, loads, payloads, reconciliation, streams, topics, wide_tables
+from loadcheck.plans import (
+    claims,
+    ingest,
+    loads,
+    payloads,
+    reconciliation,
+    schedules,
+    streams,
+    topics,
+    upkeep,
+    wide_tables,
+)
 
 QUERIES = {
     name: function
-    for module in (loads, reconciliation, payloads, ingest, topics, claims, wide_tables, streams)
+    for module in (loads, reconciliation, upkeep, payloads, ingest, schedules, topics, claims, wide_tables, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

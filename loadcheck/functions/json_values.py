@@ -6,6 +6,8 @@ leaves the rest of its record readable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +27,26 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_first_value(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add column ``name``: the first JSON value of the column ``text``, or null if it has none that fits a VARIANT."""
+    """Add column ``name``: the first JSON value of the column ``text``; null if that is unsound or oversized."""
     _allow_repeated_names(rows)
-    return evaluate_once(rows, name, F.coalesce(F.try_parse_json(text), large_json.first_value(text)))
+    return evaluate_once(rows, name, large_json.fast_value(text))
 
 
-def with_whole_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_whole_value(rows: DataFrame, name: str, text: Column, fields: Sequence[str] | None = None) -> DataFrame:
     """Add column ``name``: the JSON value of ``text``, or null unless only white space surrounds it.
 
     Spark's parser stops after the first value. So the text is parsed as the first element of an
-    array whose second is the text's own hash, which the text cannot have supplied itself. Beyond the
-    limits of the fast parser, only an object is read.
+    array whose second is the text's own hash, which the text cannot have supplied itself. Of oversized
+    texts only an object is read, and only its top-level ``fields`` if they are named.
     """
     own_text, end_mark = F.col("_text"), F.xxhash64("_text")
     enclosed = F.concat(F.lit("["), own_text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    _allow_repeated_names(rows)
-    parsed = evaluate_once(rows.withColumn("_text", text), name, F.try_parse_json(enclosed))
+    parsed = with_first_value(rows.withColumn("_text", text).withColumn("_enclosed", enclosed), name, "_enclosed")
     reached_end = F.try_variant_get(name, "$[1]", "bigint") == end_mark
-    value = F.when(reached_end, F.try_variant_get(name, "$[0]", "variant")).otherwise(large_json.whole_object("_text"))
-    return evaluate_once(parsed, name, value).drop("_text")
+    is_oversized = large_json.outline("_text").isNotNull() & large_json.is_whole_object("_text")
+    value = F.when(reached_end, F.try_variant_get(name, "$[0]", "variant"))
+    value = value.when(is_oversized, F.get(large_json.records("_text", fields), 0))
+    return evaluate_once(parsed, name, value).drop("_text", "_enclosed")
 
 
 def field(value: Column, path: str) -> Column:

@@ -1,15 +1,17 @@
-"""Sound JSON that is beyond the limits of Spark's fast parser.
+"""Checking JSON of any size, and reading named fields of records that are beyond Spark's fast parser.
 
-That parser gives null both for bad syntax and for very long strings, names or numbers, deep nesting and
-arrays of over 128 MiB. These expressions check a text without such limits and, if it is sound, read it
-with a stand-in for each part that no VARIANT can hold. They are slow, and meant for the rare long text
-that the fast parser has rejected. One record may still have only 128 MiB; a larger one fails the job.
+That parser gives null both for bad syntax and for very long strings, names or numbers and deep nesting, and it
+needs many times a text's size in memory. Sound JSON that it cannot or should not take is *oversized*. The
+expressions here skim such a text as a stream of tokens and keep only what was asked for. Whole oversized
+records are cut out by ``json_scanner`` instead.
 
 Each function takes the name of a text column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,16 +20,16 @@ from loadcheck.functions.names import quoted
 # Spark can read no longer name, and its recursion over much deeper values can overflow the stack.
 MAX_NAME_LENGTH = 50_000
 MAX_LEVELS = 500
-LONG_NAME = f"(a name of over {MAX_NAME_LENGTH:,} characters)"
-DEEP_VALUE = f"(a value below level {MAX_LEVELS})"
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# No shorter text can be beyond a limit of the fast parser.
+# No shorter text is oversized, and every longer one is.
 _SHORTEST = 1000
+_LONGEST_ORDINARY = 16 << 20
+
 _UNLIMITED = 2**31 - 1
 _END_MARK = "end of the enclosed text"
-_TOO_LARGE = "raise_error('a sound JSON record has more than 128 MiB and cannot be read')"
+_UNREADABLE = "raise_error('a sound JSON record cannot be read as one VARIANT; name the fields that are needed')"
 
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _LONG_NAME = rf'(?={STRING}\s*+:)"{_CHARACTER}{{{MAX_NAME_LENGTH + 1},}}+"'
@@ -35,59 +37,68 @@ _THROUGH_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME}){STRING})*+){_LONG_NAME}'
 _BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{STRING})++'
 
 
-def outline(name: str) -> Column:
+def fast_value(name: str) -> Column:
+    """Parse a text's first value as a VARIANT; null if it is unsound or oversized."""
+    return F.when(F.octet_length(quoted(name)) <= _LONGEST_ORDINARY, F.try_parse_json(quoted(name)))
+
+
+def fast_outline(name: str) -> Column:
     """Give an entry for each object of a first value that is an array, or one if it is an object.
 
-    A null element gives a null entry. Any other value, bad syntax and a short text give null.
+    A null element gives a null entry. Any other value, bad syntax and an oversized text give null.
     """
-    return F.expr(_outline(quoted(name)))
+    text = quoted(name)
+    return F.expr(f"if(octet_length({text}) <= {_LONGEST_ORDINARY}, {_parse(text, 'array<struct<>>')}, NULL)")
 
 
-def first_value(name: str) -> Column:
-    """Give a first value that has an outline; null if it has none or is too large for one VARIANT."""
+def outline(name: str) -> Column:
+    """Give the same for a text that may be oversized; null for one that is too short for that."""
     text = quoted(name)
-    return F.expr(f"if({_outline(text)} IS NOT NULL, {_value(text)}, NULL)")
+    return F.expr(f"if(octet_length({text}) > {_SHORTEST}, {_skim(text, 'array<struct<>>')}, NULL)")
 
 
-def whole_object(name: str) -> Column:
-    """Give the object that a long text holds with only white space around it, or else null."""
-    text = quoted(name)
-    return F.expr(f"if({_is_whole(text, levels=1)}, coalesce({_value(text)}, {_TOO_LARGE}), NULL)")
+def is_whole_object(name: str) -> Column:
+    """Tell whether a text is one object with only white space around it."""
+    return F.expr(_is_whole(quoted(name), levels=1))
 
 
 def is_whole_array(name: str) -> Column:
-    """Tell whether a long text is one array of objects with only white space around it."""
+    """Tell whether a text is one array of objects with only white space around it."""
     return F.expr(_is_whole(quoted(name), levels=2))
 
 
-def array_elements(name: str) -> Column:
-    """Parse one by one the records of a sound first value that is too large for one VARIANT."""
+def records(name: str, fields: Sequence[str] | None) -> Column:
+    """Give the records of a sound, oversized first value as an array of VARIANTs.
+
+    Without ``fields`` they are whole, and one that no VARIANT can hold fails the job. With ``fields`` they are
+    excerpts, which serve any path that starts with one of these top-level names. They lack all other fields,
+    and what no such path can reach: names of over ``MAX_NAME_LENGTH`` characters and levels below ``MAX_LEVELS``.
+    """
     text = quoted(name)
-    elements = _read(text, "array<variant>")
-    return F.expr(rf"coalesce(if({text} RLIKE r'\A\s*+\[', {elements}, NULL), {_TOO_LARGE})")
-
-
-def _parse(text: str, schema: str, levels: int = _UNLIMITED, **extra: str) -> str:
-    options = {
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-        "maxStringLen": _UNLIMITED,
-        "maxNumLen": _UNLIMITED,
-        "maxNestingDepth": levels,
-        **extra,
-    }
+    is_readable = f"{_parse(text, 'array<struct<>>', MAX_LEVELS)} IS NOT NULL"
+    if fields is None:
+        elements = _parse(text, "array<variant>", MAX_LEVELS)
+        single = _parse(text, "value variant", MAX_LEVELS, singleVariantColumn="value")
+        found = rf"if({text} RLIKE r'\A\s*+\[', {elements}, array(coalesce({single}.value, {_UNREADABLE})))"
+        return F.expr(f"coalesce(if({is_readable}, {found}, NULL), {_UNREADABLE})")
+    reachable = f"if({is_readable}, {text}, {_with_few_levels(_with_short_names(text))})"
+    wanted = ", ".join(f"{quoted(field)}: variant" for field in fields)
+    return F.transform(F.expr(_parse(reachable, f"array<struct<{wanted}>>", MAX_LEVELS)), F.to_variant_object)
+
+
+def _parse(text: str, schema: str, levels: int | None = None, **extra: str) -> str:
+    """Parse strictly. With ``levels``, that depth and the length of names are the only limits."""
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **extra}
+    if levels:
+        options |= {"maxStringLen": _UNLIMITED, "maxNumLen": _UNLIMITED, "maxNestingDepth": levels}
     pairs = ", ".join(f"'{key}', '{value}'" for key, value in options.items())
     return f"from_json({text}, '{schema}', map({pairs}))"
 
 
 def _skim(text: str, schema: str) -> str:
     """Check a text's syntax, passing over whatever the schema does not name without recursion."""
-    again = f"if(octet_length({text}) > {MAX_NAME_LENGTH}, {_parse(_with_short_names(text), schema)}, NULL)"
-    return f"coalesce({_parse(text, schema)}, {again})"
-
-
-def _outline(text: str) -> str:
-    return f"if(octet_length({text}) > {_SHORTEST}, {_skim(text, 'array<struct<>>')}, NULL)"
+    again = _parse(_with_short_names(text), schema, _UNLIMITED)
+    return f"coalesce({_parse(text, schema, _UNLIMITED)}, if(octet_length({text}) > {MAX_NAME_LENGTH}, {again}, NULL))"
 
 
 def _is_whole(text: str, levels: int) -> str:
@@ -96,24 +107,15 @@ def _is_whole(text: str, levels: int) -> str:
     enclosed = f"concat('[', {text}, ',{before}', cast(xxhash64({text}) AS string), '{after}')"
     behind = f"get({_skim(enclosed, 'array<' * levels + f'struct<`{_END_MARK}`: long>' + '>' * levels)}, 1)"
     behind = behind if levels == 1 else f"get({behind}, 0)"
-    return f"(octet_length({text}) > {_SHORTEST} AND {behind}.`{_END_MARK}` <=> xxhash64({text}))"
-
-
-def _value(text: str) -> str:
-    return _read(text, "value variant", ".value", singleVariantColumn="value")
-
-
-def _read(text: str, schema: str, part: str = "", **extra: str) -> str:
-    attempts = (text, _with_few_levels(_with_short_names(text)))
-    return f"coalesce({', '.join(_parse(each, schema, MAX_LEVELS, **extra) + part for each in attempts)})"
+    return f"{behind}.`{_END_MARK}` <=> xxhash64({text})"
 
 
 def _with_short_names(text: str) -> str:
-    return f"""regexp_replace({text}, r'{_THROUGH_LONG_NAME}', '$1"{LONG_NAME}"')"""
+    return f"""regexp_replace({text}, r'{_THROUGH_LONG_NAME}', '$1""')"""
 
 
 def _with_few_levels(text: str) -> str:
-    """In sound text, replace each object or array below ``MAX_LEVELS`` by ``DEEP_VALUE``.
+    """In sound text, replace each object or array below ``MAX_LEVELS`` by null.
 
     One pass over the brackets notes where the level crosses the limit, and a second drops what lies between.
     """
@@ -130,7 +132,7 @@ def _with_few_levels(text: str) -> str:
         ),
         seen -> array_join(transform({tokens}, (token, place) -> CASE
             WHEN size(filter(seen.cuts, cut -> cut < place)) % 2 = 1 THEN ''
-            WHEN array_contains(seen.cuts, place) THEN '"{DEEP_VALUE}"'
+            WHEN array_contains(seen.cuts, place) THEN 'null'
             ELSE token
         END), '')
     )"""

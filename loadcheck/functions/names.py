@@ -52,6 +52,11 @@ def unique_id(label: str) -> str:
     return f"{check_batch_id(label)}-{uuid.uuid4().hex}"
 
 
+def short_digest(text: str) -> str:
+    """Give 16 hex digits that stand for any text in a name."""
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def table_for_topic(topic: str) -> str:
     """Name the table that stores a topic.
 
@@ -61,7 +66,7 @@ def table_for_topic(topic: str) -> str:
     plain = re.sub("[^a-z0-9_]", "_", topic.lower())[:100]
     if plain and plain == topic:
         return plain
-    return f"{plain}_{hashlib.sha256(topic.encode()).hexdigest()[:16]}"
+    return f"{plain}_{short_digest(topic)}"
 
 
 def _check(what: str, pattern: str, name: str) -> str:

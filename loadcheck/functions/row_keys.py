@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # A whole key: the time, a hyphen and the signed hash, which the group captures.
 TIME_AND_HASH = r"\A[0-9]+-(-?[0-9]+)\z"
-# A key that ends in its record's partition, which the group captures, and offset.
-_WITH_POSITION = r"\A-?[0-9]+--?[0-9]+-(-?[0-9]+)--?[0-9]+\z"
+# The last part of the key of a message that stands for a corrupt body, which its text cannot show.
+CORRUPT = "corrupt"
+# A key that goes on with its record's partition, which the group captures, and offset.
+_WITH_POSITION = rf"\A-?[0-9]+--?[0-9]+-(-?[0-9]+)--?[0-9]+(?:-{CORRUPT})?\z"
 
 
 def string_hash(text: Column) -> Column:
@@ -20,10 +22,15 @@ def string_hash(text: Column) -> Column:
 
 
 def row_key(epoch_millis: Column, message_hash: Column, *suffix: Column) -> Column:
-    """Join time, hash and any suffix parts with hyphens; a negative hash gives two in a row."""
+    """Join time, hash and any suffix parts that are not null with hyphens; a negative hash gives two in a row."""
     return F.concat_ws("-", *(part.cast("string") for part in (epoch_millis, message_hash, *suffix)))
 
 
 def partition_in_key(key: Column) -> Column:
     """Read the partition from a key of time, hash, partition and offset; null for any other key."""
     return F.regexp_extract(key.cast("string"), _WITH_POSITION, 1).try_cast("int")
+
+
+def marks_corrupt_body(key: Column) -> Column:
+    """Tell whether the message under a key stands for a corrupt body."""
+    return key.endswith(f"-{CORRUPT}")

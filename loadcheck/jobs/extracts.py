@@ -67,33 +67,43 @@ def load_extracts(extracts: DataFrame, table: BatchedTable, journal: str, key: s
     return entries.current().where(F.col(EXTRACT_NO).isin(_landed(table))).drop("planned_at")
 
 
-def merge_extracts(extracts: DataFrame, table: str, rejects: str, key: str, newer_by: Sequence[str]) -> None:
+def merge_extracts(
+    extracts: DataFrame,
+    table: str,
+    rejects: str,
+    key: str,
+    newer_by: Sequence[str],
+    partition_by: warehouse.Partitioning | None = None,
+) -> None:
     """Merge extracts into a table, leaving one whole row per key; rows without a key go to ``rejects``.
 
     The winner is greatest in ``newer_by``, then in ``extract_no``, then in the other columns. Rows
     from before the first merge count as extract 0. So neither the order of merges nor repeating
     one matters, and a stale row that arrives late replaces nothing. Of a partitioned table, only
     the partitions that hold or receive a key of the extracts, or a row that was never merged, are rewritten.
+    A table that has to be rewritten whole takes on the layout ``partition_by``, which spares the next merge that.
     """
     spark = extracts.sparkSession
+    partitioning = warehouse.require_table(spark, table).partitioning
     if EXTRACT_NO not in warehouse.read_table(spark, table).columns:
         warehouse.add_column(spark, table, f"{EXTRACT_NO} int")
     target = warehouse.read_table(spark, table)
-    rows = target.fillna(0, subset=[EXTRACT_NO]).unionByName(extracts)
+    rows = target.fillna(0, subset=[EXTRACT_NO]).unionByName(warehouse.with_partition_columns(extracts, partitioning))
 
     # The rejects go first, because the merge takes the table's own keyless rows out of it.
-    rejected, keyless = BatchedTable.ensure(spark, rejects, rows.schema), rows.where(column(key).isNull())
+    keyless = rows.where(column(key).isNull()).drop(*filter(partitioning.get, partitioning))
+    rejected = BatchedTable.ensure(spark, rejects, keyless.schema)
     rejected.append(keyless.exceptAll(rejected.read()) if rejected.batch_ids() else keyless, unique_id("merge"))
 
     def merged(narrow: warehouse.Narrowing) -> DataFrame:
         return newest(narrow(rows).where(column(key).isNotNull()), [key], [*newer_by, EXTRACT_NO])
 
     touched = rows
-    if warehouse.describe_table(spark, table).partition_columns:
+    if partitioning:
         unmerged = target.where(F.col(EXTRACT_NO).isNull())
         keys = materialize(extracts.select(column(key)).union(unmerged.select(column(key))).distinct())
         touched = lookup_join(rows, keys, [key], "semi")
-    warehouse.replace_partitions(table, touched, merged, "merge")
+    warehouse.replace_partitions(table, touched, merged, "merge", partition_by)
 
 
 def _landed(table: BatchedTable) -> list[int]:
@@ -111,8 +121,8 @@ def _stage(pending: DataFrame, marks: dict, table: BatchedTable, key: str, stagi
     """
     spark, existing = pending.sparkSession, table.read()
     mark_row = f"{EXTRACT_NO} int, _mark {pending.schema[key].dataType.simpleString()}"
-    # One row per extract.
-    mark_table = F.broadcast(small_frame(spark, marks.items(), mark_row))
+    # Spark knows the size of such a table, and broadcasts it if that is small.
+    mark_table = small_frame(spark, marks.items(), mark_row)
     is_new = column(key).isNotNull() & F.coalesce(column(key) > F.col("_mark"), F.lit(True))
     marked = pending.join(mark_table, EXTRACT_NO)
     layout = StructType([*existing.schema, pending.schema[EXTRACT_NO]])

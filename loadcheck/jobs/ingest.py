@@ -13,18 +13,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadcheck.functions.names import check_batch_id, check_table, check_topic
+from loadcheck.functions.headers import header, headers
+from loadcheck.functions.names import check_batch_id, check_table, check_topic, short_digest
 from loadcheck.jobs.checks import CheckFailed, CheckResult, collect_counts, compare_counts
 from loadcheck.jobs.topic_stores import TopicStores
 from loadcheck.operators import payloads as bodies
 from loadcheck.operators.cells import distinct_rows
 from loadcheck.operators.messages import to_messages
-from loadcheck.operators.tables import preview, row_count
+from loadcheck.operators.tables import row_count
 from loadcheck.runtime import materialize
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BATCH_ID
 from loadcheck.sources.endpoints import WEB_SCHEMES, fetch_payloads
-from loadcheck.sources.message_log import MessageLog, header, headers
+from loadcheck.sources.message_log import MessageLog
 
 log = logging.getLogger(__name__)
 
@@ -101,11 +102,11 @@ def ingest_payloads(
     """
     _check_names(topic, table, run_id)
     if show:
-        preview(bodies.records(payloads.select("body"))).show(truncate=120)
+        bodies.first_messages(payloads).show(truncate=120)
     fetched = publish_payloads(payloads, message_log, topic, run_id, infer_types)
 
     stores = TopicStores(payloads.sparkSession, lambda _: table)
-    from_other_runs = F.count_if(~F.col(BATCH_ID).eqNullSafe(run_id)).alias("prior_count")
+    from_other_runs = F.count_if(~_is_of_run(run_id)).alias("prior_count")
     partitions = stores.catch_up(message_log.read, [topic], from_other_runs)
     prior, logged = (sum(partition[name] for partition in partitions) for name in ("prior_count", "record_count"))
     if fetched is None:
@@ -120,14 +121,24 @@ def publish_payloads(
 
     ``infer_types`` gives each field one type per body, as Spark's JSON reader would. Headers name
     each message's record and, if the payloads have a ``payload_id``, its payload. Without ``infer_types``
-    they also tell whether it is ``corrupt``, which its text cannot.
+    they also tell whether it is ``corrupt``, which its text cannot. The bodies are read once, in the JVM alone.
+    Only if that pass meets an oversized one does a second publish those as a batch of their own.
     """
+
+    def publish(messages: DataFrame, batch_id: str) -> bool:
+        origin = headers(**{name: F.col(name) for name in sorted(messages.drop("value").columns)})
+        return message_log.publish(messages.withColumn("headers", origin), batch_id, topic)
+
     payloads = payloads.select([name for name in payloads.columns if name in ("payload_id", "body")])
-    counted = Observation()
-    messages = bodies.inferred_messages(payloads) if infer_types else bodies.record_messages(payloads, counted)
-    origin = headers(**{name: F.col(name) for name in messages.drop("value").columns})
-    in_one_pass = message_log.publish(messages.withColumn("headers", origin), run_id, topic)
-    return counted.get["record_count"] if in_one_pass and not infer_types else None
+    if infer_types:
+        publish(bodies.inferred_messages(payloads), run_id)
+        return None
+    classified, seen = bodies.classify(payloads), Observation()
+    totals = F.zeroifnull(F.sum("record_count")).alias("records"), F.count_if("oversized").alias("oversized")
+    in_one_pass = publish(bodies.ordinary_messages(classified.observe(seen, *totals)), run_id)
+    if not in_one_pass or seen.get["oversized"]:
+        publish(bodies.scanned_messages(classified.where("oversized")), _oversized_batch(run_id))
+    return seen.get["records"] if in_one_pass else None
 
 
 def check_published(payloads: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
@@ -141,11 +152,6 @@ def origin_columns() -> list[Column]:
     return [header("payload_id").cast("bigint").alias("payload_id"), header("record_no").cast("int").alias("record_no")]
 
 
-def corrupt_positions(message_log: MessageLog, topic: str) -> DataFrame:
-    """Give the ``partition_id`` and ``msg_offset`` of the messages that stand for a corrupt body."""
-    return message_log.read([topic]).where(header("corrupt") == "true").select("partition_id", "msg_offset")
-
-
 def publish_rows(rows: DataFrame, message_log: MessageLog, topic: str, run_id: str) -> CheckResult:
     """Publish each row of a table as one keyless JSON message, and compare the counts."""
     message_log.publish(to_messages(rows), run_id, topic)
@@ -163,7 +169,15 @@ def screen_payloads(payloads: DataFrame, quarantine: str) -> DataFrame:
 
 
 def _published(message_log: MessageLog, topic: str, run_id: str) -> DataFrame:
-    return message_log.read([topic]).where(F.col(BATCH_ID) == run_id)
+    return message_log.read([topic]).where(_is_of_run(run_id))
+
+
+def _is_of_run(run_id: str) -> Column:
+    return F.coalesce(F.col(BATCH_ID).isin(run_id, _oversized_batch(run_id)), F.lit(False))
+
+
+def _oversized_batch(run_id: str) -> str:
+    return f"oversized-{short_digest(run_id)}"
 
 
 def _check_names(topic: str, table: str, run_id: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +26,15 @@ def full_load(
     table: str,
     location: str | None = None,
     run_id: str = "load",
-    partition_by: Sequence[str] | None = None,
+    partition_by: warehouse.Partitioning | None = None,
 ) -> CheckResult:
     """Replace a table with the source, read it back by name and compare the counts.
 
     The source is counted while it is written, so it is read once and may change meanwhile. The table
-    keeps its partition columns unless ``partition_by`` names others.
+    keeps its partitioning unless ``partition_by`` gives another.
     """
-    written = Observation()
-    counted = source.observe(written, F.count("*").alias("rows"))
-    warehouse.overwrite_table(counted, table, location, run_id, partition_by)
-    return CheckResult(table, written.get["rows"], warehouse.read_table(source.sparkSession, table).count())
+    version = warehouse.overwrite_table(source, table, location, run_id, partition_by)
+    return CheckResult(table, version.written_rows, warehouse.read_table(source.sparkSession, table).count())
 
 
 def load_tables(spark: SparkSession, sources: Mapping[str, Loader], database: str, run_id: str) -> list[CheckResult]:
@@ -68,9 +66,9 @@ def incremental_load(source: DataFrame, table: str, key: str) -> CheckResult:
     appends just the rows above it that the table lacks.
     """
     spark = source.sparkSession
-    target = warehouse.read_table(spark, table)
-    source = align(source, target.schema)
-    unfinished = warehouse.describe_table(spark, table).properties.get(_UNFINISHED_MARK)
+    info, target = warehouse.require_table(spark, table), warehouse.read_table(spark, table)
+    source = align(warehouse.with_partition_columns(source, info.partitioning), target.schema)
+    unfinished = info.properties.get(_UNFINISHED_MARK)
     if unfinished is None:
         mark = target.agg(F.max(column(key)).cast("string")).collect()[0][0]
         warehouse.set_property(spark, table, _UNFINISHED_MARK, json.dumps(mark))
@@ -89,15 +87,16 @@ def incremental_load(source: DataFrame, table: str, key: str) -> CheckResult:
     return CheckResult(table, source_count, above_mark(warehouse.read_table(spark, table), key, mark).count())
 
 
-def repair(source: DataFrame, table: str, key: str) -> DataFrame:
+def repair(source: DataFrame, table: str, key: str, partition_by: warehouse.Partitioning | None = None) -> DataFrame:
     """Reload the keys whose rows differ from the source's, then verify that the tables are equal.
 
     Returns one row per repaired key with ``action``, ``rows_removed`` and ``rows_added``. A table
     that needs no repair is not rewritten, and of a partitioned one only the partitions with such keys are.
+    One that has to be rewritten whole takes on the layout ``partition_by``, which spares the next repair that.
     """
     spark = source.sparkSession
-    target = warehouse.read_table(spark, table)
-    source = align(source, target.schema)
+    info, target = warehouse.require_table(spark, table), warehouse.read_table(spark, table)
+    source = align(warehouse.with_partition_columns(source, info.partitioning), target.schema)
     faulty = materialize(compare_by_key(source, target, [key]).where("differs"))
     if not faulty.isEmpty():
         faulty_keys = faulty.select(column(key), F.lit(True).alias("_reload"))
@@ -105,8 +104,9 @@ def repair(source: DataFrame, table: str, key: str) -> DataFrame:
         is_faulty = F.col("_reload").isNotNull()
         # The source's rows of the faulty keys, and the table's own rows of all others.
         repaired = both.where(on_side("source") == is_faulty).drop(SIDE, "_reload")
-        warehouse.replace_partitions(table, both.where(is_faulty), lambda narrow: narrow(repaired), "repair")
-        if not hold_same_rows(source, warehouse.read_table(spark, table)):
+        touched = both.where(is_faulty)
+        warehouse.replace_partitions(table, touched, lambda narrow: narrow(repaired), "repair", partition_by)
+        if not hold_same_rows(source, warehouse.read_table(spark, table).select(*map(column, source.columns))):
             raise CheckFailed(f"{table} still differs from its source after the repair")
     action = F.when(F.col(TARGET) == 0, "insert").when(F.col(SOURCE) == 0, "delete").otherwise("replace")
     return faulty.select(

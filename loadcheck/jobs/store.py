@@ -21,7 +21,6 @@ from loadcheck.operators.tables import row_count
 from loadcheck.operators.tally import union_all
 from loadcheck.runtime import materialize
 from loadcheck.sources import warehouse
-from loadcheck.sources.batched import BATCH_ID
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table, families_of
 
 
@@ -107,7 +106,7 @@ def backfill(records: DataFrame, table: CellTable) -> DataFrame:
     missing = unstored_records(records, table.read())
     batch_id = unique_id("backfill")
     table.append(records_to_cells(missing, suffix=["topic", "partition_id", "msg_offset"]).drop("topic"), batch_id)
-    return table.read(with_batch_id=True).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+    return table.read_batch(batch_id)
 
 
 def export_claims(puts: DataFrame, table: str, quarantine: str) -> CheckResult:

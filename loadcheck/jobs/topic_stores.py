@@ -19,7 +19,7 @@ from loadcheck.operators.tally import union_all
 from loadcheck.runtime import Result, materialize, side_by_side, small_frame
 from loadcheck.sources import storage
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
-from loadcheck.sources.message_log import select_records
+from loadcheck.sources.offsets import select_records
 
 _PARTITION = ["topic", "partition_id"]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,7 @@ def infer_schema(payloads: DataFrame, max_paths: int = 10_000) -> StructType:
         raise ValueError(f"the records have more than {max_paths} field paths; declare a schema with maps instead")
     children = defaultdict(dict)
     for steps, data_type in paths:
-        if len(steps[-1] or "") > large_json.MAX_NAME_LENGTH:
-            raise ValueError(f"{large_json.LONG_NAME} cannot be read as a column")
-        if len(steps) >= large_json.MAX_LEVELS - 1:
-            raise ValueError(f"{large_json.DEEP_VALUE} cannot be read as a column")
+        check_column_path(steps, large_json.MAX_LEVELS - 2)
         children[tuple(steps[:-1])][steps[-1]] = data_type
 
     def build(path: tuple, data_type: str) -> DataType | None:
@@ -53,25 +51,40 @@ def infer_schema(payloads: DataFrame, max_paths: int = 10_000) -> StructType:
     return build((), "struct") or StructType()
 
 
+def check_column_path(steps: Sequence[str | None], max_levels: int) -> None:
+    """Raise ``ValueError`` for a field that lies too deep or has too long a name for a column."""
+    if len(steps[-1] or "") > large_json.MAX_NAME_LENGTH:
+        raise ValueError(f"a name of over {large_json.MAX_NAME_LENGTH:,} characters cannot be read as a column")
+    if len(steps) > max_levels:
+        raise ValueError(f"a value below level {max_levels} cannot be read as a column")
+
+
+def typed_paths(payloads: DataFrame) -> DataFrame:
+    """Give the distinct ``steps`` to a field, with null for an array's elements, and each ``type`` found there."""
+    bodies = spread(payloads.select(F.make_valid_utf8("body")))
+    return bodies.mapInArrow(json_text.distinct_typed_paths, "steps array<string>, type string").distinct()
+
+
 def read_json_records(payloads: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Give one typed row per record, inferring the schema if none is given.
 
     A corrupt record has its body in ``_corrupt_record``, if the schema has that field, and nulls
     elsewhere. Names that differ only in case need ``spark.sql.caseSensitive``, as in any table.
     """
-    schema = infer_schema(payloads) if schema is None else schema
-    typed = F.coalesce(
-        F.col("record"), F.to_variant_object(F.struct(F.col("corrupt_body").alias(json_text.CORRUPT_FIELD)))
-    ).try_cast(schema)
-    return records(payloads.select("body"), for_printing=True).select(typed.alias("typed")).select("typed.*")
+    return typed_records(payloads, infer_schema(payloads) if schema is None else schema).select("record.*")
+
+
+def typed_records(payloads: DataFrame, schema: StructType) -> DataFrame:
+    """Give the same as one struct, ``record``, whose fields may have any names."""
+    corrupt = F.to_variant_object(F.struct(F.col("corrupt_body").alias(json_text.CORRUPT_FIELD)))
+    typed = F.coalesce(F.col("record"), corrupt).try_cast(schema)
+    return records(payloads.select("body"), for_printing=True).select(typed.alias("record"))
 
 
 def _visible_paths(payloads: DataFrame) -> DataFrame:
     """Give the distinct (steps, type) pairs, with their paths, that lie below no mixed path."""
-    bodies = spread(payloads.select(F.make_valid_utf8("body")))
-    seen = bodies.mapInArrow(json_text.distinct_typed_paths, "steps array<string>, type string").distinct()
     steps = F.col("steps")
-    seen = materialize(seen.withColumn("path", _spell(steps)))
+    seen = materialize(typed_paths(payloads).withColumn("path", _spell(steps)))
     mixed = _merge_types(seen, "path").where(F.col("data_type") == "string").select(F.col("path").alias("outer"))
     outer = F.transform(F.slice(steps, 1, F.size(steps) - 1), lambda _, at: _spell(F.slice(steps, 1, at + 1)))
     hidden = seen.select("steps", F.explode(outer).alias("outer")).join(mixed, "outer", "semi")

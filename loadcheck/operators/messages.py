@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck import schemas
-from loadcheck.functions.row_keys import partition_in_key, row_key, string_hash
+from loadcheck.functions.headers import header
+from loadcheck.functions.row_keys import CORRUPT, partition_in_key, row_key, string_hash
 from loadcheck.functions.text import decode_utf8
 
 
@@ -46,7 +47,10 @@ def records_to_cells(
     """Make one put per record, keeping its ``topic``.
 
     By default partition and offset end the key, so no two records of a topic can overwrite each other.
+    The key of a record whose headers call it corrupt also says so.
     """
+    if "headers" in records.columns:
+        records, suffix = records.withColumn("_mark", F.when(header("corrupt") == "true", CORRUPT)), [*suffix, "_mark"]
     return with_row_key(decode_messages(records), suffix=suffix).select(
         "topic",
         F.col("row_key").cast("binary"),

@@ -35,13 +35,15 @@ def with_preceding(
     partition_by: Sequence[str],
     order_by: Sequence[str],
     aggregates: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    backwards: bool = False,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same group; they are null for its first row.
 
     ``aggregates`` maps a new name to ``(F.sum, F.max or F.min, value)``. Within a group, ``SLICE``
     must not decrease along the order. What precedes a slice enters it as an extra first row.
+    ``backwards`` aggregates the later rows instead.
     """
-    group = [column(name) for name in partition_by]
+    group, direction = [column(name) for name in partition_by], F.desc if backwards else F.asc
     valued = sliced.withColumns({name: value for name, (_, value) in aggregates.items()})
 
     def over(window) -> dict[str, Column]:
@@ -52,11 +54,12 @@ def with_preceding(
     carried = (
         valued.groupBy(*group, SLICE)
         .agg(*totals)
-        .withColumns(over(Window.partitionBy(*group).orderBy(SLICE)))
+        .withColumns(over(Window.partitionBy(*group).orderBy(direction(SLICE))))
         .dropna(how="all", subset=list(aggregates))
         .withColumn("_carried", F.lit(True))
     )
-    in_slice = Window.partitionBy(*group, SLICE).orderBy(F.desc("_carried"), *map(column, order_by))
+    order = [F.desc("_carried"), *(direction(column(name)) for name in order_by)]
+    in_slice = Window.partitionBy(*group, SLICE).orderBy(order)
     return (
         valued.withColumn("_carried", F.lit(False))
         .unionByName(carried, allowMissingColumns=True)

@@ -7,24 +7,28 @@ broken response still shows up in every count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcheck.functions import json_text, json_values, large_json
+from loadcheck.functions import json_scanner, json_text, json_values, large_json
 from loadcheck.functions.buckets import utc_day
-from loadcheck.functions.names import column
+from loadcheck.functions.names import column, is_valid_topic
 from loadcheck.operators.joins import lookup_join
 from loadcheck.runtime import spread
 
 _BLANK = r"\A[ \t\r\n]*+\z"
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_VERDICT = ("shape", "record_count", "oversized")
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """Add each body's ``shape`` (failed, blank, object, array or corrupt) and ``record_count``."""
-    return _shaped(payloads, F.col("body")).drop("_text", "_value")
+    """Add each body's ``shape`` (failed, blank, object, array or corrupt) and ``record_count``.
+
+    ``oversized`` marks a sound body that is beyond Spark's fast parser. Bodies are only skimmed.
+    """
+    return _classified(spread(payloads))
 
 
 def count_records(payloads: DataFrame) -> DataFrame:
@@ -34,59 +38,68 @@ def count_records(payloads: DataFrame) -> DataFrame:
 
 def validate(payloads: DataFrame) -> DataFrame:
     """Classify bodies and add ``trailing_text``: whether an ingest would ignore the end of a sound body."""
-    whole = json_values.with_whole_value(spread(payloads), "_whole", F.col("body"))
-    # Most bodies are whole, and only the others are parsed a second time.
-    rest = whole.withColumn("_rest", F.when(F.col("_whole").isNull(), F.col("body")))
-    first = json_values.with_first_value(rest, "_first", "_rest")
-    shaped = _with_shape(first.withColumn("_value", F.coalesce("_whole", "_first")))
-    is_whole = F.col("_whole").isNotNull() | (F.col("shape") == "array") & large_json.is_whole_array("body")
-    trailing = F.col("shape").isin("object", "array") & ~is_whole
-    return shaped.withColumn("trailing_text", trailing).drop("_whole", "_rest", "_first", "_value")
+    shape = F.col("shape")
+    is_whole = F.when(shape == "object", large_json.is_whole_object("body"))
+    is_whole = is_whole.when(shape == "array", large_json.is_whole_array("body")).otherwise(True)
+    return classify(payloads).withColumn("trailing_text", ~is_whole).drop("oversized")
 
 
-def records(payloads: DataFrame, for_printing: bool = False) -> DataFrame:
+def records(payloads: DataFrame, fields: Sequence[str] | None = None, for_printing: bool = False) -> DataFrame:
     """Give one row per record: the other payload columns, ``record_no``, ``record`` and ``corrupt_body``.
 
     ``record`` is a VARIANT object. For a corrupt record it is null and ``corrupt_body`` has the body.
+    If the top-level ``fields`` that will be read are named, records of any size can be; see ``large_json.records``.
     ``for_printing`` costs another pass over the text, and makes ``80.0`` print as such, not as ``80``.
     """
-    body, shape, value = F.col("body"), F.col("shape"), F.col("_value")
-    text = json_values.keep_zero_fractions(body) if for_printing else body
+    body, shape, value, text = F.col("body"), F.col("shape"), F.col("_value"), "_text" if for_printing else "body"
     found = (
-        F.when(shape.isin("array", "object") & value.isNull(), large_json.array_elements("_text"))
+        F.when(F.col("oversized"), large_json.records(text, fields))
         .when(shape == "array", value.try_cast("array<variant>"))
         .when(shape == "object", F.array(value))
         .when(shape == "corrupt", F.array(F.lit(None).cast("variant")))
     )
-    shaped = _shaped(payloads, text).withColumn("corrupt_body", F.when(shape == "corrupt", body))
+    shaped = _parsed(spread(payloads).withColumn("_text", json_values.keep_zero_fractions(body)), text)
+    shaped = shaped.withColumn("corrupt_body", F.when(shape == "corrupt", body))
     return _explode(shaped, [*payloads.drop("body").columns, "corrupt_body"], found, "record")
 
 
-def record_messages(payloads: DataFrame, counted: Observation | None = None) -> DataFrame:
+def record_messages(payloads: DataFrame) -> DataFrame:
     """Give one row per record, with ``record_no``, whether it is ``corrupt``, and its message in ``value``.
 
-    A message is the record as compact JSON without null fields, and every value keeps its own type.
-    Records are copied token by token, which is several times faster than printing a VARIANT. Only the
-    sound bodies that are beyond the limits of that copy are printed in Python. ``counted`` receives the
-    ``record_count`` of the bodies, which is taken before they are split.
+    A message is the record as compact JSON without null fields, and every value keeps its own type. The bodies
+    are read once for each of the two ways below, so a job that knows of no oversized body needs only the first.
     """
+    classified = classify(payloads)
+    return ordinary_messages(classified).unionByName(scanned_messages(classified.where("oversized")))
+
+
+def ordinary_messages(classified: DataFrame) -> DataFrame:
+    """Give the messages of all but the oversized bodies, copied token by token in the JVM."""
     body, shape = F.col("body"), F.col("shape")
-    shaped = classify(payloads)
-    if counted is not None:
-        shaped = shaped.observe(counted, F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"))
     copied = (
-        F.when(shape == "array", F.from_json(body, "array<string>"))
+        F.when(F.col("oversized"), None)
+        .when(shape == "array", F.from_json(body, "array<string>"))
         .when(shape == "object", F.array(F.get_json_object(body, "$")))
-        .when(shape == "corrupt", F.array(F.to_json(F.struct(body.alias(json_text.CORRUPT_FIELD)))))
+        .when(shape == "corrupt", F.array(_corrupt_record()))
     )
-    texts = json_values.evaluate_once(shaped, "_texts", copied)
-    failed = (F.col("record_count") > 0) & F.get("_texts", 0).isNull()
-    texts = texts.withColumns({"body": F.when(failed, body), "corrupt": shape == "corrupt"})
-    found = F.when(body.isNull(), F.col("_texts")).otherwise(json_text.per_body(json_text.plain_messages, body))
-    messages = _explode(texts, [*payloads.drop("body").columns, "corrupt"], found, "value")
+    marked = classified.withColumn("corrupt", shape == "corrupt")
+    messages = _explode(marked, marked.drop("body", *_VERDICT).columns, copied, "value")
     return messages.withColumn("value", json_values.without_null_fields(F.col("value")))
 
 
+def scanned_messages(classified: DataFrame) -> DataFrame:
+    """Give the messages of bodies of any size, with every name, string and number spelled as it was fetched."""
+    is_corrupt = F.col("shape") == "corrupt"
+    sound = {"corrupt": is_corrupt, "body": F.when(is_corrupt, _corrupt_record()).otherwise(F.col("body"))}
+    bodies = classified.where(F.col("record_count") > 0).withColumns(sound).drop(*_VERDICT)
+    return json_scanner.scan_bodies(bodies, json_scanner.messages, "record_no int, value string")
+
+
+def first_messages(payloads: DataFrame, limit: int = 20) -> DataFrame:
+    """Give the first ordinary messages for display, reading no more bodies than that takes."""
+    return ordinary_messages(_classified(payloads.select("body"))).select("value").limit(limit)
+
+
 def inferred_messages(payloads: DataFrame) -> DataFrame:
     """Like ``record_messages``, but with sorted fields, typed by the schema inferred from their own body.
 
@@ -100,13 +113,25 @@ def salvage_records(payloads: DataFrame) -> DataFrame:
     return _explode_texts(payloads, json_text.complete_objects, "record_text")
 
 
+def record_contents(payloads: DataFrame) -> DataFrame:
+    """Give each record's ``record_no`` and the digest of its ``content``, as ``json_text.record_contents`` does."""
+    return _explode_texts(payloads, json_text.record_contents, "content").withColumn("content", F.unhex("content"))
+
+
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Show per feed how often and when each top-level field had each JSON type."""
-    fields = F.explode(F.col("record").try_cast("map<string, variant>")).alias("field_name", "value")
+    payloads, shape, value = payloads.select("feed_id", "fetched_at", "body"), F.col("shape"), F.col("_value")
+    objects = F.when(shape == "array", value.try_cast("array<variant>")).when(shape == "object", F.array(value))
+    ordinary = (
+        _explode(_parsed(spread(payloads), "body"), ["feed_id", "fetched_at"], objects, "record")
+        .select("*", F.explode(F.col("record").try_cast("map<string, variant>")).alias("field_name", "value"))
+        .select("feed_id", "fetched_at", "field_name", json_values.json_type(F.col("value")).alias("json_type"))
+    )
+    oversized = classify(payloads).where("oversized").drop(*_VERDICT)
+    scanned = json_scanner.scan_bodies(oversized, json_scanner.field_types, "field_name string, json_type string")
     return (
-        records(payloads.select("feed_id", "fetched_at", "body"))
-        .select("feed_id", "fetched_at", fields)
-        .groupBy("feed_id", "field_name", json_values.json_type(F.col("value")).alias("json_type"))
+        ordinary.union(scanned)
+        .groupBy("feed_id", "field_name", "json_type")
         .agg(
             F.count("*").alias("record_count"),
             F.min("fetched_at").alias("first_seen"),
@@ -130,30 +155,46 @@ def fetch_health(payloads: DataFrame) -> DataFrame:
     )
 
 
-def with_topic(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Add the topic of each payload's feed; it is null if the feed is unknown. A busy feed stays spread out."""
-    return lookup_join(payloads, feeds.select("feed_id", "topic"), ["feed_id"], "left")
+def route(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Add the ``topic`` of each payload's feed and, if nothing can be published to it, the ``reason``.
+
+    A busy feed stays spread out.
+    """
+    topic = F.col("topic")
+    reason = F.when(topic.isNull(), "unknown_feed").when(~is_valid_topic(topic), "invalid_topic")
+    return lookup_join(payloads, feeds.select("feed_id", "topic"), ["feed_id"], "left").withColumn("reason", reason)
 
 
-def _shaped(payloads: DataFrame, text: Column) -> DataFrame:
-    return _with_shape(json_values.with_first_value(spread(payloads).withColumn("_text", text), "_value", "_text"))
+def _classified(payloads: DataFrame) -> DataFrame:
+    outlined = json_values.evaluate_once(payloads, "_fast", large_json.fast_outline("body"))
+    return _with_verdict(outlined, F.col("_fast")).drop("_fast")
 
 
-def _with_shape(parsed: DataFrame) -> DataFrame:
-    body, value = F.col("body"), F.col("_value")
+def _parsed(payloads: DataFrame, text: str) -> DataFrame:
+    value = F.col("_value")
     # The cast turns every element that is not an object into null.
-    elements = F.when(value.isNull(), large_json.outline("body")).otherwise(value.try_cast("array<struct<>>"))
+    outline = F.when(json_values.is_object(value), F.array(F.struct())).otherwise(value.try_cast("array<struct<>>"))
+    return _with_verdict(json_values.with_first_value(payloads, "_value", text), outline)
+
+
+def _with_verdict(payloads: DataFrame, fast_outline: Column) -> DataFrame:
+    body, outline = F.col("body"), F.col("_outline")
+    is_sound = F.array_size(F.array_remove(outline, F.struct())).eqNullSafe(0)
     shape = (
         F.when(body.isNull(), "failed")
-        .when(json_values.is_object(value), "object")
-        .when(value.isNull() & body.rlike(_OPENS_OBJECT) & elements.isNotNull(), "object")
-        .when(F.forall(elements, lambda element: element.isNotNull()), "array")
+        .when(is_sound & (F.size(outline) == 1) & body.rlike(_OPENS_OBJECT), "object")
+        .when(is_sound, "array")
         .when(body.rlike(_BLANK), "blank")
         .otherwise("corrupt")
     )
-    is_single = F.col("shape").isin("object", "corrupt")
-    count = F.when(F.col("shape") == "array", F.size(elements)).when(is_single, 1).otherwise(0)
-    return parsed.withColumn("shape", shape).withColumn("record_count", count.cast("bigint"))
+    count = F.when(is_sound, F.size(outline)).when(F.col("shape") == "corrupt", 1).otherwise(0).cast("bigint")
+    outlined = json_values.evaluate_once(payloads, "_outline", F.coalesce(fast_outline, large_json.outline("body")))
+    verdict = {"record_count": count, "oversized": is_sound & fast_outline.isNull()}
+    return outlined.withColumn("shape", shape).withColumns(verdict).drop("_outline")
+
+
+def _corrupt_record() -> Column:
+    return F.to_json(F.struct(F.col("body").alias(json_text.CORRUPT_FIELD)))
 
 
 def _explode_texts(payloads: DataFrame, helper: Callable[[str], list[str]], name: str) -> DataFrame:

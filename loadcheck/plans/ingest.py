@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck import schemas
-from loadcheck.functions.row_keys import partition_in_key
+from loadcheck.functions.row_keys import marks_corrupt_body
 from loadcheck.jobs import ingest
 from loadcheck.jobs.checks import require_pass
 from loadcheck.jobs.topic_stores import TopicStores, store_and_audit, store_topics
 from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.messages import cells_as_messages, decode_messages
-from loadcheck.runtime import materialize, small_frame
+from loadcheck.runtime import small_frame
 from loadcheck.sources import dataset
 from loadcheck.sources.cell_table import CellTable
 from loadcheck.sources.message_log import TableLog
@@ -27,12 +27,9 @@ def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads, log, table = dataset.read(spark, data_dir, "api_payloads"), _new_log(workspace), workspace.table("claims")
     ingest.ingest_payloads(payloads, log, TOPIC, table, "first").require_pass()
     # Each message was put once under a key of its own, so there are no versions to resolve.
-    puts = CellTable.open(spark, table).read()
-    placed = puts.withColumns({"partition_id": partition_in_key(F.col("row_key")), "msg_offset": F.col("seq")})
-    corrupt = materialize(ingest.corrupt_positions(log, TOPIC)).withColumn("corrupt", F.lit(True))
-    flagged = placed.join(corrupt, ["partition_id", "msg_offset"], "left").fillna(False, "corrupt")
-    stored = with_record(cells_as_messages(flagged), "message")
-    return stored.select(*schemas.CELL, "message", claim_field("claim_id"), "corrupt")
+    stored = with_record(cells_as_messages(CellTable.open(spark, table).read()), "message")
+    corrupt = marks_corrupt_body(F.col("row_key")).alias("corrupt")
+    return stored.select(*schemas.CELL, "message", claim_field("claim_id"), corrupt)
 
 
 def ingest_rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck.jobs import checks, extracts, loads
+from loadcheck.jobs.partitions import KEY_RANGE, key_ranges
 from loadcheck.jobs.store import non_empty_rows
 from loadcheck.operators import tables
 from loadcheck.sources import dataset
@@ -116,17 +117,19 @@ def incremental_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_extracts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extracts into the warehouse table and return it, with the newest row of every key."""
+    """Merge the extracts into the warehouse table, kept in key ranges, and return the newest row of every key."""
     workspace = Workspace(spark)
     table = _warehouse_table(workspace, data_dir)
     changes = dataset.read(spark, data_dir, "people_extracts")
-    extracts.merge_extracts(changes, table, workspace.table("people_rejects"), KEY, newer_by=["updated_at"])
-    return read_table(spark, table)
+    layout = key_ranges(read_table(spark, table), KEY)
+    extracts.merge_extracts(changes, table, workspace.table("people_rejects"), KEY, ["updated_at"], layout)
+    return read_table(spark, table).drop(KEY_RANGE)
 
 
 def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the keys whose warehouse rows differ from the source, and list what was done to each."""
-    return loads.repair(dataset.read(spark, data_dir, "people"), _warehouse_table(Workspace(spark), data_dir), KEY)
+    table = _warehouse_table(Workspace(spark), data_dir)
+    return loads.repair(dataset.read(spark, data_dir, "people"), table, KEY, key_ranges(read_table(spark, table), KEY))
 
 
 def _loader(spark: SparkSession, data_dir: str, table: str) -> checks.Loader:

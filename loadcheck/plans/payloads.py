@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadcheck.functions import json_values
 from loadcheck.jobs.ingest import screen_payloads
 from loadcheck.operators import claims, inference, payloads
 from loadcheck.sources import dataset
@@ -41,7 +39,7 @@ def parse_claim_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover every complete record as it was spelled, those that a plain ingest loses included."""
     salvaged = payloads.salvage_records(_payloads(spark, data_dir).select("payload_id", "body"))
-    parsed = json_values.with_first_value(salvaged, "record", "record_text")
+    parsed = claims.with_record(salvaged, "record_text")
     return parsed.select(*salvaged.columns, claims.claim_field("claim_id"))
 
 

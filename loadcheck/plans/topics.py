@@ -10,7 +10,7 @@ from loadcheck.jobs import models
 from loadcheck.operators import sketches, topics
 from loadcheck.operators.messages import decode_messages, with_row_key
 from loadcheck.sources import dataset
-from loadcheck.sources.message_log import EARLIEST, Position, select_records
+from loadcheck.sources.offsets import EARLIEST, Position, select_records
 from loadcheck.sources.workspace import Workspace
 
 _POSITION = ("topic", "partition_id", "msg_offset")

@@ -84,14 +84,14 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     if measured.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(measured) < cores * _BYTES_PER_TASK and len(measured.inputFiles()) < cores
+    is_small = estimated_bytes(measured) < cores * _BYTES_PER_TASK and len(measured.inputFiles()) < cores
     return rows.repartition(cores) if is_small else rows
 
 
 def partitions_for(rows: DataFrame) -> int:
     """Size a shuffle of ``rows`` where Spark cannot adapt it: the session's number, or fewer if they are small."""
     spark = rows.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _BYTES_PER_TASK)
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_TASK)
     return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
@@ -127,5 +127,6 @@ def side_by_side(
     return [future.result() for future in futures]
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Give Spark's estimate of the size of ``rows``, which for files is their compressed size."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -37,9 +37,7 @@ class BatchedTable:
     @classmethod
     def open(cls, spark: SparkSession, name: str):
         """Open an existing table."""
-        info = warehouse.describe_table(spark, name)
-        if info is None:
-            raise ValueError(f"table {name} does not exist")
+        info = warehouse.require_table(spark, name)
         if info.partition_columns != [BATCH_ID]:
             raise ValueError(f"table {name} is not partitioned by {BATCH_ID}")
         if not info.is_external:
@@ -62,10 +60,9 @@ class BatchedTable:
         columns = warehouse.column_list(StructType([*schema, StructField(BATCH_ID, StringType())]))
         location = location or warehouse.default_location(spark, name)
         properties = dict(properties or {})
-        pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
         spark.sql(
             f"CREATE TABLE {identifier(name)} ({columns}) USING parquet PARTITIONED BY ({BATCH_ID}) "
-            f"LOCATION {folder_literal(spark, location)}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+            f"LOCATION {folder_literal(spark, location)} {warehouse.property_list(properties)}"
         )
         return cls(spark, name, location, properties)
 
@@ -111,6 +108,10 @@ class BatchedTable:
         rows = self.spark.table(identifier(self.name))
         return rows if with_batch_id else rows.drop(BATCH_ID)
 
+    def read_batch(self, batch_id: str) -> DataFrame:
+        """Read the rows of one batch."""
+        return self.read(with_batch_id=True).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+
 
 class VersionedTable(BatchedTable):
     """A table with one current row per key: an update is appended and the greatest version wins.
@@ -164,5 +165,11 @@ class VersionedTable(BatchedTable):
         self.detach(old_batches)
 
 
+def set_aside(rows: DataFrame, table: str, batch_id: str) -> DataFrame:
+    """Append the rows that have a ``reason`` to a table of rejects, once per batch, and return the others."""
+    BatchedTable.ensure(rows.sparkSession, table, rows.schema).append(rows.dropna(subset="reason"), batch_id)
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
 def _partition(batch_id: str) -> str:
     return f"PARTITION ({BATCH_ID} = {literal(check_batch_id(batch_id))})"

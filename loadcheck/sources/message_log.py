@@ -8,45 +8,61 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcheck import schemas
-from loadcheck.functions.names import check_batch_id, check_topic, is_valid_topic
-from loadcheck.operators.joins import lookup_join
+from loadcheck.functions.headers import header, headers
+from loadcheck.functions.names import check_batch_id, check_topic, is_valid_topic, short_digest, unique_id
 from loadcheck.operators.ordering import position_in_split
-from loadcheck.runtime import session_settings
+from loadcheck.runtime import session_settings, shared_folder, small_frame
 from loadcheck.sources import storage, warehouse
 from loadcheck.sources.batched import BATCH_ID, BatchedTable
-
-EARLIEST = "earliest"
-# Kafka's code for a timestamp that the producer set.
+from loadcheck.sources.ledger import Ledger
+from loadcheck.sources.offsets import (
+    EARLIEST,
+    Offsets,
+    Position,
+    by_topic,
+    entries_of,
+    first_offsets,
+    offset_in,
+    offset_of_partition,
+    parse_offsets,
+    select_records,
+)
+
+RECORDS = f"{schemas.TOPIC_RECORDS}, headers {schemas.HEADERS}"
+
+# Kafka's codes for a timestamp that the producer set, and for a partition's earliest offset.
 _PRODUCER_TIME = 0
-
-# Kafka's code for a partition's earliest offset.
 _EARLIEST_OFFSET = -2
-_ENDS = "loadcheck.end_offsets"
-_ENDS_ROW = "topic string, partition_id int, next_offset bigint"
 
-# {topic: {partition: offset}}
-Offsets = Mapping[str, Mapping[int, int]]
-# "earliest", or the first offset to read for some partitions.
-Position = str | Offsets
+_ENDS = "loadcheck.end_offsets_file"
+_PARTITION = ["topic", "partition_id"]
 
 
 class MessageLog(Protocol):
     """What the jobs need from a message log."""
 
-    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> bool:
+    spark: SparkSession
+
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None) -> bool:
         """Append messages as one batch to ``topic``, or each to the one in its ``topic`` column.
 
-        Publishing a batch id again adds only what is still missing. ``resume=False`` promises that
-        the id is new, which may save looking for it. Returns whether all messages were sent now, in one pass.
+        Publishing a batch id again adds only what is still missing. No record from before the batch
+        began is read for that. Returns whether all messages were sent now, in one pass.
         """
 
+    def end_offsets(self, topics: Sequence[str] | None = None) -> Offsets:
+        """Give the offset that each partition's next record will get, without reading a record."""
+
+    def ledger(self, job: str) -> Ledger:
+        """Open the ledger in which a job records its runs on this log."""
+
     def read(
         self, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
     ) -> DataFrame:
@@ -57,65 +73,48 @@ class MessageLog(Protocol):
         """
 
 
-def headers(**values: Column) -> Column:
-    """Build message headers that hold these values as text."""
-    entries = (F.struct(F.lit(key).alias("key"), _text_bytes(value).alias("value")) for key, value in values.items())
-    return F.array(*entries)
-
-
-def header(key: str) -> Column:
-    """Read one header of a record as text; null if the record lacks it."""
-    return F.get(F.filter("headers", lambda entry: entry["key"] == key), 0)["value"].cast("string")
-
-
-def select_records(
-    records: DataFrame,
-    topics: Sequence[str] | None = None,
-    starting: Position = EARLIEST,
-    ending: Offsets | None = None,
-) -> DataFrame:
-    """Narrow a table of records as ``MessageLog.read`` does, with filters that a scan can use where possible."""
-    offset, firsts = F.col("msg_offset"), _first_offsets(starting)
-    if topics is not None:
-        records = records.where(F.col("topic").isin(list(topics)))
-    if firsts:
-        records = records.where(F.coalesce(offset >= _offset_of_partition(firsts), F.lit(True)))
-    if ending is None:
-        return records
-    records = records.where(offset < _offset_of_partition(ending))
-    starts = [firsts.get(topic, {}).get(partition) for topic, ends in ending.items() for partition in ends]
-    return records if None in starts else records.where(offset >= min(starts, default=0))
-
-
 class TableLog:
-    """A message log in a catalog table. A batch is published completely and once, or not at all."""
+    """A message log in a catalog table. A batch is published completely and once, or not at all.
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.table = BatchedTable.ensure(spark, name, f"{schemas.TOPIC_RECORDS}, headers {schemas.HEADERS}")
+    Each batch saves the log's end offsets in a small file that names the one before it. So a publish reads
+    no earlier record, and a read from a position opens only the batches after it.
+    """
 
-    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> bool:
+    def __init__(self, spark: SparkSession, name: str, max_partitions: int = 10_000):
+        self.spark = spark
+        self.table = BatchedTable.ensure(spark, name, RECORDS)
+        self.max_partitions = max_partitions
+
+    def mount(self, location: str) -> TableLog:
+        """Start an empty log with the records in a Parquet folder, which is used in place, or in a single file."""
+        if self.table.batch_ids():
+            raise ValueError(f"{self.table.name} already holds records")
+        if not storage.find(self.spark, location, "*"):
+            location = self.table.stage(self.spark.read.schema(RECORDS).parquet(location), "mounted")
+        self._land("mounted", location, None)
+        return self
+
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None) -> bool:
         """Append messages, continuing each partition's offsets.
 
-        Every input split feeds a partition of its own. So a busy topic is never one task's work,
-        and publishing to a single topic shuffles nothing. The end offsets are saved with each batch,
-        so the next one reads no earlier record.
+        Every input split, up to ``max_partitions``, feeds a partition of its own. So a busy topic is
+        never one task's work, and publishing to a single topic shuffles nothing.
         """
         if self.table.has_batch(batch_id):
             return False
-        placed = _envelopes(messages, topic).withColumns(
+        splits = _envelopes(messages, topic).coalesce(self.max_partitions)
+        placed = splits.withColumns(
             {"partition_id": F.spark_partition_id(), "position": position_in_split(F.monotonically_increasing_id())}
         )
-        partition, offset = ["topic", "partition_id"], F.col("position")
+        offset, last = F.col("position"), self._last_entry()
         if topic is None:
-            offset = F.row_number().over(Window.partitionBy(*partition).orderBy(offset)).cast("bigint") - 1
-        before = self._saved_ends()
-        if before:
-            placed = lookup_join(placed, self._read_ends(before), partition, "left")
-            offset = offset + F.coalesce("next_offset", F.lit(0))
+            offset = F.row_number().over(Window.partitionBy(*_PARTITION).orderBy(offset)).cast("bigint") - 1
+        if last:
+            offset = offset + F.zeroifnull(offset_of_partition(by_topic(last["ends"])))
         records = placed.select(
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("value").alias("msg_value"),
-            *partition,
+            *_PARTITION,
             offset.alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"),
             F.lit(_PRODUCER_TIME).alias("ts_type"),
@@ -124,36 +123,55 @@ class TableLog:
         # Parquet keeps no statistics for Spark's default timestamps, so no read could skip old files.
         with session_settings(messages.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
             folder = self.table.stage(records, batch_id)
-        written = self.table.spark.read.schema(records.schema).parquet(folder)
-        after = self._save_ends(written, before)
-        # The batch may yet fail to land, so the ends before it stay on record too.
-        state = json.dumps({"batch_id": batch_id, "before": before, "after": after})
-        warehouse.set_property(self.table.spark, self.table.name, _ENDS, state)
-        self.table.attach(batch_id, folder)
+        self._land(batch_id, folder, last)
         return True
 
+    def end_offsets(self, topics: Sequence[str] | None = None) -> Offsets:
+        """Give the saved ends of the batches that have landed."""
+        last = self._last_entry()
+        return by_topic(entries_of(by_topic(last["ends"] if last else []), topics))
+
+    def ledger(self, job: str) -> Ledger:
+        """Open a ledger that belongs to the log's table."""
+        return Ledger.of_table(self.spark, self.table.name, job)
+
     def read(
         self, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
     ) -> DataFrame:
         """Read the batches that have landed."""
-        return select_records(self.table.read(with_batch_id=True), topics, starting, ending)
-
-    def _saved_ends(self) -> str | None:
-        """Give the folder with the end offsets of the batches that have landed; ``None`` for an empty log."""
-        state = json.loads(warehouse.describe_table(self.table.spark, self.table.name).properties.get(_ENDS, "null"))
-        if state:
-            return state["after" if self.table.has_batch(state["batch_id"]) else "before"]
-        return self._save_ends(self.read(), None) if self.table.batch_ids() else None
-
-    def _save_ends(self, records: DataFrame, before: str | None) -> str:
-        ends = records.select("topic", "partition_id", (F.col("msg_offset") + 1).alias("next_offset"))
-        ends = ends.union(self._read_ends(before)) if before else ends
-        folder = storage.new_folder(self.table.location, "ends")
-        ends.groupBy("topic", "partition_id").agg(F.max("next_offset").alias("next_offset")).write.parquet(folder)
-        return folder
-
-    def _read_ends(self, folder: str) -> DataFrame:
-        return self.table.spark.read.schema(_ENDS_ROW).parquet(folder)
+        records, firsts, later = self.table.read(with_batch_id=True), first_offsets(starting), []
+        for entry in self._entries() if firsts else []:
+            ends = entries_of(by_topic(entry["ends"]), topics)
+            wanted = (end for end in ends if ending is None or offset_in(ending, *end[:2]) is not None)
+            if all(end <= offset_in(firsts, topic, partition, end - 1) for topic, partition, end in wanted):
+                records = records.where(F.col(BATCH_ID).isin(later))
+                break
+            later.append(entry["batch_id"])
+        return select_records(records, topics, starting, ending)
+
+    def _entries(self) -> Iterator[dict]:
+        """Yield, from the last batch back, its ``batch_id``, the log's ``ends`` after it, and their ``file``."""
+        file = warehouse.require_table(self.spark, self.table.name).properties.get(_ENDS)
+        while file and (entry := storage.read_json(self.spark, file)):
+            # The ends are saved first, so the last batch may have failed to land.
+            if self.table.has_batch(entry["batch_id"]):
+                yield entry | {"file": file}
+            file = entry["previous"]
+
+    def _last_entry(self) -> dict | None:
+        """Give the newest entry. The ends of a log that has records but no entry are found by a scan."""
+        last = next(self._entries(), None)
+        if last is None and self.table.batch_ids():
+            return {"ends": _ends_of(self.table.read()), "file": None}
+        return last
+
+    def _land(self, batch_id: str, folder: str, last: dict | None) -> None:
+        added = _ends_of(self.spark.read.schema(RECORDS).parquet(folder))
+        ends = entries_of(by_topic([*(last["ends"] if last else []), *added]))
+        file = f"{self.table.location}/ends/{unique_id(batch_id)}.json"
+        storage.write_json(self.spark, file, {"batch_id": batch_id, "ends": ends, "previous": last and last["file"]})
+        warehouse.set_property(self.spark, self.table.name, _ENDS, file)
+        self.table.attach(batch_id, folder)
 
 
 class KafkaLog:
@@ -161,48 +179,71 @@ class KafkaLog:
 
     The connector has no transactions, so a task that Spark retries may publish its messages twice.
     The count checks of the ingest show when that has happened. ``options`` go to the connector.
+    Where each publish began is kept in ``ledger_folder``, by default in the current database's folder.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None, connector: str = "kafka"
+        self,
+        spark: SparkSession,
+        servers: str,
+        options: Mapping[str, str] | None = None,
+        connector: str = "kafka",
+        ledger_folder: str | None = None,
     ):
         self.spark = spark
         self.connector = connector
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        own_name = f"kafka_{short_digest(servers)}"
+        self.ledger_folder = ledger_folder or warehouse.default_location(spark, own_name, "ledgers")
+
+    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None) -> bool:
+        """Save the topics' end offsets, then append the messages with the batch id as a header.
 
-    def publish(self, messages: DataFrame, batch_id: str, topic: str | None = None, resume: bool = True) -> bool:
-        """Append messages with the batch id as a header, by which a restart finds those already sent."""
+        A new batch reads nothing. A repeated one looks for its header from the saved offsets on.
+        """
         tag = headers(**{BATCH_ID: F.lit(check_batch_id(batch_id))})
         pending = _envelopes(messages, topic).withColumn("headers", F.concat(F.coalesce("headers", F.array()), tag))
-        is_whole = True
-        if resume:
-            topics = [topic] if topic else [row.topic for row in pending.select("topic").distinct().collect()]
-            if not topics:
-                return False
-            sent = self.read(topics).where(F.col(BATCH_ID) == batch_id)
-            is_whole = sent.isEmpty()
-            if not is_whole:
-                pending = pending.exceptAll(sent.select("topic", F.col("msg_value").alias("value"), "headers"))
+        topics = None if topic is None else [topic]
+        intent = f"{self.ledger_folder}/batches/{batch_id}-{short_digest(topic or '')}.json"
+        start, now = storage.read_json(self.spark, intent), self.end_offsets(topics)
+        if start is None:
+            storage.write_json(self.spark, intent, entries_of(now))
+        else:
+            topics = topics or [row.topic for row in pending.select("topic").distinct().collect()]
+            sent = self.read(topics, by_topic(start), now).where(F.col(BATCH_ID) == batch_id)
+            pending = pending.exceptAll(sent.select("topic", F.col("msg_value").alias("value"), "headers"))
         pending.write.format(self.connector).options(**self.options).mode("append").save()
-        return is_whole
+        return start is None
+
+    def end_offsets(self, topics: Sequence[str] | None = None) -> Offsets:
+        """Ask the brokers, through a stream that starts at the latest offsets and reports where it stands."""
+        latest = self._records(self.spark.readStream, _subscription(topics) | {"startingOffsets": "latest"})
+        checkpoint = storage.new_folder(shared_folder(self.spark), "end-offsets")
+        query = latest.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=checkpoint)
+        query.awaitTermination()
+        storage.release(self.spark, checkpoint)
+        ends = query.lastProgress and json.loads(query.lastProgress.json)["sources"][0]["endOffset"]
+        return parse_offsets(json.dumps(ends or {}))
+
+    def ledger(self, job: str) -> Ledger:
+        """Open a ledger in ``ledger_folder``."""
+        return Ledger(self.spark, f"{self.ledger_folder}/{job}")
 
     def read(
         self, topics: Sequence[str] | None = None, starting: Position = EARLIEST, ending: Offsets | None = None
     ) -> DataFrame:
-        """Read the topics; one that does not exist yet has no records.
-
-        The connector takes offsets only for a full list of partitions. So with ``ending`` the brokers send
-        just that range, and without it the records before ``starting`` are dropped after they are fetched.
-        """
-        ends = {name: each for name, each in (ending or {}).items() if each and (topics is None or name in topics)}
-        if not ends:
-            return select_records(self._records(self.spark.read, _subscription(topics)), None, starting, ending)
-        firsts = _first_offsets(starting)
-        starts = {
-            name: {at: firsts.get(name, {}).get(at, _EARLIEST_OFFSET) for at in each} for name, each in ends.items()
-        }
-        assigned = {name: list(each) for name, each in ends.items()}
-        chosen = {"assign": assigned, "startingOffsets": starts, "endingOffsets": ends}
+        """Read the topics; one that does not exist yet has no records. The brokers send only the range asked for."""
+        firsts = first_offsets(starting)
+        if ending is None and not firsts:
+            return self._records(self.spark.read, _subscription(topics))
+        # The connector takes offsets only for a full list of partitions.
+        ends = entries_of(self.end_offsets(topics) if ending is None else ending, topics)
+        ranges = [(topic, at, offset_in(firsts, topic, at, _EARLIEST_OFFSET), end) for topic, at, end in ends]
+        if not (ranges := [each for each in ranges if each[2] < each[3]]):
+            return small_frame(self.spark, [], f"{RECORDS}, {BATCH_ID} string")
+        starts, stops = (by_topic((*each[:2], each[at]) for each in ranges) for at in (2, 3))
+        assigned = {topic: list(each) for topic, each in starts.items()}
+        chosen = {"assign": assigned, "startingOffsets": starts, "endingOffsets": stops}
         return self._records(self.spark.read, {option: json.dumps(value) for option, value in chosen.items()})
 
     def read_stream(self, topics: Sequence[str] | None = None) -> DataFrame:
@@ -231,16 +272,8 @@ def _subscription(topics: Sequence[str] | None) -> dict[str, str]:
     return {"subscribePattern": pattern, "startingOffsets": EARLIEST}
 
 
-def _first_offsets(starting: Position) -> Offsets:
-    if isinstance(starting, str) and starting != EARLIEST:
-        raise ValueError(f"starting must be {EARLIEST!r} or offsets by topic and partition, not {starting!r}")
-    return {} if starting == EARLIEST else starting
-
-
-def _offset_of_partition(offsets: Offsets) -> Column:
-    """Look up the offset of a record's partition in one constant; null if there is none."""
-    table = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, bigint>>")
-    return table[F.col("topic")][F.col("partition_id").cast("string")]
+def _ends_of(records: DataFrame) -> list[tuple[str, int, int]]:
+    return list(map(tuple, records.groupBy(*_PARTITION).agg(F.max("msg_offset") + 1).collect()))
 
 
 def _envelopes(messages: DataFrame, topic: str | None) -> DataFrame:
@@ -253,7 +286,3 @@ def _envelopes(messages: DataFrame, topic: str | None) -> DataFrame:
         F.col("value").cast("binary"),
         (F.col("headers") if "headers" in messages.columns else F.lit(None)).cast(schemas.HEADERS).alias("headers"),
     )
-
-
-def _text_bytes(value: Column) -> Column:
-    return value.cast("string").cast("binary")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,15 +28,19 @@ def new_folder(parent: str, label: str) -> str:
     return _own_folders[name]
 
 
-def release(spark: SparkSession, folder: str) -> bool:
-    """Remove a folder if this process made it, and tell whether it did. Any other folder is left alone."""
+def release(spark: SparkSession, folder: str, partition: Sequence[str] = ()) -> bool:
+    """Remove a folder if this process made it, and tell whether it did. Any other folder is left alone.
+
+    With the steps of a ``partition``, such as ``["day=3"]``, only that part of the folder goes.
+    """
     own = _own_folders.get(base_name(folder))
-    if own is None:
+    if own is None or not all(re.fullmatch("[^/=]+=[^/]*", step) for step in partition):
         return False
-    system, path = _locate(spark, own)
+    system, path = _locate(spark, "/".join([own, *partition]))
     if not system.delete(path, True) and system.exists(path):
         raise OSError(f"{own} could not be removed")
-    _own_folders.pop(base_name(folder), None)
+    if not partition:
+        _own_folders.pop(base_name(folder), None)
     return True
 
 

@@ -1,9 +1,9 @@
 """Reading and replacing tables of the session's catalog.
 
-A replacement is written to a new folder first and the table is then pointed at it. So a reader
-sees either the old rows or the new ones, a job may read the table that it replaces, and no file
-is ever deleted: ``superseded_folders`` lists what the storage's own retention rules may remove.
-A partitioned table is switched partition by partition, and repeating a stopped job completes it.
+A replacement is written to a new folder first and the table is then pointed at it. So a reader sees either
+the old rows or the new ones, and a job may read the table that it replaces. A partitioned table is switched
+partition by partition, and repeating a stopped job completes it. Each state is noted in the table's
+``manifest``, and stays readable until ``jobs.retention`` is asked to expire it.
 """
 
 from __future__ import annotations
@@ -12,27 +12,36 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadcheck.functions.names import check_table, column, quoted
+from loadcheck.runtime import side_by_side
 from loadcheck.sources import storage
+from loadcheck.sources.manifest import Manifest, Snapshot, Version
 
 log = logging.getLogger(__name__)
 
+# No catalog serves more partitions well, and the driver handles one entry for each.
+MAX_PARTITIONS = 200_000
+
 # The location of a table that was overwritten here: the folder of its versions, the run and a unique part.
 _VERSION_FOLDER = re.compile("(?P<home>.+)/(?P<run_id>[^/]+)-[0-9a-f]{32}")
 # How the folder of a partition spells null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 500
+_DERIVED = "loadcheck.derived_columns"
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 Narrowing = Callable[[DataFrame], DataFrame]
+# Partition columns. A mapping gives for each the SQL that derives it, or None if the rows already have it.
+Partitioning = Sequence[str] | Mapping[str, str | None]
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,17 @@ class TableInfo:
     is_external: bool
     is_unbucketed_parquet: bool
 
+    @property
+    def partitioning(self) -> dict[str, str | None]:
+        """The partition columns, each with the SQL that derives it, if any."""
+        derived = json.loads(self.properties.get(_DERIVED, "{}"))
+        return {name: derived.get(name) for name in self.partition_columns}
+
+    @property
+    def has_switchable_partitions(self) -> bool:
+        """Whether single partitions can be replaced. Taking one out of a managed table would delete its files."""
+        return bool(self.partition_columns) and self.is_external and self.is_unbucketed_parquet
+
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table by its name, which may be qualified as ``database.table``."""
@@ -65,82 +85,163 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo | None:
     )
 
 
+def settled_table(spark: SparkSession, name: str) -> TableInfo | None:
+    """Describe a table that is about to be written, first finishing a change of its layout that was stopped."""
+    info = describe_table(spark, name)
+    if info is None and spark.catalog.tableExists(identifier(_successor(name))):
+        _rename(spark, _successor(name), name)
+        return describe_table(spark, name)
+    return info
+
+
+def require_table(spark: SparkSession, name: str) -> TableInfo:
+    """Like ``settled_table``, but a missing table raises ``ValueError``."""
+    if (info := settled_table(spark, name)) is None:
+        raise ValueError(f"table {name} does not exist")
+    return info
+
+
 def register_table(
-    spark: SparkSession, name: str, location: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    location: str,
+    schema: StructType | None = None,
+    partition_by: Collection[str] = (),
+    properties: Mapping[str, str] | None = None,
 ) -> None:
     """Make existing Parquet files readable by name, without copying them."""
     columns = f"({column_list(schema)})" if schema else ""
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    where = folder_literal(spark, location)
-    spark.sql(f"CREATE TABLE {identifier(name)} {columns} USING parquet {layout} LOCATION {where}")
+    where = f"LOCATION {folder_literal(spark, location)} {property_list(properties)}"
+    spark.sql(f"CREATE TABLE {identifier(name)} {columns} USING parquet {layout} {where}")
     if partition_by:
         spark.sql(f"ALTER TABLE {identifier(name)} RECOVER PARTITIONS")
 
 
+def with_partition_columns(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Add the partition columns that are derived from others."""
+    derived = _derived(partitioning)
+    return rows.withColumns({name: F.expr(sql) for name, sql in derived.items()}) if derived else rows
+
+
 def overwrite_table(
     rows: DataFrame,
     name: str,
     location: str | None = None,
     run_id: str = "v",
-    partition_by: Sequence[str] | None = None,
-) -> None:
+    partition_by: Partitioning | None = None,
+) -> Version:
     """Replace a table's contents with ``rows``, creating the table if it is missing.
 
-    The table keeps its partition columns unless ``partition_by`` names others. An external table that is
-    bucketed or not Parquet is refused, since that layout would be lost; a managed one is set aside.
+    The table keeps its properties and, unless ``partition_by`` gives another, its partitioning. An external
+    table that is bucketed or not Parquet is refused, since that layout would be lost; a managed one is set aside.
     Versions are kept in subfolders of ``location``: by default where the last one is, or else in a
     folder of the table's database.
     ``last_overwritten_by`` tells afterwards whether the run ``run_id`` got as far as the switch.
     """
     spark = rows.sparkSession
-    old = describe_table(spark, name)
+    old = settled_table(spark, name)
     if old and old.is_external and not old.is_unbucketed_parquet:
         raise ValueError(f"{name} is bucketed or not Parquet, which an overwrite would not keep; drop it first")
-    partition_by = list((old.partition_columns if old else []) if partition_by is None else partition_by)
-    folder = _write_version(rows, location or _home(spark, name, old), run_id, partition_by)
-    if old and _has_layout(spark, name, old, rows, partition_by):
-        if partition_by:
-            _switch_partitions(spark, name, partition_by, folder, _partitions(spark, name))
+    partitioning = (old.partitioning if old else []) if partition_by is None else partition_by
+    rows, names = with_partition_columns(rows, partitioning), list(partitioning)
+
+    def switch(folder: str) -> None:
+        if not (old and _has_layout(spark, name, old, rows, partitioning)):
+            _recreate(spark, name, old, folder, rows.schema, partitioning)
+            return
+        if names:
+            _switch_partitions(spark, name, names, folder, partition_locations(spark, name, names))
         spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {folder_literal(spark, folder)}")
-        return
-    if old is not None:
-        _set_aside(spark, name, old)
-    register_table(spark, name, folder, rows.schema, partition_by)
+
+    return _load(rows, name, old, location or home_of(spark, name, old), run_id, names, switch)
 
 
 def replace_partitions(
-    name: str, touched: DataFrame, new_rows: Callable[[Narrowing], DataFrame], run_id: str = "v"
-) -> None:
+    name: str,
+    touched: DataFrame,
+    new_rows: Callable[[Narrowing], DataFrame],
+    run_id: str = "v",
+    partition_by: Partitioning | None = None,
+    location: str | None = None,
+) -> Version:
     """Replace the partitions that the ``touched`` rows fall into; all others keep their files.
 
-    ``new_rows`` is given a function that narrows any rows to those partitions, and returns their new
-    contents. A table that has no partitions, or is managed, is replaced whole.
+    ``new_rows`` is given a function that narrows any rows with the partition columns to those partitions, and
+    returns their new contents. A table that has no partitions, or is managed, is replaced whole. It then takes
+    on the layout ``partition_by``, if one is given, so that the next change costs less.
     """
     spark = touched.sparkSession
-    old = describe_table(spark, name)
+    old = require_table(spark, name)
+    if not old.has_switchable_partitions:
+        return overwrite_table(new_rows(lambda rows: rows), name, location, run_id, partition_by)
     names = old.partition_columns
-    if not (names and old.is_external and old.is_unbucketed_parquet):
-        overwrite_table(new_rows(lambda rows: rows), name, run_id=run_id)
-        return
-    values = _partition_values(names)
-    partitions = set(map(tuple, touched.select(values).distinct().collect()))
-    wanted = [F.to_json(F.array(*(F.lit(value).cast("string") for value in each))) for each in partitions]
-    rows = new_rows(lambda rows: rows.where(F.to_json(F.array(*values)).isin(wanted)))
-    _switch_partitions(spark, name, names, _write_version(rows, _home(spark, name, old), run_id, names), partitions)
+    spelling = F.to_json(F.array(*partition_values(names)))
+    wanted = [row[0] for row in collect_partitions(touched.select(spelling).distinct())]
+    rows = new_rows(lambda rows: rows.where(spelling.isin(wanted)))
+
+    def switch(folder: str) -> None:
+        _switch_partitions(spark, name, names, folder, {tuple(json.loads(each)) for each in wanted})
+
+    return _load(rows, name, old, location or home_of(spark, name, old), run_id, names, switch)
+
+
+def partition_values(partition_by: Collection[str]) -> list[Column]:
+    """Spell partition columns as their folders do, where the empty string is null too."""
+    return [F.nullif(column(name).cast("string"), F.lit("")).alias(name) for name in partition_by]
+
+
+def collect_partitions(per_partition: DataFrame) -> list:
+    """Bring one row per partition to the driver, or raise ``ValueError`` if no table should have so many."""
+    rows = per_partition.limit(MAX_PARTITIONS + 1).coalesce(1).collect()
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError(f"the rows fall into more than {MAX_PARTITIONS:,} partitions; choose coarser ones")
+    return rows
+
+
+def partition_locations(spark: SparkSession, name: str, partition_by: Sequence[str]) -> dict[Partition, str]:
+    """Ask the catalog once for the folders of all partitions; SQL would take a statement for each."""
+    state = spark._jsparkSession.sessionState()
+    table = state.sqlParser().parseTableIdentifier(identifier(".".join(name.split(".")[-2:])))
+    listed, found = state.catalog().listPartitions(table, getattr(spark._jvm, "scala.Option").empty()).iterator(), {}
+    while listed.hasNext():
+        partition = listed.next()
+        values = map(partition.spec().apply, partition_by)
+        found[_with_nulls(values)] = unquote(partition.location().toString()).rstrip("/")
+    return found
+
+
+def manifest_of(spark: SparkSession, name: str) -> Manifest:
+    """Open the record of a table's versions."""
+    return Manifest(spark, default_location(spark, name, "versions"))
+
+
+def snapshot_of(spark: SparkSession, name: str, info: TableInfo | None = None) -> Snapshot:
+    """Note which files a table shows now."""
+    info = info or require_table(spark, name)
+    names = info.partition_columns
+    locations = partition_locations(spark, name, names) if names else {}
+    partitions = {location: list(values) for values, location in locations.items()}
+    return Snapshot(read_table(spark, identifier(name)).schema.jsonValue(), info.location, names, partitions)
+
+
+def home_of(spark: SparkSession, name: str, info: TableInfo | None) -> str:
+    """Give the folder in which a table's next version is written."""
+    return _version_part(info, "home") or default_location(spark, name)
 
 
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:
-    """List the versions of an overwritten table that it no longer reads from, and those of failed attempts.
+    """List the folders beside a table's own that it does not read: earlier versions or batches, and failed attempts.
 
     They can be deleted once no job is writing the table and no reader is still using an earlier version,
     provided that no other table keeps its versions in the same ``location``.
     """
-    info = describe_table(spark, name)
-    if _version_part(info, "home") is None:
+    if (info := describe_table(spark, name)) is None:
         return []
-    in_use = {step for file in [info.location, *read_table(spark, name).inputFiles()] for step in file.split("/")}
-    folders = (path.toString() for path in _folders(spark, _home(spark, name, info), "*"))
-    return sorted(path for path in folders if _VERSION_FOLDER.fullmatch(path) and path.rpartition("/")[2] not in in_use)
+    snapshot = snapshot_of(spark, name, info)
+    in_use = {step for location in [snapshot.location, *snapshot.partitions] for step in location.split("/")}
+    folders = storage.find(spark, home_of(spark, name, info), "*")
+    return [path for path in folders if _VERSION_FOLDER.fullmatch(path) and storage.base_name(path) not in in_use]
 
 
 def last_overwritten_by(spark: SparkSession, name: str) -> str | None:
@@ -161,11 +262,11 @@ def set_property(spark: SparkSession, name: str, key: str, value: str | None) ->
         spark.sql(f"ALTER TABLE {identifier(name)} SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
 
 
-def default_location(spark: SparkSession, name: str) -> str:
-    """Give the folder for a table's data, apart from the one that the catalog would manage and drop."""
+def default_location(spark: SparkSession, name: str, kind: str = "data") -> str:
+    """Give the folder for a table's data or records, apart from the one that the catalog would manage and drop."""
     database, _, table = check_table(name).rpartition(".")
     home = spark.catalog.getDatabase(identifier(database or spark.catalog.currentDatabase())).locationUri
-    return f"{unquote(home).rstrip('/')}/{table.lower()}.data"
+    return f"{unquote(home).rstrip('/')}/{table.lower()}.{kind}"
 
 
 def identifier(name: str) -> str:
@@ -180,10 +281,13 @@ def literal(text: str) -> str:
 
 def folder_literal(spark: SparkSession, folder: str) -> str:
     """Spell a folder for a SQL statement. It is made absolute, or the catalog would look for it elsewhere."""
-    if not folder.startswith("/") and ":/" not in folder:
-        path = _path(spark, folder)
-        folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    return literal(folder)
+    return literal(folder if folder.startswith("/") or ":/" in folder else storage.absolute(spark, folder))
+
+
+def property_list(properties: Mapping[str, str] | None) -> str:
+    """Spell table properties for a CREATE statement."""
+    pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in (properties or {}).items())
+    return f"TBLPROPERTIES ({pairs})" if pairs else ""
 
 
 def column_list(schema: StructType) -> str:
@@ -196,27 +300,64 @@ def _version_part(info: TableInfo | None, part: str) -> str | None:
     return version[part] if version else None
 
 
-def _home(spark: SparkSession, name: str, info: TableInfo | None) -> str:
-    return _version_part(info, "home") or default_location(spark, name)
+def _derived(partitioning: Partitioning) -> dict[str, str]:
+    return {name: sql for name, sql in partitioning.items() if sql} if isinstance(partitioning, Mapping) else {}
 
 
-def _has_layout(spark: SparkSession, name: str, old: TableInfo, rows: DataFrame, partition_by: list[str]) -> bool:
-    """Tell whether the table can be pointed at these rows. Taking a partition out of a managed one deletes files."""
-    types = dict(rows.dtypes)
-    partitions_last = [(each, types[each]) for each in [*rows.drop(*partition_by).columns, *partition_by]]
-    is_switchable = old.is_unbucketed_parquet and (old.is_external or not partition_by)
-    has_columns = read_table(spark, identifier(name)).dtypes == partitions_last
-    return is_switchable and has_columns and old.partition_columns == partition_by
+def _has_layout(spark: SparkSession, name: str, old: TableInfo, rows: DataFrame, partitioning: Partitioning) -> bool:
+    """Tell whether the table can simply be pointed at these rows."""
+    types, names = dict(rows.dtypes), list(partitioning)
+    partitions_last = [(each, types[each]) for each in [*rows.drop(*names).columns, *names]]
+    is_switchable = old.has_switchable_partitions if names else old.is_unbucketed_parquet
+    has_partitioning = (old.partition_columns, _derived(old.partitioning)) == (names, _derived(partitioning))
+    return is_switchable and has_partitioning and read_table(spark, identifier(name)).dtypes == partitions_last
 
 
-def _write_version(rows: DataFrame, home: str, run_id: str, partition_by: Sequence[str]) -> str:
-    folder = storage.new_folder(home, run_id)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return folder
+def _load(
+    rows: DataFrame,
+    name: str,
+    old: TableInfo | None,
+    home: str,
+    run_id: str,
+    partition_by: Sequence[str],
+    switch: Callable[[str], None],
+) -> Version:
+    """Write rows to a new folder, let ``switch`` show it, and record the states before and after."""
+    spark, written = rows.sparkSession, Observation()
+    manifest, folder = manifest_of(spark, name), storage.new_folder(home, run_id)
+    if old and old.is_unbucketed_parquet:
+        manifest.record(snapshot_of(spark, name, old))
+    with manifest.running_load(folder):
+        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder)
+        if manifest.is_given_up(folder):
+            raise RuntimeError(f"an expiry took the load of {name} for abandoned; start it again")
+        switch(folder)
+        return manifest.record(snapshot_of(spark, name), run_id, written.get["rows"])
+
+
+def _recreate(
+    spark: SparkSession, name: str, old: TableInfo | None, folder: str, schema: StructType, partitioning: Partitioning
+) -> None:
+    """Give a table a new layout. It is first complete under a name that ``settled_table`` finds after a stop."""
+    properties = {key: value for key, value in (old.properties if old else {}).items() if key != _DERIVED}
+    if derived := _derived(partitioning):
+        properties[_DERIVED] = json.dumps(derived)
+    if old is None and not partitioning:
+        register_table(spark, name, folder, schema)
+        return
+    successor = _successor(name)
+    if stale := describe_table(spark, successor):
+        _set_aside(spark, successor, stale)
+    draft = f"{successor}_{uuid.uuid4().hex[:8]}"
+    register_table(spark, draft, folder, schema, partitioning, properties)
+    _rename(spark, draft, successor)
+    if old is not None:
+        _set_aside(spark, name, old)
+    _rename(spark, successor, name)
 
 
 def _switch_partitions(
-    spark: SparkSession, name: str, names: Sequence[str], folder: str, replaced: set[Partition]
+    spark: SparkSession, name: str, names: Sequence[str], folder: str, replaced: Collection[Partition]
 ) -> None:
     """Point each partition that was written to ``folder`` at it, and take the other ``replaced`` ones out."""
 
@@ -224,39 +365,35 @@ def _switch_partitions(
         values = ("null" if value is None else literal(value) for value in partition)
         return f"PARTITION ({', '.join(f'{quoted(key)} = {value}' for key, value in zip(names, values))})"
 
-    paths = (path.toString() for path in _folders(spark, folder, "/".join(["*=*"] * len(names))))
-    written = {_parse_partition(path.split("/")[-len(names) :]): path for path in paths}
-    existing, table = _partitions(spark, name), identifier(name)
-    for partition, path in written.items():
-        change = f"{spec(partition)} SET" if partition in existing else f"ADD {spec(partition)}"
-        spark.sql(f"ALTER TABLE {table} {change} LOCATION {literal(path)}")
-    for partition in replaced & existing - written.keys():
-        spark.sql(f"ALTER TABLE {table} DROP {spec(partition)}")
+    def together(verb: str, separator: str, clauses: list[str]) -> list[str]:
+        starts = range(0, len(clauses), _PARTITIONS_PER_STATEMENT)
+        return [f"{verb} {separator.join(clauses[at : at + _PARTITIONS_PER_STATEMENT])}" for at in starts]
+
+    paths = storage.find(spark, folder, "/".join(["*=*"] * len(names)))
+    written = {_parse_partition(path.split("/")[-len(names) :]): f"LOCATION {literal(path)}" for path in paths}
+    existing, table = partition_locations(spark, name, names), identifier(name)
+    added = together("ADD", " ", [f"{spec(each)} {written[each]}" for each in written if each not in existing])
+    moved = [f"{spec(each)} SET {written[each]}" for each in written if each in existing]
+    dropped = together("DROP", ", ", [spec(each) for each in existing if each in replaced and each not in written])
+    for changes in (added, moved, dropped):
+        side_by_side(spark, lambda change: spark.sql(f"ALTER TABLE {table} {change}"), changes)
     spark.catalog.refreshTable(table)
 
 
-def _partitions(spark: SparkSession, name: str) -> set[Partition]:
-    return {_parse_partition(row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {identifier(name)}").collect()}
-
-
 def _parse_partition(steps: Sequence[str]) -> Partition:
-    values = (unquote(step.partition("=")[2]) for step in steps)
-    return tuple(None if value == _NULL_PARTITION else value for value in values)
+    return _with_nulls(unquote(step.partition("=")[2]) for step in steps)
 
 
-def _partition_values(partition_by: Sequence[str]) -> list[Column]:
-    """Spell partition columns as their folders do, where the empty string is null too."""
-    return [F.nullif(column(name).cast("string"), F.lit("")) for name in partition_by]
+def _with_nulls(values: Iterable[str]) -> Partition:
+    return tuple(None if value == _NULL_PARTITION else value for value in values)
 
 
-def _path(spark: SparkSession, location: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+def _successor(name: str) -> str:
+    return f"{name}_pending_switch"
 
 
-def _folders(spark: SparkSession, parent: str, pattern: str) -> list:
-    path = _path(spark, f"{parent}/{pattern}")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath() for status in found or [] if status.isDirectory()]
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {identifier(name)} RENAME TO {identifier(new_name)}")
 
 
 def _set_aside(spark: SparkSession, name: str, old: TableInfo) -> None:
@@ -265,5 +402,5 @@ def _set_aside(spark: SparkSession, name: str, old: TableInfo) -> None:
         spark.sql(f"DROP TABLE {identifier(name)}")
         return
     kept_as = f"{name}_replaced_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"ALTER TABLE {identifier(name)} RENAME TO {identifier(kept_as)}")
+    _rename(spark, name, kept_as)
     log.warning("%s had another layout; its earlier contents are kept as %s", name, kept_as)

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadcheck.functions.names import is_valid_topic
+from loadcheck.functions.headers import headers
 from loadcheck.functions.text import digest
 from loadcheck.jobs.topic_stores import TopicStores, topic_counts
 from loadcheck.operators import payloads as bodies
 from loadcheck.sources.batched import BatchedTable
-from loadcheck.sources.message_log import MessageLog, headers
+from loadcheck.sources.message_log import MessageLog
 from loadcheck.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
@@ -31,20 +30,14 @@ def publish_payloads(
 
     A payload whose feed is unknown or has an invalid topic name goes to ``quarantine`` instead.
     """
-    topic = F.col("topic")
-    reason = F.when(topic.isNull(), "unknown_feed").when(~is_valid_topic(topic), "invalid_topic")
-    spark = payloads.sparkSession
     layout = StructType([*payloads.schema, feeds.schema["topic"], StructField("reason", StringType())])
-    rejected = BatchedTable.ensure(spark, quarantine, layout)
-    batches = count()
+    rejected = BatchedTable.ensure(payloads.sparkSession, quarantine, layout)
 
     def write(rows: DataFrame, batch_id: str) -> None:
-        routed = bodies.with_topic(rows, feeds).withColumn("reason", reason)
+        routed = bodies.route(rows, feeds)
         accepted = routed.where(F.col("reason").isNull()).select("payload_id", "topic", "body")
         origin = headers(**{name: F.col(name) for name in ("payload_id", "record_no", "corrupt")})
-        messages = bodies.record_messages(accepted).withColumn("headers", origin)
-        # Only the first batch after a start can have been begun before.
-        message_log.publish(messages, batch_id, resume=next(batches) == 0)
+        message_log.publish(bodies.record_messages(accepted).withColumn("headers", origin), batch_id)
         rejected.append(routed.dropna(subset="reason"), batch_id)
 
     return runner.for_each_batch("publish", payloads, write)

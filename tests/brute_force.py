@@ -6,8 +6,9 @@ import json
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from decimal import ROUND_DOWN, ROUND_HALF_EVEN, ROUND_UP, Context
+from fractions import Fraction
 from operator import itemgetter
 
 _TOKEN = re.compile(
@@ -15,6 +16,7 @@ _TOKEN = re.compile(
     r"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|[][{}:,])"
 )
 SPACE = " \t\r\n"
+WEEK_STARTS = [datetime(2025, 3, day, tzinfo=timezone.utc) for day in (8, 15, 22)]
 VALID_TOPIC = re.compile(r"[A-Za-z0-9._-]{1,249}")
 
 
@@ -366,3 +368,97 @@ def reread(message: str) -> str:
     node, end = parse(message)
     assert end == len(message)
     return canonical(plain(node))
+
+
+def meaning(node: Node):
+    """Give a value in a form that is equal for all its spellings."""
+    if node.kind == "struct":
+        return frozenset((name, meaning(child)) for name, child in node.value.items() if child.kind != "null")
+    if node.kind == "array":
+        return tuple(map(meaning, node.value))
+    return Fraction(node.spelling) if node.kind in ("bigint", "double") else repr(node.value)
+
+
+def _routed_records(tables):
+    topics = {feed["feed_id"]: feed["topic"] for feed in tables.rows("feeds") if VALID_TOPIC.fullmatch(feed["topic"])}
+    for payload in sorted(tables.rows("api_payloads"), key=itemgetter("fetched_at", "payload_id")):
+        for number, record in enumerate(all_records(payload["body"]) if payload["feed_id"] in topics else [], start=1):
+            yield payload, number, topics[payload["feed_id"]], record
+
+
+def _run_no(payload: dict, cut_offs) -> int:
+    return 1 + sum(payload["fetched_at"] >= cut_off for cut_off in cut_offs)
+
+
+def lost_messages(tables):
+    arrived = Counter((row["topic"], meaning(message_object(row["msg_value"]))) for row in tables.rows("topic_records"))
+    for payload, number, topic, record in _routed_records(tables):
+        arrived[topic, meaning(record)] -= 1
+        if arrived[topic, meaning(record)] < 0:
+            yield payload["payload_id"], number, topic, canonical(record.plain()), claim_id(record)
+
+
+def publish_runs_with_ledger(tables):
+    ends, positions = defaultdict(int), Counter()
+    for row in tables.rows("topic_records"):
+        ends[row["topic"], row["partition_id"]] = max(ends[row["topic"], row["partition_id"]], row["msg_offset"] + 1)
+    for (topic, _), end in ends.items():
+        positions[topic] += end
+    fetched = Counter((_run_no(payload, WEEK_STARTS), topic) for payload, _, topic, _ in _routed_records(tables))
+    for (run_no, topic), count in sorted(fetched.items()):
+        positions[topic] += count
+        yield run_no, topic, count, positions[topic] - count, positions[topic], count
+
+
+def load_evolving_schema(tables, cut_offs=WEEK_STARTS):
+    def values_at(nodes: list[Node], path: tuple) -> int:
+        for step in path:
+            nodes = [child for node in nodes for name, child in _children(node) if name == step]
+        return sum(node.kind != "null" for node in nodes)
+
+    records, before = [], {}
+    for load_no in range(1, len(cut_offs) + 2):
+        fetched = (payload for payload in tables.rows("api_payloads") if _run_no(payload, cut_offs) == load_no)
+        records += [record for payload in fetched for record in all_records(payload["body"])]
+        types = merged_types(records)
+        for path, kind in types.items():
+            change = "added" if path not in before else "kept" if before[path] == kind else "retyped"
+            spelled = "".join("[]" if name is None else f".{name}" for name in path)[1:]
+            yield load_no, spelled, kind, change, values_at(records, path)
+        before = types
+
+
+def load_claims_with_person_as_of(tables):
+    states, ranked = defaultdict(list), ("updated_at", "extract_no", "full_name", "email", "city", "balance")
+    for row in tables.rows("people_copy") + tables.rows("people_extracts"):
+        if row["people_id"] is not None and row["updated_at"] is not None:
+            states[row["people_id"]].append({"extract_no": 0} | row)
+    for record in tables.rows("topic_records"):
+        claim, person, *_ = table_fields(message_object(record["msg_value"]))
+        earlier = [row for row in states[person] if row["updated_at"] <= record["msg_ts"]]
+        state = max(earlier, key=lambda row: [(row[name] is not None, row[name]) for name in ranked], default={})
+        outcome = "matched" if state else "too_early" if states[person] else "unknown"
+        if claim is not None:
+            position = record["topic"], record["partition_id"], record["msg_offset"]
+            yield *position, claim, person, *map(state.get, (*ranked[2:], "updated_at")), outcome
+
+
+def propagate_source_deletes(tables):
+    copies, puts, keys = Counter(row["people_id"] for row in tables.rows("people_copy")), Counter(), defaultdict(set)
+    wide = Counter(row["row_key"] for row in tables.rows("scanned_rows"))
+    for put in tables.rows("claim_store"):
+        puts[put["row_key"]] += 1
+        if (put["col_family"], put["qualifier"]) == (b"cf", b"column"):
+            keys[message_object(put["cell_value"]).get("people_id").of("bigint")].add(put["row_key"])
+    for person in copies.keys() - {None, *(row["people_id"] for row in tables.rows("people"))}:
+        yield person, copies[person], wide[b"r%d" % person], len(keys[person]), sum(map(puts.get, keys[person]))
+
+
+def exported_records(tables):
+    numbers, offsets = Counter(), Counter()
+    for payload in sorted(tables.rows("api_payloads"), key=itemgetter("payload_id")):
+        for record in shape_and_records(payload["body"])[1]:
+            feed = payload["feed_id"]
+            numbers[feed] += 1
+            yield feed, numbers[feed], offsets[feed] + 1, record.spelling, claim_id(record)
+            offsets[feed] += 1 + len(record.spelling.encode())

@@ -1,4 +1,4 @@
-"""Fixtures: one local session, a private workspace per test, and folders of tables."""
+"""Fixtures: one local session, a private workspace and message logs per test, and folders of tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from loadcheck.sources.message_log import KafkaLog, TableLog
 from loadcheck.sources.workspace import Workspace
 from tests import awkward
+from tests.connector import FolderConnector
 from tests.support import Tables
 
 
@@ -40,6 +42,23 @@ def workspace(spark):
     return Workspace(spark)
 
 
+@pytest.fixture
+def kafka(spark, tmp_path):
+    spark.dataSource.register(FolderConnector)
+    return KafkaLog(spark, str(tmp_path), connector=FolderConnector.name())
+
+
+@pytest.fixture
+def table_log(spark, workspace):
+    return TableLog(spark, workspace.table("message_log"))
+
+
+@pytest.fixture(params=["table_log", "kafka"])
+def log(request):
+    """Each kind of message log in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))

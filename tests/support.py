@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -96,6 +99,30 @@ def stop(*_args, **_kwargs):
     raise Stop("stopped")
 
 
+@contextmanager
+def stopping_at(owner, step: str, after_calls: int = 0) -> Iterator[None]:
+    """Require the job in a ``with`` block to stop at a step, which first works this many times."""
+    real, allowed = getattr(owner, step), iter(range(after_calls))
+
+    def step_or_stop(*args, **kwargs):
+        return (stop if next(allowed, None) is None else real)(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, step, step_or_stop)
+        yield
+
+
+def local_path(location: str) -> Path:
+    """Give the path of a file URI."""
+    return Path(unquote(urlsplit(location).path))
+
+
+def spoil(rows: DataFrame) -> None:
+    """Deliberately corrupt the files of some rows, so that any read of them fails."""
+    for file in rows.inputFiles():
+        local_path(file).write_text("not Parquet")
+
+
 def failing(rows: DataFrame, when: Column) -> DataFrame:
     """Make the task that meets a row fail."""
     return rows.where(F.when(when, F.raise_error("stopped").cast("boolean")).otherwise(True))

@@ -2,86 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import pickle
-import re
-import sys
-import time
-from datetime import datetime
-from pathlib import Path
-from urllib.parse import urlsplit
-
 import pytest
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, WriterCommitMessage
 
+from loadcheck.functions.headers import header, headers
 from loadcheck.jobs.ingest import ingest_payloads
 from loadcheck.jobs.topic_stores import TopicStores
 from loadcheck.operators.topics import offset_audit
 from loadcheck.runtime import small_frame
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BatchedTable
-from loadcheck.sources.message_log import KafkaLog, TableLog, header, headers
-from tests.support import Stop, assert_rows, collect, stop
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class FolderConnector(DataSource, DataSourceReader, DataSourceArrowWriter):
-    """Has the columns and options of Spark's Kafka connector; the bootstrap servers name its folder."""
-
-    def schema(self):
-        return (
-            "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
-            "timestampType int, headers array<struct<key: string, value: binary>>"
-        )
-
-    def reader(self, schema):
-        assert self.options["includeHeaders"] == "true"
-        assert ("assign" in self.options) != ("subscribePattern" in self.options)
-        return self
-
-    def writer(self, schema, overwrite):
-        assert (schema.names, overwrite) == (["topic", "value", "headers"], False)
-        return self
-
-    def write(self, batches):
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        Path(self.options["kafka.bootstrap.servers"], str(time.time_ns())).write_bytes(pickle.dumps(rows))
-        return WriterCommitMessage()
-
-    def read(self, partition):
-        files = sorted(Path(self.options["kafka.bootstrap.servers"]).iterdir())
-        rows = (row for file in files for row in pickle.loads(file.read_bytes()))
-        for offset, row in enumerate(rows):
-            if self.is_wanted(row["topic"], offset):
-                yield None, row["value"], row["topic"], 0, offset, datetime(2025, 3, 1), 0, row["headers"]
-
-    def is_wanted(self, topic, offset):
-        if "assign" not in self.options:
-            assert self.options["startingOffsets"] == "earliest"
-            return re.fullmatch(self.options["subscribePattern"], topic)
-        names = ("assign", "startingOffsets", "endingOffsets")
-        assigned, starts, ends = (json.loads(self.options[name]) for name in names)
-        assert assigned.keys() == starts.keys() == ends.keys()
-        return topic in assigned and starts[topic]["0"] <= offset < ends[topic]["0"]
-
-
-@pytest.fixture
-def kafka(spark, tmp_path):
-    spark.dataSource.register(FolderConnector)
-    return KafkaLog(spark, str(tmp_path), connector=FolderConnector.name())
-
-
-@pytest.fixture
-def table_log(spark, workspace):
-    return TableLog(spark, workspace.table("message_log"))
-
-
-@pytest.fixture(params=["table_log", "kafka"])
-def log(request):
-    return request.getfixturevalue(request.param)
+from tests.connector import saved_rows
+from tests.support import Stop, assert_rows, collect, spoil, stop
 
 
 def values(spark, *texts):
@@ -103,10 +35,13 @@ def test_an_invalid_topic_fails_the_publish(spark, log):
     assert log.read().isEmpty()
 
 
-def test_kafka_resumes_a_half_sent_batch(spark, kafka):
-    kafka.publish(values(spark, "a", "b"), "first", "claims", resume=False)
+def test_kafka_reads_nothing_for_a_new_batch_and_resumes_a_half_sent_one_from_its_start(spark, kafka):
+    kafka.publish(values(spark, "old"), "earlier", "claims")
+    kafka.publish(values(spark, "a", "b"), "first", "claims")
+    assert saved_rows(kafka.options, "served") == []
     kafka.publish(values(spark, "a", "a", "b", "c"), "first", "claims")
-    assert_rows(kafka.read().select("msg_value"), zip([b"a", b"a", b"b", b"c"]))
+    assert {row["offset"] for row in saved_rows(kafka.options, "served")} == {1, 2}
+    assert_rows(kafka.read().select("msg_value"), zip([b"old", b"a", b"a", b"b", b"c"]))
 
 
 def test_offsets_continue_without_gaps(spark, table_log):
@@ -132,13 +67,11 @@ def test_a_read_with_an_end_leaves_later_messages_out(spark, log):
     assert log.read(ending={}).isEmpty()
 
 
-def test_a_publish_reads_no_earlier_record(spark, table_log):
+def test_neither_a_publish_nor_a_read_from_a_position_opens_an_earlier_batch(spark, table_log):
     table_log.publish(values(spark, "a", "b"), "first", "claims")
-    for file in table_log.read().inputFiles():
-        # Deliberately corrupted, so that any read of it fails.
-        Path(urlsplit(file).path).write_text("not Parquet")
+    spoil(table_log.read())
     table_log.publish(values(spark, "c"), "second", "claims")
-    assert_rows(table_log.read().where("batch_id = 'second'").select("msg_offset"), [(2,)])
+    assert_rows(table_log.read(starting={"claims": {0: 2}}).select("msg_offset"), [(2,)])
 
 
 def test_offsets_continue_after_a_batch_that_never_landed_and_without_saved_ends(spark, table_log, monkeypatch):
@@ -147,7 +80,7 @@ def test_offsets_continue_after_a_batch_that_never_landed_and_without_saved_ends
         patch.setattr(BatchedTable, "attach", stop)
         table_log.publish(values(spark, "lost", "lost"), "second", "claims")
     table_log.publish(values(spark, "b"), "third", "claims")
-    warehouse.set_property(spark, table_log.table.name, "loadcheck.end_offsets", None)
+    warehouse.set_property(spark, table_log.table.name, "loadcheck.end_offsets_file", None)
     table_log.publish(values(spark, "c"), "fourth", "claims")
     assert_rows(table_log.read().select("msg_value", "msg_offset"), [(b"a", 0), (b"b", 1), (b"c", 2)])
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from loadcheck.jobs import extracts, loads
+from loadcheck.jobs.partitions import key_ranges, refresh_partitions
 from loadcheck.runtime import small_frame
 from loadcheck.sources import warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, stopping_at
 
 PEOPLE = "id long, city string, version int"
 ROWS = [(1, "Oslo", 1), (2, "Oslo", 1), (3, "a/b %41=é'", 1), (4, None, 1), (5, "Rome", 1), (6, "Bern", 1)]
@@ -77,3 +78,45 @@ def test_a_layout_that_would_be_lost_is_refused(spark, workspace):
     with pytest.raises(ValueError, match="bucketed"):
         warehouse.overwrite_table(spark.range(1), name)
     assert spark.table(name).count() == 3
+
+
+def test_a_refresh_touches_only_the_partitions_that_differ(spark, table):
+    warehouse.set_property(spark, table, "owner.team", "claims")
+    before, rows = files_by_city(spark, table), [ROWS[0], ROWS[0], ROWS[2], (4, None, None), ROWS[5], (7, "Lima", 1)]
+    source = small_frame(spark, rows, PEOPLE)
+    changed = [("Oslo", "replaced", 2, 2), (None, "replaced", 1, 1), ("Rome", "dropped", 1, 0), ("Lima", "added", 0, 1)]
+    assert_rows(refresh_partitions(source, table), [*changed, (ROWS[2][1], "kept", 1, 1), ("Bern", "kept", 1, 1)])
+    assert changed_cities(before, files_by_city(spark, table)) == {city for city, *_ in changed}
+    assert_rows(contents(spark, table), rows)
+    assert warehouse.describe_table(spark, table).properties == {"owner.team": "claims"}
+    assert_rows(refresh_partitions(source, table).select("action").distinct(), [("kept",)])
+    with pytest.raises(ValueError, match="only a full load can change"):
+        refresh_partitions(source, table, ["version"])
+
+
+def test_a_stopped_refresh_leaves_each_partition_whole_and_the_next_does_the_rest(spark, table):
+    rows = [(1, "Oslo", 2), *ROWS[2:5], (7, "Lima", 2)]
+    with stopping_at(warehouse, "side_by_side", after_calls=1):
+        refresh_partitions(small_frame(spark, rows, PEOPLE), table)
+    assert_rows(contents(spark, table), [*ROWS, rows[-1]])
+    rest = refresh_partitions(small_frame(spark, rows, PEOPLE), table).where("action <> 'kept'")
+    assert_rows(rest, [("Oslo", "replaced", 2, 1), ("Bern", "dropped", 1, 0)])
+    assert_rows(contents(spark, table), rows)
+
+
+def test_a_table_remembers_how_its_partitions_are_derived(spark, workspace):
+    def people(count: int, changed: int = -1):
+        return small_frame(spark, [(at, "Oslo", 1 + (at == changed)) for at in range(count)], PEOPLE)
+
+    def files() -> set[str]:
+        return set(spark.table(table).inputFiles())
+
+    table = workspace.table("ranged")
+    warehouse.overwrite_table(people(99), table)
+    loads.repair(people(100), table, "id", key_ranges(people(100), "id", count=4))
+    before = files()
+    assert_rows(loads.repair(people(100, changed=30), table, "id"), [(30, "replace", 1, 1)])
+    assert {file.split("/")[-2] for file in before ^ files()} == {"key_range=2"}
+    assert loads.incremental_load(people(200), table, "id").target_count == 100
+    assert loads.full_load(people(10), table).status == "pass"
+    assert_rows(spark.table(table).select("key_range").distinct(), [(1,)])

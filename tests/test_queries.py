@@ -20,10 +20,14 @@ from loadcheck.plans import (
     payloads,
     reconciliation,
     reconciliation_sql,
+    schedules,
+    schedules_sql,
     streams,
     streams_sql,
     topics,
     topics_sql,
+    upkeep,
+    upkeep_sql,
     wide_tables,
     wide_tables_sql,
 )
@@ -31,6 +35,11 @@ from tests import brute_force
 from tests.support import assert_rows, collect, physical_plan
 
 STATED_IN_SQL = {
+    upkeep.expire_table_versions: upkeep_sql.VERSIONS_AFTER_EXPIRY,
+    upkeep.partitioned_table_refresh: upkeep_sql.PARTITION_ACTIONS,
+    upkeep.load_change_history: upkeep_sql.CHANGE_HISTORY,
+    upkeep.bulk_load_wide_table: upkeep_sql.PEOPLE_AS_CELLS,
+    schedules.load_topic_offset_ranges: schedules_sql.LOADED_OFFSET_RANGES,
     loads.check_full_load: loads_sql.FULL_LOAD_CHECK,
     loads.check_incremental_load: loads_sql.INCREMENTAL_LOAD_CHECK,
     loads.warehouse_table_read: loads_sql.WAREHOUSE_ROWS,
@@ -94,6 +103,10 @@ STATED_IN_SQL = {
 }
 
 STATED_IN_PYTHON = [
+    upkeep.load_claims_with_person_as_of,
+    upkeep.propagate_source_deletes,
+    schedules.publish_runs_with_ledger,
+    schedules.load_evolving_schema,
     payloads.payload_validation,
     payloads.feed_fetch_health,
     payloads.infer_payload_schema,
@@ -113,6 +126,7 @@ STATED_IN_PYTHON = [
 ]
 
 CHECKED_ONE_BY_ONE = [
+    schedules.republish_lost_records,
     loads.load_check_suite,
     reconciliation.load_checksums_by_key_range,
     ingest.ingest_claims,
@@ -187,6 +201,11 @@ def test_stream_publishes_each_record_to_its_topic(result_of, tables):
     assert_rows(map(with_message_reread, published), brute_force.routed_messages(tables))
 
 
+def test_just_the_lost_records_are_published_again(result_of, tables):
+    published = collect(result_of(schedules.republish_lost_records))
+    assert_rows(map(with_message_reread, published), brute_force.lost_messages(tables))
+
+
 def test_stream_passes_one_copy_of_each_message(result_of, tables):
     passed = collect(result_of(streams.stream_distinct_messages))
     records = [record for record in tables.rows("topic_records") if record["msg_value"] is not None]
