@@ -6,7 +6,7 @@ leaves the rest of its record readable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,14 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_first_value(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add column ``name``: the first JSON value of the column ``text``; null if that is unsound or oversized."""
-    _allow_repeated_names(rows)
-    return evaluate_once(rows, name, large_json.fast_value(text))
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for several uses. Unlike another column, this makes Spark copy no row."""
+    return F.transform(F.array(value), use)[0]
+
+
+def allow_repeated_names(rows: DataFrame) -> None:
+    """Let the last of a name repeated in an object count, which Spark offers only as a session setting."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def with_whole_value(rows: DataFrame, name: str, text: Column, fields: Sequence[str] | None = None) -> DataFrame:
@@ -41,7 +45,9 @@ def with_whole_value(rows: DataFrame, name: str, text: Column, fields: Sequence[
     """
     own_text, end_mark = F.col("_text"), F.xxhash64("_text")
     enclosed = F.concat(F.lit("["), own_text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    parsed = with_first_value(rows.withColumn("_text", text).withColumn("_enclosed", enclosed), name, "_enclosed")
+    allow_repeated_names(rows)
+    texts = rows.withColumn("_text", text).withColumn("_enclosed", enclosed)
+    parsed = evaluate_once(texts, name, large_json.fast_value("_enclosed"))
     reached_end = F.try_variant_get(name, "$[1]", "bigint") == end_mark
     is_oversized = large_json.outline("_text").isNotNull() & large_json.is_whole_object("_text")
     value = F.when(reached_end, F.try_variant_get(name, "$[0]", "variant"))
@@ -111,8 +117,3 @@ def _type_name(value: Column) -> Column:
     """Give Spark's name for the type of a scalar. Spelling out that of a deep value would overflow the stack."""
     is_array = value.try_cast("array<struct<>>").isNotNull()
     return F.when(is_object(value), "OBJECT").when(is_array, "ARRAY").otherwise(F.schema_of_variant(value))
-
-
-def _allow_repeated_names(rows: DataFrame) -> None:
-    """Let the last of a name repeated in an object count, which Spark offers only as a session setting."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

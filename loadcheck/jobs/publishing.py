@@ -105,8 +105,8 @@ def publish_run(
     run = PublishRun(message_log, feeds, run_id)
     if not run.is_finished:
         classified = bodies.classify(run.accept(payloads, quarantine).select("payload_id", "topic", "body"))
-        filled = classified.where(F.col("record_count") > 0).groupBy("topic")
-        totals = filled.agg(F.sum("record_count").alias("records"), F.bool_or("oversized").alias("oversized")).collect()
+        sums = F.sum("record_count").alias("records"), F.bool_or("oversized").alias("oversized")
+        totals = [total for total in classified.groupBy("topic").agg(*sums).collect() if total.records]
         run.send(bodies.ordinary_messages(classified))
         if any(total.oversized for total in totals):
             run.send(bodies.scanned_messages(classified.where("oversized")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions import json_scanner, json_text, json_values, large_json
 from loadcheck.functions.buckets import utc_day
+from loadcheck.functions.json_values import let
 from loadcheck.functions.names import column, is_valid_topic
 from loadcheck.operators.joins import lookup_join
 from loadcheck.runtime import spread
@@ -51,16 +52,9 @@ def records(payloads: DataFrame, fields: Sequence[str] | None = None, for_printi
     If the top-level ``fields`` that will be read are named, records of any size can be; see ``large_json.records``.
     ``for_printing`` costs another pass over the text, and makes ``80.0`` print as such, not as ``80``.
     """
-    body, shape, value, text = F.col("body"), F.col("shape"), F.col("_value"), "_text" if for_printing else "body"
-    found = (
-        F.when(F.col("oversized"), large_json.records(text, fields))
-        .when(shape == "array", value.try_cast("array<variant>"))
-        .when(shape == "object", F.array(value))
-        .when(shape == "corrupt", F.array(F.lit(None).cast("variant")))
-    )
-    shaped = _parsed(spread(payloads).withColumn("_text", json_values.keep_zero_fractions(body)), text)
-    shaped = shaped.withColumn("corrupt_body", F.when(shape == "corrupt", body))
-    return _explode(shaped, [*payloads.drop("body").columns, "corrupt_body"], found, "record")
+    text = "_text" if for_printing else "body"
+    texts = spread(payloads).withColumn("_text", json_values.keep_zero_fractions(F.col("body")))
+    return _records(texts, payloads.drop("body").columns, text, large_json.records(text, fields))
 
 
 def record_messages(payloads: DataFrame) -> DataFrame:
@@ -120,10 +114,9 @@ def record_contents(payloads: DataFrame) -> DataFrame:
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Show per feed how often and when each top-level field had each JSON type."""
-    payloads, shape, value = payloads.select("feed_id", "fetched_at", "body"), F.col("shape"), F.col("_value")
-    objects = F.when(shape == "array", value.try_cast("array<variant>")).when(shape == "object", F.array(value))
+    payloads = payloads.select("feed_id", "fetched_at", "body")
     ordinary = (
-        _explode(_parsed(spread(payloads), "body"), ["feed_id", "fetched_at"], objects, "record")
+        _records(spread(payloads), ["feed_id", "fetched_at"], "body", if_oversized=F.lit(None))
         .select("*", F.explode(F.col("record").try_cast("map<string, variant>")).alias("field_name", "value"))
         .select("feed_id", "fetched_at", "field_name", json_values.json_type(F.col("value")).alias("json_type"))
     )
@@ -166,31 +159,52 @@ def route(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _classified(payloads: DataFrame) -> DataFrame:
-    outlined = json_values.evaluate_once(payloads, "_fast", large_json.fast_outline("body"))
-    return _with_verdict(outlined, F.col("_fast")).drop("_fast")
-
-
-def _parsed(payloads: DataFrame, text: str) -> DataFrame:
-    value = F.col("_value")
-    # The cast turns every element that is not an object into null.
-    outline = F.when(json_values.is_object(value), F.array(F.struct())).otherwise(value.try_cast("array<struct<>>"))
-    return _with_verdict(json_values.with_first_value(payloads, "_value", text), outline)
-
-
-def _with_verdict(payloads: DataFrame, fast_outline: Column) -> DataFrame:
-    body, outline = F.col("body"), F.col("_outline")
-    is_sound = F.array_size(F.array_remove(outline, F.struct())).eqNullSafe(0)
-    shape = (
-        F.when(body.isNull(), "failed")
-        .when(is_sound & (F.size(outline) == 1) & body.rlike(_OPENS_OBJECT), "object")
-        .when(is_sound, "array")
-        .when(body.rlike(_BLANK), "blank")
-        .otherwise("corrupt")
-    )
-    count = F.when(is_sound, F.size(outline)).when(F.col("shape") == "corrupt", 1).otherwise(0).cast("bigint")
-    outlined = json_values.evaluate_once(payloads, "_outline", F.coalesce(fast_outline, large_json.outline("body")))
-    verdict = {"record_count": count, "oversized": is_sound & fast_outline.isNull()}
-    return outlined.withColumn("shape", shape).withColumns(verdict).drop("_outline")
+    judged = payloads.withColumn("_verdict", let(large_json.fast_outline("body"), _verdict))
+    return judged.select("*", "_verdict.*").drop("_verdict")
+
+
+def _verdict(fast_outline: Column) -> Column:
+    """Give a struct of ``_VERDICT``. Only a body that the fast parser has rejected is looked at again."""
+    body = F.col("body")
+
+    def judge(outline: Column) -> Column:
+        is_sound = F.forall(outline, lambda element: element.isNotNull()).eqNullSafe(True)
+        shape = (
+            F.when(body.isNull(), "failed")
+            .when(is_sound & (F.size(outline) == 1) & body.rlike(_OPENS_OBJECT), "object")
+            .when(is_sound, "array")
+            .when(body.rlike(_BLANK), "blank")
+            .otherwise("corrupt")
+        )
+        count = F.when(is_sound, F.size(outline)).when(shape == "corrupt", 1).otherwise(0).cast("bigint")
+        parts = shape, count, is_sound & fast_outline.isNull()
+        return F.struct(*(part.alias(name) for part, name in zip(parts, _VERDICT)))
+
+    return let(F.coalesce(fast_outline, large_json.outline("body")), judge)
+
+
+def _records(payloads: DataFrame, kept: list[str], text: str, if_oversized: Column) -> DataFrame:
+    """Parse, judge and split a body within one expression, so that no step has to copy it."""
+
+    def split(value: Column) -> Column:
+        def by_verdict(verdict: Column) -> Column:
+            return (
+                F.when(verdict["oversized"], if_oversized)
+                .when(verdict["shape"] == "array", value.try_cast("array<variant>"))
+                .when(verdict["shape"] == "object", F.array(value))
+                .when(verdict["shape"] == "corrupt", F.array(F.lit(None).cast("variant")))
+            )
+
+        # The cast turns every element that is not an object into null.
+        outline = F.when(json_values.is_object(value), F.array(F.struct())).otherwise(value.try_cast("array<struct<>>"))
+        return let(let(outline, _verdict), by_verdict)
+
+    def with_corrupt_body(record: Column) -> Column:
+        return F.struct(F.when(record.isNull(), F.col("body")).alias("corrupt_body"), record.alias("record"))
+
+    json_values.allow_repeated_names(payloads)
+    found = F.transform(let(large_json.fast_value(text), split), with_corrupt_body)
+    return _explode(payloads, kept, found, "_found").select("*", "_found.*").drop("_found")
 
 
 def _corrupt_record() -> Column:

@@ -34,7 +34,12 @@ def _stored(spark: SparkSession, file: Path, body: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    settings = {"spark.ui.enabled": "false", "spark.driver.memory": "1800m", "spark.sql.warehouse.dir": sys.argv[1]}
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "1800m",
+        "spark.sql.warehouse.dir": sys.argv[1],
+    }
     with SparkSession.builder.master("local[1]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
         check_an_array_too_large_for_one_variant(session, Path(sys.argv[1]))
