@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcheck.llm.arrays import Texts, mix, offsets_of, run_numbers, run_offsets
-from loadcheck.llm.frames import append_columns, map_blocks, spare_name, stage, uniform
+from loadcheck.llm.arrays import Texts, mix, offsets_of, run_numbers
+from loadcheck.llm.frames import append_columns, blocks, map_batches, spare_name, stage, uniform
 from loadcheck.runtime import spread
 
 UNDETERMINED = "und"
@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 _GRAM_LENGTHS = (2, 3, 4)
 _HASHES = 3
 _BITS_PER_GRAM = 8
+_WINDOW_CHARACTERS = 1 << 19
 # Row v holds the eight bits of the byte v, lowest first.
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -76,20 +77,22 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn filters from the ``text`` and ``lang`` of rows that have both.
 
-    About ``texts_per_language`` distinct texts of each language are sampled, by their hash. A language
+    About ``texts_per_language`` distinct texts of each language are sampled by their hash, or all of a
+    language that has fewer. A text counts once, however many rows repeat it. A language
     holds an n-gram that makes up ``min_rate`` of its n-grams, which bounds the filter by ``1 / min_rate``
     entries, and that is at least ``min_ratio`` times as frequent in it as in any other language. The
     second rule keeps out quotations and mislabelled texts.
     """
     examples = labelled.select("lang", "text").dropna()
-    sizes = dict(examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())
+    tallies = examples.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = {row.lang: row.texts for row in sorted(tallies.collect(), key=lambda row: (-row.rows, row.lang))}
     if not sizes:
         return LanguageFilters.of({})
     fractions = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, texts_per_language / size)))
     sample = examples.where(uniform("text") < fractions[F.col("lang")]).distinct()
     sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("lang")
 
-    counted = map_blocks(sample, _count_grams, "lang string, gram long, n long")
+    counted = map_batches(sample, _count_grams, "lang string, gram long, n long")
     counts = stage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     # One row per language.
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
@@ -127,21 +130,26 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: f
 
 
 def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, for each length, every n-gram's text number and hash. A run of non-letters counts as one blank."""
+    """Yield every n-gram's text number and hash, window by window. A run of non-letters counts as one blank."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in Texts.of(column)]
-    offsets = offsets_of([len(text) for text in padded])
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    letters = np.strings.isalpha(points.view("<U1"))
-    wanted = letters.copy()
-    wanted[1:] |= letters[:-1]
-    wanted[offsets[:-1]] = True
-    symbols, owners = (points * letters)[wanted].astype(np.uint64), run_numbers(offsets)[wanted]
-    hashes = mix(symbols + 1)
-    for length in range(2, max(_GRAM_LENGTHS) + 1):
-        hashes = mix(hashes[:-1] + symbols[length - 1 :])
-        if length in _GRAM_LENGTHS:
-            within = owners[: len(hashes)] == owners[length - 1 :]
-            yield owners[length - 1 :][within], hashes[within]
+    offsets, joined = offsets_of([len(text) for text in padded]), "".join(padded)
+    symbols, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for start in range(0, len(joined), _WINDOW_CHARACTERS):
+        points = np.frombuffer(joined[start : start + _WINDOW_CHARACTERS].encode("utf-32-le"), np.uint32)
+        letters, firsts = np.strings.isalpha(points.view("<U1")), offsets - start
+        wanted = letters | np.append(joined[start - 1].isalpha(), letters[:-1])
+        wanted[firsts[(firsts >= 0) & (firsts < len(points))]] = True
+        # The last symbols of the window before start the n-grams that end in this one.
+        carried = min(len(symbols), max(_GRAM_LENGTHS) - 1)
+        symbols = np.append(symbols[len(symbols) - carried :], (points * letters)[wanted])
+        owners = np.append(owners[len(owners) - carried :], run_numbers(firsts.clip(0, len(points)))[wanted])
+        hashes = mix(symbols + 1)
+        for length in range(2, max(_GRAM_LENGTHS) + 1):
+            hashes = mix(hashes[:-1] + symbols[length - 1 :])
+            if length in _GRAM_LENGTHS:
+                within = owners[: len(hashes)] == owners[length - 1 :]
+                within[: max(carried - length + 1, 0)] = False
+                yield owners[length - 1 :][within], hashes[within]
 
 
 def _slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:
@@ -149,13 +157,10 @@ def _slots(hashes: np.ndarray, size: int) -> list[np.ndarray]:
     return [(first + at * step) & (size - 1) for at in range(_HASHES)]
 
 
-def _count_grams(block: pa.RecordBatch) -> list:
-    langs = block["lang"].dictionary_encode()
-    parts = []
-    for number in range(len(langs.dictionary)):
-        texts = block["text"].filter(langs.indices.to_numpy() == number)
-        hashes = np.sort(np.concatenate([hashes for _, hashes in _grams(texts)]))
-        runs = run_offsets(hashes)
-        parts.append((np.full(len(runs) - 1, number), hashes[runs[:-1]].view(np.int64), np.diff(runs)))
-    numbers, grams, counts = map(np.concatenate, zip(*parts))
-    return [langs.dictionary.take(numbers), grams, counts]
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block in blocks(batches, "text"):
+        langs = block["lang"].dictionary_encode()
+        for number, lang in enumerate(langs.dictionary):
+            for _, hashes in _grams(block["text"].filter(langs.indices.to_numpy() == number)):
+                grams, counts = np.unique(hashes.view(np.int64), return_counts=True)
+                yield [pa.repeat(lang, len(grams)), grams, counts]

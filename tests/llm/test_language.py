@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadcheck.llm import language, queries
 from loadcheck.llm.arrays import random_words
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, documents_folder, prose
 from tests.support import assert_rows, collect
 
 
@@ -59,3 +64,45 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample_tables):
     held_out = collect(queries.predicted_languages(spark, sample_tables.folder).where("held_out"))
     assert len(held_out) > 200
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in held_out]) > 0.98
+
+
+def plain_grams(text: str | None) -> list[str]:
+    letters = re.sub(" +", " ", "".join(each if each.isalpha() else " " for each in f" {(text or '').lower()} "))
+    return [letters[at : at + length] for length in (2, 3, 4) for at in range(len(letters) - length + 1)]
+
+
+def test_the_query_scores_as_exact_sets_of_n_grams_do(spark, tmp_path):
+    rows = [(at, f"{prose(at, 300, lang)} {prose(at, at, 'bb')}", lang) for at, lang in enumerate([*SYLLABLES] * 20)]
+    rows += [(90, None, "aa"), (91, "12 ?", "aa"), (92, prose(92, 300, "cc"), None)]
+    held_out, counts = {row[0] for row in rows if zlib.crc32(b"%d" % row[0]) % 4 == 2}, defaultdict(Counter)
+    for doc_id, text, lang in rows:
+        if lang and doc_id not in held_out:
+            counts[lang].update(plain_grams(text))
+    rates = {lang: Counter({gram: n / own.total() for gram, n in own.items()}) for lang, own in counts.items()}
+    held = {
+        lang: {gram for gram, rate in own.items() if 4 * rate >= max(other[gram] for other in rates.values())}
+        for lang, own in rates.items()
+    }
+    predicted = queries.predicted_languages(spark, documents_folder(tmp_path, rows))
+    found = {row["doc_id"]: row for row in collect(predicted)}
+    for doc_id, text, _ in rows:
+        grams = plain_grams(text)
+        shares = [(np.mean([gram in own for gram in grams]), lang) for lang, own in held.items() if grams]
+        score, lang = max(shares, default=(0, "und"))
+        assert tuple(found[doc_id].values()) == (doc_id, doc_id in held_out, lang, pytest.approx(score, abs=0.02))
+
+
+def test_windows_divide_no_n_gram(filters, monkeypatch):
+    texts = pa.array([row[1] and row[1][:90] for row in ODD_ROWS])
+    languages, scores = filters.predict(texts)
+    for size in (1, 2, 7):
+        monkeypatch.setattr(language, "_WINDOW_CHARACTERS", size)
+        assert filters.predict(texts) == (languages, pytest.approx(scores))
+
+
+@pytest.mark.parametrize("seed", [0, 100, 200])
+def test_a_language_survives_that_is_mostly_copies_of_one_line(spark, seed):
+    varied = documents(spark, [(at, prose(seed + at, 200, lang), lang) for at, lang in enumerate(["aa", "cc"] * 30)])
+    copies = spark.range(400_000).select("id", F.lit(prose(seed, 4, "cc")), F.lit("cc"), F.lit("web"), F.lit(0))
+    filters = language.fit_language_filters(varied.union(copies))
+    assert_rows(language.keep_known_languages(varied, filters), varied)
