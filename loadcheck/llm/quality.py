@@ -21,7 +21,8 @@ from loadcheck.llm.frames import append_columns, draw_rows, stage
 from loadcheck.llm.quality_features import Features, extract_features, metadata_slots, slot_count
 from loadcheck.runtime import spread
 
-_STEPS = 600
+# A small sample is gone through more often, until it has had this many steps.
+_MIN_STEPS = 600
 _BATCH_ROWS = 64
 _LEARNING_RATE = 0.1
 _DECAY = 1e-3
@@ -46,11 +47,13 @@ class FactorisationMachine:
         own = self.weights[features.slots] * features.values - np.einsum("ij,ij->i", scaled, scaled) / 2
         return self.bias + run_sums(own, features.offsets) + np.square(sums).sum(axis=1) / 2, sums
 
-    def train(self, features: Features, targets: np.ndarray, random: np.random.Generator) -> None:
+    def train(self, features: Features, targets: np.ndarray, epochs: int, random: np.random.Generator) -> None:
         """Lower the logistic loss by Adagrad on mini-batches, decaying the parameters that a batch uses."""
         weight_squares = np.full_like(self.weights, _INITIAL_SQUARES)
         factor_squares = np.full_like(self.factors, _INITIAL_SQUARES)
-        for chosen in random.integers(len(targets), size=(_STEPS, _BATCH_ROWS)):
+        epochs = max(epochs, math.ceil(_MIN_STEPS * _BATCH_ROWS / len(targets)))
+        order = np.concatenate([random.permutation(len(targets)) for _ in range(epochs)])
+        for chosen in np.split(order, range(_BATCH_ROWS, len(order), _BATCH_ROWS)):
             batch = features.take(chosen)
             margins, sums = self.margins(batch)
             rows = run_numbers(batch.offsets)
@@ -64,13 +67,18 @@ class FactorisationMachine:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), max_rows: int = 10_000, rank: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    metadata: Sequence[str] = (),
+    max_rows: int = 10_000,
+    rank: int = 4,
+    epochs: int = 4,
 ) -> FactorisationMachine:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    At most ``max_rows`` ids are drawn, by their hash, and only their features reach the driver. Null ids
-    and labels are ignored, the labels of one id are averaged, and of the documents that share an id one is
-    used. Without any labelled document, the model scores everything 0.5.
+    At most ``max_rows`` ids are drawn, by their hash, and only their features reach the driver. Every drawn row
+    is learned from at least ``epochs`` times. Null ids and labels are ignored, the labels of one id are averaged,
+    and of the documents that share an id one is used. Without labelled documents, every score is 0.5.
     """
     targets = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("target"))
     drawn = stage(draw_rows(targets, "doc_id", max_rows))
@@ -93,7 +101,7 @@ def fit_quality_model(
         model.bias = math.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))
         used = np.flatnonzero(np.bincount(features.slots))
         model.factors[used] = random.normal(0, _INITIAL_FACTOR, (len(used), rank))
-        model.train(features, targets, random)
+        model.train(features, targets, epochs, random)
     return model
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm import queries
 from loadcheck.llm.quality import FactorisationMachine, fit_quality_model, score_quality
-from loadcheck.llm.quality_features import extract_features, slot_count
+from loadcheck.llm.quality_features import Features, extract_features, slot_count
 from loadcheck.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, collect
@@ -61,3 +61,11 @@ def test_held_out_accuracy_on_the_sample_documents(spark, sample_tables):
     truth = {row["doc_id"]: row["quality"] for row in sample_tables.rows("labels")}
     held_out = collect(queries.quality_scores(spark, sample_tables.folder).where(F.col("held_out")))
     assert np.mean([row["predicted"] == truth[row["doc_id"]] for row in held_out if row["doc_id"] in truth]) > 0.95
+
+
+def test_training_goes_through_every_row_of_a_large_sample():
+    count = 50_000
+    model = FactorisationMachine([], 0.0, np.zeros(count, np.float32), np.zeros((count, 2), np.float32))
+    one_feature_each = Features(np.arange(count + 1), np.arange(count), np.ones(count, np.float32))
+    model.train(one_feature_each, np.ones(count), 1, np.random.default_rng(0))
+    assert model.weights.min() > 0
