@@ -20,7 +20,8 @@ from loadcheck.operators.ordering import number_rows
 
 # Log ranks are logistic, so a bin holds at most about a 4,096th of a source.
 _BINS_PER_UNIT = 1024
-_MAX_PROBABILITY = 0.999
+# Stands for minus infinity, the log rank of a certain document; the odds of two doubles give none as low.
+_CERTAIN_RANK = -1000.0
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class Recipe:
     times all words. A target stops at ``max_epochs`` times its source's size, and the excess is shared
     again. The chance of being sampled is proportional to ``priority``, which counts as 1 where it is not
     positive. By default it is the logarithm of the size, so fragments are less likely than whole texts.
+    A document whose chance would reach 1 is taken for certain, and the others share what remains.
     """
 
     weights: Sequence[float] = (1.0,)
@@ -64,7 +66,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     measured = _measure(docs, recipe.priority, recipe.seed)
     lots = stage(measured.drop("doc"))
-    quotas = _quotas(lots, recipe)
+    quotas = _without_certain_documents(lots, _quotas(lots, recipe))
     plan = stage(lookup_join(quotas, _last_ranks(lots, quotas), ["source"], "left"))
     sampled = F.coalesce(_log_rank() <= F.col("last_rank"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("certain") + sampled.cast("long")).otherwise(0)
@@ -88,9 +90,7 @@ def _measure(docs: DataFrame, priority: Column | None, seed: int) -> DataFrame:
 
 def _quotas(lots: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each source's target, as ``certain`` copies of all its documents and a ``quota`` of words to sample."""
-    sizes = lots.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("priority")).alias("mass")
-    )
+    sizes = lots.groupBy("source").agg(F.sum("size").alias("source_size"), *_open_priorities(F.col("size") > 0))
     numbered = number_rows(stage(sizes).withColumn("unnamed", F.isnull("source")), "place", ["unnamed", "source"])
     turn = ((F.col("place") - 1) % len(recipe.weights)).cast("int")
     sources = stage(numbered.withColumn("weight", F.lit([float(weight) for weight in recipe.weights])[turn]))
@@ -102,7 +102,27 @@ def _quotas(lots: DataFrame, recipe: Recipe) -> DataFrame:
     # An inclusion probability is this scale times the priority, which takes the quota on average.
     scale = F.try_divide(quota, F.col("mass"))
     named = {"target": target, "certain": certain, "quota": quota, "scale": scale}
-    return sources.select("source", "source_size", *(value.alias(name) for name, value in named.items()))
+    return sources.select("source", "source_size", "top", *(value.alias(name) for name, value in named.items()))
+
+
+def _open_priorities(is_open: Column) -> list[Column]:
+    """Aggregate the documents that are left to chance to their ``mass`` and their ``top`` priority."""
+    priority = F.when(is_open, F.col("priority"))
+    return [F.sum(F.col("size") * priority).alias("mass"), F.max(priority).alias("top")]
+
+
+def _without_certain_documents(lots: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Solve each scale again for the documents that it does not make certain, until it makes no more so."""
+    scale = F.col("scale")
+    is_open = scale * F.col("priority") < 1
+    while not quotas.where(scale * F.col("top") >= 1).isEmpty():
+        scaled = lookup_join(lots.where(F.col("size") > 0), quotas.select("source", scale), ["source"])
+        certain_words = F.sum(F.when(~is_open, F.col("size"))).alias("certain_words")
+        rests = stage(scaled.groupBy("source").agg(certain_words, *_open_priorities(is_open)))
+        raised = F.greatest(scale, F.try_divide(F.col("quota") - F.col("certain_words"), F.col("mass")))
+        solved = lookup_join(quotas.drop("top"), rests, ["source"], "left").withColumn("scale", raised)
+        quotas = stage(solved.select(quotas.columns))
+    return quotas
 
 
 def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
@@ -130,8 +150,8 @@ def _log_rank() -> Column:
     def log_odds(probability: Column) -> Column:
         return F.log(probability / (1 - probability))
 
-    inclusion = F.when(F.col("scale") > 0, F.least(F.col("scale") * F.col("priority"), F.lit(_MAX_PROBABILITY)))
-    return log_odds(F.col("draw")) - log_odds(inclusion)
+    inclusion = F.col("scale") * F.col("priority")
+    return F.when(inclusion >= 1, _CERTAIN_RANK).when(inclusion > 0, log_odds(F.col("draw")) - log_odds(inclusion))
 
 
 def _last_ranks(lots: DataFrame, quotas: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadcheck.llm import queries
 from loadcheck.llm.mixing import Recipe, mix_sources, plan_mix
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, documents_folder, prose, words_of
 from tests.support import assert_rows, collect, physical_plan
 
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -58,3 +60,44 @@ def test_a_budget_beyond_the_caps_takes_every_allowed_copy(spark):
 def test_weights_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Recipe(weights=(1, 0))
+
+
+def plain_pareto(docs, quota: float, priority_of) -> set[int]:
+    """Give the ids of one source's sample by sorting all of its documents."""
+    draws = docs.select("doc_id", "text", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    lots = {at: (len(words_of(text)), (bits % 2**64 // 4096 + 0.5) / 2**52) for at, text, bits in draws}
+    certain, chances = set(), {}
+    while not chances or max(chances.values()) >= 1:
+        certain |= {at for at, chance in chances.items() if chance >= 1}
+        weights = {at: priority_of(at, size) for at, (size, _) in lots.items() if at not in certain}
+        missing = quota - sum(lots[at][0] for at in certain)
+        mass = sum(lots[at][0] * weight for at, weight in weights.items())
+        chances = {at: weight * missing / mass for at, weight in weights.items()}
+    for at in sorted(chances, key=lambda at: lots[at][1] / (1 - lots[at][1]) * (1 / chances[at] - 1)):
+        if lots[at][0] / 2 > missing:
+            break
+        certain.add(at)
+        missing -= lots[at][0]
+    return certain
+
+
+def test_the_query_takes_the_documents_that_sorting_all_ranks_takes(spark, tmp_path):
+    rows = [(at, prose(at, 1 + at * 7 % 40), "aa", "ab"[at % 2]) for at in range(600)]
+    rows += [(at, prose(at, 30), "aa", "a") for at in range(600, 1000)]
+    plan = collect(queries.source_mix(spark, documents_folder(tmp_path, rows)))
+    for source, weight in (("a", 5 / 7), ("b", 2 / 7)):
+        own = [row for row in plan if row["source"] == source]
+        target = 1.5 * weight * sum(len(words_of(row[1])) for row in rows)
+        whole, quota = divmod(target, own[0]["source_size"])
+        docs = documents(spark, rows).where(F.col("source") == source)
+        sample = plain_pareto(docs, quota, lambda _, size: math.log2(size + 2))
+        assert own[0]["target"] == pytest.approx(target)
+        assert all(row["taken"] == (whole + (row["doc_id"] in sample)) * row["size"] for row in own)
+
+
+def test_documents_of_high_priority_are_certain_and_the_others_share_the_rest(spark):
+    docs = documents(spark, [(at, prose(at, 1 + at % 9)) for at in range(3000)])
+    plan = plan_mix(docs, Recipe(budget=0.7, priority=F.pow(F.lit(8), F.col("doc_id") % 5)))
+    sample = plain_pareto(docs, plan.first().target, lambda at, _: 8 ** (at % 5))
+    assert {at for at in range(3000) if at % 5 > 1} < sample
+    assert_rows(plan.where("copies = 1").select("doc_id"), zip(sample))
