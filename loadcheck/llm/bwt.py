@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from loadcheck.llm.arrays import Texts, changes, offsets_of, run_numbers
+from loadcheck.llm.arrays import Texts, changes, offsets_of, run_numbers, run_sums
 
 _SYMBOL_BITS = 9
 
@@ -93,19 +93,24 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     return np.argsort(blocks.of_row, kind="stable"), common
 
 
-def repeated_starts(strings: Texts, length: int, shards: int = 4) -> np.ndarray:
-    """Mark each byte at which a substring of ``length`` bytes starts that also starts somewhere else."""
-    transforms, positions = [], []
+def repeated_starts(strings: Texts, length: int, copies: np.ndarray, shards: int = 4) -> np.ndarray:
+    """Mark each byte at which a substring of ``length`` bytes starts that also starts somewhere else.
+
+    Each string stands for ``copies`` equal ones, so that is how often its rows count in their interval.
+    """
+    transforms, positions, weights = [], [], []
     for shard in range(min(shards, len(strings))):
         # Neighbours tend to be alike. Apart, they leave each shard's own sort shallow.
         numbers = np.arange(shard, len(strings), shards)
         last_column, suffixes = transform(strings.take(numbers))
         offsets = offsets_of(strings.lengths[numbers] + 1)
+        owners = run_numbers(offsets)[suffixes]
         transforms.append(last_column)
-        positions.append(suffixes + (strings.offsets[numbers] - offsets[:-1])[run_numbers(offsets)[suffixes]])
+        positions.append(suffixes + (strings.offsets[numbers] - offsets[:-1])[owners])
+        weights.append(copies[numbers][owners] * (suffixes + length < offsets[1:][owners]))
     order, common = merge(transforms, length)
-    in_interval = common >= length
-    in_interval[:-1] |= in_interval[1:]
+    intervals = np.append(np.flatnonzero(common < length), len(order))
+    occurrences = run_sums(np.concatenate(weights)[order], intervals)
     repeated = np.zeros(len(strings.data), bool)
-    repeated[np.concatenate(positions)[order[in_interval]]] = True
+    repeated[np.concatenate(positions)[order[np.repeat(occurrences > 1, np.diff(intervals))]]] = True
     return repeated

@@ -4,9 +4,10 @@ One transform of a whole corpus fits no task, so the windows of ``length`` bytes
 their *anchor*, the substring of theirs with the least hash. Equal windows have equal anchors, so each
 task can merge on its own. Neighbouring windows mostly share an anchor and travel as one *segment*.
 
-Only what is undecided is moved as text. A segment whose anchor occurs once has no repeats, and equal
-segments are folded into one with a count, so a passage that millions of documents share is indexed
-once. An anchor with too many different segments for one task is dealt out again by whole windows.
+A segment whose anchor occurs once has no repeats and is not moved. Equal segments are folded into one with
+a count, so a passage that millions of documents share is indexed once, and its rows weigh that much in the
+intervals of the merged transform. Every removed range is such an interval's, handed back to all copies.
+An anchor with too many different segments for one task is dealt out again by whole windows.
 """
 
 from __future__ import annotations
@@ -17,19 +18,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcheck.llm import bwt
 from loadcheck.llm.arrays import Texts, changes, cuts, random_words, ranges, run_numbers, run_offsets, slide
 from loadcheck.llm.frames import ROW_KEY, keyed_texts, map_blocks, map_groups, stage
 from loadcheck.llm.spans import apply_cuts, report_cuts
+from loadcheck.operators.joins import lookup_join, salted_join
 from loadcheck.runtime import spread
 
 _RANGE = [*ROW_KEY, "start", "end"]
 _RANGE_COLUMNS = "id_key long, text_hash long, start int, end int"
 _SEGMENT_COLUMNS = f"{_RANGE_COLUMNS}, anchor long, digest long, copies long, periodic boolean"
-_PIECE_COLUMNS = "id_key long, text_hash long, start int, anchor long, copies long, crowded boolean, text binary"
+# A piece is a folded segment with its bytes. Anchor and digest serve as its ``ROW_KEY``.
+_SEGMENT_KEY = ["anchor", "digest"]
+_PIECE_COLUMNS = "id_key long, text_hash long, copies long, crowded boolean, text binary"
 
 _BYTE_HASHES = random_words(256, stream=2)
 _POSITION_MASK = (1 << 32) - 1
@@ -54,38 +58,45 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, max_segments: i
 def _repeated_ranges(docs: DataFrame, length: int, max_segments: int) -> DataFrame:
     if length < 2:
         raise ValueError("length must be at least 2")
-    texts = keyed_texts(docs)
-    whole = spread(texts).withColumns({"start": F.lit(0), "copies": F.lit(1)})
-    found, crowded = _search(texts, whole, length, anchor_length=-(-length // 4), max_segments=max_segments)
-    if crowded.isEmpty():
-        return found
-    return found.union(_search(texts, crowded, length, anchor_length=length, max_segments=None)[0])
-
-
-def _search(
-    texts: DataFrame, pieces: DataFrame, length: int, anchor_length: int, max_segments: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Give the repeated ranges in pieces of the texts, and the pieces that have to be dealt out again."""
-    segments = stage(map_blocks(pieces, partial(_segments, length, anchor_length), _SEGMENT_COLUMNS))
+    texts = spread(keyed_texts(docs)).withColumn("copies", F.lit(1))
+    return _search(texts, length, anchor_length=-(-length // 4), max_segments=max_segments)
+
+
+def _search(texts: DataFrame, length: int, anchor_length: int, max_segments: int | None) -> DataFrame:
+    """Give the repeated ranges of texts, each of which stands for ``copies`` equal ones."""
+    segments = stage(map_blocks(texts, partial(_segments, length, anchor_length), _SEGMENT_COLUMNS))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("occurrences")
     recurring = stage(segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1).select("anchor"))
-    candidates = stage(segments.join(recurring, "anchor", "semi"))
+    candidates = stage(salted_join(segments, recurring, ["anchor"], "semi"))
+
+    pieces = _fold(texts, candidates, max_segments)
+    repeats = stage(map_groups(pieces.where(~F.col("crowded")), ["id_key"], partial(_merge, length), _RANGE_COLUMNS))
+    if not (crowded := pieces.where("crowded")).isEmpty():
+        repeats = repeats.union(_join_windows(_search(crowded, length, anchor_length=length, max_segments=None)))
+    placed = salted_join(candidates, repeats.toDF(*_SEGMENT_KEY, "first", "last"), _SEGMENT_KEY)
+    start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
+    return stage(placed.select(*ROW_KEY, start.alias("start"), end.alias("end")))
+
 
-    # Equal segments have the same bytes, so it does not matter which of them is fetched.
+def _fold(texts: DataFrame, segments: DataFrame, max_segments: int | None) -> DataFrame:
+    """Give one piece for all equal segments. They have the same bytes, so any of them may be the one to be cut out."""
     example = [F.first(name).alias(name) for name in _RANGE]
-    variants = stage(candidates.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), *example))
-    copied = stage(candidates.join(variants.where(F.col("copies") > 1), ["anchor", "digest"], "semi").select(*_RANGE))
+    variants = stage(segments.groupBy(*_SEGMENT_KEY).agg(F.sum("copies").alias("copies"), *example))
+    is_crowded = F.lit(False)
+    if max_segments is not None:
+        crowds = stage(variants.groupBy("anchor").count().where(F.col("count") > max_segments))
+        variants, is_crowded = lookup_join(variants, crowds, ["anchor"], "left"), F.col("count").isNotNull()
+    wanted = F.collect_list(F.struct("start", "end", *_SEGMENT_KEY, "copies", is_crowded.alias("crowded")))
+    orders = stage(variants.groupBy(*ROW_KEY).agg(wanted.alias("wanted")))
+    sources = lookup_join(texts.select(*ROW_KEY, "text"), orders, ROW_KEY)
+    return stage(map_blocks(sources, _cut_pieces, _PIECE_COLUMNS).dropDuplicates(ROW_KEY))
 
-    crowded = F.lit(False) if max_segments is None else F.count("*") > max_segments
-    groups = variants.groupBy("anchor").agg(F.min("copies").alias("fewest"), crowded.alias("crowded"))
-    undecided = stage(groups.where(F.col("fewest") == 1))
-    if undecided.isEmpty():
-        return copied, pieces.limit(0)
-    wanted = F.collect_list(F.struct("start", "end", "anchor", "copies", "crowded")).alias("wanted")
-    orders = variants.join(undecided, "anchor").groupBy(*ROW_KEY).agg(wanted)
-    fetched = stage(map_blocks(texts.dropDuplicates(ROW_KEY).join(orders, ROW_KEY), _cut_pieces, _PIECE_COLUMNS))
-    merged = map_groups(fetched.where(~F.col("crowded")), ["anchor"], partial(_merge, length), _RANGE_COLUMNS)
-    return copied.union(stage(merged)), fetched.where("crowded")
+
+def _join_windows(windows: DataFrame) -> DataFrame:
+    """Join the ranges of a piece that start one byte apart, so that each of its copies gets only a few."""
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("start"))
+    runs = windows.withColumn("run", run).groupBy(*ROW_KEY, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _segments(length: int, anchor_length: int, block: pa.RecordBatch) -> list:
@@ -109,11 +120,10 @@ def _segments(length: int, anchor_length: int, block: pa.RecordBatch) -> list:
 
     starts, ends = firsts[bounds[:-1]], windows[stretches[bounds[1:]] - 1] + length
     owners = owners[bounds[:-1]]
-    shift = block["start"].to_numpy()[owners] - texts.offsets[owners]
     return [
         *block.select(ROW_KEY).take(owners).columns,
-        starts + shift,
-        ends + shift,
+        starts - texts.offsets[owners],
+        ends - texts.offsets[owners],
         anchors[bounds[:-1]].view(np.int64),
         texts.digests(starts, ends),
         block["copies"].take(owners),
@@ -129,23 +139,19 @@ def _cut_pieces(block: pa.RecordBatch) -> list:
     texts, wanted = list(Texts.of(block["text"])), block["wanted"].flatten()
     owners = np.repeat(np.arange(len(block)), pc.list_value_length(block["wanted"]).to_numpy())
     places = zip(owners.tolist(), wanted.field("start").to_pylist(), wanted.field("end").to_pylist())
-    return [
-        *block.select(ROW_KEY).take(owners).columns,
-        *map(wanted.field, ("start", "anchor", "copies", "crowded")),
-        [texts[owner][start:end] for owner, start, end in places],
-    ]
+    pieces = [texts[owner][start:end] for owner, start, end in places]
+    return [*map(wanted.field, (*_SEGMENT_KEY, "copies", "crowded")), pieces]
 
 
 def _merge(length: int, pieces: pa.RecordBatch) -> Iterator[list]:
     """Merge the transforms of the pieces, a few anchors at a time, and give the ranges that repeat."""
-    groups = run_offsets(pieces["anchor"].to_numpy())
+    groups = run_offsets(pieces["id_key"].to_numpy())
     for first, last in cuts(np.diff(Texts.of(pieces["text"]).offsets[groups]), _MERGE_BYTES):
         part = pieces.slice(groups[first], groups[last] - groups[first])
         texts = Texts.of(part["text"])
-        repeated = bwt.repeated_starts(texts, length)
+        repeated = bwt.repeated_starts(texts, length, part["copies"].to_numpy())
         # No window starts at a piece's last byte, so a run of starts stays within its piece.
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2] + length - 1
         owners = texts.owners(starts)
-        shift = part["start"].to_numpy()[owners] - texts.offsets[owners]
-        yield [*part.select(ROW_KEY).take(owners).columns, starts + shift, ends + shift]
+        yield [*part.select(ROW_KEY).take(owners).columns, starts - texts.offsets[owners], ends - texts.offsets[owners]]

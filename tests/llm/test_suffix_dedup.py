@@ -13,12 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadcheck.llm import bwt
+from loadcheck.llm import bwt, queries, suffix_dedup
 from loadcheck.llm.arrays import Texts
 from loadcheck.llm.frames import stage
 from loadcheck.llm.suffix_dedup import find_repeated_passages, remove_repeated_passages
 from loadcheck.runtime import session_settings
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose
+from tests.llm.corpus import ODD_ROWS, documents, documents_folder, edited, prose, sha256
 from tests.support import assert_rows
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes), min_size=1, max_size=7)
@@ -69,11 +69,22 @@ def test_merging_orders_the_suffixes_and_finds_their_common_prefixes(first, seco
 
 
 @settings(deadline=None, max_examples=200)
-@given(STRINGS, st.integers(1, 12))
-def test_repeated_intervals_are_the_windows_that_occur_twice(strings, length):
-    texts = texts_of(strings)
-    expected = [offset + at for offset, starts in zip(texts.offsets, repeated_starts(strings, length)) for at in starts]
-    assert np.flatnonzero(bwt.repeated_starts(texts, length)).tolist() == expected
+@given(STRINGS, st.integers(1, 12), st.integers(0, 2))
+def test_repeated_intervals_are_the_windows_that_occur_twice(strings, length, doubled):
+    texts, copies = texts_of(strings), 1 + (np.arange(len(strings)) < doubled)
+    starts = repeated_starts(strings + strings[:doubled], length)
+    expected = [offset + at for offset, own in zip(texts.offsets[:-1], starts) for at in own]
+    assert np.flatnonzero(bwt.repeated_starts(texts, length, copies)).tolist() == expected
+
+
+def test_every_removed_byte_comes_from_the_merge(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_merge", lambda length, pieces: [])
+    assert_rows(find_repeated_passages(documents(spark, ODD_ROWS)).select("n_removed").distinct(), [(0,)])
+
+
+def test_the_query_digests_what_remains(spark, tmp_path):
+    expected = [(*row[:4], sha256(row[5])) for row in every_window(ODD_ROWS, 200)]
+    assert_rows(queries.repeated_passages(spark, documents_folder(tmp_path, ODD_ROWS)), expected)
 
 
 @pytest.mark.parametrize(("length", "max_segments"), [(200, 2000), (200, 3), (21, 5)])
