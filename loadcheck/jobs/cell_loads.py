@@ -14,7 +14,7 @@ from loadcheck.functions.text import digest
 from loadcheck.jobs.checks import CheckResult, compare_counts
 from loadcheck.operators.cells import current_cells, distinct_rows
 from loadcheck.operators.versions import newest
-from loadcheck.runtime import materialize
+from loadcheck.runtime import materialize, releasing_scratch
 from loadcheck.schemas import CELL
 from loadcheck.sources import warehouse
 from loadcheck.sources.cell_table import ensure_cell_table
@@ -57,6 +57,7 @@ class CellMapping:
         return rows.select(key.alias("row_key"), cells, time.alias("ts")).dropna(subset="cell_value")
 
 
+@releasing_scratch()
 def load_cells(source: DataFrame, table: str, mapping: CellMapping, rejects: str) -> CheckResult:
     """Put the source's rows into a cell table, which is created with the mapping's families if it is missing.
 

@@ -16,7 +16,7 @@ from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.reconcile import checksums
 from loadcheck.operators.tally import tally, union_all
-from loadcheck.runtime import materialize, side_by_side, spread
+from loadcheck.runtime import materialize, releasing_scratch, side_by_side, spread
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import BatchedTable
 from loadcheck.sources.ledger import Ledger
@@ -68,6 +68,7 @@ def propagate_deletes(source: DataFrame, key: str, copies: Copies, report_table:
     return Deletion(reports.read_batch(run_id), lingering)
 
 
+@releasing_scratch()
 def _plan(ledger: Ledger, source: DataFrame, key: str, copies: Copies) -> dict:
     spark = source.sparkSession
     copy, wide, puts = (warehouse.read_table(spark, name) for name in (copies.warehouse, copies.wide, copies.claims))

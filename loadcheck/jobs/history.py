@@ -24,7 +24,7 @@ from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.tables import row_count
 from loadcheck.operators.timelines import UNKNOWN, as_of_join, broken_histories, validity_spans
 from loadcheck.operators.versions import newest
-from loadcheck.runtime import materialize, spread
+from loadcheck.runtime import materialize, releasing_scratch, spread
 from loadcheck.sources import warehouse
 from loadcheck.sources.batched import VersionedTable, set_aside
 from loadcheck.sources.ledger import Ledger
@@ -36,6 +36,7 @@ BY_MESSAGE_DAY = {"msg_day": "date_from_unix_date(cast(floor(unix_seconds(msg_ts
 _PERSON, _CHANGED_AT = "people_id", "updated_at"
 
 
+@releasing_scratch()
 def load_history(
     rows: DataFrame,
     table: str,
@@ -67,6 +68,7 @@ def load_history(
     run.finish()
 
 
+@releasing_scratch()
 def load_claims_as_of(
     message_log: MessageLog, topics: Sequence[str] | None, people: DataFrame, table: str, quarantine: str, run_id: str
 ) -> None:

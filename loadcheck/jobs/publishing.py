@@ -19,6 +19,7 @@ from loadcheck.jobs.ingest import origin_columns
 from loadcheck.jobs.topic_stores import topic_counts
 from loadcheck.operators import payloads as bodies
 from loadcheck.operators.lost_records import ORIGIN, lost_records, messages_of
+from loadcheck.runtime import releasing_scratch
 from loadcheck.sources.batched import set_aside
 from loadcheck.sources.message_log import MessageLog
 from loadcheck.sources.offsets import Offsets, by_topic, entries_of
@@ -47,11 +48,13 @@ class PublishRun:
         self, message_log: MessageLog, feeds: DataFrame, run_id: str, job: str = "publish", in_turn: bool = False
     ):
         def plan(_last) -> dict:
+            self._may_have_sent = False
             named = feeds.where(is_valid_topic(F.col("topic"))).select("topic").distinct()
             topics = sorted(row.topic for row in named.collect())
             return {"topics": topics, "start": entries_of(message_log.end_offsets(topics))}
 
         self._log, self._feeds, self._tag = message_log, feeds, f"{job}-{run_id}"
+        self._may_have_sent = True
         self._run = message_log.ledger(job).begin(run_id, plan, in_turn)
         self.topics: list[str] = self._run.plan["topics"]
         self.start = by_topic(self._run.plan["start"])
@@ -67,8 +70,10 @@ class PublishRun:
 
     def send(self, messages: DataFrame) -> None:
         """Send those messages, each with its ``ORIGIN``, that the run has not sent yet."""
-        if (now := self._log.end_offsets(self.topics)) != self.start:
-            messages = messages.join(self._read(now).select(*origin_columns()), ORIGIN, "anti")
+        if self._may_have_sent:
+            sent = self._read(self._log.end_offsets(self.topics))
+            messages = messages.join(sent.select(*origin_columns()), ORIGIN, "anti")
+        self._may_have_sent = True
         tags = headers(run=F.lit(self._tag), **{name: F.col(name) for name in (*ORIGIN, "corrupt")})
         self._log.publish(messages.withColumn("headers", tags), unique_id("run"))
 
@@ -114,6 +119,7 @@ def publish_run(
     return run.checked_report()
 
 
+@releasing_scratch()
 def republish_lost(
     payloads: DataFrame, feeds: DataFrame, message_log: MessageLog, quarantine: str, run_id: str
 ) -> DataFrame:

@@ -10,9 +10,11 @@ from loadcheck.functions.buckets import floor_div, utc_day
 from loadcheck.functions.row_keys import TIME_AND_HASH, string_hash
 from loadcheck.functions.text import decode_utf8, digest, is_empty
 from loadcheck.operators.cells import is_cell
+from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.ordering import slice_by_range, with_preceding
 from loadcheck.operators.tally import mismatches, on_side, stack, tally, union_all
 from loadcheck.operators.versions import group_for_sorting
+from loadcheck.runtime import materialize
 
 
 def is_message_cell() -> Column:
@@ -103,9 +105,8 @@ def store_lag(records: DataFrame, puts: DataFrame) -> DataFrame:
     )
     ranked = with_preceding(sliced, ["publish_day"], ["lag"], {"shorter": (F.sum, arrived)})
     in_lower_half = F.coalesce("shorter", F.lit(0)) < floor_div(F.col("stored_count") + 1, 2)
-    # One row per calendar day.
     return (
-        ranked.join(F.broadcast(days), "publish_day")
+        lookup_join(ranked, materialize(days), ["publish_day"])
         .groupBy("publish_day")
         .agg(
             F.max("message_count").alias("message_count"),

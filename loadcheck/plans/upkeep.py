@@ -15,7 +15,7 @@ from loadcheck.jobs.partitions import KEY_RANGE, key_ranges, refresh_partitions
 from loadcheck.jobs.store import PEOPLE_CELLS
 from loadcheck.operators.tally import union_all
 from loadcheck.plans.loads import KEY
-from loadcheck.runtime import materialize, small_frame
+from loadcheck.runtime import materialize, releasing_scratch, small_frame
 from loadcheck.sources import dataset
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table, families_of
 from loadcheck.sources.message_log import TableLog
@@ -30,13 +30,8 @@ _READ_BACK = "version int, readable_count bigint, balance_total decimal(38, 2)"
 
 def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
     """Overwrite a table with each extract in turn, expire all but the newest versions, and read those back."""
-    table = Workspace(spark).table("people")
-    extracts = materialize(dataset.read(spark, data_dir, "people_extracts"), [EXTRACT_NO])
-    numbers = sorted(row[0] for row in extracts.select(EXTRACT_NO).distinct().collect())
-    for number in numbers:
-        overwrite_table(extracts.where(F.col(EXTRACT_NO) == number).drop(EXTRACT_NO), table, run_id=f"extract_{number}")
-    versions = small_frame(spark, [], retention.VERSIONS)
-    if numbers:
+    table, versions = Workspace(spark).table("people"), small_frame(spark, [], retention.VERSIONS)
+    if _overwrite_with_each(dataset.read(spark, data_dir, "people_extracts"), table):
         retention.expire_versions(spark, table, keep)
         versions = retention.list_versions(spark, table)
 
@@ -102,6 +97,16 @@ def propagate_source_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return propagate_deletes(source, KEY, copies, workspace.table("deletions"), "first").report
 
 
+@releasing_scratch()
+def _overwrite_with_each(extracts: DataFrame, table: str) -> int:
+    """Make one version of each extract, and count them. One pass sorts the rows, so a load reads only its own."""
+    extracts = materialize(extracts, [EXTRACT_NO])
+    numbers = sorted(row[0] for row in extracts.select(EXTRACT_NO).distinct().collect())
+    for number in numbers:
+        overwrite_table(extracts.where(F.col(EXTRACT_NO) == number).drop(EXTRACT_NO), table, run_id=f"extract_{number}")
+    return len(numbers)
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Give the warehouse copy as extract 0, and then the earlier and the later half of the extracts."""
     copy = dataset.read(spark, data_dir, "people_copy").withColumn(EXTRACT_NO, F.lit(0))

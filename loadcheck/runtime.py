@@ -23,8 +23,8 @@ Result = TypeVar("Result")
 # Of compressed input.
 _BYTES_PER_TASK = 32 << 20
 
-# The folders that ``materialize`` has made for the innermost ``materialize_step`` of this thread.
-_step_folders: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
+# What ``materialize`` has made within the innermost ``releasing_scratch`` of this thread.
+_scratch: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +48,20 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = storage.new_folder(shared_folder(rows.sparkSession), "loadcheck")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    if (made := _step_folders.get()) is not None:
-        made.append(folder)
+    if (made := _scratch.get()) is not None:
+        made.append((rows.sparkSession, folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Delete what ``materialize`` wrote within a ``with`` block or a decorated function, unless that fails."""
+    with _noting_scratch([]) as made:
+        yield
+    for spark, folder in made:
+        storage.release(spark, folder)
+
+
 def materialize_step(
     build: Callable[[], DataFrame], write: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
@@ -61,16 +70,11 @@ def materialize_step(
     So a chain of steps needs scratch space for only one of them. ``build`` must keep no DataFrame but the
     one that it returns. Nothing is deleted if the step fails.
     """
-    made: list[str] = []
-    token = _step_folders.set(made)
-    try:
+    outer = _scratch.get()
+    with releasing_scratch():
         rows = build()
-    finally:
-        _step_folders.reset(token)
-    result = write(rows)
-    for folder in made:
-        storage.release(rows.sparkSession, folder)
-    return result
+        with _noting_scratch(outer):
+            return write(rows)
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -130,3 +134,12 @@ def side_by_side(
 def estimated_bytes(rows: DataFrame) -> int:
     """Give Spark's estimate of the size of ``rows``, which for files is their compressed size."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+@contextmanager
+def _noting_scratch(made: list | None) -> Iterator[list | None]:
+    token = _scratch.set(made)
+    try:
+        yield made
+    finally:
+        _scratch.reset(token)

@@ -76,9 +76,12 @@ def describe_table(spark: SparkSession, name: str) -> TableInfo | None:
     if not spark.catalog.tableExists(identifier(name)):
         return None
     facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(name)} AS JSON").collect()[0][0])
+    shown = facts.get("table_properties", {})
+    # SQL hides a value with a word such as "url" or "token" in it, even in the name of a folder.
+    hidden = [key for key, value in shown.items() if value.endswith("(redacted)")]
     return TableInfo(
         location=facts.get("location"),
-        properties=facts.get("table_properties", {}),
+        properties=shown | {key: _stored_property(spark, name, key) for key in hidden},
         partition_columns=facts.get("partition_columns", []),
         is_external=facts.get("type") == "EXTERNAL",
         is_unbucketed_parquet=facts.get("provider") == "parquet" and "num_buckets" not in facts,
@@ -201,9 +204,8 @@ def collect_partitions(per_partition: DataFrame) -> list:
 
 def partition_locations(spark: SparkSession, name: str, partition_by: Sequence[str]) -> dict[Partition, str]:
     """Ask the catalog once for the folders of all partitions; SQL would take a statement for each."""
-    state = spark._jsparkSession.sessionState()
-    table = state.sqlParser().parseTableIdentifier(identifier(".".join(name.split(".")[-2:])))
-    listed, found = state.catalog().listPartitions(table, getattr(spark._jvm, "scala.Option").empty()).iterator(), {}
+    catalog, table = _in_catalog(spark, name)
+    listed, found = catalog.listPartitions(table, getattr(spark._jvm, "scala.Option").empty()).iterator(), {}
     while listed.hasNext():
         partition = listed.next()
         values = map(partition.spec().apply, partition_by)
@@ -295,6 +297,16 @@ def column_list(schema: StructType) -> str:
     return schema.toNullable().toDDL()
 
 
+def _in_catalog(spark: SparkSession, name: str) -> tuple:
+    state = spark._jsparkSession.sessionState()
+    return state.catalog(), state.sqlParser().parseTableIdentifier(identifier(".".join(name.split(".")[-2:])))
+
+
+def _stored_property(spark: SparkSession, name: str, key: str) -> str:
+    catalog, table = _in_catalog(spark, name)
+    return catalog.getTableMetadata(table).properties().apply(key)
+
+
 def _version_part(info: TableInfo | None, part: str) -> str | None:
     version = _VERSION_FOLDER.fullmatch(info.location) if info and info.location else None
     return version[part] if version else None

@@ -14,7 +14,7 @@ from loadcheck.operators import ordering
 from loadcheck.operators.lost_records import lost_records
 from loadcheck.runtime import small_frame
 from loadcheck.sources.batched import BatchedTable
-from loadcheck.sources.ledger import Run, UnfinishedRun
+from loadcheck.sources.ledger import Ledger, Run, UnfinishedRun
 from loadcheck.sources.message_log import KafkaLog
 from tests.connector import saved_rows
 from tests.support import Stop, assert_rows, at, spoil, stop, stopping_at, write_file
@@ -150,3 +150,13 @@ def test_the_copies_of_a_much_repeated_record_are_ranked_by_many_tasks(spark, mo
     lost = lost_records(payloads, copies.where("id >= 3").withColumn("msg_value", F.lit(b"{ }")))
     assert_rows(lost, [(number, 1, "motor") for number in range(3)])
     assert slices[0].groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0] < 2000
+
+
+def test_a_ledger_is_found_whatever_its_table_is_called_but_not_by_a_new_table(spark, workspace):
+    def ledger() -> Ledger:
+        return Ledger.of_table(spark, BatchedTable.ensure(spark, workspace.table("token_urls"), "id long").name, "job")
+
+    ledger().begin("monday_1", lambda _last: {"ends": [1]})
+    assert ledger().begin("monday_1", stop).plan == {"ends": [1]}
+    spark.sql(f"DROP TABLE {workspace.table('token_urls')}")
+    assert ledger().runs() == []
