@@ -7,9 +7,12 @@ words at a time.
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -19,6 +22,8 @@ from loadcheck.llm.arrays import Texts, offsets_of, run_numbers
 _WORD_START = "▁"
 # A piece that is known only by its rank r weighs 1 / (r + this), by Zipf's law.
 _ZIPF_OFFSET = 10
+_LONG_WORD_BYTES = 1 << 10
+_WINDOW_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,11 @@ class Pieces:
             weights[piece.replace(_WORD_START, " ").encode()] += probability
         return cls.of(weights)
 
+    @cached_property
+    def longest(self) -> int:
+        """The bytes of the longest piece."""
+        return max(map(len, self.spellings))
+
     def matches(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
         """Give, at ``[n - 1, i]``, the piece of ``n`` bytes that starts at byte ``i`` and fits its ``room``, or -1."""
         starts, nodes, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
@@ -79,7 +89,7 @@ class Lattice:
     """The segmentations of some words, each with a blank before it, weighted by natural log probabilities.
 
     Every segmentation passes through a position that no piece spans. The *sections* between such positions
-    are independent, so even a very long word is mostly summed in parallel rather than byte by byte.
+    are independent, so they are summed side by side rather than byte by byte.
     """
 
     def __init__(self, words: Texts, pieces: Pieces, log_probabilities: np.ndarray):
@@ -135,3 +145,54 @@ class Lattice:
         lengths, origins = (self._ends - self._starts)[order], (self._starts if forwards else self._ends)[order]
         for step in range(1, lengths[-1] + 1):
             yield step, origins[np.searchsorted(lengths, step) :] + (step if forwards else -step)
+
+
+class LongLattice:
+    """The same for one word of any length. Its pieces are looked up window by window, and only the sums are kept."""
+
+    def __init__(self, word: np.ndarray, pieces: Pieces, log_probabilities: np.ndarray):
+        self._data, self._pieces, self._weights = np.insert(word, 0, 0x20), pieces, log_probabilities
+        self._forward = self._sum_paths(forwards=True)
+
+    @property
+    def log_likelihoods(self) -> np.ndarray:
+        """The word's marginal log probability."""
+        return self._forward[-1:]
+
+    def expected_counts(self, frequencies: np.ndarray) -> np.ndarray:
+        """Give how often each piece is expected to be used if the word occurs this often."""
+        backward, counts = self._sum_paths(forwards=False), np.zeros(len(self._weights))
+        for starts, ends, pieces in self._windows(order=1):
+            shares = np.exp(self._forward[starts] + self._weights[pieces] + backward[ends] - self._forward[-1])
+            counts += np.bincount(pieces, shares, len(counts))
+        return counts * frequencies[0]
+
+    def _sum_paths(self, forwards: bool) -> np.ndarray:
+        sums = array("d", [-math.inf]) * (len(self._data) + 1)
+        sums[0 if forwards else -1] = 0
+        for starts, ends, pieces in self._windows(order=1 if forwards else -1):
+            origins, targets = (starts, ends) if forwards else (ends, starts)
+            for origin, target, weight in zip(origins.tolist(), targets.tolist(), self._weights[pieces].tolist()):
+                path, known = sums[origin] + weight, sums[target]
+                sums[target] = max(path, known) + math.log1p(math.exp(-abs(path - known)))
+        return np.frombuffer(sums)
+
+    def _windows(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield the starts, ends and numbers of the pieces that occur, by ascending or descending start."""
+        for first in range(0, len(self._data), _WINDOW_BYTES)[::order]:
+            data = self._data[first : first + _WINDOW_BYTES + self._pieces.longest]
+            found = self._pieces.matches(data, np.arange(len(data), 0, -1))[:, :_WINDOW_BYTES]
+            starts, lengths = (each[::order] for each in np.nonzero(found.T >= 0))
+            yield first + starts, first + starts + lengths + 1, found[lengths, starts]
+
+
+def lattices(
+    words: Texts, pieces: Pieces, log_probabilities: np.ndarray
+) -> Iterator[tuple[np.ndarray, Lattice | LongLattice]]:
+    """Yield one lattice for all short words and one for each long word, each with the numbers of its words."""
+    is_long = words.lengths > _LONG_WORD_BYTES
+    if len(short := np.flatnonzero(~is_long)):
+        yield short, Lattice(words.take(short), pieces, log_probabilities)
+    for number in np.flatnonzero(is_long):
+        word = words.data[words.offsets[number] : words.offsets[number + 1]]
+        yield np.array([number]), LongLattice(word, pieces, log_probabilities)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from loadcheck.functions.names import column
 from loadcheck.llm.arrays import Texts, offsets_of, run_sums, split_words
 from loadcheck.llm.frames import append_columns, blocks, map_batches, map_blocks, stage, unpack
-from loadcheck.llm.lattice import Lattice, Pieces
+from loadcheck.llm.lattice import Pieces, lattices
+from loadcheck.operators.joins import salted_join
 from loadcheck.runtime import spread
 
 _COUNTING_BYTES = 1 << 23
@@ -58,7 +59,10 @@ def score_texts(
     log_probabilities, log_end = _fit(spread(words.where(F.col("trained") > 0)), pieces, ends, passes)
 
     def likelihood(spellings: pa.Array) -> list[np.ndarray]:
-        return [Lattice(Texts.of(spellings), pieces, log_probabilities).log_likelihoods / math.log(10)]
+        scores = np.empty(len(spellings))
+        for numbers, lattice in lattices(Texts.of(spellings), pieces, log_probabilities):
+            scores[numbers] = lattice.log_likelihoods / math.log(10)
+        return [scores]
 
     scored = append_columns(spread(words), ["text"], likelihood, "score double")
     known, log_count = (F.col("trained") > 0).cast("long"), F.log10(F.col("trained") + 0.5)
@@ -103,8 +107,8 @@ def _fit(words: DataFrame, pieces: Pieces, ends: int, passes: int) -> tuple[np.n
 def _expected_counts(pieces: Pieces, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator:
     counts = np.zeros(len(log_probabilities))
     for block in blocks(batches, "text"):
-        lattice = Lattice(Texts.of(block["text"]), pieces, log_probabilities)
-        counts += lattice.expected_counts(block["trained"].to_numpy())
+        for numbers, lattice in lattices(Texts.of(block["text"]), pieces, log_probabilities):
+            counts += lattice.expected_counts(block["trained"].to_numpy()[numbers])
     yield [np.flatnonzero(counts), counts[counts > 0]]
 
 
@@ -117,7 +121,8 @@ def _sum_over_words(docs: DataFrame, table: DataFrame, frequent_words: int) -> D
     begun = append_columns(rows, ["text"], partial(_sum_frequent, frequent), schema, _COUNTING_BYTES)
     begun = stage(begun.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    rare = begun.select("row", F.explode("rare").alias("text")).join(table, "text")
+    # A frequent word that was too long to be sent to every task is still a hot key.
+    rare = salted_join(begun.select("row", F.explode("rare").alias("text")), table, ["text"])
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
     sums = ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in _SUMS)
     return begun.join(rest, "row", "left").select("doc", "n_words", *sums)

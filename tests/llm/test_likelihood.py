@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -12,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts
-from loadcheck.llm.lattice import Lattice, Pieces
+from loadcheck.llm.lattice import Lattice, Pieces, lattices
 from loadcheck.llm.likelihood import score_texts
-from loadcheck.llm.queries import PIECES_FILE
-from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file, words_of
+from loadcheck.llm.queries import PIECES_FILE, text_likelihoods
+from tests.llm.corpus import ODD_ROWS, documents, documents_folder, prose, tokenizer_file, words_of
 from tests.support import assert_rows, collect
 
 SMALL = Pieces.of({b" ": 9, b"a": 8, b"b": 7, b" a": 6, b"ab": 5, b"ba": 4, b" abab": 3, b"b ": 2, b"  ": 0.01})
@@ -79,3 +80,42 @@ def test_training_favours_unseen_text_of_the_same_kind(spark, pieces):
     assert all(trained[at] > 0.7 * untrained[at] for at in range(40, 50))
     assert trained[40] > 0.7 * trained[50]
     assert scores(frequent_words=0) == pytest.approx(trained)
+
+
+def test_a_long_word_gives_the_same_sums_window_by_window(monkeypatch):
+    monkeypatch.setattr("loadcheck.llm.lattice._WINDOW_BYTES", 7)
+    words, weights = Texts.of(pa.array([b"ab", b"ab" * 600 + b"cba" * 99, b"b"])), np.log(SMALL.prior)
+    whole, frequencies, counts = Lattice(words, SMALL, weights), np.array([2, 3, 4]), 0
+    for numbers, part in lattices(words, SMALL, weights):
+        assert part.log_likelihoods == pytest.approx(whole.log_likelihoods[numbers])
+        counts += part.expected_counts(frequencies[numbers])
+    assert counts == pytest.approx(whole.expected_counts(frequencies))
+
+
+def test_the_query_scores_as_plain_expectation_maximisation_does(spark, pieces, tmp_path):
+    rows = [(at, prose(at, 3, "aa" if at % 3 else "cc").upper()) for at in range(15)] + [(15, None)]
+    held_out = {at for at, _ in rows if zlib.crc32(b"%d" % at) % 5 == 1}
+    prior = dict(zip(pieces.spellings, 1000 * pieces.prior))
+
+    def ways(rest: bytes) -> list[list[bytes]]:
+        starts = [rest[:end] for end in range(1, len(rest) + 1) if rest[:end] in prior]
+        return [[start, *way] for start in starts for way in ways(rest[len(start) :])] if rest else [[]]
+
+    def weighed(word: bytes, counts: dict, total: float) -> list[tuple[list[bytes], float]]:
+        return [(way, math.prod(counts[piece] / total for piece in way)) for way in ways(b" " + word)]
+
+    counts = prior
+    for _ in range(2):
+        before, total, counts = counts, sum(counts.values()), dict(prior)
+        for word in (word for at, text in rows if at not in held_out for word in words_of(text)):
+            paths = weighed(word, before, total)
+            marginal = sum(weight for _, weight in paths)
+            for piece, weight in ((piece, weight) for way, weight in paths for piece in way):
+                counts[piece] += weight / marginal
+    ends = len(rows) - len(held_out) + 0.5
+    total = sum(counts.values()) + ends
+    found = {row["doc_id"]: row for row in collect(text_likelihoods(spark, documents_folder(tmp_path, rows)))}
+    for at, text in rows:
+        marginals = [sum(weight for _, weight in weighed(word, counts, total)) for word in words_of(text)]
+        assert found[at]["score"] == pytest.approx(math.log10(math.prod(marginals) * ends / total))
+        assert found[at]["held_out"] == (at in held_out)
