@@ -10,13 +10,15 @@ import pytest
 
 from loadcheck.llm import chunking
 from loadcheck.llm.arrays import Texts
-from loadcheck.llm.chunk_dedup import find_duplicate_chunks, remove_duplicate_chunks
+from loadcheck.llm.chunk_dedup import remove_duplicate_chunks
 from loadcheck.llm.fingerprints import containment, fingerprints, with_containment, with_fingerprints
+from loadcheck.llm.queries import deduplicated_chunks
 from loadcheck.runtime import small_frame
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, documents_folder, prose
 from tests.support import assert_rows, collect
 
 CHUNKERS = {"peaks": lambda texts: chunking.peak_boundaries(texts, 16), "normalised": chunking.normalised_boundaries}
+GEAR = [int(chunking.gear_hashes(np.array([byte]))[0]) for byte in range(256)]
 
 
 def chunks(chunker: str, *strings: str | None) -> list[bytes]:
@@ -53,7 +55,7 @@ def test_normalised_chunks_keep_to_their_sizes():
     assert np.mean([size < 100 for size in sizes]) > 0.95
 
 
-def test_removed_runs_are_those_of_a_walk_through_the_documents(spark):
+def test_removed_runs_are_those_of_a_walk_through_the_documents(spark, tmp_path):
     passage = prose(1, 60, "cc")
     rows = [(at, f"{prose(10 + at, at)} {passage} {prose(50 + at, 30)}") for at in range(20)]
     rows += [(20, prose(2, 90) * 2), *ODD_ROWS]
@@ -72,8 +74,8 @@ def test_removed_runs_are_those_of_a_walk_through_the_documents(spark):
             seen.add(chunk)
         return kept
 
-    found = find_duplicate_chunks(documents(spark, rows)).select("doc_id", "remainder")
-    assert_rows(found, [(row[0], remainder(*row[:2])) for row in rows])
+    found = deduplicated_chunks(spark, documents_folder(tmp_path, rows)).select("doc_id", "text")
+    assert_rows(found, [(row[0], remainder(*row[:2]).decode()) for row in rows])
 
 
 def test_a_passage_of_fifty_words_stays_only_where_it_came_first(spark):
@@ -96,3 +98,23 @@ def test_empty_and_null_texts_match_only_each_other(spark):
     pairs = small_frame(spark, [(None, ""), ("", "a"), ("a", None), ("é" * 999, "é" * 999)], "a string, b string")
     compared = with_containment(with_fingerprints(pairs, {"fa": "a", "fb": "b"}), {"share": ("fa", "fb")})
     assert [(row["fa"] == row["fb"], row["share"]) for row in collect(compared)] == [(1, 1), (0, 0), (0, 0), (1, 1)]
+
+
+def rolled_chunks(text: str | None) -> set[bytes]:
+    """Cut a text byte by byte: at six zero bits from 16 bytes on, at four from 48 on, and always at 256."""
+    found, chunk, value = set(), b"", 0
+    for byte in (text or "").encode():
+        chunk, value = chunk + bytes([byte]), (2 * value + GEAR[byte]) % 2**16
+        if len(chunk) == 256 or len(chunk) >= 16 and value < 2**10 or len(chunk) >= 48 and value < 2**12:
+            found, chunk = found | {chunk}, b""
+    return (found | {chunk}) - {b""}
+
+
+def test_containment_is_that_of_chunks_cut_byte_by_byte_under_any_column_names(spark):
+    pairs = [(f"{prose(at, 90)} {prose(0, 9 * at, 'cc')}{'x' * 600}", prose(0, 200, "cc")) for at in range(20)]
+    rows = small_frame(spark, [(*pair, 1, 2) for pair in pairs], "a string, b string, Print int, NEAR int")
+    compared = with_containment(with_fingerprints(rows, {"Print": "a", "other": "b"}), {"near": ("Print", "other")})
+    assert compared.columns == ["a", "b", "Print", "other", "near"]
+    for row in collect(compared):
+        own, other = rolled_chunks(row["a"]), rolled_chunks(row["b"])
+        assert row["near"] == pytest.approx(sum(map(len, own & other)) / sum(map(len, own)))

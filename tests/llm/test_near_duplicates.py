@@ -12,8 +12,9 @@ import pytest
 from loadcheck.llm.components import find_roots, join_labels
 from loadcheck.llm.minhash import BAND_BYTES, MinHash, prune
 from loadcheck.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from loadcheck.llm.queries import near_duplicate_groups
 from loadcheck.runtime import small_frame
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, documents_folder, edited, prose, words_of
 from tests.support import assert_rows
 
 
@@ -46,13 +47,18 @@ def families() -> list[tuple]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("size", "threshold", "block_rows"), [(3, "0.85", 512), (3, "0.85", 6), (5, "0.8", 20)])
+@pytest.mark.parametrize(("size", "threshold", "block_rows"), [(3, "0.85", 6), (5, "0.8", 20)])
 def test_components_are_those_of_all_pairs(spark, size, threshold, block_rows):
     rows = families() + ODD_ROWS
     found = find_near_duplicates(documents(spark, rows), MinHash(size, float(threshold)), block_rows)
     assert_rows(found, all_pairs(rows, size, Fraction(threshold)))
 
 
+def test_the_query_gives_the_components_of_all_pairs(spark, tmp_path):
+    rows = families() + ODD_ROWS
+    assert_rows(near_duplicate_groups(spark, documents_folder(tmp_path, rows)), all_pairs(rows, 3, Fraction("0.85")))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def text(name: str, count: int) -> str:
         return " ".join(f"{name}{at}" for at in range(count))
