@@ -66,7 +66,7 @@ def propagate_deletes(spark: SparkSession, args: Namespace) -> None:
     """
     source = open_source(spark, args, args.source)
     copies = deletes.Copies(args.table, args.wide, args.claims, args.key_prefix)
-    deletion = deletes.propagate_deletes(source, args.key, copies, args.report_table, args.run_id)
+    deletion = deletes.propagate_deletes(source, args.key, copies, args.report_table, args.run_id, args.max_share)
     deletion.report.show()
     if deletion.lingering:
         raise checks.CheckFailed("\n".join(["these folders remain to be deleted:", *deletion.lingering]))
@@ -115,6 +115,7 @@ COMMANDS = [
             required("--wide", "the wide-column copy"),
             required("--claims", "the claim store"),
             required("--report-table", "the table to append the report to"),
+            option("--max-share", "the most that may go, as a share (default: %(default)s)", type=float, default=0.1),
             _KEY_PREFIX,
             RUN_ID,
         ],

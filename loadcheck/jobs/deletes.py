@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from loadcheck import schemas
 from loadcheck.functions.names import column
-from loadcheck.jobs.checks import CheckFailed
+from loadcheck.jobs.checks import CheckFailed, collect_counts
 from loadcheck.jobs.retention import expire_versions, lingering_folders
 from loadcheck.operators.cells import is_cell
 from loadcheck.operators.claims import claim_field, with_record
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.reconcile import checksums
+from loadcheck.operators.tables import row_count
 from loadcheck.operators.tally import tally, union_all
 from loadcheck.runtime import materialize, releasing_scratch, side_by_side, spread
 from loadcheck.sources import warehouse
@@ -46,18 +47,22 @@ class Deletion:
     lingering: list[str]
 
 
-def propagate_deletes(source: DataFrame, key: str, copies: Copies, report_table: str, run_id: str) -> Deletion:
+def propagate_deletes(
+    source: DataFrame, key: str, copies: Copies, report_table: str, run_id: str, max_share: float = 1.0
+) -> Deletion:
     """Remove every id that the warehouse has and the source lacks from all copies, with all old versions.
 
     What has to go, the report, and a checksum of what has to stay are saved before any table changes. So a
     restart finishes the remaining tables with the same report, and nothing else may write them meanwhile. Only
     partitions that lose a row are rewritten. A table's earlier versions expire once it has passed its check; else
     ``CheckFailed`` is raised. The report, which has ids and counts but no values, is appended to ``report_table``.
+    A cut-off source looks like a mass deletion, so a run that would take more than ``max_share`` of the
+    warehouse's rows raises ``CheckFailed`` and changes nothing.
     """
     spark = source.sparkSession
     ledger = Ledger.of_table(spark, copies.warehouse, "deletes")
     # The warehouse is cleaned last, so a new run would also find whatever a stopped one has left.
-    run = ledger.begin(run_id, lambda _last: _plan(ledger, source, key, copies), in_turn=False)
+    run = ledger.begin(run_id, lambda _last: _plan(ledger, source, key, copies, max_share), in_turn=False)
     reports = BatchedTable.ensure(spark, report_table, spark.read.parquet(run.plan["report"]).schema)
     if not run.is_finished:
         for step in run.plan["steps"]:
@@ -69,11 +74,15 @@ def propagate_deletes(source: DataFrame, key: str, copies: Copies, report_table:
 
 
 @releasing_scratch()
-def _plan(ledger: Ledger, source: DataFrame, key: str, copies: Copies) -> dict:
+def _plan(ledger: Ledger, source: DataFrame, key: str, copies: Copies, max_share: float) -> dict:
     spark = source.sparkSession
     copy, wide, puts = (warehouse.read_table(spark, name) for name in (copies.warehouse, copies.wide, copies.claims))
     counts = tally({"source_rows": source, "warehouse_rows": copy}, [key])
     deleted = materialize(counts.where(column(key).isNotNull() & (F.col("source_rows") == 0)).drop("source_rows"))
+    if max_share < 1:
+        going, held = collect_counts(deleted.agg(F.zeroifnull(F.sum("warehouse_rows"))), row_count(copy))
+        if going > max_share * held:
+            raise CheckFailed(f"{going} of the {held} rows of {copies.warehouse} would go; is the source complete?")
 
     wide_key = F.concat(F.lit(copies.row_key_prefix), column(key).cast("string")).cast("binary")
     wide_keys = deleted.select(wide_key.alias("row_key"), column(key))

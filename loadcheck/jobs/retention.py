@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 VERSIONS = "version int, run_id string, state string, written_rows bigint"
 
+# The steps from a folder to all of it.
+_WHOLE = ()
+
 
 @dataclass(frozen=True)
 class Expiry:
@@ -71,27 +74,27 @@ def expire_versions(
     """
     if keep < 1:
         raise ValueError("at least the current version has to be kept")
-    # Loads are listed first, so that one which finishes meanwhile is among the versions.
-    loads = warehouse.manifest_of(spark, table).load_folders()
     manifest, versions = _history(spark, table)
+    loads, ever_shown = {storage.base_name(at): at for at in manifest.load_folders()}, _parts_by_folder(versions)
+    unfinished = (at for name, at in loads.items() if name not in ever_shown)
+    failed = {storage.base_name(at) for at in unfinished if _has_come_to_nothing(manifest, at, abandoned_after)}
+    if failed:
+        # Such a load may have switched some partitions just before it failed.
+        _, versions = _history(spark, table)
     before = manifest.last_expired()
     through = max(before, len(versions) - keep)
     manifest.expire_through(through)
 
-    shown_once, needed = _parts_by_folder(versions[:through]), _parts_by_folder(versions[through:])
+    expired, needed = _parts_by_folder(versions[:through]), _parts_by_folder(versions[through:])
     # Batches are written within their table's own location, and attached without a load marker.
-    inside = storage.find(spark, versions[-1].snapshot.location, "*")
-    batches = [folder for folder in inside if storage.base_name(folder) in shown_once]
-    result = Expiry(list(range(before + 1, through + 1)), {}, {})
-    for name, folder in {storage.base_name(folder): folder for folder in [*batches, *loads]}.items():
-        if name in needed:
-            unused = shown_once.get(name, set()) - needed[name] - {()}
-        else:
-            unused = [()] if name in shown_once or _has_come_to_nothing(manifest, folder, abandoned_after) else []
-        for partition in unused:
-            if storage.exists(spark, path := "/".join([folder, *partition])):
+    batches = {storage.base_name(at): at for at in storage.find(spark, versions[-1].snapshot.location, "*")}
+    own, result = batches | loads, Expiry(list(range(before + 1, through + 1)), {}, {})
+    for name in sorted((expired.keys() | failed) & own.keys()):
+        unused = expired.get(name, set()) - needed[name] - {_WHOLE} if name in needed else {_WHOLE}
+        for partition in sorted(unused):
+            if storage.exists(spark, path := "/".join([own[name], *partition])):
                 size = storage.size_of(spark, path)
-                (result.removed if storage.release(spark, folder, partition) else result.left)[path] = size
+                (result.removed if storage.release(spark, own[name], partition) else result.left)[path] = size
     log.info("%s: %s", table, result)
     return result
 
@@ -105,11 +108,13 @@ def lingering_folders(spark: SparkSession, table: str) -> list[str]:
 
 
 def _history(spark: SparkSession, table: str) -> tuple[Manifest, list[Version]]:
-    manifest, current = warehouse.manifest_of(spark, table), None
-    # A load that finishes between the two reads would make the state before it look like the newest.
-    while current != (current := warehouse.snapshot_of(spark, table)):
-        versions = manifest.versions(current)
-    return manifest, versions
+    manifest, current = warehouse.manifest_of(spark, table), warehouse.snapshot_of(spark, table)
+    while True:
+        versions, latest = manifest.versions(current), warehouse.snapshot_of(spark, table)
+        # A load that finished between the two reads would make the state before it look like the newest.
+        if latest == current:
+            return manifest, versions
+        current = latest
 
 
 def _parts_by_folder(versions: list[Version]) -> dict[str, set[tuple[str, ...]]]:

@@ -62,7 +62,10 @@ def audit(table: DataFrame) -> DataFrame:
 
 
 def compact(table: CellTable) -> DataFrame:
-    """Keep only the current put of each cell, and report per family what was dropped and what is left."""
+    """Keep only the current put of each cell, and report per family what was dropped and what is left.
+
+    The table as it was stays readable as a version until that expires.
+    """
     before = materialize(
         cells.distinct_puts(table.read())
         .groupBy("col_family")
@@ -72,6 +75,7 @@ def compact(table: CellTable) -> DataFrame:
             F.sum(F.col("count") * F.col("bytes")).alias("bytes_before"),
         )
     )
+    warehouse.note_version(table.spark, table.name)
     table.compact()
     kept = [F.count("*").alias("kept_count"), F.sum(byte_length("cell_value")).alias("bytes_after")]
     return before.join(table.read().groupBy("col_family").agg(*kept), "col_family", "left").select(

@@ -227,6 +227,11 @@ def snapshot_of(spark: SparkSession, name: str, info: TableInfo | None = None) -
     return Snapshot(read_table(spark, identifier(name)).schema.jsonValue(), info.location, names, partitions)
 
 
+def note_version(spark: SparkSession, name: str) -> None:
+    """Record a table's present state before batches are taken out of it, so that an expiry can free them."""
+    manifest_of(spark, name).record(snapshot_of(spark, name))
+
+
 def home_of(spark: SparkSession, name: str, info: TableInfo | None) -> str:
     """Give the folder in which a table's next version is written."""
     return _version_part(info, "home") or default_location(spark, name)

@@ -99,6 +99,8 @@ def test_deleted_people_leave_every_file_also_after_a_stop_between_tables(spark,
     assert_rows(CellTable.open(spark, copies.claims).current().select("row_key"), zip([b"b", b"c", b"d"]))
     assert untouched < set(spark.table(copies.claims).inputFiles())
     assert propagate(workspace, copies, "tuesday").report.isEmpty()
+    with pytest.raises(CheckFailed, match="1 of the 2 rows"):
+        deletes.propagate_deletes(spark.range(0), "id", copies, workspace.table("report"), "wednesday", max_share=0.1)
 
 
 def test_files_of_earlier_processes_that_still_hold_deleted_rows_are_all_named(workspace, copies, monkeypatch):

@@ -23,7 +23,7 @@ from loadcheck.sources import dataset, endpoints
 from loadcheck.sources.cell_table import CellTable, ensure_cell_table
 from loadcheck.sources.endpoints import fetch_payloads
 from loadcheck.sources.message_log import TableLog
-from tests.support import Stop, Tables, assert_rows, at, bag, collect, stop
+from tests.support import Stop, Tables, assert_rows, at, bag, collect, physical_plan, stop
 
 BODY = """[{"claim_id":1,"holder":"Ana","amount":120.5,"policy":{"kind":"auto"},"tags":["new"]},
 {"claim_id":2,"holder":"","amount":80}, {"claim_id":3,"holder":null,"amount":null},
@@ -164,3 +164,13 @@ def test_http_answers_give_a_body_or_a_reason(monkeypatch, content_type, answer,
     found, reason = endpoints._get("https://feeds.example", 2.5, endpoints.WEB_SCHEMES)
     assert found == body
     assert error in reason if error else reason is None
+
+
+def test_only_an_oversized_body_is_published_through_python(spark, workspace, log, monkeypatch):
+    plans, publish = [], log.publish
+    monkeypatch.setattr(log, "publish", lambda rows, *rest: plans.append(physical_plan(rows)) or publish(rows, *rest))
+    deep = '{"a":' * 1500 + "1" + "}" * 1500
+    for run_id, bodies, counts in [("monday", [BODY, deep[:-1]], (6, 0, 6, 6)), ("tuesday", [deep], (1, 6, 7, 7))]:
+        payloads = small_frame(spark, zip(bodies), "body string")
+        assert ingest.ingest_payloads(payloads, log, "claims", workspace.table("claims"), run_id).counts == counts
+    assert ["Arrow" in plan or "Python" in plan for plan in plans] == [False, False, True]

@@ -7,10 +7,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from loadcheck import schemas
+from loadcheck.jobs import store
 from loadcheck.jobs.partitions import refresh_partitions
 from loadcheck.jobs.retention import Expiry, expire_versions, list_versions, read_version
 from loadcheck.runtime import small_frame
 from loadcheck.sources import storage, warehouse
+from loadcheck.sources.cell_table import ensure_cell_table
 from loadcheck.sources.manifest import Manifest
 from tests.support import assert_rows, local_path, stopping_at, write_file
 
@@ -120,3 +123,14 @@ def test_a_change_of_schema_keeps_properties_and_versions_across_a_stop(spark, t
     assert warehouse.require_table(spark, table).properties == {"owner.team": "claims"}
     assert_rows(spark.table(table), wider)
     assert read_version(spark, table, 4).columns == ["id"]
+
+
+def test_the_batches_that_a_compaction_folded_go_with_their_version(spark, workspace):
+    cells = ensure_cell_table(spark, workspace.table("people"))
+    for seq in range(2):
+        cells.append(small_frame(spark, [(b"key", b"cf", b"name", b"value", 1, seq)], schemas.PUTS), f"batch{seq}")
+    store.compact(cells)
+    cells.stage(cells.read(), "arriving")
+    assert read_version(spark, cells.name, 1).count() == 2
+    expire_versions(spark, cells.name, keep=1)
+    assert (loads_on_disk(workspace), cells.read().count()) == (["arriving", "compacted"], 1)
