@@ -46,16 +46,14 @@ class LineIndex:
 
     def add_lines(self, lines: DataFrame, batch_no: int) -> None:
         """Index a batch that is given as its ``line_hashes``."""
-        expected = self.runs.batch_count()
-        if batch_no > expected:
-            raise ValueError(f"batch {expected} has to be added before batch {batch_no}")
-        if batch_no < expected:
-            return
-        self.runs.compact()
-        keepers = self.runs.unseen(lines.groupBy(*LINE_HASH).agg(F.max("id_key").alias("id_key")))
+        if batch_no and not self.repeats.has_batch(str(batch_no - 1)):
+            raise ValueError(f"batch {batch_no - 1} has to be added before batch {batch_no}")
+        if batch_no == self.runs.batch_count():
+            self.runs.compact()
+            self.runs.add_unseen(lines.groupBy(*LINE_HASH).agg(F.max("id_key").alias("id_key")))
         # With the id in the key, a line that most documents hold is spread over all tasks.
-        self.repeats.append(lines.join(keepers, [*LINE_HASH, "id_key"], "anti"), str(batch_no))
-        self.runs.add(keepers)
+        repeats = lines.join(self.runs.entries_with(batch_no), [*LINE_HASH, "id_key"], "anti")
+        self.repeats.append(repeats, str(batch_no))
 
     def common_lines(self, min_documents: int) -> DataFrame:
         """Give the ``line_nos`` to drop from each document: its repeats of keys that this many documents hold."""

@@ -14,7 +14,6 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcheck.llm.frames import stage
 from loadcheck.operators.tally import union_all
 from loadcheck.runtime import session_settings
 from loadcheck.sources import storage, warehouse
@@ -23,9 +22,11 @@ from loadcheck.sources import storage, warehouse
 LINE_HASH = ["hash_high", "hash_low"]
 
 _RUN_NAME = re.compile("run_([0-9]+)_([0-9]+)_([0-9]+)")
-_TRUST_SORTED_BUCKETS = {
+_SORTED_BUCKETS = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Spark would take a union of runs for bucketed without merging their buckets, and write a file for each.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -63,18 +64,17 @@ class SortedRuns:
         """Count the batches that have been added."""
         return max((run.end for run in self.runs()), default=0)
 
-    def unseen(self, hashes: DataFrame) -> DataFrame:
-        """Keep the rows whose hash is in no run; there must be one row per hash."""
-        rest = hashes.repartition(self.buckets, *LINE_HASH)
+    def add_unseen(self, entries: DataFrame) -> None:
+        """Add those of the next batch's entries, one per hash, whose hash is in no run, as a run of level 0."""
+        unseen = entries
         for run in self.runs():
-            rest = rest.join(self._read(run).hint("merge"), LINE_HASH, "anti")
-        with session_settings(self.spark, _TRUST_SORTED_BUCKETS):
-            return stage(rest)
-
-    def add(self, unseen: DataFrame) -> None:
-        """Add the unseen hashes of the next batch as a run of level 0."""
+            unseen = unseen.join(self._read(run).select(LINE_HASH).hint("merge"), LINE_HASH, "anti")
         number = self.batch_count()
-        self._write(unseen.select(LINE_HASH), Run(0, number, number + 1))
+        self._write(unseen, Run(0, number, number + 1))
+
+    def entries_with(self, batch_no: int) -> DataFrame:
+        """Read the run that holds what a batch added."""
+        return self._read(next(run for run in self.runs() if run.first <= batch_no < run.end))
 
     def compact(self) -> None:
         """If level 0 is full, merge it and all levels that this overfills into the next one."""
@@ -99,9 +99,9 @@ class SortedRuns:
     def _read(self, run: Run) -> DataFrame:
         return warehouse.read_table(self.spark, self._table(run))
 
-    def _write(self, hashes: DataFrame, run: Run) -> None:
+    def _write(self, entries: DataFrame, run: Run) -> None:
         """Write one sorted file per bucket. The run exists only once all of them do."""
         folder = storage.new_folder(warehouse.default_location(self.spark, f"{self.database}.runs"), "run")
-        writer = hashes.repartition(self.buckets, *LINE_HASH).write.bucketBy(self.buckets, *LINE_HASH)
-        with session_settings(self.spark, _TRUST_SORTED_BUCKETS):
+        writer = entries.repartition(self.buckets, *LINE_HASH).write.bucketBy(self.buckets, *LINE_HASH)
+        with session_settings(self.spark, _SORTED_BUCKETS):
             writer.sortBy(*LINE_HASH).saveAsTable(self._table(run), "parquet", path=folder)

@@ -6,10 +6,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadcheck.llm import line_runs, queries
-from loadcheck.llm.frames import stage
 from loadcheck.llm.line_dedup import LineIndex, deduplicate_lines, drop_lines
 from loadcheck.llm.line_runs import Run, SortedRuns
 from tests.llm.corpus import ODD_ROWS, documents, documents_folder, prose, sha256
@@ -67,19 +67,24 @@ def test_runs_move_down_the_levels_and_lose_no_hash(spark, workspace):
 
     runs, layouts = SortedRuns(spark, workspace.database, buckets=2, fan_in=2), []
     for batch in range(7):
-        unseen = runs.unseen(hashes(0, 10 * batch + 10))
-        assert_rows(unseen, hashes(10 * batch, 10 * batch + 10))
-        runs.add(unseen)
+        runs.add_unseen(hashes(0, 10 * batch + 10))
+        assert_rows(runs.entries_with(batch), hashes(10 * batch, 10 * batch + 10))
         runs.compact()
         layouts.append(runs.runs())
     assert layouts[2] == [Run(0, 2, 3), Run(1, 0, 2)]
     assert layouts[3] == [Run(2, 0, 4)]
     assert layouts[6] == [Run(0, 6, 7), Run(1, 4, 6), Run(2, 0, 4)]
+    assert len(runs.entries_with(0).inputFiles()) == 2
 
 
 def test_a_batch_is_merged_with_runs_that_are_neither_shuffled_nor_sorted(spark, workspace, monkeypatch):
-    plans = []
-    monkeypatch.setattr(line_runs, "stage", lambda rows: plans.append(physical_plan(rows)) or stage(rows))
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def note_plan(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", note_plan)
     index = LineIndex(spark, workspace.database, buckets=4)
     for batch_no in range(3):
         index.add_documents(documents(spark, [(at, prose(9 * batch_no + at, 9)) for at in range(20)]), batch_no)
