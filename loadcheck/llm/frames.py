@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadcheck.functions.names import column
 from loadcheck.llm.arrays import Texts, cuts, run_offsets
-from loadcheck.runtime import materialize, session_settings
+from loadcheck.runtime import materialize, materialize_step, session_settings
 
 # Ids alone may be null or repeated. Rows that agree in both columns get the same findings.
 ROW_KEY = ["id_key", "text_hash"]
@@ -22,13 +23,27 @@ _NULL_ID_KEY = -(1 << 63)
 BLOCK_BYTES = 1 << 18
 _ROW_OVERHEAD_BYTES = 128
 
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write an intermediate result to the shared folder, and release the shuffle files that led to it."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _STAGE_SETTINGS):
         return materialize(rows, partition_by)
 
 
+def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function ``stage`` its result, and then delete the intermediate results that it wrote on the way."""
+
+    @wraps(step)
+    def run(*args, **options) -> DataFrame:
+        return materialize_step(partial(step, *args, **options), stage)
+
+    return run
+
+
 def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
     """Select the ``ROW_KEY`` and text of every document, and any other columns named."""
     return docs.select(*_row_key(), "text", *others)

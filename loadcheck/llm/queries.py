@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +21,10 @@ from loadcheck.llm import (
     token_alignment,
     vector_codes,
 )
-from loadcheck.llm.frames import stage
+from loadcheck.llm.frames import stage, staged
 from loadcheck.llm.lattice import Pieces
 from loadcheck.llm.minhash import MinHash
 from loadcheck.llm.token_groups import TokenizerPair
-from loadcheck.runtime import materialize_step
 from loadcheck.sources import dataset
 
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
@@ -41,16 +38,6 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _releasing_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a query write its result and then delete the intermediate tables that it made."""
-
-    @wraps(query)
-    def run(*args, **options) -> DataFrame:
-        return materialize_step(partial(query, *args, **options), stage)
-
-    return run
-
-
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them."""
     docs = dataset.read(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -69,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, MIX).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
-@_releasing_scratch
+@staged
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what goes when every 200-byte string that occurs twice is removed, and digest what remains."""
     report = suffix_dedup.find_repeated_passages(_texts(spark, data_dir), length=200)
@@ -116,7 +103,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
-@_releasing_scratch
+@staged
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave each line of 20 characters that three documents hold only in the last of them, and digest what remains."""
     cleaned = line_dedup.deduplicate_lines(_texts(spark, data_dir), min_length=20, min_documents=3)
@@ -124,7 +111,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
-@_releasing_scratch
+@staged
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress every embedding to four bytes, and give the error of each vector and of each label."""
     vectors = dataset.read(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
@@ -134,7 +121,7 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("vec_id", code.alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
 
 
-@_releasing_scratch
+@staged
 def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align every document's byte-level tokens with its SentencePiece tokens, and weigh the links by the corpus."""
     tokenizers = TokenizerPair.load(spark, *(tokenizer_path(at, tokenizer_dir) for at in (BYTE_BPE_FILE, PIECES_FILE)))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm import bwt
 from loadcheck.llm.arrays import Texts, changes, cuts, random_words, ranges, run_numbers, run_offsets, slide
-from loadcheck.llm.frames import ROW_KEY, keyed_texts, map_blocks, map_groups, stage
+from loadcheck.llm.frames import ROW_KEY, keyed_texts, map_blocks, map_groups, stage, staged
 from loadcheck.llm.spans import apply_cuts, report_cuts
 from loadcheck.operators.joins import lookup_join, salted_join
 from loadcheck.runtime import spread
@@ -62,22 +62,29 @@ def _repeated_ranges(docs: DataFrame, length: int, max_segments: int) -> DataFra
     return _search(texts, length, anchor_length=-(-length // 4), max_segments=max_segments)
 
 
+@staged
 def _search(texts: DataFrame, length: int, anchor_length: int, max_segments: int | None) -> DataFrame:
     """Give the repeated ranges of texts, each of which stands for ``copies`` equal ones."""
-    segments = stage(map_blocks(texts, partial(_segments, length, anchor_length), _SEGMENT_COLUMNS))
-    occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("occurrences")
-    recurring = stage(segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1).select("anchor"))
-    candidates = stage(salted_join(segments, recurring, ["anchor"], "semi"))
-
+    candidates = _recurring_segments(texts, length, anchor_length)
     pieces = _fold(texts, candidates, max_segments)
     repeats = stage(map_groups(pieces.where(~F.col("crowded")), ["id_key"], partial(_merge, length), _RANGE_COLUMNS))
     if not (crowded := pieces.where("crowded")).isEmpty():
         repeats = repeats.union(_join_windows(_search(crowded, length, anchor_length=length, max_segments=None)))
     placed = salted_join(candidates, repeats.toDF(*_SEGMENT_KEY, "first", "last"), _SEGMENT_KEY)
     start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
-    return stage(placed.select(*ROW_KEY, start.alias("start"), end.alias("end")))
+    return placed.select(*ROW_KEY, start.alias("start"), end.alias("end"))
+
+
+@staged
+def _recurring_segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Give the segments whose anchor occurs more than once."""
+    segments = stage(map_blocks(texts, partial(_segments, length, anchor_length), _SEGMENT_COLUMNS))
+    occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("occurrences")
+    recurring = stage(segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1).select("anchor"))
+    return salted_join(segments, recurring, ["anchor"], "semi")
 
 
+@staged
 def _fold(texts: DataFrame, segments: DataFrame, max_segments: int | None) -> DataFrame:
     """Give one piece for all equal segments. They have the same bytes, so any of them may be the one to be cut out."""
     example = [F.first(name).alias(name) for name in _RANGE]
@@ -87,9 +94,10 @@ def _fold(texts: DataFrame, segments: DataFrame, max_segments: int | None) -> Da
         crowds = stage(variants.groupBy("anchor").count().where(F.col("count") > max_segments))
         variants, is_crowded = lookup_join(variants, crowds, ["anchor"], "left"), F.col("count").isNotNull()
     wanted = F.collect_list(F.struct("start", "end", *_SEGMENT_KEY, "copies", is_crowded.alias("crowded")))
-    orders = stage(variants.groupBy(*ROW_KEY).agg(wanted.alias("wanted")))
-    sources = lookup_join(texts.select(*ROW_KEY, "text"), orders, ROW_KEY)
-    return stage(map_blocks(sources, _cut_pieces, _PIECE_COLUMNS).dropDuplicates(ROW_KEY))
+    orders = variants.groupBy(*ROW_KEY).agg(wanted.alias("wanted"))
+    # The orders grow with the corpus, so the texts have to be shuffled. That one shuffle also drops repeated rows.
+    sources = texts.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY).join(orders, ROW_KEY)
+    return map_blocks(sources, _cut_pieces, _PIECE_COLUMNS)
 
 
 def _join_windows(windows: DataFrame) -> DataFrame:
