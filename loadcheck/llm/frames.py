@@ -25,6 +25,8 @@ _ROW_OVERHEAD_BYTES = 128
 
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held twice outside the heap, by the JVM and by Python, in each running task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 

@@ -125,9 +125,7 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align every document's byte-level tokens with its SentencePiece tokens, and weigh the links by the corpus."""
     tokenizers = TokenizerPair.load(spark, *(tokenizer_path(at, tokenizer_dir) for at in (BYTE_BPE_FILE, PIECES_FILE)))
-    spelled = token_alignment.align_tokens(_texts(spark, data_dir), tokenizers)
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = stage(spelled.withColumn("groups_sha256", digest).drop("text", "groups"))
+    aligned = stage(token_alignment.align_tokens(_texts(spark, data_dir), tokenizers).drop("text"))
     scored = token_alignment.score_links(aligned, stage(token_alignment.count_pairs(aligned)))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -6,6 +6,7 @@ documents that link two ids shows how well the one stands for the other.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcheck.llm.arrays import cuts, offsets_of, ranges, run_numbers, run_offsets, run_sums
+from loadcheck.llm.arrays import Texts, cuts, offsets_of, ranges, run_numbers, run_offsets, run_sums
 from loadcheck.llm.frames import append_columns, blocks, map_batches, stage, unpack
 from loadcheck.llm.token_groups import Aligner, Groups, TokenizerPair, spell_groups
 from loadcheck.runtime import spread
@@ -30,10 +31,11 @@ _PAIR_BITS = 2 * _ID_BITS
 
 
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
-    """Add the packed ``a_tokens`` and ``b_tokens`` of a space and the text, and their ``groups`` as text.
+    """Add the packed ``a_tokens`` and ``b_tokens`` of a space and the text, and ``groups_sha256``.
 
-    ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count them. The strings of special tokens are plain text. A text
-    has no tokens if it is null or empty, or if either side's tokens do not spell exactly its bytes.
+    That is the digest of ``spell_groups``, and ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` are their counts. The
+    strings of special tokens are plain text. A text has no tokens, and an empty digest, if it is null or empty
+    or if either side's tokens do not spell exactly its bytes.
     """
     if max(len(tokenizers.a_bytes), len(tokenizers.b_bytes)) > 1 << _ID_BITS:
         raise ValueError(f"a vocabulary may have at most {1 << _ID_BITS:,} ids")
@@ -43,9 +45,9 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         a, b = aligner.align(column)
         counts = map(np.diff, (a.offsets, b.offsets, a.group_offsets))
         links = run_sums(np.diff(a.bounds) * np.diff(b.bounds), a.group_offsets)
-        return [a.to_arrow(), b.to_arrow(), spell_groups(a, b), *counts, links]
+        return [a.to_arrow(), b.to_arrow(), *counts, links, _digests(a, b)]
 
-    schema = "a_tokens binary, b_tokens binary, groups string, n_a long, n_b long, n_groups long, n_links long"
+    schema = "a_tokens binary, b_tokens binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
     return append_columns(spread(docs), ["text"], align, schema, _TEXT_BLOCK_BYTES)
 
 
@@ -115,6 +117,13 @@ class _PairTable:
         return [*sums, pa.LargeListArray.from_arrays(offsets - known, rest)]
 
 
+def _digests(a: Groups, b: Groups) -> list[str]:
+    """Digest a few texts at a time, since their groups take many times their size when they are spelled out."""
+    parts = blocks([pa.record_batch([a.to_arrow(), b.to_arrow()], TOKENS)], TOKENS[0])
+    spelled = (text for part in parts for text in Texts.of(spell_groups(*map(Groups.of, part.columns))))
+    return [hashlib.sha256(text).hexdigest() if text else "" for text in spelled]
+
+
 def _linked_pairs(a: Groups, b: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the offsets of each text's distinct pairs, those pairs, and the number of links of each.
 
