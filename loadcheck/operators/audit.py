@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions.text import decode_utf8, is_empty
+from loadcheck.operators.joins import salted_join
 from loadcheck.operators.ordering import number_rows
 from loadcheck.operators.tally import union_all
 from loadcheck.operators.versions import newest
@@ -39,7 +40,7 @@ def audit_puts(puts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Audit a table from its puts, as a scan would see it; ``per`` audits each of several tables.
 
     A row's cells are never gathered. Only the distinct keys are put in order, and the cells that are
-    empty now are joined to them. Both sides are written, so adaptive execution can split a hot key.
+    empty now are joined to them, those of a hot key in many tasks.
     """
     key = [*per, "row_key"]
     keys = materialize(puts.select(*key).distinct())
@@ -50,7 +51,7 @@ def audit_puts(puts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     empty_cells = materialize(newest(states, [*per, *CELL], CELL_VERSION).where("empty").select(*per, *CELL))
     # Distinct keys can read alike only where invalid bytes were replaced.
     suspects = numbered.where(decode_utf8("row_key").contains(_REPLACEMENT_CHARACTER))
-    return _findings(keys, _later_copies(suspects, per), empty_cells.join(numbered, key), per)
+    return _findings(keys, _later_copies(suspects, per), salted_join(empty_cells, numbered, key), per)
 
 
 def summarize(findings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
