@@ -22,6 +22,16 @@ def versions(spark: SparkSession, args: Namespace) -> None:
         deliver(retention.read_version(spark, args.table, args.read), args)
 
 
+def version_changes(spark: SparkSession, args: Namespace) -> None:
+    """List the rows that a table gained and lost between two of its versions."""
+    deliver(retention.version_changes(spark, args.table, *args.between), args)
+
+
+def restore_version(spark: SparkSession, args: Namespace) -> None:
+    """Put an earlier version of a table back without copying its rows, and verify the row count."""
+    checks.require_pass(retention.restore_version(spark, args.table, args.to))
+
+
 def expire_versions(spark: SparkSession, args: Namespace) -> None:
     """Expire all but a table's newest versions, and print the folders that nothing needs any more.
 
@@ -85,6 +95,8 @@ _KEY_PREFIX = option("--key-prefix", "what precedes the id in a row key (default
 
 COMMANDS = [
     Command(versions, [TABLE, option("--read", "the number of a version", type=int), options.output]),
+    Command(version_changes, [TABLE, required("--between", "two version numbers", nargs=2, type=int), options.output]),
+    Command(restore_version, [TABLE, required("--to", "the number of a version", type=int)]),
     Command(
         expire_versions,
         [

@@ -116,5 +116,6 @@ def repair(source: DataFrame, table: str, key: str, partition_by: warehouse.Part
 
 def _append(rows: DataFrame, table: str) -> None:
     """Append under a new attempt id, or Hadoop would also commit the files that a killed append left."""
+    warehouse.reopen_dropped_partitions(rows, table)
     with session_settings(rows.sparkSession, {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}):
         rows.write.insertInto(warehouse.identifier(table))

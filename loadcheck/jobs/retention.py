@@ -1,4 +1,4 @@
-"""Reading the earlier versions of a warehouse table, and expiring them to get their space back.
+"""Reading, comparing and restoring the versions of a warehouse table, and expiring them to get their space back.
 
 Nothing expires unless ``expire_versions`` is called. It considers only folders that the library wrote for that
 table, and of those it deletes the ones that the same process wrote. The folders of other processes are
@@ -13,10 +13,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadcheck.functions.names import column
+from loadcheck.jobs.checks import CheckResult
+from loadcheck.operators.tally import SIDE, on_side, stack
 from loadcheck.runtime import small_frame
 from loadcheck.sources import storage, warehouse
-from loadcheck.sources.manifest import Manifest, Version
+from loadcheck.sources.manifest import Manifest, Snapshot, Version
 
 log = logging.getLogger(__name__)
 
@@ -57,10 +61,42 @@ def list_versions(spark: SparkSession, table: str) -> DataFrame:
 
 def read_version(spark: SparkSession, table: str, number: int) -> DataFrame:
     """Read a table as it was. A version that has expired or never existed raises ``ValueError``."""
-    manifest, versions = _history(spark, table)
-    if not manifest.last_expired() < number <= len(versions):
-        raise ValueError(f"{table} has the versions {manifest.last_expired() + 1} to {len(versions)}, not {number}")
-    return versions[number - 1].snapshot.read(spark)
+    return _retained(spark, table, number).read(spark)
+
+
+def version_changes(spark: SparkSession, table: str, older: int, newer: int) -> DataFrame:
+    """Give what lies between two versions: each ``row``, its ``change`` ('added' or 'removed') and how many ``copies``.
+
+    An altered row is one removed and one added, and a column that only one version has is null in the other.
+    Partitions that both versions share are not read, and equal rows are counted before they are shuffled.
+    """
+    before, after = (_retained(spark, table, number) for number in (older, newer))
+    both = stack({"older": before.read_unshared(spark, after), "newer": after.read_unshared(spark, before)})
+    row = F.struct(*map(column, both.drop(SIDE).columns)).alias("row")
+    counted = both.groupBy(row).agg(F.sum(F.when(on_side("newer"), 1).otherwise(-1)).alias("gain"))
+    change = F.when(F.col("gain") > 0, "added").otherwise("removed")
+    return counted.where(F.col("gain") != 0).select("row", change.alias("change"), F.abs("gain").alias("copies"))
+
+
+def restore_version(spark: SparkSession, table: str, number: int) -> CheckResult:
+    """Make an earlier version the current one without copying a row, and compare the table's row count with it.
+
+    The restored state is a new version, so the restore can be undone in turn. The two share their files, and rows
+    that are appended later join both. A stop leaves each partition as it was or restored, and repeating the call
+    finishes it. A table whose jobs remember their progress is refused, as they would not load the lost rows again.
+    """
+    info, manifest = warehouse.require_table(spark, table), warehouse.manifest_of(spark, table)
+    if info.progress_properties:
+        raise ValueError(f"a restore of {table} would contradict {', '.join(info.progress_properties)}")
+    _retained(spark, table, number)
+    manifest.record(warehouse.snapshot_of(spark, table, info))
+    manifest.announce_restore(number)
+    # An expiry marks versions before it looks for restores, so one of the two is sure to see the other.
+    snapshot = _retained(spark, table, number)
+    expected = snapshot.read(spark).count()
+    warehouse.show_snapshot(spark, table, snapshot)
+    manifest.record(warehouse.snapshot_of(spark, table), f"restore_{number}", written_rows=0)
+    return CheckResult(table, expected, warehouse.read_table(spark, table).count())
 
 
 def expire_versions(
@@ -68,9 +104,9 @@ def expire_versions(
 ) -> Expiry:
     """Expire all but the newest ``keep`` versions, and free their folders and those of loads that came to nothing.
 
-    A partition stays while any kept version reads it. The folder of an unfinished load stays too, until the load
-    has written nothing for ``abandoned_after``; it is then barred from finishing. Versions are marked as expired
-    before a file goes, so none is ever read in part, and running the expiry again finishes a stopped one.
+    A partition stays while a kept version or a running restore reads it. The folder of an unfinished load stays too,
+    until the load has written nothing for ``abandoned_after``; it is then barred from finishing. Versions are marked
+    as expired before a file goes, so none is ever read in part, and running the expiry again finishes a stopped one.
     """
     if keep < 1:
         raise ValueError("at least the current version has to be kept")
@@ -85,7 +121,10 @@ def expire_versions(
     through = max(before, len(versions) - keep)
     manifest.expire_through(through)
 
-    expired, needed = _parts_by_folder(versions[:through]), _parts_by_folder(versions[through:])
+    # A restore that is no longer announced has become a version, so the history is read after the announcements.
+    restoring, (_, versions) = manifest.being_restored(), _history(spark, table)
+    kept = [each for each in versions if each.number > through or each.number in restoring]
+    expired, needed = _parts_by_folder(versions[:through]), _parts_by_folder(kept)
     # Batches are written within their table's own location, and attached without a load marker.
     batches = {storage.base_name(at): at for at in storage.find(spark, versions[-1].snapshot.location, "*")}
     own, result = batches | loads, Expiry(list(range(before + 1, through + 1)), {}, {})
@@ -107,6 +146,13 @@ def lingering_folders(spark: SparkSession, table: str) -> list[str]:
     return beside + sorted(at for at in unused if not at.startswith(tuple(beside)) and storage.exists(spark, at))
 
 
+def _retained(spark: SparkSession, table: str, number: int) -> Snapshot:
+    manifest, versions = _history(spark, table)
+    if not manifest.last_expired() < number <= len(versions):
+        raise ValueError(f"{table} has the versions {manifest.last_expired() + 1} to {len(versions)}, not {number}")
+    return versions[number - 1].snapshot
+
+
 def _history(spark: SparkSession, table: str) -> tuple[Manifest, list[Version]]:
     manifest, current = warehouse.manifest_of(spark, table), warehouse.snapshot_of(spark, table)
     while True:

@@ -56,6 +56,19 @@ def partitioned_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_partitions(dataset.read(spark, data_dir, "people"), table)
 
 
+def table_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a partitioned warehouse copy, and list the rows that its new version gained and lost."""
+    table = _refreshed_in_turn(spark, data_dir, "people_copy", "people")
+    return retention.version_changes(spark, table, 1, _newest_version(spark, table)).select("row.*", "change", "copies")
+
+
+def restore_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo a refresh from a faulty copy by putting the version before it back, and return the table."""
+    table = _refreshed_in_turn(spark, data_dir, "people", "people_copy")
+    require_pass(retention.restore_version(spark, table, 1))
+    return read_table(spark, table)
+
+
 def load_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of every person from the warehouse copy and two loads of extracts, and return it."""
     workspace = Workspace(spark)
@@ -107,6 +120,18 @@ def _overwrite_with_each(extracts: DataFrame, table: str) -> int:
     return len(numbers)
 
 
+def _refreshed_in_turn(spark: SparkSession, data_dir: str, *sources: str) -> str:
+    """Create a table that is partitioned by month and has been refreshed from each of the sources."""
+    table = Workspace(spark).table("people")
+    for source in sources:
+        refresh_partitions(dataset.read(spark, data_dir, source), table, BY_MONTH_JOINED)
+    return table
+
+
+def _newest_version(spark: SparkSession, table: str) -> int:
+    return retention.list_versions(spark, table).where(F.col("state") == "current").first().version
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Give the warehouse copy as extract 0, and then the earlier and the later half of the extracts."""
     copy = dataset.read(spark, data_dir, "people_copy").withColumn(EXTRACT_NO, F.lit(0))

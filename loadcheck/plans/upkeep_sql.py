@@ -4,6 +4,7 @@ from loadcheck.plans.sql_parts import floor_div
 
 _VALUES = "full_name, email, city, balance, joined"
 _GREATEST_VALUES = ", ".join(f"{name} DESC NULLS LAST" for name in _VALUES.split(", "))
+_PERIOD = "coalesce(strftime(joined, '%Y-%m'), 'unknown') AS period"
 
 VERSIONS_AFTER_EXPIRY = """
 WITH versions AS (
@@ -20,7 +21,7 @@ FROM versions
 PARTITION_ACTIONS = f"""
 WITH sides AS (SELECT *, 1 AS old, 0 AS new FROM people_copy UNION ALL SELECT *, 0, 1 FROM people),
 counted AS (
-    SELECT coalesce(strftime(joined, '%Y-%m'), 'unknown') AS period, sum(old) AS old, sum(new) AS new
+    SELECT {_PERIOD}, sum(old) AS old, sum(new) AS new
     FROM sides GROUP BY people_id, {_VALUES}, updated_at
 )
 SELECT period,
@@ -30,6 +31,15 @@ SELECT period,
 FROM counted GROUP BY period
 """
 
+VERSION_CHANGES = f"""
+WITH sides AS (SELECT *, -1 AS gain FROM people_copy UNION ALL SELECT *, 1 FROM people)
+SELECT people_id, {_VALUES}, updated_at, {_PERIOD},
+    CASE WHEN sum(gain) > 0 THEN 'added' ELSE 'removed' END AS change, abs(sum(gain))::BIGINT AS copies
+FROM sides GROUP BY people_id, {_VALUES}, updated_at HAVING sum(gain) <> 0
+"""
+
+RESTORED_PEOPLE = f"SELECT *, {_PERIOD} FROM people"
+
 CHANGE_HISTORY = f"""
 WITH delivered AS (SELECT 0 AS extract_no, * FROM people_copy UNION ALL SELECT * FROM people_extracts),
 states AS (

@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,16 @@ _PARTITION_STEPS = "(/[^/=]+=[^/]*){%d}$"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table's columns and files at one moment. ``partitions`` maps each one's location to its values."""
+    """A table's columns and files at one moment.
+
+    ``partitions`` maps each one's location to its values, and ``derived`` a partition column to its SQL.
+    """
 
     schema: dict
     location: str
     partition_columns: list[str]
     partitions: dict[str, list[str | None]]
+    derived: dict[str, str] = field(default_factory=dict)
 
     @property
     def data_locations(self) -> list[str]:
@@ -57,6 +61,13 @@ class Snapshot:
             parts.append(rows.withColumns({name: F.lit(value).cast(schema[name].dataType) for name, value in values}))
         return union_all(parts or [spark.createDataFrame([], schema)])
 
+    def read_unshared(self, spark: SparkSession, other: Snapshot) -> DataFrame:
+        """Read only the rows whose files the ``other`` state does not show too."""
+        if not self.partition_columns and other.data_locations == [self.location]:
+            return self.read(spark).limit(0)
+        own = {location: values for location, values in self.partitions.items() if location not in other.partitions}
+        return replace(self, partitions=own).read(spark)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -100,6 +111,16 @@ class Manifest:
         if number > self.last_expired():
             storage.write_json(self.spark, f"{self.folder}/{number:010}.expired", number)
 
+    def announce_restore(self, number: int) -> None:
+        """Ask any expiry to spare the files of a version until the next one has been recorded."""
+        with suppress(FileExistsError):
+            storage.write_json(self.spark, f"{self.folder}/{self._recorded_count():010}-{number}.restore", number)
+
+    def being_restored(self) -> list[int]:
+        """List the versions whose restore was announced after the newest one was recorded."""
+        files = storage.find(self.spark, self.folder, f"{self._recorded_count():010}-*.restore")
+        return [storage.read_json(self.spark, file) for file in files]
+
     @contextmanager
     def running_load(self, folder: str) -> Iterator[None]:
         """Mark a folder as being written for the length of a ``with`` block, and as given up if that fails."""
@@ -127,6 +148,9 @@ class Manifest:
         """Tell whether a load failed or was found abandoned."""
         return storage.exists(self.spark, self._marker(folder, "given-up"))
 
+    def _recorded_count(self) -> int:
+        return len(storage.find(self.spark, self.folder, "*.version"))
+
     def _marker(self, folder: str, kind: str) -> str:
         return f"{self.folder}/{storage.base_name(folder)}.{kind}"
 

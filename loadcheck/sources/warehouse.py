@@ -60,6 +60,11 @@ class TableInfo:
         derived = json.loads(self.properties.get(_DERIVED, "{}"))
         return {name: derived.get(name) for name in self.partition_columns}
 
+    @property
+    def progress_properties(self) -> list[str]:
+        """The properties by which jobs remember what they have loaded."""
+        return sorted(key for key in self.properties if key.startswith("loadcheck.") and key != _DERIVED)
+
     @property
     def has_switchable_partitions(self) -> bool:
         """Whether single partitions can be replaced. Taking one out of a managed table would delete its files."""
@@ -154,7 +159,7 @@ def overwrite_table(
             _recreate(spark, name, old, folder, rows.schema, partitioning)
             return
         if names:
-            _switch_partitions(spark, name, names, folder, partition_locations(spark, name, names))
+            _switch_partitions(spark, name, names, _partitions_in(spark, folder, names))
         spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {folder_literal(spark, folder)}")
 
     return _load(rows, name, old, location or home_of(spark, name, old), run_id, names, switch)
@@ -184,11 +189,46 @@ def replace_partitions(
     rows = new_rows(lambda rows: rows.where(spelling.isin(wanted)))
 
     def switch(folder: str) -> None:
-        _switch_partitions(spark, name, names, folder, {tuple(json.loads(each)) for each in wanted})
+        replaced = {tuple(json.loads(each)) for each in wanted}
+        _switch_partitions(spark, name, names, _partitions_in(spark, folder, names), replaced)
 
     return _load(rows, name, old, location or home_of(spark, name, old), run_id, names, switch)
 
 
+def show_snapshot(spark: SparkSession, name: str, snapshot: Snapshot) -> None:
+    """Point a table at the files of an earlier state, with the columns and partitioning that it had then."""
+    old, names = require_table(spark, name), snapshot.partition_columns
+    partitioning, rows = {each: snapshot.derived.get(each) for each in names}, snapshot.read(spark)
+    rows = rows.select(*map(column, StructType.fromJson(snapshot.schema).names))
+    partitions = {tuple(values): location for location, values in snapshot.partitions.items()}
+    if not _has_layout(spark, name, old, rows, partitioning):
+        _recreate(spark, name, old, snapshot.location, rows.schema, partitioning, partitions)
+        return
+    if names:
+        _switch_partitions(spark, name, names, partitions)
+    spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {folder_literal(spark, snapshot.location)}")
+
+
+def reopen_dropped_partitions(rows: DataFrame, name: str) -> None:
+    """Give an empty folder to each partition of ``rows`` that the table has dropped, before they are appended.
+
+    Spark would write them beside the files that earlier versions keep there, and so bring those rows back.
+    """
+    spark = rows.sparkSession
+    info = require_table(spark, name)
+    if not info.has_switchable_partitions:
+        return
+    names = info.partition_columns
+    on_disk = _partitions_in(spark, info.location, names)
+    if not (dropped := on_disk.keys() - partition_locations(spark, name, names).keys()):
+        return
+    wanted = dropped & set(map(tuple, collect_partitions(rows.select(*partition_values(names)).distinct())))
+    folder = storage.new_folder(home_of(spark, name, info), "append")
+    with manifest_of(spark, name).running_load(folder):
+        fresh = {each: "/".join([folder, *on_disk[each].split("/")[-len(names) :]]) for each in wanted}
+        _switch_partitions(spark, name, names, fresh, replaced=())
+
+
 def partition_values(partition_by: Collection[str]) -> list[Column]:
     """Spell partition columns as their folders do, where the empty string is null too."""
     return [F.nullif(column(name).cast("string"), F.lit("")).alias(name) for name in partition_by]
@@ -224,7 +264,8 @@ def snapshot_of(spark: SparkSession, name: str, info: TableInfo | None = None) -
     names = info.partition_columns
     locations = partition_locations(spark, name, names) if names else {}
     partitions = {location: list(values) for values, location in locations.items()}
-    return Snapshot(read_table(spark, identifier(name)).schema.jsonValue(), info.location, names, partitions)
+    schema = read_table(spark, identifier(name)).schema
+    return Snapshot(schema.jsonValue(), info.location, names, partitions, _derived(info.partitioning))
 
 
 def note_version(spark: SparkSession, name: str) -> None:
@@ -353,9 +394,18 @@ def _load(
 
 
 def _recreate(
-    spark: SparkSession, name: str, old: TableInfo | None, folder: str, schema: StructType, partitioning: Partitioning
+    spark: SparkSession,
+    name: str,
+    old: TableInfo | None,
+    folder: str,
+    schema: StructType,
+    partitioning: Partitioning,
+    partitions: Mapping[Partition, str] | None = None,
 ) -> None:
-    """Give a table a new layout. It is first complete under a name that ``settled_table`` finds after a stop."""
+    """Give a table a new layout. It is first complete under a name that ``settled_table`` finds after a stop.
+
+    Its partitions are those in ``folder``, unless their locations are given.
+    """
     properties = {key: value for key, value in (old.properties if old else {}).items() if key != _DERIVED}
     if derived := _derived(partitioning):
         properties[_DERIVED] = json.dumps(derived)
@@ -367,6 +417,8 @@ def _recreate(
         _set_aside(spark, successor, stale)
     draft = f"{successor}_{uuid.uuid4().hex[:8]}"
     register_table(spark, draft, folder, schema, partitioning, properties)
+    if partitioning and partitions is not None:
+        _switch_partitions(spark, draft, list(partitioning), partitions)
     _rename(spark, draft, successor)
     if old is not None:
         _set_aside(spark, name, old)
@@ -374,9 +426,13 @@ def _recreate(
 
 
 def _switch_partitions(
-    spark: SparkSession, name: str, names: Sequence[str], folder: str, replaced: Collection[Partition]
+    spark: SparkSession,
+    name: str,
+    names: Sequence[str],
+    locations: Mapping[Partition, str],
+    replaced: Collection[Partition] | None = None,
 ) -> None:
-    """Point each partition that was written to ``folder`` at it, and take the other ``replaced`` ones out."""
+    """Point partitions at their ``locations``, and take the other ``replaced`` ones out: by default, all others."""
 
     def spec(partition: Partition) -> str:
         values = ("null" if value is None else literal(value) for value in partition)
@@ -386,17 +442,22 @@ def _switch_partitions(
         starts = range(0, len(clauses), _PARTITIONS_PER_STATEMENT)
         return [f"{verb} {separator.join(clauses[at : at + _PARTITIONS_PER_STATEMENT])}" for at in starts]
 
-    paths = storage.find(spark, folder, "/".join(["*=*"] * len(names)))
-    written = {_parse_partition(path.split("/")[-len(names) :]): f"LOCATION {literal(path)}" for path in paths}
+    written = {each: f"LOCATION {literal(path)}" for each, path in locations.items()}
     existing, table = partition_locations(spark, name, names), identifier(name)
+    replaced = existing if replaced is None else replaced
     added = together("ADD", " ", [f"{spec(each)} {written[each]}" for each in written if each not in existing])
-    moved = [f"{spec(each)} SET {written[each]}" for each in written if each in existing]
+    moved = [f"{spec(each)} SET {written[each]}" for each, at in existing.items() if locations.get(each, at) != at]
     dropped = together("DROP", ", ", [spec(each) for each in existing if each in replaced and each not in written])
     for changes in (added, moved, dropped):
         side_by_side(spark, lambda change: spark.sql(f"ALTER TABLE {table} {change}"), changes)
     spark.catalog.refreshTable(table)
 
 
+def _partitions_in(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[Partition, str]:
+    paths = storage.find(spark, folder, "/".join(["*=*"] * len(names)))
+    return {_parse_partition(path.split("/")[-len(names) :]): path for path in paths}
+
+
 def _parse_partition(steps: Sequence[str]) -> Partition:
     return _with_nulls(unquote(step.partition("=")[2]) for step in steps)
 

@@ -120,3 +120,12 @@ def test_a_table_remembers_how_its_partitions_are_derived(spark, workspace):
     assert loads.incremental_load(people(200), table, "id").target_count == 100
     assert loads.full_load(people(10), table).status == "pass"
     assert_rows(spark.table(table).select("key_range").distinct(), [(1,)])
+
+
+def test_an_append_to_a_dropped_partition_does_not_bring_its_old_rows_back(spark, workspace):
+    table, layout = workspace.table("cities"), "id long, city string"
+    for rows in ([(1, "a/b é"), (2, None), (3, "Oslo"), (4, "Rome")], [(4, "Rome")]):
+        refresh_partitions(small_frame(spark, rows, layout), table, ["city"])
+    source = small_frame(spark, [(4, "Rome"), (5, "a/b é"), (6, None), (7, "Bern"), (8, "Rome")], layout)
+    loads.incremental_load(source, table, "id")
+    assert_rows(spark.table(table), source)

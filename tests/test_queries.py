@@ -37,6 +37,8 @@ from tests.support import assert_rows, collect, physical_plan
 STATED_IN_SQL = {
     upkeep.expire_table_versions: upkeep_sql.VERSIONS_AFTER_EXPIRY,
     upkeep.partitioned_table_refresh: upkeep_sql.PARTITION_ACTIONS,
+    upkeep.table_version_changes: upkeep_sql.VERSION_CHANGES,
+    upkeep.restore_table_version: upkeep_sql.RESTORED_PEOPLE,
     upkeep.load_change_history: upkeep_sql.CHANGE_HISTORY,
     upkeep.bulk_load_wide_table: upkeep_sql.PEOPLE_AS_CELLS,
     schedules.load_topic_offset_ranges: schedules_sql.LOADED_OFFSET_RANGES,
