@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm import queries
 from loadcheck.llm.quality import FactorisationMachine, fit_quality_model, score_quality
-from loadcheck.llm.quality_features import Features, extract_features, slot_count
+from loadcheck.llm.quality_features import Features, extract_features, metadata_slots, slot_count
 from loadcheck.runtime import small_frame
-from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows, collect
+from tests.llm.corpus import ODD_ROWS, documents, documents_folder, prose
+from tests.support import assert_rows, collect, write_file
 
 LABELS = "doc_id long, quality int"
 
@@ -69,3 +70,23 @@ def test_training_goes_through_every_row_of_a_large_sample():
     one_feature_each = Features(np.arange(count + 1), np.arange(count), np.ones(count, np.float32))
     model.train(one_feature_each, np.ones(count), 1, np.random.default_rng(0))
     assert model.weights.min() > 0
+
+
+def test_the_query_scores_by_all_pairs_and_learns_nothing_from_held_out_labels(spark, tmp_path):
+    rows = [(at, prose(at, 20) if at % 2 else f"$$$ {at} " * 9) for at in range(40)] + ODD_ROWS[:9]
+    held_out = {row[0]: zlib.crc32(str(row[0]).encode()) % 5 == 0 for row in rows}
+    training = [(at, at % 2) for at in range(40) if not held_out[at]]
+    misleading = [(at, 1 - at % 2) for at in range(40) if held_out[at]]
+    write_file(tmp_path / "labels.parquet", training + misleading, LABELS)
+    scored = {row["doc_id"]: row for row in collect(queries.quality_scores(spark, documents_folder(tmp_path, rows)))}
+
+    docs = documents(spark, rows)
+    model = fit_quality_model(docs, small_frame(spark, training, LABELS), ["n_chars"])
+    assert misleading and scored.keys() == held_out.keys()
+    for doc_id, text, slot in docs.select("doc_id", "text", *metadata_slots(docs, ["n_chars"])).collect():
+        features = extract_features(pa.array([text], pa.string()), pa.array([slot]))
+        entries = list(zip(features.slots, features.values))
+        pairs = sum(model.factors[i] @ model.factors[j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+        score = 1 / (1 + np.exp(-model.bias - sum(model.weights[i] * x for i, x in entries) - pairs))
+        expected = (doc_id, held_out[doc_id], pytest.approx(score, abs=1e-4), score >= 0.3)
+        assert tuple(scored[doc_id].values()) == expected
