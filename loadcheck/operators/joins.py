@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.functions.names import column
+from loadcheck.operators import bloom
+from loadcheck.runtime import is_broadcast_unasked
 
 BROADCAST_BYTES = 64 << 20
 
@@ -28,24 +30,44 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``lookup`` on keys, with null equal to null; ``how`` is inner, left, semi or anti.
 
-    A lookup that is measured to be small is broadcast, and ``rows`` stay where they are. With a
-    larger one, hot keys are salted. The lookup is read twice, so a costly one should be materialized.
+    A lookup that is measured to be small is broadcast, and ``rows`` stay where they are. For a larger one,
+    only the rows that pass ``screen`` are shuffled, with hot keys salted; a left or anti join reads the others
+    apart. The lookup is read several times, so a costly one should be materialized.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    possible, unmatched = _sift(rows, lookup, keys)
+    joined = salted_join(possible, lookup, keys, how)
+    nulls = (F.lit(None).cast(field.dataType) for field in joined.schema.fields[len(rows.columns) :])
+    return joined.union(unmatched.select("*", *nulls)) if how in ("left", "anti") else joined
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def screen(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most of the rows whose key ``lookup`` lacks, and no other, without shuffling them.
+
+    What is broadcast is a Bloom filter of at most ``BROADCAST_BYTES``, which serves about 50 million keys.
+    With more, or with keys whose types differ between the two sides, all rows stay.
+    """
+    return _sift(rows, lookup, keys)[0]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Join as ``lookup_join`` does, dealing the rows of the most frequent keys over many tasks.
 
     Only those keys' lookup rows are repeated for each task. A sample picks the keys. It decides
     where rows meet, never whether they do, and any other key has at most about 1% of the rows.
+    If ``rows`` are costly, the sample can be drawn from a table ``keyed_like`` them. None is drawn
+    for a lookup so small that Spark broadcasts it, since no row is then shuffled.
     """
+    if is_broadcast_unasked(lookup):
+        return _join(rows, lookup, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = rows.schema.toNullable()
     fingerprint = F.xxhash64(*(column(key).cast(schema[key].dataType) for key in keys))
-    sampled = rows.select(fingerprint.alias("key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    fingerprints = (rows if keyed_like is None else keyed_like).select(fingerprint.alias("key"))
+    sampled = fingerprints.sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
     frequent = sampled.where(F.col("count") > 1).orderBy(F.desc("count"), "key").take(_SALTED_KEYS)
     is_hot = fingerprint.isin([row.key for row in frequent])
 
@@ -55,6 +77,23 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _join(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _sift(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those whose key the lookup may have, and those whose key it is sure to lack."""
+    key = list(map(column, keys))
+    own_types, other_types = ([kind for _, kind in side.select(key).dtypes] for side in (rows, lookup))
+    # Only then do equal keys have equal hashes.
+    if own_types != other_types or any("collate" in kind for kind in own_types):
+        return rows, rows.limit(0)
+    count = lookup.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
+    most_blocks = BROADCAST_BYTES // (bloom.BLOCK_BYTES + _ROW_OVERHEAD_BYTES)
+    if count >= most_blocks * bloom.MOST_KEYS_PER_BLOCK:
+        return rows, rows.limit(0)
+    known = bloom.BloomFilter(key, min(count // bloom.KEYS_PER_BLOCK + 1, most_blocks))
+    probed = known.locate(rows).join(F.broadcast(known.build(lookup)), bloom.BLOCK, "left")
+    possible, unmatched = (probed.where(chosen) for chosen in (known.may_hold_key(), ~known.may_hold_key()))
+    return possible.drop(bloom.BLOCK, *bloom.WORDS), unmatched.drop(bloom.BLOCK, *bloom.WORDS)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_key_{at}" for at, key in enumerate(keys)}
     condition = reduce(and_, (column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))

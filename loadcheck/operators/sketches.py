@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.buckets import utc_day
 from loadcheck.functions.names import column
+from loadcheck.operators import bloom
 from loadcheck.operators.joins import salted_join
 from loadcheck.operators.ordering import number_rows
 from loadcheck.runtime import materialize
@@ -19,11 +20,7 @@ _HLL_BITS = 14
 # The tasks that merge the frequent-items sketches of all others.
 _SKETCH_MERGERS = 256
 
-# A split-block Bloom filter. A key sets two bits in each word of one block, which at this load
-# overlooks about one missing key in 5,000.
-_BLOOM_WORDS = ("word_0", "word_1", "word_2", "word_3")
-_BLOOM_KEYS_PER_BLOCK = 10
-# 40 bytes each.
+# 40 MiB.
 _BLOOM_BLOCKS_TO_BROADCAST = 1 << 20
 
 
@@ -115,24 +112,13 @@ def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     blocks, about three bytes per target row. A small one is broadcast, and then the source is not
     shuffled at all; for a large one its bare keys are shuffled once, with hot ones salted.
     """
-    blocks = target.count() // _BLOOM_KEYS_PER_BLOCK + 1
-    value = column(key).cast(source.schema[key].dataType)
-    block = F.pmod(F.xxhash64(value), F.lit(blocks)).alias("_block")
-    masks = {word: _two_bits(F.xxhash64(F.lit(1), value), at) for at, word in enumerate(_BLOOM_WORDS)}
-    words = [F.bit_or(mask).alias(word) for word, mask in masks.items()]
-    bloom = target.where(value.isNotNull()).groupBy(block).agg(*words)
-
-    keyed = source.select(column(key), block).where(column(key).isNotNull())
-    if blocks <= _BLOOM_BLOCKS_TO_BROADCAST:
-        probed = keyed.join(F.broadcast(bloom), "_block", "left")
-    else:
-        probed = salted_join(keyed, materialize(bloom), ["_block"], "left")
-    found = F.array(*(F.col(word).bitwiseAND(mask) for word, mask in masks.items())) == F.array(*masks.values())
-    return probed.where(~found).groupBy(column(key)).agg(F.count("*").alias("source_count"))
-
+    size = target.count() // bloom.KEYS_PER_BLOCK + 1
+    keys = bloom.BloomFilter([column(key).cast(source.schema[key].dataType)], size)
+    blocks = keys.build(target.where(column(key).isNotNull()))
 
-def _two_bits(key_hash: Column, word: int) -> Column:
-    """Set the two bits of a word that twelve bits of the hash select."""
-    one = F.lit(1).cast("bigint")
-    first, second = (F.shiftright(key_hash, 12 * word + shift).bitwiseAND(63).cast("int") for shift in (0, 6))
-    return F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
+    located = keys.locate(source.select(column(key)).where(column(key).isNotNull()))
+    if size <= _BLOOM_BLOCKS_TO_BROADCAST:
+        probed = located.join(F.broadcast(blocks), bloom.BLOCK, "left")
+    else:
+        probed = salted_join(located, materialize(blocks), [bloom.BLOCK], "left")
+    return probed.where(~keys.may_hold_key()).groupBy(column(key)).agg(F.count("*").alias("source_count"))

@@ -136,6 +136,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcast_unasked(rows: DataFrame) -> bool:
+    """Tell whether Spark's estimate of ``rows`` is within the size up to which it broadcasts a side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def _noting_scratch(made: list | None) -> Iterator[list | None]:
     token = _scratch.set(made)

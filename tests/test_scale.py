@@ -58,6 +58,10 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     other = lookup.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.col("key").eqNullSafe(F.col("other")), how).drop("other")
     assert_rows(joins.salted_join(skewed, lookup, ["key"], how), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = joins.salted_join(skewed, lookup, ["key"], how, keyed_like=skewed.select("key"))
+        assert "_salt" in physical_plan(salted)
+        assert_rows(salted, expected)
 
 
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
@@ -71,6 +75,38 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
         assert largest_share(joined, F.spark_partition_id()) < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_a_screened_lookup_equals_a_plain_join(spark, skewed, monkeypatch, how, key_type):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
+    labels = [(0, "hot"), (0, "hot again"), (3, "cold"), (None, "no key"), (999, "unused")]
+    lookup = small_frame(spark, labels, f"key {key_type}, label string")
+    other = lookup.withColumnRenamed("key", "other")
+    expected = skewed.join(other, F.col("key").eqNullSafe(F.col("other")), how).drop("other")
+    joined = joins.lookup_join(skewed, lookup, ["key"], how)
+    assert ("bit_or" in physical_plan(joined)) == (key_type == "long")
+    assert joined.dtypes == expected.dtypes
+    assert_rows(joined, expected)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_strangers"), [(1 << 20, 50), (2200, 6000), (100, 49_000)])
+def test_a_screen_keeps_every_wanted_row_however_small_its_filter(spark, monkeypatch, broadcast_bytes, most_strangers):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(50_000).withColumn("a.b", F.col("id").cast("string"))
+    is_wanted = F.col("id") % 50 == 0
+    passed = joins.screen(rows, rows.where(is_wanted), ["id", "a.b"])
+    wanted, strangers = passed.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert passed.columns == rows.columns
+    assert wanted == 1000 and strangers <= most_strangers
+    assert "SortMergeJoin" not in physical_plan(passed)
+
+
+def test_a_screen_of_no_keys_passes_nothing_and_one_of_collated_keys_everything(spark, skewed):
+    assert joins.screen(skewed, skewed.limit(0), ["key"]).isEmpty()
+    upper, lower = (spark.range(1).select(F.collate(F.lit(text), "UTF8_LCASE").alias("key")) for text in "Aa")
+    assert joins.screen(upper, lower, ["key"]).count() == 1
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
