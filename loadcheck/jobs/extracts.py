@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from loadcheck.functions.names import column, unique_id
 from loadcheck.jobs.checks import CheckResult, require_pass
+from loadcheck.jobs.partitions import rows_with_keys
 from loadcheck.operators.joins import lookup_join
 from loadcheck.operators.tables import align
 from loadcheck.operators.tally import union_all
@@ -87,8 +88,8 @@ def merge_extracts(
     partitioning = warehouse.require_table(spark, table).partitioning
     if EXTRACT_NO not in warehouse.read_table(spark, table).columns:
         warehouse.add_column(spark, table, f"{EXTRACT_NO} int")
-    target = warehouse.read_table(spark, table)
-    rows = target.fillna(0, subset=[EXTRACT_NO]).unionByName(warehouse.with_partition_columns(extracts, partitioning))
+    target, extracts = warehouse.read_table(spark, table), warehouse.with_partition_columns(extracts, partitioning)
+    rows = target.fillna(0, subset=[EXTRACT_NO]).unionByName(extracts)
 
     # The rejects go first, because the merge takes the table's own keyless rows out of it.
     keyless = rows.where(column(key).isNull()).drop(*filter(partitioning.get, partitioning))
@@ -102,7 +103,7 @@ def merge_extracts(
     if partitioning:
         unmerged = target.where(F.col(EXTRACT_NO).isNull())
         keys = materialize(extracts.select(column(key)).union(unmerged.select(column(key))).distinct())
-        touched = lookup_join(rows, keys, [key], "semi")
+        touched = rows_with_keys(keys, table).unionByName(extracts)
     warehouse.replace_partitions(table, touched, merged, "merge", partition_by)
 
 

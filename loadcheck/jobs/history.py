@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadcheck.functions.names import column
 from loadcheck.jobs.checks import CheckFailed, CheckResult, collect_counts, require_pass
 from loadcheck.jobs.extracts import EXTRACT_NO
-from loadcheck.jobs.partitions import replace_keys
+from loadcheck.jobs.partitions import replace_keys, rows_with_keys
 from loadcheck.jobs.topic_loads import plan_ranges, ranges_of, read_ranges
 from loadcheck.operators.claims import with_claim_fields
 from loadcheck.operators.joins import lookup_join
@@ -62,8 +62,7 @@ def load_history(
     keys = materialize(states.read_batch(run_id).select(column(key)).distinct())
     versions = materialize(validity_spans(_states_for(states, keys), key, changed_at))
     replace_keys(versions, table, [key], partitioning, run_id)
-    written = lookup_join(warehouse.read_table(spark, table), keys, [key], "semi")
-    if broken := broken_histories(written, key).take(5):
+    if broken := broken_histories(rows_with_keys(keys, table), key).take(5):
         raise CheckFailed(f"{table} has gaps or overlaps in the history of {[row[0] for row in broken]}")
     run.finish()
 
@@ -94,7 +93,8 @@ def load_claims_as_of(
         # After a stop, some of the new claims may have been written already.
         resolved = _with_claimant(materialize(claims.union(doubtful.select(claims.columns)).distinct()), states)
         changes = resolved.exceptAll(doubtful.select(resolved.columns))
-    replace_keys(materialize(changes), table, POSITION, BY_MESSAGE_DAY, run_id)
+    # A record keeps its time, so with that in the key its claim is looked for only in its own day.
+    replace_keys(materialize(changes), table, [*POSITION, "msg_ts"], BY_MESSAGE_DAY, run_id)
 
     counts = (row_count(rows) for rows in (records, *(warehouse.read_table(spark, at) for at in (table, quarantine))))
     logged, written, rejected = collect_counts(*counts)

@@ -73,11 +73,19 @@ def refresh_partitions(
     return small_frame(spark, report, f"{_text_columns(names)}, action string, rows_before bigint, rows_after bigint")
 
 
+def rows_with_keys(keys: DataFrame, table: str) -> DataFrame:
+    """Give a table's rows that have one of the ``keys``, which should be materialized; null equals null.
+
+    Where the table's partitioning follows from the keys, as ``key_ranges`` does, other partitions are not read.
+    """
+    return lookup_join(warehouse.read_partitions_for(keys, table), keys, keys.columns, "semi")
+
+
 def replace_keys(rows: DataFrame, table: str, keys: Sequence[str], partitioning: Partitioning, run_id: str) -> None:
     """Put ``rows``, which should be materialized, in the place of all of a table's rows with their keys.
 
-    Only the partitions that hold or receive such a key are rewritten. A missing table is created with
-    ``partitioning``. Repeating the call, also after a stop, gives the same table.
+    Only the partitions that hold or receive such a key are rewritten, and ``rows_with_keys`` finds them. A missing
+    table is created with ``partitioning``. Repeating the call, also after a stop, gives the same table.
     """
     spark = rows.sparkSession
     info = warehouse.settled_table(spark, table)
@@ -88,11 +96,14 @@ def replace_keys(rows: DataFrame, table: str, keys: Sequence[str], partitioning:
         return
     if rows.isEmpty():
         return
-    replaced = materialize(rows.select(*map(column, keys), F.lit(True).alias("_replaced")).distinct())
-    marked = lookup_join(warehouse.read_table(spark, table), replaced, keys, "left")
-    is_kept = F.col("_replaced").isNull()
-    result, touched = (marked.where(chosen).drop("_replaced").unionByName(rows) for chosen in (is_kept, ~is_kept))
-    warehouse.replace_partitions(table, touched, lambda narrow: _gathered(narrow(result), names), run_id)
+    replaced = materialize(rows.select(*map(column, keys)).distinct())
+
+    def result(narrow: warehouse.Narrowing) -> DataFrame:
+        kept = lookup_join(narrow(warehouse.read_table(spark, table)), replaced, keys, "anti")
+        return _gathered(kept.unionByName(rows), names)
+
+    touched = rows_with_keys(replaced, table).unionByName(rows) if names else rows
+    warehouse.replace_partitions(table, touched, result, run_id)
 
 
 def _choose_partitioning(table: str, info: warehouse.TableInfo | None, asked: Partitioning | None) -> Partitioning:

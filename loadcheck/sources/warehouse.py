@@ -76,6 +76,22 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def read_partitions_for(keys: DataFrame, name: str) -> DataFrame:
+    """Read only those partitions of a table that can hold rows with these values of some of its columns.
+
+    A partition column narrows the read if it is one of those columns or is derived from them alone.
+    Without such a one, the whole table is read.
+    """
+    spark, given = keys.sparkSession, {each.lower() for each in keys.columns}
+    partitioning, rows = require_table(spark, name).partitioning, read_table(spark, name)
+    known = {each: sql for each, sql in partitioning.items() if _columns_in(spark, sql or quoted(each)) <= given}
+    if not known:
+        return rows
+    own_types = rows.select(*map(column, keys.columns)).schema
+    typed = keys.select(*(column(field.name).cast(field.dataType).alias(field.name) for field in own_types))
+    return rows.where(_partitions_of(with_partition_columns(typed, known), list(known))[1])
+
+
 def describe_table(spark: SparkSession, name: str) -> TableInfo | None:
     """Look a table up in the catalog; ``None`` if it does not exist."""
     if not spark.catalog.tableExists(identifier(name)):
@@ -184,12 +200,10 @@ def replace_partitions(
     if not old.has_switchable_partitions:
         return overwrite_table(new_rows(lambda rows: rows), name, location, run_id, partition_by)
     names = old.partition_columns
-    spelling = F.to_json(F.array(*partition_values(names)))
-    wanted = [row[0] for row in collect_partitions(touched.select(spelling).distinct())]
-    rows = new_rows(lambda rows: rows.where(spelling.isin(wanted)))
+    replaced, is_replaced = _partitions_of(touched, names)
+    rows = new_rows(lambda rows: rows.where(is_replaced))
 
     def switch(folder: str) -> None:
-        replaced = {tuple(json.loads(each)) for each in wanted}
         _switch_partitions(spark, name, names, _partitions_in(spark, folder, names), replaced)
 
     return _load(rows, name, old, location or home_of(spark, name, old), run_id, names, switch)
@@ -362,6 +376,21 @@ def _derived(partitioning: Partitioning) -> dict[str, str]:
     return {name: sql for name, sql in partitioning.items() if sql} if isinstance(partitioning, Mapping) else {}
 
 
+def _columns_in(spark: SparkSession, sql: str) -> set[str]:
+    """Name, in lower case, the columns that a SQL expression reads."""
+    read, names = spark._jsparkSession.sessionState().sqlParser().parseExpression(sql).references().iterator(), set()
+    while read.hasNext():
+        names.add(read.next().nameParts().head().lower())
+    return names
+
+
+def _partitions_of(rows: DataFrame, names: Sequence[str]) -> tuple[set[Partition], Column]:
+    """Give the partitions that rows fall into, and a filter for them that a scan prunes by."""
+    spelling = F.to_json(F.array(*partition_values(names)))
+    found = [row[0] for row in collect_partitions(rows.select(spelling).distinct())]
+    return {tuple(json.loads(each)) for each in found}, spelling.isin(found)
+
+
 def _has_layout(spark: SparkSession, name: str, old: TableInfo, rows: DataFrame, partitioning: Partitioning) -> bool:
     """Tell whether the table can simply be pointed at these rows."""
     types, names = dict(rows.dtypes), list(partitioning)

@@ -12,7 +12,7 @@ from loadcheck.jobs import history
 from loadcheck.operators import timelines
 from loadcheck.runtime import small_frame
 from loadcheck.sources.ledger import Run, UnfinishedRun
-from tests.support import assert_rows, at, stopping_at, write_file
+from tests.support import assert_rows, at, spoil, stopping_at, write_file
 
 PEOPLE = "extract_no int, people_id long, city string, updated_at timestamp"
 DELIVERIES = {
@@ -51,6 +51,20 @@ def test_a_late_row_splits_a_version_in_any_order_of_loads_and_across_a_stop(spa
     assert_rows(spark.table(rejects).select("city", "reason"), [("Rome", "no_key"), ("Bern", "no_change_time")])
 
 
+def test_a_load_reads_no_partition_of_other_keys(spark, workspace):
+    table, rejects = workspace.table("history"), workspace.table("rejects")
+
+    def load(run_id: str, rows) -> None:
+        layout = {"parity": "people_id % 2"}
+        history.load_history(people(spark, rows), table, rejects, "people_id", "updated_at", run_id, layout)
+
+    load("initial", DELIVERIES["initial"])
+    spoil(spark.table(table).where("parity = 0"))
+    load("late", [(1, 1, "Rome", 3), (1, 5, "Zug", 2)])
+    loaded = spark.table(table).where("parity = 1").select("people_id", "city")
+    assert_rows(loaded, [(1, "Oslo"), (1, "Rome"), (1, "Oslo"), (5, "Zug")])
+
+
 def test_gaps_overlaps_and_open_ends_are_found(spark):
     histories = {
         "sound": [(1, 2), (2, 5), (5, None)],
