@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _POSITION = ("topic", "partition_id", "msg_offset")
 _ALERT = ("payload_id", "claim_id", "fetched_at")
 _ALERT_ROW = "payload_id long, claim_id long, fetched_at timestamp, slot long, delivered boolean"
 _SIGHTING_ROW = "claim_id long, slot long, first_us long, last_us long"
+# The longest list in a filter of slots.
+_MAX_SLOT_RANGES = 2000
 
 
 def upsert_claims(records: DataFrame, table: str, quarantine: str, runner: Runner) -> list[StreamingQuery]:
@@ -97,16 +100,30 @@ def affected_slots(events: DataFrame) -> tuple[Column, Column]:
     """Give filters for the history that a batch's fetches can be answered by, and that its messages can answer.
 
     They name single slots, so a very late record adds its own two and none of those in between. Files are
-    sorted by slot, which lets the scan skip the others.
+    sorted by slot, which lets the scan skip the others. A backfill with too many slots to list gets ranges
+    of slots instead, which read more history and change no alert.
     """
-    touched = events.select(F.col("fetched_at").isNotNull(), "slot").distinct().collect()
-    after_fetches = {slot + step for is_fetch, slot in touched if is_fetch for step in (0, 1)}
-    before_messages = {slot - step for is_fetch, slot in touched if not is_fetch for step in (0, 1)}
-    return _among(after_fetches), _among(before_messages)
-
-
-def _among(slots: set[int]) -> Column:
-    return F.expr(f"slot IN ({', '.join(map(str, sorted(slots)))})") if slots else F.lit(False)
+    is_fetch = F.col("fetched_at").isNotNull()
+    return _near(events.where(is_fetch), step=1), _near(events.where(~is_fetch), step=-1)
+
+
+def _near(events: DataFrame, step: int) -> Column:
+    """Cover the events' slots, and those one ``step`` on, by ranges of equal width that are few enough to list."""
+    slots = events.select(F.explode(F.array("slot", F.col("slot") + step)).alias("slot"))
+    for shift in count(0, 4):
+        found = slots.select(F.shiftright("slot", shift)).distinct().limit(_MAX_SLOT_RANGES + 1).coalesce(1).collect()
+        if len(found) <= _MAX_SLOT_RANGES:
+            return _among(sorted(row[0] for row in found), shift)
+
+
+def _among(ranges: list[int], shift: int) -> Column:
+    if not ranges:
+        return F.lit(False)
+    listed = ", ".join(map(str, ranges))
+    if not shift:
+        return F.expr(f"slot IN ({listed})")
+    bounds = F.col("slot").between(ranges[0] << shift, ((ranges[-1] + 1) << shift) - 1)
+    return bounds & F.expr(f"shiftright(slot, {shift}) IN ({listed})")
 
 
 def _with_delivery(fetches: DataFrame, sightings: DataFrame, within: timedelta) -> DataFrame:
