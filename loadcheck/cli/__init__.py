@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from loadcheck.cli import ingest, loads, queries, schedules, store, streams, upkeep
+from loadcheck.functions.json_values import allow_repeated_names
 from loadcheck.jobs.checks import CheckFailed
 
 
@@ -30,6 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("loadcheck").setLevel(logging.INFO)
     session = spark or _new_session(args)
     try:
+        allow_repeated_names(session)
         args.run(session, args)
     except CheckFailed as failure:
         print(f"FAILED {failure}", file=sys.stderr)

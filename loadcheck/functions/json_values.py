@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck.functions import large_json
 from loadcheck.functions.large_json import STRING
 
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _NULL_FIELD = f"{STRING}:null"
 # In compact JSON: null fields with one adjoining comma, or else a string, which is skipped whole.
 _NULL_FIELDS_OR_STRING = f",{_NULL_FIELD}|{_NULL_FIELD}(?:,{_NULL_FIELD})*+,?|({STRING})"
@@ -31,9 +33,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def allow_repeated_names(rows: DataFrame) -> None:
+def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of a name repeated in an object count, which Spark offers only as a session setting."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set(REPEATED_NAMES, "true")
+
+
+def require_repeated_names(rows: DataFrame) -> None:
+    """Raise ``RuntimeError`` if the session would take an object with a repeated name for malformed."""
+    if rows.sparkSession.conf.get(REPEATED_NAMES).lower() != "true":
+        raise RuntimeError(f"set {REPEATED_NAMES} to true in a session that parses JSON")
 
 
 def with_whole_value(rows: DataFrame, name: str, text: Column, fields: Sequence[str] | None = None) -> DataFrame:
@@ -45,7 +53,7 @@ def with_whole_value(rows: DataFrame, name: str, text: Column, fields: Sequence[
     """
     own_text, end_mark = F.col("_text"), F.xxhash64("_text")
     enclosed = F.concat(F.lit("["), own_text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    allow_repeated_names(rows)
+    require_repeated_names(rows)
     texts = rows.withColumn("_text", text).withColumn("_enclosed", enclosed)
     parsed = evaluate_once(texts, name, large_json.fast_value("_enclosed"))
     reached_end = F.try_variant_get(name, "$[1]", "bigint") == end_mark

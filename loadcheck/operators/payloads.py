@@ -69,6 +69,7 @@ def record_messages(payloads: DataFrame) -> DataFrame:
 
 def ordinary_messages(classified: DataFrame) -> DataFrame:
     """Give the messages of all but the oversized bodies, copied token by token in the JVM."""
+    json_values.require_repeated_names(classified)
     body, shape = F.col("body"), F.col("shape")
     copied = (
         F.when(F.col("oversized"), None)
@@ -202,7 +203,7 @@ def _records(payloads: DataFrame, kept: list[str], text: str, if_oversized: Colu
     def with_corrupt_body(record: Column) -> Column:
         return F.struct(F.when(record.isNull(), F.col("body")).alias("corrupt_body"), record.alias("record"))
 
-    json_values.allow_repeated_names(payloads)
+    json_values.require_repeated_names(payloads)
     found = F.transform(let(large_json.fast_value(text), split), with_corrupt_body)
     return _explode(payloads, kept, found, "_found").select("*", "_found.*").drop("_found")
 

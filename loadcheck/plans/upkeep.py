@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcheck.functions.json_values import allow_repeated_names
 from loadcheck.jobs import retention
 from loadcheck.jobs.cell_loads import CellMapping, load_cells
 from loadcheck.jobs.checks import require_pass
@@ -81,6 +82,7 @@ def load_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_claims_with_person_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logged claims with their claimant as of the message, and correct them when the later extracts come."""
+    allow_repeated_names(spark)
     workspace = Workspace(spark)
     log = TableLog(spark, workspace.table("message_log")).mount(dataset.table_path(data_dir, "topic_records"))
     table, (copy, early, late) = workspace.table("claims"), _deliveries(spark, data_dir)

@@ -1,10 +1,15 @@
-"""A folder of Parquet tables, each a file or folder named ``<table>.parquet``."""
+"""A folder of Parquet tables, each a file or folder named ``<table>.parquet``.
+
+The ready-made queries start here, in whatever session they are given. So opening a table that holds JSON
+also makes the session ready to parse it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcheck import schemas
+from loadcheck.functions.json_values import allow_repeated_names
 
 # Tables with a fixed layout. The columns of any other table are discovered when it is read.
 DECLARED_SCHEMAS = {
@@ -15,6 +20,7 @@ DECLARED_SCHEMAS = {
     "cell_puts": schemas.PUTS,
     "scanned_rows": schemas.SCANNED_ROWS,
 }
+_JSON_TABLES = ("api_payloads", "topic_records", "claim_store")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -24,12 +30,14 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table as a batch."""
+    _prepare(spark, table)
     reader = spark.read.schema(DECLARED_SCHEMAS[table]) if table in DECLARED_SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, table))
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with a declared schema as a stream."""
+    _prepare(spark, table)
     # The file stream takes a folder or a pattern, so the braces let the table be a single file too.
     return stream_files(spark, table_path(data_dir, "{" + table + "}"), DECLARED_SCHEMAS[table])
 
@@ -39,3 +47,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default the stream would skip files that are a week older than the newest.
     return reader.option("maxFileAge", "36500d").parquet(path)
+
+
+def _prepare(spark: SparkSession, table: str) -> None:
+    if table in _JSON_TABLES:
+        allow_repeated_names(spark)

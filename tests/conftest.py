@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

@@ -38,6 +38,7 @@ if __name__ == "__main__":
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "1800m",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.warehouse.dir": sys.argv[1],
     }
     with SparkSession.builder.master("local[1]").config(map=settings).getOrCreate() as session:
