@@ -1,8 +1,9 @@
 """Grouping near-duplicate embeddings: probe inverted lists, filter by product codes, confirm by exact cosine.
 
-A list's members and the vectors that probe it meet in tiles of bounded size. A tile returns a count and
-a representative for each of its linked vectors, never the pairs, so a large group of near copies costs
-comparisons but few rows.
+A list's members and the vectors that probe it meet in *tiles* of bounded size. A tile is visited twice. First
+members come as codes and queries as a byte per component, which rules out nearly all pairs and no link. Only
+the vectors that are left are then fetched in full. A tile returns a count and a representative for each of its
+linked vectors, never the pairs, so a large group of near copies costs comparisons but few rows.
 """
 
 from __future__ import annotations
@@ -20,15 +21,23 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts, offsets_of, ranges, run_offsets
 from loadcheck.llm.components import find_roots, join_labels, with_component_ids
-from loadcheck.llm.frames import draw_rows, map_batches, map_groups, stage
-from loadcheck.llm.quantiser import SUBSPACE_WIDTH, Quantiser
-from loadcheck.operators.joins import salted_join
+from loadcheck.llm.frames import draw_rows, map_batches, map_groups, stage, staged
+from loadcheck.llm.quantiser import SUBSPACE_WIDTH, Quantiser, from_bytes, round_to_bytes
+from loadcheck.operators.joins import lookup_join, salted_join, screen
+from loadcheck.operators.tally import union_all
 from loadcheck.runtime import spread
 
-_TILE = ["group", "list", "query_block", "member_block"]
-_ENCODED = "node long, group long, copies long, embedding {}, lists array<int>, codes binary, error double"
-_TRAINING_ROWS_PER_LIST = 16
+_ENCODED_COLUMNS = "node long, group long, lists array<long>, codes binary, error float, rounded binary"
+# A seat is a vector's place in a tile. A member has all the ``lists`` that it probes, a query only its ``home``.
+_SEAT_COLUMNS = (
+    "group long, list long, query_block long, member_block long, "
+    "member boolean, node long, home long, lists array<long>"
+)
+_SEAT = [field.split()[0] for field in _SEAT_COLUMNS.split(", ")]
+_TILE = _SEAT[:4]
 _QUERY_BLOCK_FACTOR = 4
+# This many rounded copies of a vector, with their keys, take about twice the space of the vector.
+_PROBES_PER_WAVE = 6
 _ROWS_AT_ONCE = 256
 # Covers the single precision of the tables.
 _SLACK = 1e-4
@@ -40,6 +49,7 @@ def find_similar_vectors(
     recall: float = 0.999,
     training_rows: int = 16_384,
     block_rows: int = 1024,
+    list_rows: int = 512,
 ) -> DataFrame:
     """Give each row's ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
@@ -49,26 +59,26 @@ def find_similar_vectors(
     compared. Repeated rows link with each other. A null id is never the smallest unless its component has
     no other.
 
-    The index is trained on at most ``training_rows`` vectors and holds all. It probes enough lists to find
-    the share ``recall`` of the pairs that lie exactly at the threshold; nothing else can lose a link.
+    The index is trained on at most ``training_rows`` vectors and holds all. It has so many lists that one
+    holds on average at most ``list_rows`` vectors of a label, however large the table. It probes enough of them
+    to find the share ``recall`` of the pairs that lie exactly at the threshold; nothing else can lose a link.
     ``block_rows`` sizes the work of a task and does not change the result.
     """
-    if not 0 < min_cosine < 1:
-        raise ValueError("min_cosine must lie between 0 and 1")
+    if not 0 < min_cosine < 1 or not 0 < recall <= 1:
+        raise ValueError("min_cosine and recall must lie between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    usable = rows.where(F.isnotnull("label") & _is_usable(F.col("embedding")))
-    # Equal vectors become one node with a count, so exact copies are compared once.
-    nodes = stage(
-        usable.groupBy("label", "embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-        .withColumns({"node": F.monotonically_increasing_id(), "group": F.xxhash64("label", F.size("embedding"))})
-    )
-    found = stage(_search(nodes, min_cosine, recall, training_rows, block_rows))
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    classes = stage(with_component_ids(nodes, find_roots(found)).join(partners, "node", "left"))
+
+    @staged
+    def find_classes() -> DataFrame:
+        nodes = stage(_distinct_vectors(rows))
+        found = _search(nodes, _fit(nodes, min_cosine, recall, training_rows, list_rows), min_cosine, block_rows)
+        partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+        rooted = with_component_ids(nodes.select("node", "digest", "copies", "first_id"), find_roots(found))
+        return rooted.join(partners, "node", "left").select("digest", "copies", "partners", "component_id")
+
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
-    return salted_join(rows, classes, ["label", "embedding"], "left").select(
+    return salted_join(rows.select("vec_id", _digest().alias("digest")), find_classes(), ["digest"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component_id.alias("component_id"),
@@ -76,51 +86,77 @@ def find_similar_vectors(
     )
 
 
-def _is_usable(vector: Column) -> Column:
-    return F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Make equal usable vectors one ``node`` with a count, so that exact copies are compared once."""
+    vector = F.col("embedding")
+    is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    keys = {"node": F.monotonically_increasing_id(), "group": F.xxhash64("label", F.size(vector)), "digest": _digest()}
+    return (
+        rows.where(F.isnotnull("label") & is_usable)
+        .groupBy("label", "embedding")
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        .withColumns(keys)
+    )
 
 
-def _search(nodes: DataFrame, min_cosine: float, recall: float, training_rows: int, block_rows: int) -> DataFrame:
-    """Give rows of a ``node``, a ``root`` in its component, and a number of ``partners`` not counted elsewhere."""
+def _digest() -> Column:
+    """Stand for a label and vector by 128 bits. Spark's hash skips nulls, which the flag and the size make up for."""
+    values = F.isnull("label"), "label", F.size("embedding"), "embedding"
+    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(f"half_{seed}") for seed in (1, 2)))
+
+
+def _fit(nodes: DataFrame, min_cosine: float, recall: float, training_rows: int, list_rows: int) -> Quantiser | None:
+    """Train the index for the largest group of comparable vectors; ``None`` if there is no vector."""
     groups = nodes.groupBy("group").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("width"))
     largest, width = groups.agg(F.max("size"), F.max("width")).first()
     if not largest:
-        return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("partners"))
-    width = -(-width // SUBSPACE_WIDTH) * SUBSPACE_WIDTH
+        return None
     drawn = draw_rows(nodes.select("embedding"), "embedding", training_rows).toArrow()
-    sample = _unit_vectors(drawn["embedding"].combine_chunks(), width)
-    lists = max(1, min(math.isqrt(largest), len(sample) // _TRAINING_ROWS_PER_LIST))
-    quantiser = Quantiser.fit(sample, lists, min_cosine, recall)
+    sample = _unit_vectors(drawn["embedding"].combine_chunks(), -(-width // SUBSPACE_WIDTH) * SUBSPACE_WIDTH)
+    return Quantiser.fit(sample, max(math.isqrt(largest), -(-largest // list_rows)), min_cosine, recall)
 
-    schema = _ENCODED.format(nodes.schema["embedding"].dataType.simpleString())
-    plain = spread(nodes.select("node", "group", "copies", "embedding"))
-    encoded = stage(map_batches(plain, partial(_encode, quantiser), schema))
-    compare = partial(_compare_tiles, quantiser, min_cosine)
-    return map_groups(_tiles(encoded, block_rows), _TILE, compare, "node long, root long, partners long")
+
+@staged
+def _search(nodes: DataFrame, quantiser: Quantiser | None, min_cosine: float, block_rows: int) -> DataFrame:
+    """Give rows of a ``node``, a ``root`` in its component, and a number of ``partners`` not counted elsewhere."""
+    if quantiser is None:
+        return nodes.select("node", F.col("node").alias("root"), F.col("copies").alias("partners"))
+    plain = spread(nodes.select("node", "group", "embedding"))
+    tiles = _tiles(stage(map_batches(plain, partial(_encode, quantiser), _ENCODED_COLUMNS)), block_rows)
+
+    # The lists take turns, so the space for shuffle files does not grow with the number of probes.
+    waves = -(-quantiser.probes // _PROBES_PER_WAVE)
+    turn, shortlist = F.pmod(F.xxhash64("group", "list"), F.lit(waves)), partial(_shortlist, quantiser, min_cosine)
+    seats = union_all(
+        [stage(map_groups(tiles.where(turn == wave), _TILE, shortlist, _SEAT_COLUMNS)) for wave in range(waves)]
+    )
+    fetched = seats.join(screen(nodes.select("node", "copies", "embedding"), seats, ["node"]), "node")
+    confirm = partial(_confirm, quantiser.width, min_cosine)
+    return map_groups(fetched, _TILE, confirm, "node long, root long, partners long")
 
 
 def _tiles(encoded: DataFrame, block_rows: int) -> DataFrame:
-    """Send each vector as a query to the lists that it probes, and as a member to its own."""
+    """Seat each vector as a query in the lists that it probes, and as a member in its own."""
     home = F.col("lists")[0]
     probes = encoded.select("*", home.alias("home"), F.explode("lists").alias("list"))
     at_home = F.col("list") == F.col("home")
-    counts = probes.groupBy("group", "list").agg(
-        F.ceil(F.count("*") / (block_rows * _QUERY_BLOCK_FACTOR)).alias("query_blocks"),
-        F.ceil(F.count_if(at_home) / block_rows).alias("member_blocks"),
-    )
+    counts = probes.groupBy("group", "list").agg(F.count("*").alias("queries"), F.count_if(at_home).alias("members"))
+    # A member also probes its own list, so a list with one query has no pair.
+    shared = stage(counts.where((F.col("members") > 0) & (F.col("queries") > 1)))
     member = F.col("member")
 
-    def block(count: str, every: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("node"), F.col(count)))
-        return F.explode(F.when(every, F.sequence(F.lit(0).cast("long"), F.col(count) - 1)).otherwise(own))
+    def block(rows: str, size: int, every: Column) -> Column:
+        count = F.ceil(F.col(rows) / size)
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        return F.explode(F.when(every, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(own))
 
     return (
-        probes.join(stage(counts.where(F.col("member_blocks") > 0)), ["group", "list"])
+        lookup_join(probes, shared, ["group", "list"])
         .withColumn("member", F.explode(F.when(at_home, F.lit([False, True])).otherwise(F.lit([False]))))
-        .withColumn("query_block", block("query_blocks", every=member))
-        .withColumn("member_block", block("member_blocks", every=~member))
+        .withColumn("query_block", block("queries", block_rows * _QUERY_BLOCK_FACTOR, every=member))
+        .withColumn("member_block", block("members", block_rows, every=~member))
         .withColumns({name: F.when(member, F.col(name)) for name in ("lists", "codes", "error")})
-        .drop("query_blocks", "member_blocks")
+        .select(*_SEAT, "codes", "error", F.when(~member, F.col("rounded")).alias("rounded"))
     )
 
 
@@ -135,47 +171,79 @@ def _unit_vectors(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _encode(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def row_offsets(table: np.ndarray) -> np.ndarray:
+        return offsets_of(np.full(len(table), table.shape[1]))
+
+    def as_binary(table: np.ndarray) -> pa.Array:
+        return Texts(table.ravel().view(np.uint8), row_offsets(table)).to_arrow()
+
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(start, _ROWS_AT_ONCE)
-            lists, codes, errors = quantiser.encode(_unit_vectors(part["embedding"], quantiser.centroids.shape[1]))
-            probed = pa.LargeListArray.from_arrays(offsets_of(np.full(len(part), lists.shape[1])), lists.ravel())
-            yield [*part.columns, probed, [row.tobytes() for row in codes], errors]
+            vectors = _unit_vectors(part["embedding"], quantiser.width)
+            lists, codes, errors = quantiser.encode(vectors)
+            probed = pa.LargeListArray.from_arrays(row_offsets(lists), lists.ravel())
+            yield [part["node"], part["group"], probed, as_binary(codes), errors, as_binary(round_to_bytes(vectors))]
 
 
-def _compare_tiles(quantiser: Quantiser, min_cosine: float, tiles: pa.RecordBatch) -> Iterator[list]:
+def _meetings(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Yield the row numbers of each tile's members and, in portions, of its queries, if it has both."""
+    is_member = tiles["member"].to_numpy(zero_copy_only=False)
     for start, end in pairwise(run_offsets(*(tiles[key].to_numpy() for key in _TILE)).tolist()):
-        tile = tiles.slice(start, end - start)
-        nodes, numbers = np.unique(tile["node"].to_numpy(), return_inverse=True)
-        copies, labels, partners = tile["copies"].to_numpy(), np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for members, queries in _links(quantiser, min_cosine, tile):
-            np.add.at(partners, numbers[members], copies[queries])
-            np.add.at(partners, numbers[queries], copies[members])
-            labels = join_labels(labels, numbers[members], numbers[queries])
-        linked = partners > 0
-        yield [nodes[linked], nodes[labels[linked]], partners[linked]]
-
-
-def _links(quantiser: Quantiser, min_cosine: float, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, in portions, the row numbers of the linked members and queries that this tile has to count."""
-    is_member = tile["member"].to_numpy(zero_copy_only=False)
-    members, queries, listed = np.flatnonzero(is_member), np.flatnonzero(~is_member), tile.filter(is_member)
-    if not len(members):
-        return
-    nodes, homes = tile["node"].to_numpy(), tile["home"].to_numpy()
-    vectors = _unit_vectors(tile["embedding"], quantiser.centroids.shape[1])
-    codes = Texts.of(listed["codes"]).data.reshape(len(members), -1)
-    probed = np.zeros((len(members), len(quantiser.centroids)), bool)
-    np.put_along_axis(probed, listed["lists"].flatten().to_numpy().reshape(len(members), -1), True, axis=1)
-    # A member is within its error of what its codes decode to, so by the triangle inequality this loses no link.
-    limits = np.square(math.sqrt(2 - 2 * min_cosine) + listed["error"].to_numpy())[:, None] + _SLACK
-
-    for start in range(0, len(queries), _ROWS_AT_ONCE):
-        asking = queries[start : start + _ROWS_AT_ONCE]
-        near = quantiser.squared_distances(vectors[asking], tile["list"][0].as_py(), codes) <= limits
-        # If each of two vectors probes the other's list, only the smaller node asks.
-        near &= (nodes[asking] < nodes[members, None]) | ~probed[:, homes[asking]]
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        cosines = vectors[members[rows]] @ vectors[asking[columns]].T
-        row, column = np.nonzero(near[np.ix_(rows, columns)] & (cosines >= min_cosine))
-        yield members[rows[row]], asking[columns[column]]
+        members, queries = (start + np.flatnonzero(side) for side in (is_member[start:end], ~is_member[start:end]))
+        if len(members) and len(queries):
+            yield members, [queries[at : at + _ROWS_AT_ONCE] for at in range(0, len(queries), _ROWS_AT_ONCE)]
+
+
+def _shortlist(quantiser: Quantiser, min_cosine: float, tiles: pa.RecordBatch) -> Iterator[list]:
+    """Keep the seats of the vectors that the table distances leave near another one."""
+    nodes, lists, errors = (tiles[name].to_numpy(zero_copy_only=False) for name in ("node", "list", "error"))
+    codes, code_rows = _byte_rows(tiles["codes"], len(quantiser.codebooks))
+    rounded, rounded_rows = _byte_rows(tiles["rounded"], quantiser.width)
+    needed = np.zeros(len(tiles), bool)
+    for members, portions in _meetings(tiles):
+        for queries in portions:
+            vectors, rounding = from_bytes(rounded[rounded_rows[queries]].view(np.int8))
+            distances = quantiser.squared_distances(vectors, lists[members[0]], codes[code_rows[members]])
+            # Both sides are within their error of their originals, so by the triangle inequality this loses no link.
+            limits = np.square(math.sqrt(2 - 2 * min_cosine) + errors[members, None] + rounding.max()) + _SLACK
+            near = (distances <= limits) & (nodes[members, None] != nodes[queries])
+            needed[members] |= near.any(axis=1)
+            needed[queries] = near.any(axis=0)
+    yield tiles.select(_SEAT).filter(needed).columns
+
+
+def _byte_rows(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the binaries that are not null as a table of bytes, and where each row of the column is in it."""
+    values = Texts.of(column)
+    return values.data.reshape(-1, width), values.offsets[:-1] // width
+
+
+def _confirm(width: int, min_cosine: float, tiles: pa.RecordBatch) -> Iterator[list]:
+    """Link seats by exact cosine, and give each its number of partners and the smallest node that it reaches."""
+    nodes, copies, homes = (tiles[name].to_numpy() for name in ("node", "copies", "home"))
+    vectors, roots, partners = _unit_vectors(tiles["embedding"], width), nodes.copy(), np.zeros(len(tiles), np.int64)
+    for members, portions in _meetings(tiles):
+        rows = np.concatenate([members, *portions])
+        own = np.unique(nodes[rows])
+        labels, probed = np.arange(len(own)), tiles["lists"].take(members).flatten().to_numpy()
+        for queries in portions:
+            # If each of two vectors probes the other's list, only the smaller node asks.
+            asks = (nodes[queries] < nodes[members, None]) | ~_holds(probed.reshape(len(members), -1), homes[queries])
+            linked = asks & (vectors[members] @ vectors[queries].T >= min_cosine)
+            partners[members] += linked @ copies[queries]
+            partners[queries] = copies[members] @ linked
+            ends = (np.searchsorted(own, nodes[side])[at] for side, at in zip((members, queries), np.nonzero(linked)))
+            labels = join_labels(labels, *ends)
+        roots[rows] = own[labels[np.searchsorted(own, nodes[rows])]]
+    yield [values[partners > 0] for values in (nodes, roots, partners)]
+
+
+def _holds(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Tell for each row of a table and each of the values whether the row holds it."""
+    distinct, numbers = np.unique(values, return_inverse=True)
+    places = np.searchsorted(distinct, table)
+    is_found = distinct.take(places, mode="clip") == table
+    held = np.zeros((len(table), len(distinct)), bool)
+    held[np.nonzero(is_found)[0], places[is_found]] = True
+    return held[:, numbers]

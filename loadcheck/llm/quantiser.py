@@ -1,11 +1,12 @@
 """Inverted lists with product-quantised residuals, for vectors of unit length.
 
 After Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search", 2011: a vector belongs
-to the list of its nearest centroid, and what remains is stored as one byte for each short subspace.
+to the list of its nearest centre, and what remains is stored as one byte for each short subspace.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,50 +15,120 @@ SUBSPACE_WIDTH = 4
 
 _CODEWORDS = 256
 _KMEANS_PASSES = 6
+_TRAINING_ROWS_PER_CENTROID = 16
 _CALIBRATION_PAIRS = 4096
+_FEWEST_CALIBRATION_ROWS = 16
+_ROWS_AT_ONCE = 512
+
+
+@dataclass(frozen=True)
+class Lists:
+    """The inverted lists: one for every way to choose one of the ``centroids`` of each part of a vector.
+
+    A sample trains only so many centroids, but their combinations can be as many as a table needs (Babenko
+    and Lempitsky, "The Inverted Multi-Index", 2012). With one part these are ordinary k-means lists.
+    """
+
+    centroids: list[np.ndarray]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, count: int) -> Lists:
+        """Train about ``count`` lists, from as few parts as the sample allows."""
+        most = max(2, len(sample) // _TRAINING_ROWS_PER_CENTROID)
+        parts = min(max(1, math.ceil(math.log(count, most))), sample.shape[1])
+        each = math.ceil(count ** (1 / parts))
+        return cls([np.unique(_kmeans(part, each), axis=0) for part in np.array_split(sample, parts, axis=1)])
+
+    def __len__(self) -> int:
+        return math.prod(map(len, self.centroids))
+
+    def centres(self, numbers: np.ndarray) -> np.ndarray:
+        """Give the centres of the lists with these numbers."""
+        choices = np.unravel_index(numbers, list(map(len, self.centroids)))
+        return np.hstack([centroids[chosen] for centroids, chosen in zip(self.centroids, choices)])
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """Give the numbers of each vector's ``count`` nearest lists in order, without visiting the others."""
+        return np.concatenate([self._nearest(portion, count) for portion in _portions(vectors)])
+
+    def _nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        gaps, numbers = np.zeros((len(vectors), 1)), np.zeros((len(vectors), 1), np.int64)
+        for part, centroids in zip(np.array_split(vectors, len(self.centroids), axis=1), self.centroids):
+            own_gaps, own = _smallest(_gaps(part, centroids), count)
+            # The i-th best so far, with the j-th best of this part, is no better than i * j combinations.
+            left, right = np.nonzero(np.outer(np.arange(gaps.shape[1]) + 1, np.arange(own.shape[1]) + 1) <= count)
+            gaps, chosen = _smallest(gaps[:, left] + own_gaps[:, right], count)
+            numbers = np.take_along_axis(numbers, left[chosen], axis=1) * len(centroids)
+            numbers += np.take_along_axis(own, right[chosen], axis=1)
+        return numbers
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse ``centroids``, one codebook for each subspace, and the number of lists that a search ``probes``."""
+    """The coarse ``lists``, one codebook for each subspace, and the number of lists that a search ``probes``."""
 
-    centroids: np.ndarray
+    lists: Lists
     codebooks: np.ndarray
     probes: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, min_cosine: float, recall: float) -> Quantiser:
-        """Train on unit vectors in random order, with enough probes to find this share of the hardest links."""
-        centroids = _kmeans(sample, lists)
-        residuals = _subspaces(sample - centroids[_nearest(sample, centroids)])
-        codebooks = np.array([_kmeans(part, _CODEWORDS) for part in residuals])
-        return cls(centroids, codebooks, _sufficient_probes(sample, centroids, min_cosine, recall))
+        """Train on unit vectors in random order, with enough probes to find this share of the hardest links.
+
+        The probes are counted on a quarter of the sample that the lists have not seen.
+        """
+        quarter = len(sample) // 4
+        coarse = Lists.fit(sample[quarter:], lists)
+        residuals = _subspaces(sample - coarse.centres(coarse.nearest(sample, 1)[:, 0]))
+        codebooks = np.array([_kmeans(part, _CODEWORDS) for part in residuals.astype(np.float32)])
+        return cls(coarse, codebooks, _sufficient_probes(sample[:quarter], coarse, min_cosine, recall))
+
+    @property
+    def width(self) -> int:
+        return len(self.codebooks) * SUBSPACE_WIDTH
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give each vector's nearest lists, its own first, its codes, and its distance from what they decode to."""
-        lists = np.argsort(_gaps(vectors, self.centroids), axis=1, kind="stable")[:, : self.probes]
-        residuals = _subspaces(vectors - self.centroids[lists[:, 0]])
+        lists = self.lists.nearest(vectors, self.probes)
+        residuals = _subspaces(vectors - self.lists.centres(lists[:, 0])).astype(np.float32)
         codes = np.array([_nearest(part, codebook) for part, codebook in zip(residuals, self.codebooks)])
         decoded = np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T.astype(np.uint8), np.sqrt(np.square(residuals - decoded).sum(axis=(0, 2)))
 
     def squared_distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
-        """Give the asymmetric distances from coded members of a list (rows) to exact queries (columns).
+        """Give the asymmetric distances from coded members of a list (rows) to uncoded queries (columns).
 
-        The distances from each query's residual to all codewords are tabulated; a pair then costs one lookup
+        The products of each query's residual with all codewords are tabulated; a pair then costs one lookup
         for each subspace.
         """
-        residuals = (queries - self.centroids[list_number]).astype(np.float32)
-        distances = np.tile(np.square(residuals).sum(axis=1), (len(codes), 1))
-        for part, codebook, column in zip(_subspaces(residuals), self.codebooks.astype(np.float32), codes.T):
-            distances += np.ascontiguousarray(_gaps(part, codebook).T)[column]
+        residuals = (queries - self.lists.centres(np.array([list_number]))).astype(np.float32)
+        decoded = self.codebooks[np.arange(len(self.codebooks)), codes]
+        distances = np.square(decoded).sum(axis=(1, 2))[:, None] + np.square(residuals).sum(axis=1)
+        for part, codebook, column in zip(_subspaces(-2 * residuals), self.codebooks, codes.T):
+            distances += (codebook @ part.T).take(column, axis=0)
         return distances
 
 
+def round_to_bytes(vectors: np.ndarray) -> np.ndarray:
+    """Keep the direction of each vector in one signed byte per component."""
+    return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+
+
+def from_bytes(rounded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the unit vectors that ``round_to_bytes`` kept, and how far at most each is from its original."""
+    lengths = np.linalg.norm(rounded.astype(np.float32), axis=1)
+    # Rounding moves a component by at most a half, and scaling to length 1 at most doubles the relative error.
+    return rounded / lengths[:, None], math.sqrt(rounded.shape[1]) / lengths
+
+
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(len(vectors), -1, SUBSPACE_WIDTH).transpose(1, 0, 2)
 
 
+def _portions(points: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+
+
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length."""
     gaps = points @ (-2 * centres.T)
@@ -65,9 +136,13 @@ def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return gaps
 
 
+def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    places = np.argsort(values, axis=1)[:, :count]
+    return np.take_along_axis(values, places, axis=1), places
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    parts = np.array_split(points, len(points) // 512 + 1)
-    return np.concatenate([_gaps(part, centres).argmin(axis=1) for part in parts])
+    return np.concatenate([_gaps(portion, centres).argmin(axis=1) for portion in _portions(points)])
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -80,15 +155,18 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _sufficient_probes(sample: np.ndarray, centroids: np.ndarray, min_cosine: float, recall: float) -> int:
+def _sufficient_probes(sample: np.ndarray, lists: Lists, min_cosine: float, recall: float) -> int:
     """Turn sample vectors towards others, just to the threshold, and see how far down the lists each pair meets."""
+    # So few directions say nothing about the pairs that may be missed.
+    if len(sample) < _FEWEST_CALIBRATION_ROWS:
+        return len(lists)
     vectors, others = sample[np.random.default_rng(0).integers(len(sample), size=(2, _CALIBRATION_PAIRS))]
     sideways = others - vectors * (vectors * others).sum(axis=1, keepdims=True)
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-9)
-    near = _gaps(vectors, centroids)
-    far = _gaps(min_cosine * vectors + np.sqrt(1 - min_cosine**2) * sideways, centroids)
-
-    def place(gaps: np.ndarray, partner_gaps: np.ndarray) -> np.ndarray:
-        return (gaps <= np.take_along_axis(gaps, partner_gaps.argmin(axis=1)[:, None], axis=1)).sum(axis=1)
-
-    return int(np.quantile(np.minimum(place(near, far), place(far, near)), recall, method="higher"))
+    turned, depth = min_cosine * vectors + np.sqrt(1 - min_cosine**2) * sideways, 16
+    while True:
+        near, far = lists.nearest(vectors, depth), lists.nearest(turned, depth)
+        found = np.logical_or.accumulate((near == far[:, :1]) | (far == near[:, :1]), axis=1).mean(axis=0)
+        if found[-1] >= recall:
+            return int(np.argmax(found >= recall)) + 1
+        depth *= 2
