@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts, changes
 from loadcheck.llm.chunking import peak_boundaries
-from loadcheck.llm.frames import ROW_KEY, keyed_texts, map_blocks, stage
+from loadcheck.llm.frames import ROW_KEY, keyed_texts, map_blocks, stage, staged
 from loadcheck.llm.spans import apply_cuts, report_cuts
+from loadcheck.operators.joins import salted_join
 from loadcheck.runtime import spread
 
 
@@ -33,14 +34,15 @@ def remove_duplicate_chunks(docs: DataFrame, radius: int = 16, min_bytes: int =
     return apply_cuts(docs, _duplicate_chunks(docs, radius), min_bytes)
 
 
+@staged
 def _duplicate_chunks(docs: DataFrame, radius: int) -> DataFrame:
     schema = "id_key long, text_hash long, start int, end int, digest long, again boolean"
     chunks = stage(map_blocks(spread(keyed_texts(docs)), partial(_chunks, radius), schema))
     holders = chunks.groupBy("digest").agg(F.min("id_key").alias("owner"), F.max("id_key").alias("last"))
     owners = stage(holders.where(F.col("owner") < F.col("last")).drop("last"))
-    borrowed = chunks.join(owners, "digest").where(F.col("id_key") > F.col("owner"))
+    borrowed = salted_join(chunks, owners, ["digest"]).where(F.col("id_key") > F.col("owner"))
     located = [*ROW_KEY, "start", "end"]
-    return stage(borrowed.select(*located).union(chunks.where("again").select(*located)))
+    return borrowed.select(*located).union(chunks.where("again").select(*located))
 
 
 def _chunks(radius: int, block: pa.RecordBatch) -> list:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.llm.frames import stage
+from loadcheck.operators.joins import salted_join
 
 
 def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -25,12 +26,13 @@ def find_roots(links: DataFrame) -> DataFrame:
     A node's parent is its smallest neighbour. Each pass moves the link to a parent on to the grandparent,
     and any other link to the parents of its ends, so paths halve and links never multiply (after Liu and
     Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Hubs are reduced by
-    partial aggregation, and their joins are between written tables, which adaptive execution can split.
+    partial aggregation, and their joins are salted.
     """
     links = _distinct_links(links, F.col("node"), F.col("root"), F.lit(True))
     while not links.where("moved").isEmpty():
         parents = stage(links.groupBy("node").agg(F.min("root").alias("parent")))
-        joined = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
+        joined = salted_join(links, parents, ["node"])
+        joined = salted_join(joined, parents.toDF("root", "above"), ["root"], "left", keyed_like=links)
         upper = F.coalesce("above", "root")
         lower = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         links = _distinct_links(joined, lower, upper, (lower != F.col("node")) | (upper != F.col("root")))
@@ -41,7 +43,7 @@ def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the ``root`` of each ``node``, and ``component_id``, the smallest ``first_id`` in its component."""
     rooted = stage(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return rooted.join(smallest, "root").drop("first_id")
+    return salted_join(rooted, smallest, ["root"]).drop("first_id")
 
 
 def _distinct_links(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:

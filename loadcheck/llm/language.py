@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm.arrays import Texts, mix, offsets_of, run_numbers
 from loadcheck.llm.frames import append_columns, blocks, map_batches, spare_name, stage, uniform
+from loadcheck.operators.joins import lookup_join
 from loadcheck.runtime import spread
 
 UNDETERMINED = "und"
@@ -94,10 +95,9 @@ def fit_language_filters(
 
     counted = map_batches(sample, _count_grams, "lang string, gram long, n long")
     counts = stage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    # One row per language.
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     typical = (
-        counts.join(F.broadcast(totals), "lang")
+        lookup_join(counts, totals, ["lang"])
         .withColumn("rate", F.col("n") / F.col("total"))
         .where(F.col("rate") >= min_rate)
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))

@@ -45,6 +45,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "held_out", "text"), filters).drop("text")
 
 
+@staged
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles have a similarity of at least 0.85."""
     return near_duplicates.find_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
@@ -74,6 +75,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.find_similar_vectors(dataset.read(spark, data_dir, "embeddings"), min_cosine=0.93)
 
 
+@staged
 def text_likelihoods(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Score every document with a subword model, and a word baseline, that learn from four fifths of them."""
     model = spark.read.format("binaryFile").load(tokenizer_path(PIECES_FILE, tokenizer_dir)).first().content
