@@ -23,9 +23,9 @@ from xxhash import xxh3_128_digest
 
 from loadcheck.llm.arrays import Texts, cuts, offsets_of, ranges, run_numbers, run_offsets, run_sums
 from loadcheck.llm.components import find_roots, with_component_ids
-from loadcheck.llm.frames import ROW_KEY, blocks, keyed_texts, map_blocks, map_groups, packed, stage, uniform
+from loadcheck.llm.frames import ROW_KEY, blocks, keyed_texts, map_blocks, map_groups, packed, stage, staged, uniform
 from loadcheck.llm.minhash import BAND_BYTES, MinHash, prune
-from loadcheck.operators.joins import salted_join
+from loadcheck.operators.joins import salted_join, screen
 from loadcheck.runtime import spread
 
 # A cell compares each row on its left with each row on its right that has a greater rank.
@@ -86,6 +86,7 @@ def _components(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame
     )
 
 
+@staged
 def _link_sets(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     """Give the root of every set that is linked with a smaller one."""
     members = _bucket_members(sets, minhash)
@@ -97,8 +98,9 @@ def _link_sets(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows:
 
     first_cells = shortlist(_first_cells(members, block_rows))
     # One pass over the corpus fetches the texts for both kinds of cells.
-    needed = sets.join(first_cells.select("node").union(crowded.select("node")).distinct(), "node", "semi")
-    fetched = stage(texts.dropDuplicates(ROW_KEY).join(needed, ROW_KEY).select(*signed.columns, "text"))
+    needed = stage(sets.join(first_cells.select("node").union(crowded.select("node")).distinct(), "node", "semi"))
+    sources = screen(texts, needed, ROW_KEY).dropDuplicates(ROW_KEY)
+    fetched = stage(sources.join(needed, ROW_KEY).select(*signed.columns, "text"))
 
     def confirm(cells: DataFrame) -> DataFrame:
         return map_groups(cells.join(fetched, "node"), ["cell"], partial(_confirm, minhash), "node long, root long")
@@ -116,7 +118,7 @@ def _bucket_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))).alias("band")
     bands = sets.select("node", "signature", band).select(bucket.alias("bucket"), "band", "node")
     shared = stage(bands.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    return stage(bands.join(shared, "bucket"))
+    return stage(salted_join(bands, shared, ["bucket"]))
 
 
 def _first_cells(members: DataFrame, block_rows: int) -> DataFrame:
@@ -139,7 +141,7 @@ def _outsider_cells(crowded: DataFrame, roots: DataFrame, block_rows: int) -> Da
     outside = F.col("root") != F.col("main.root")
     left = F.col("left")
     return (
-        rooted.join(stage(unfinished.where(F.col("outsiders") > 0)), "bucket")
+        salted_join(rooted, stage(unfinished.where(F.col("outsiders") > 0)), ["bucket"])
         .withColumn("left", F.explode(F.when(outside, F.lit([False, True])).otherwise(F.lit([False]))))
         .withColumn("row", F.explode(_own_or_every_block(F.ceil(F.col("outsiders") / block_rows), every=~left)))
         .withColumn("column", F.explode(_own_or_every_block(F.ceil(F.col("size") / block_rows), every=left)))
