@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Array code needs dozens of bytes for each one of text, so a very long text is taken in windows.
+_WINDOW_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,25 @@ class Texts:
         lengths = self.lengths[numbers]
         return Texts(self.data[ranges(self.offsets[numbers], lengths)], offsets_of(lengths))
 
+    def windows(self, overlap: int = 0) -> Iterator[tuple[slice, np.ndarray, Texts]]:
+        """Cut the bytes into windows of bounded size, each reaching ``overlap`` bytes into the next.
+
+        Yields the strings that a window touches, how many bytes of each lie before it, and their parts within it.
+        """
+        for start in range(0, len(self.data), _WINDOW_BYTES):
+            end = min(start + _WINDOW_BYTES + overlap, len(self.data))
+            first, last = self.owners(np.array([start, end - 1])).tolist()
+            offsets = self.offsets[first : last + 2] - start
+            parts = Texts(self.data[start:end], offsets.clip(0, end - start))
+            yield slice(first, last + 1), np.maximum(-offsets[:-1], 0), parts
+
     def hashes(self) -> np.ndarray:
         """Hash many short strings at once, by summing a random value for each byte and its place."""
-        places = np.arange(len(self.data)) - np.repeat(self.offsets[:-1], self.lengths)
-        return run_sums(mix(((places + 1) << 8 | self.data).view(np.uint64)), self.offsets)
+        sums = np.zeros(len(self), np.uint64)
+        for rows, skipped, parts in self.windows():
+            places = ranges(skipped, parts.lengths)
+            sums[rows] += run_sums(mix(((places + 1) << 8 | parts.data).view(np.uint64)), parts.offsets)
+        return sums
 
     def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Give a signed 64-bit digest of each range of the bytes."""
@@ -75,10 +92,9 @@ def split_words(texts: Texts) -> tuple[Texts, np.ndarray]:
     continues = np.zeros(len(inside) + 1, bool)
     continues[1:] = inside
     continues[texts.offsets] = False
-    letters = np.flatnonzero(inside)
-    firsts = np.flatnonzero(~continues[letters])
-    words = Texts(_LOWER_CASE[texts.data[letters]], np.append(firsts, len(letters)))
-    return words, np.searchsorted(letters[firsts], texts.offsets)
+    letters, begins = _LOWER_CASE[texts.data[inside]], inside & ~continues[:-1]
+    words = Texts(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
+    return words, np.searchsorted(np.flatnonzero(begins), texts.offsets)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

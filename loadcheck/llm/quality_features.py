@@ -107,8 +107,11 @@ def extract_features(column: pa.Array, *metadata: pa.Array) -> Features:
 
 def _byte_shares(texts: Texts) -> np.ndarray:
     kinds = len(_KINDS) + 2
-    counts = np.bincount(run_numbers(texts.offsets) * kinds + _KIND_OF_BYTE[texts.data], minlength=len(texts) * kinds)
-    return counts.reshape(-1, kinds) / np.maximum(texts.lengths, 1)[:, None]
+    counts = np.zeros((len(texts), kinds), np.int64)
+    for rows, _, parts in texts.windows():
+        slots = run_numbers(parts.offsets) * kinds + _KIND_OF_BYTE[parts.data]
+        counts[rows] += np.bincount(slots, minlength=len(parts) * kinds).reshape(-1, kinds)
+    return counts / np.maximum(texts.lengths, 1)[:, None]
 
 
 def _repeated_triples(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from loadcheck.llm import bwt
 from loadcheck.llm.arrays import Texts, changes, cuts, random_words, ranges, run_numbers, run_offsets, slide
-from loadcheck.llm.frames import ROW_KEY, keyed_texts, map_blocks, map_groups, stage, staged
+from loadcheck.llm.frames import ROW_KEY, blocks, keyed_texts, map_batches, map_blocks, map_groups, stage, staged
 from loadcheck.llm.spans import apply_cuts, report_cuts
-from loadcheck.operators.joins import lookup_join, salted_join
+from loadcheck.operators.joins import lookup_join, salted_join, screen
 from loadcheck.runtime import spread
 
 _RANGE = [*ROW_KEY, "start", "end"]
@@ -78,7 +78,7 @@ def _search(texts: DataFrame, length: int, anchor_length: int, max_segments: int
 @staged
 def _recurring_segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Give the segments whose anchor occurs more than once."""
-    segments = stage(map_blocks(texts, partial(_segments, length, anchor_length), _SEGMENT_COLUMNS))
+    segments = stage(map_batches(texts, partial(_segments, length, anchor_length), _SEGMENT_COLUMNS))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("occurrences")
     recurring = stage(segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1).select("anchor"))
     return salted_join(segments, recurring, ["anchor"], "semi")
@@ -88,15 +88,15 @@ def _recurring_segments(texts: DataFrame, length: int, anchor_length: int) -> Da
 def _fold(texts: DataFrame, segments: DataFrame, max_segments: int | None) -> DataFrame:
     """Give one piece for all equal segments. They have the same bytes, so any of them may be the one to be cut out."""
     example = [F.first(name).alias(name) for name in _RANGE]
-    variants = stage(segments.groupBy(*_SEGMENT_KEY).agg(F.sum("copies").alias("copies"), *example))
-    is_crowded = F.lit(False)
+    examples = stage(segments.groupBy(*_SEGMENT_KEY).agg(F.sum("copies").alias("copies"), *example))
+    variants, is_crowded = examples, F.lit(False)
     if max_segments is not None:
         crowds = stage(variants.groupBy("anchor").count().where(F.col("count") > max_segments))
         variants, is_crowded = lookup_join(variants, crowds, ["anchor"], "left"), F.col("count").isNotNull()
     wanted = F.collect_list(F.struct("start", "end", *_SEGMENT_KEY, "copies", is_crowded.alias("crowded")))
     orders = variants.groupBy(*ROW_KEY).agg(wanted.alias("wanted"))
-    # The orders grow with the corpus, so the texts have to be shuffled. That one shuffle also drops repeated rows.
-    sources = texts.select(*ROW_KEY, "text").dropDuplicates(ROW_KEY).join(orders, ROW_KEY)
+    # The orders grow with the corpus, so their texts have to be shuffled. That one shuffle also drops repeated rows.
+    sources = screen(texts.select(*ROW_KEY, "text"), examples, ROW_KEY).dropDuplicates(ROW_KEY).join(orders, ROW_KEY)
     return map_blocks(sources, _cut_pieces, _PIECE_COLUMNS)
 
 
@@ -107,9 +107,15 @@ def _join_windows(windows: DataFrame) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
-def _segments(length: int, anchor_length: int, block: pa.RecordBatch) -> list:
+def _segments(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Give the segments of all texts. The parts of a long one overlap so that each window lies in just one."""
+    for block in blocks(batches, "text"):
+        for rows, skipped, parts in Texts.of(block["text"]).windows(overlap=length - 1):
+            yield _cut_segments(length, anchor_length, block[rows], parts, skipped)
+
+
+def _cut_segments(length: int, anchor_length: int, block: pa.RecordBatch, texts: Texts, skipped: np.ndarray) -> list:
     """Cut texts into runs of windows with the same anchor. One that holds its anchor twice is ``periodic``."""
-    texts = Texts.of(block["text"])
     hashes = slide(_BYTE_HASHES[texts.data], anchor_length, _chain_hashes)
     placed = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     least = slide(placed, length - anchor_length + 1, np.minimum)
@@ -128,10 +134,11 @@ def _segments(length: int, anchor_length: int, block: pa.RecordBatch) -> list:
 
     starts, ends = firsts[bounds[:-1]], windows[stretches[bounds[1:]] - 1] + length
     owners = owners[bounds[:-1]]
+    origins = texts.offsets[owners] - skipped[owners]
     return [
         *block.select(ROW_KEY).take(owners).columns,
-        starts - texts.offsets[owners],
-        ends - texts.offsets[owners],
+        starts - origins,
+        ends - origins,
         anchors[bounds[:-1]].view(np.int64),
         texts.digests(starts, ends),
         block["copies"].take(owners),
