@@ -35,6 +35,11 @@ _LAST_RANK = (1 << 63) - 1
 _PIVOTS = 8
 _PAIRS_AT_ONCE = 1 << 18
 
+# A bucket that is not picked as hot has at most about a thousand members, or 1% of the sets.
+_HOT_BUCKET_ROWS = 1000
+_HOT_BUCKETS_PER_BAND = 100
+_SAMPLE_FRACTION = 0.01
+
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_rows: int = 512) -> DataFrame:
     """Give each row's ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
@@ -113,12 +118,33 @@ def _link_sets(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows:
 
 
 def _bucket_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Give ``bucket``, ``band``, ``node`` and the bucket's ``size``, for buckets of more than one set."""
+    """Give ``bucket``, ``band``, ``node`` and the bucket's ``size``, for buckets of more than one set.
+
+    Most buckets hold one set, so one shuffle both counts the members and drops those that are alone.
+    The members of a hot bucket stay apart in it, and are counted by partial aggregation afterwards.
+    """
+    hot = _hot_buckets(sets, minhash)
+    is_hot = F.col("bucket").isin(hot)
+    size = F.count("*").over(Window.partitionBy("bucket", F.when(is_hot, F.col("node"))))
+    members = stage(_bands(sets, minhash).withColumn("size", size).where(is_hot | (F.col("size") > 1)))
+    if not hot:
+        return members
+    hot_sizes = stage(members.where(is_hot).groupBy("bucket").count())
+    sized = members.join(F.broadcast(hot_sizes), "bucket", "left")
+    return sized.withColumn("size", F.coalesce("count", "size")).drop("count")
+
+
+def _hot_buckets(sets: DataFrame, minhash: MinHash) -> list[int]:
+    """Pick the largest buckets from a sample, which decides where members are counted, never whether they are."""
+    sampled = _bands(sets.sample(_SAMPLE_FRACTION, seed=0), minhash).groupBy("bucket").count()
+    large = sampled.where(F.col("count") >= _HOT_BUCKET_ROWS * _SAMPLE_FRACTION).orderBy(F.desc("count"), "bucket")
+    return [row.bucket for row in large.take(_HOT_BUCKETS_PER_BAND * minhash.bands)]
+
+
+def _bands(sets: DataFrame, minhash: MinHash) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * BAND_BYTES + 1, F.lit(BAND_BYTES)))
     band = F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))).alias("band")
-    bands = sets.select("node", "signature", band).select(bucket.alias("bucket"), "band", "node")
-    shared = stage(bands.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    return stage(salted_join(bands, shared, ["bucket"]))
+    return sets.select("node", "signature", band).select(bucket.alias("bucket"), "band", "node")
 
 
 def _first_cells(members: DataFrame, block_rows: int) -> DataFrame:

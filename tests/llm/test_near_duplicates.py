@@ -8,14 +8,16 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from loadcheck.llm import frames, near_duplicates
 from loadcheck.llm.components import find_roots, join_labels
 from loadcheck.llm.minhash import BAND_BYTES, MinHash, prune
 from loadcheck.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from loadcheck.llm.queries import near_duplicate_groups
-from loadcheck.runtime import small_frame
+from loadcheck.runtime import materialize, session_settings, small_frame
 from tests.llm.corpus import ODD_ROWS, documents, documents_folder, edited, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def components(count: int, links) -> list[int]:
@@ -47,6 +49,15 @@ def families() -> list[tuple]:
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The intermediate results that a test writes, planned as for tables that are too large to broadcast."""
+    written = []
+    monkeypatch.setattr(frames, "materialize", lambda rows, *args: written.append(rows) or materialize(rows, *args))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield written
+
+
 @pytest.mark.parametrize(("size", "threshold", "block_rows"), [(3, "0.85", 6), (5, "0.8", 20)])
 def test_components_are_those_of_all_pairs(spark, size, threshold, block_rows):
     rows = families() + ODD_ROWS
@@ -76,6 +87,23 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [(1, text), (1, edited(text, 1, 1))])).count() == 1
 
 
+def test_odd_rows_are_grouped_with_one_pass_over_all_bands(spark, steps):
+    rows = families() + ODD_ROWS * 2
+    assert_rows(find_near_duplicates(documents(spark, rows), MinHash(3, 0.85)), all_pairs(rows, 3, Fraction("0.85")))
+    assert sum("substring(signature" in plan and "Sample" not in plan for plan in map(physical_plan, steps)) == 1
+
+
+def test_a_hot_bucket_is_counted_exactly_by_many_tasks(spark, steps):
+    minhash, node = MinHash(threshold=0.99, miss_probability=0.2), F.col("id")
+    # Made-up signatures of one band: 5,000 sets share one, 200 come in pairs, and the others are alone.
+    group = F.when(node < 5000, 0).when(node < 5200, node - node % 2).otherwise(node)
+    signature = F.lpad(group.cast("string"), BAND_BYTES, "0").cast("binary")
+    sets = spark.range(6000).select(node.alias("node"), signature.alias("signature"))
+    members = near_duplicates._bucket_members(sets, minhash)
+    assert_rows(members.select("node", "size"), [(at, 5000 if at < 5000 else 2) for at in range(5200)])
+    assert max(row["count"] for row in steps[0].groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_pruning_keeps_to_its_miss_probability_and_drops_distant_pairs():
     minhash, random = MinHash(threshold=0.8, miss_probability=0.02), np.random.default_rng(0)
 
