@@ -31,6 +31,7 @@ from loadcheck.runtime import spread
 # A cell compares each row on its left with each row on its right that has a greater rank.
 _CELL_COLUMNS = "cell long, band int, node long, rank long, left boolean, right boolean"
 _CELL_NAMES = [field.split()[0] for field in _CELL_COLUMNS.split(", ")]
+_SIGNED_COLUMNS = f"{_CELL_COLUMNS}, n_shingles long, signature binary"
 _LAST_RANK = (1 << 63) - 1
 _PIVOTS = 8
 _PAIRS_AT_ONCE = 1 << 18
@@ -99,21 +100,24 @@ def _link_sets(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_rows:
     signed = sets.select("node", "n_shingles", "signature")
 
     def shortlist(cells: DataFrame) -> DataFrame:
-        return stage(map_groups(cells.join(signed, "node"), ["cell"], partial(_shortlist, minhash), _CELL_COLUMNS))
+        return stage(map_groups(cells.join(signed, "node"), ["cell"], partial(_shortlist, minhash), _SIGNED_COLUMNS))
+
+    def confirm(cells: DataFrame) -> DataFrame:
+        return map_groups(cells, ["cell"], partial(_confirm, minhash), "node long, root long")
 
     first_cells = shortlist(_first_cells(members, block_rows))
-    # One pass over the corpus fetches the texts for both kinds of cells.
-    needed = stage(sets.join(first_cells.select("node").union(crowded.select("node")).distinct(), "node", "semi"))
+    # One pass over the corpus fetches the texts for both kinds of cells. They join the first cells directly,
+    # and wait in rows without a cell for those of the outsiders, which are not known yet.
+    wanted = first_cells.unionByName(crowded.select("node").distinct(), allowMissingColumns=True)
+    needed = stage(wanted.join(sets.select("node", *ROW_KEY), "node"))
     sources = screen(texts, needed, ROW_KEY).dropDuplicates(ROW_KEY)
-    fetched = stage(sources.join(needed, ROW_KEY).select(*signed.columns, "text"))
-
-    def confirm(cells: DataFrame) -> DataFrame:
-        return map_groups(cells.join(fetched, "node"), ["cell"], partial(_confirm, minhash), "node long, root long")
+    fetched = stage(sources.join(needed, ROW_KEY).drop(*ROW_KEY))
 
-    roots = find_roots(confirm(first_cells))
+    roots = find_roots(confirm(fetched.where(F.isnotnull("cell"))))
     if crowded.isEmpty():
         return roots
-    links = stage(confirm(shortlist(_outsider_cells(crowded, roots, block_rows))))
+    waiting = fetched.where(F.isnull("cell")).select("node", "text")
+    links = stage(confirm(shortlist(_outsider_cells(crowded, roots, block_rows)).join(waiting, "node")))
     return roots if links.isEmpty() else find_roots(roots.union(links))
 
 
@@ -216,7 +220,7 @@ def _shortlist(minhash: MinHash, cells: pa.RecordBatch) -> Iterator[list]:
     needed = np.zeros(len(cells), bool)
     for left, right in _plausible_pairs(minhash, cells):
         needed[left] = needed[right] = True
-    yield cells.filter(needed).select(_CELL_NAMES).columns
+    yield cells.filter(needed).select([*_CELL_NAMES, "n_shingles", "signature"]).columns
 
 
 def _confirm(minhash: MinHash, cells: pa.RecordBatch) -> Iterator[list]:

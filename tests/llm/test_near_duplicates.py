@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -93,6 +94,15 @@ def test_odd_rows_are_grouped_with_one_pass_over_all_bands(spark, steps):
     assert sum("substring(signature" in plan and "Sample" not in plan for plan in map(physical_plan, steps)) == 1
 
 
+def test_texts_are_shuffled_only_to_be_fetched_and_to_be_compared(spark, steps):
+    text = prose(1, 300)
+    copies = [(None, text), (1, edited(text, 1, 1)), (1, edited(text, 2, 1)), (2, None)] * 2
+    assert_rows(find_near_duplicates(documents(spark, copies)), all_pairs(copies, 5, Fraction("0.8")))
+    # Where repeated rows are dropped, the plan calls the text "first".
+    shuffle = r"\) Exchange\nInput .*\b(?:text|first)#.*\nArguments: hashpartitioning\((\w+)"
+    assert [key for step in steps for key in re.findall(shuffle, physical_plan(step))] == ["id_key", "cell"]
+
+
 def test_a_hot_bucket_is_counted_exactly_by_many_tasks(spark, steps):
     minhash, node = MinHash(threshold=0.99, miss_probability=0.2), F.col("id")
     # Made-up signatures of one band: 5,000 sets share one, 200 come in pairs, and the others are alone.
