Shuffle the ordinary rows of scan_wide_rows once

Symptom: scan_wide_rows wrote and read 151 MB of shuffle for 36 MB of puts.
Evidence: Values moved twice, by cell (92 MB) and then by row key (59 MB). Dropping old versions before the first shuffle removed only 22% of the 2.0 million puts.
Fix: One shuffle by row key serves both steps. Hot rows, and tables whose cells are often rewritten, still drop old versions before they shuffle; two samples of the key columns choose the way. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 332 s, shuffle 1.48 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.88 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1048 -> 953 s, shuffle 9.10 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 5.29 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 320 -> 310 s, shuffle 1.48 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.88 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -16,6 +16,11 @@ from loadcheck.functions.text import byte_length, is_empty, is_utf8
 from loadcheck.operators.versions import KEY_HASH, group_for_sorting, newest
 from loadcheck.schemas import CELL, CELL_VERSION
 
+# A row that is not picked as hot has at most about a thousand puts, or 0.1% of them all.
+_HOT_ROW_PUTS = 1000
+_HOT_ROWS = 1000
+_SAMPLE_ONE_IN = 100
+
 
 def is_cell(family: bytes, qualifier: bytes) -> Column:
     """Tell whether a put goes to this column."""
@@ -37,10 +42,16 @@ def scan_rows(puts: DataFrame) -> DataFrame:
 
     Versions are resolved cell by cell first, so a list is as long as its row has columns, however
     often the row was written. Checks that do not need the lists work on cells and never build them.
+
+    One shuffle by row key serves both steps. Hot rows, and tables whose cells are often rewritten, are shuffled
+    by cell first, so that each task drops old versions before it sends any. Samples choose the way, never the
+    result. The puts are read several times, so costly ones should be materialized.
     """
-    cells = F.sort_array(F.collect_list(F.struct("col_family", "qualifier", "cell_value")))
-    rows = group_for_sorting(current_cells(puts), "row_key").agg(F.count("*").alias("cell_count"), cells.alias("cells"))
-    return rows.drop(KEY_HASH)
+    is_hot = _is_hot_row(puts)
+    others = puts.where(~is_hot)
+    if _is_often_rewritten(others):
+        return _list_cells(puts)
+    return _list_cells(others.repartition("row_key")).union(_list_cells(puts.where(is_hot)))
 
 
 def scan_range(puts: DataFrame, start: bytes, stop: bytes) -> DataFrame:
@@ -127,3 +138,23 @@ def largest_rows(puts: DataFrame, limit: int = 100) -> DataFrame:
     )
     # The window sees only the rows that the limit has kept.
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def _list_cells(puts: DataFrame) -> DataFrame:
+    cells = F.sort_array(F.collect_list(F.struct("col_family", "qualifier", "cell_value")))
+    rows = group_for_sorting(current_cells(puts), "row_key").agg(F.count("*").alias("cell_count"), cells.alias("cells"))
+    return rows.drop(KEY_HASH)
+
+
+def _is_hot_row(puts: DataFrame) -> Column:
+    fingerprint = F.xxhash64("row_key")
+    sampled = puts.select(fingerprint.alias("key")).sample(1 / _SAMPLE_ONE_IN, seed=0).groupBy("key").count()
+    frequent = sampled.where(F.col("count") * _SAMPLE_ONE_IN >= _HOT_ROW_PUTS).orderBy(F.desc("count"), "key")
+    return fingerprint.isin([row.key for row in frequent.take(_HOT_ROWS)])
+
+
+def _is_often_rewritten(puts: DataFrame) -> bool:
+    """Tell whether the puts outnumber what two shuffles move: a row per cell and split, then one per cell."""
+    cells = puts.select(F.xxhash64(*CELL).alias("cell"), F.spark_partition_id().alias("split"))
+    moved = F.approx_count_distinct(F.xxhash64("cell", "split")) + F.approx_count_distinct("cell")
+    return cells.where(F.col("cell") % _SAMPLE_ONE_IN == 0).agg(F.count("*") > moved).first()[0]
