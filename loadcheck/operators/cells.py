Measure in full only the rows that can place in largest_wide_rows

Symptom: largest_wide_rows wrote and read 158 MB of shuffle for 36 MB of puts, to return 100 rows.
Evidence: Every put was shuffled to drop repeats (68 MB), again by cell (75 MB), and then by row key (15 MB).
Fix: The bytes ever put to a row bound its current bytes, so the 1,000 keys with the highest bound are broadcast and ranked first. If the bound cannot rule out every other key, the current bytes of all rows are summed instead. The result is exact either way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 173 s, shuffle 1.54 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.58 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 101 MB; at 6 GB of input CPU 948 -> 387 s, shuffle 9.59 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 3.48 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 276 -> 193 s, shuffle 1.54 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.58 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 101 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.text import byte_length, is_empty, is_utf8
 from loadcheck.operators.versions import KEY_HASH, group_for_sorting, newest
+from loadcheck.runtime import materialize
 from loadcheck.schemas import CELL, CELL_VERSION
 
 # A row that is not picked as hot has at most about a thousand puts, or 0.1% of them all.
@@ -21,6 +22,8 @@ _HOT_ROW_PUTS = 1000
 _HOT_ROWS = 1000
 _SAMPLE_ONE_IN = 100
 
+_SHORTLISTED_PER_PLACE = 10
+
 
 def is_cell(family: bytes, qualifier: bytes) -> Column:
     """Tell whether a put goes to this column."""
@@ -124,10 +127,38 @@ def distinct_puts(puts: DataFrame) -> DataFrame:
 
 
 def largest_rows(puts: DataFrame, limit: int = 100) -> DataFrame:
-    """Rank the rows with the most current bytes, to find hot and oversized keys."""
+    """Rank the rows with the most current bytes, to find hot and oversized keys.
+
+    No row holds more bytes than were ever put to it, so a shortlist by that sum is ranked first. If a row beyond
+    it could still have a place, the current bytes of all rows are summed instead. The result is exact either way.
+    The puts are read several times, so costly ones should be materialized.
+    """
+    sizes = puts.select(*CELL, *CELL_VERSION, byte_length("cell_value").alias("bytes"))
+    length = limit * _SHORTLISTED_PER_PLACE
+    shortlist = materialize(_heaviest_keys(sizes, length))
+    ranked = materialize(_rank_rows(puts, shortlist, limit))
+    cutoff = shortlist.agg(F.max(_sort_key("bytes"))).scalar()
+    if shortlist.count() < length or ranked.where(_sort_key("current_bytes") > cutoff).isEmpty():
+        return ranked
+    return _rank_rows(puts, materialize(_heaviest_keys(current_cells(sizes), limit)), limit)
+
+
+def _heaviest_keys(sizes: DataFrame, limit: int) -> DataFrame:
+    return sizes.groupBy("row_key").agg(F.sum("bytes").alias("bytes")).orderBy(F.desc("bytes"), "row_key").limit(limit)
+
+
+def _sort_key(size: str) -> Column:
+    """Give a value that is greater for a later place: for fewer bytes, then for a greater row key."""
+    return F.struct((-F.col(size)).alias("size"), "row_key")
+
+
+def _rank_rows(puts: DataFrame, keys: DataFrame, limit: int) -> DataFrame:
+    """Measure and rank the rows with these keys, whose number must not grow with the table."""
+    listed = F.broadcast(keys.select(F.col("row_key").alias("listed_key")))
+    chosen = puts.join(listed, F.col("row_key").eqNullSafe(F.col("listed_key")), "semi")
     order = [F.desc("current_bytes"), "row_key"]
     rows = (
-        group_for_sorting(distinct_puts(puts), *CELL)
+        group_for_sorting(distinct_puts(chosen), *CELL)
         .agg(F.count("*").alias("puts"), F.max(F.struct(*CELL_VERSION, "bytes")).alias("current"))
         .groupBy("row_key")
         .agg(
